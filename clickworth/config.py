@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import date, datetime, timezone
 from typing import Any
 
@@ -190,6 +190,10 @@ class AttributionConfig:
     def weights(self) -> dict[str, float]:
         return {intent: float(getattr(self, f"w_{intent}")) for intent in INTENTS}
 
+    def by_day(self) -> AttributionConfig:
+        """These settings with the day among the signals, as tables that are stored by day need it."""
+        return replace(self, signals=(*self.signals, "data_date"))
+
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> AttributionConfig:
         """Build a configuration from JSON-like values, where null stands for the default."""

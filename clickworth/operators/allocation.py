@@ -52,9 +52,14 @@ class Layout:
         return [*self.scope, "page"]
 
     @property
-    def measures(self) -> dict[str, tuple[str, str]]:
+    def measures(self) -> list[tuple[str, str]]:
         """The metric and weighting behind each allocated figure."""
-        return {metric + suffix: (metric, suffix) for suffix in self.weightings for metric in self.metrics}
+        return [(metric, suffix) for suffix in self.weightings for metric in self.metrics]
+
+    @property
+    def figures(self) -> list[str]:
+        """The name of each allocated figure."""
+        return [metric + suffix for metric, suffix in self.measures]
 
 
 STANDARD = Layout()
@@ -84,13 +89,13 @@ def click_share(weighted: DataFrame, layout: Layout = STANDARD, outcomes: DataFr
 
 
 def allocate_outcomes(weighted: DataFrame, outcomes: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """Add ``raw_<metric>``, each query's share of its bucket's outcomes, which is 0 unless ``matched``."""
-    allocated = {
-        f"raw_{name}": F.col(f"share{suffix}") * F.coalesce(metric, F.lit(0))
-        for name, (metric, suffix) in layout.measures.items()
-    }
-    shares = click_share(weighted, layout, outcomes.select(*layout.bucket, *layout.metrics))
-    return shares.withColumns({"matched": F.col(layout.metrics[0]).isNotNull(), **allocated}).drop(*layout.metrics)
+    """Add ``raw_<metric>``, each query's share of its bucket's ``bucket_<metric>``, which is 0 unless ``matched``."""
+    per_bucket = outcomes.selectExpr(*layout.bucket, *(f"{metric} AS bucket_{metric}" for metric in layout.metrics))
+    return click_share(weighted, layout, per_bucket).selectExpr(
+        "*",
+        f"bucket_{layout.metrics[0]} IS NOT NULL AS matched",
+        *(f"share{suffix} * nvl(bucket_{metric}, 0) AS raw_{metric}{suffix}" for metric, suffix in layout.measures),
+    )
 
 
 def query_page_rollup(
@@ -101,7 +106,7 @@ def query_page_rollup(
         F.sum("clicks").alias("clicks"),
         F.count("*").alias("buckets"),
         F.count_if("matched").alias("matched_buckets"),
-        *(F.sum(f"raw_{name}").alias(f"raw_{name}") for name in layout.measures),
+        *(F.expr(f"sum(raw_{name}) AS raw_{name}") for name in layout.figures),
         F.avg("bucket_queries").alias("avg_competitors_per_bucket"),
     )
     return pairs.where(F.col("clicks") >= min_clicks)
@@ -109,7 +114,7 @@ def query_page_rollup(
 
 def page_kept_totals(pairs: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """How many queries each page keeps, and the outcomes allocated to them."""
-    kept = (F.sum(f"raw_{name}").alias(f"kept_{name}") for name in layout.measures)
+    kept = (F.expr(f"sum(raw_{name}) AS kept_{name}") for name in layout.figures)
     return pairs.groupBy(*layout.page).agg(F.count("*").alias("candidates_on_page"), *kept, salt_mask("query"))
 
 
@@ -121,18 +126,17 @@ def page_outcome_totals(outcomes: DataFrame, layout: Layout = STANDARD) -> DataF
 def page_scale_factors(pairs: DataFrame, outcomes: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """Per page, the factors that lift its kept outcomes to its totals. With nothing kept, a factor is null."""
     pages = page_kept_totals(pairs, layout).join(page_outcome_totals(outcomes, layout), layout.page, "left")
-    totals = {f"total_{metric}": F.coalesce(f"total_{metric}", F.lit(0)) for metric in layout.metrics}
-    factors = {
-        f"{name}_factor": F.try_divide(f"total_{metric}", f"kept_{name}")
-        for name, (metric, _) in layout.measures.items()
-    }
-    return pages.withColumns(totals).withColumns(factors)
+    factors = (
+        f"try_divide(total_{metric}, kept_{metric}{suffix}) AS {metric}{suffix}_factor"
+        for metric, suffix in layout.measures
+    )
+    return pages.fillna(0, [f"total_{metric}" for metric in layout.metrics]).selectExpr("*", *factors)
 
 
 def renormalize_pages(pairs: DataFrame, outcomes: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """Add ``att_<metric>``, scaled so that each page's kept queries add up to its total, and the page's figures."""
-    scaled = {f"att_{name}": F.col(f"raw_{name}") * F.col(f"{name}_factor") for name in layout.measures}
-    return join_groups(pairs, page_scale_factors(pairs, outcomes, layout), layout.page, ["query"]).withColumns(scaled)
+    joined = join_groups(pairs, page_scale_factors(pairs, outcomes, layout), layout.page, ["query"])
+    return joined.selectExpr("*", *(f"raw_{name} * {name}_factor AS att_{name}" for name in layout.figures))
 
 
 def impute_revenue(rescaled: DataFrame, value_per_conversion: float | Column, policy: str = "floor") -> DataFrame:

@@ -21,20 +21,17 @@ def in_window(window: DateWindow, day: str = "data_date") -> Column:
     return F.col(day).between(window.start, window.end)
 
 
-def open_exports(
-    spark: SparkSession, search_source: str, events_source: str, config: AttributionConfig, *need: str
-) -> tuple[DataFrame, DataFrame]:
-    """Both exports, checked for the optional columns that the configuration, or the caller, has a ``need`` of."""
-    search_need, events_need = list(need), list(need)
-    if "country" in config.signals:
-        search_need.append("country")
-        events_need.append("geo")
-    if config.organic_channel_groups:
-        events_need.append("session_traffic_source_last_click")
+def open_search(spark: SparkSession, source: str, config: AttributionConfig) -> DataFrame:
+    """The window of the search export, checked for the columns that these settings need."""
+    return scan_search(spark, source, config.window, need={"country"} & set(config.signals))
+
+
+def open_events(spark: SparkSession, source: str, config: AttributionConfig) -> DataFrame:
+    """The window of the event export, checked for the columns that these settings need."""
+    wanted = {"geo": "country" in config.signals, "session_traffic_source_last_click": config.organic_channel_groups}
     # Events that are dated by their timestamp may lie in any shard.
     shards = config.window if config.event_utc_offset_hours is None else None
-    search = scan_search(spark, search_source, config.window, search_need)
-    return search, scan_events(spark, events_source, shards, events_need)
+    return scan_events(spark, source, shards, need=[column for column, needed in wanted.items() if needed])
 
 
 def window_buckets(search: DataFrame, config: AttributionConfig) -> DataFrame:
@@ -126,4 +123,5 @@ def attribute(
     countries: DataFrame | None = None,
 ) -> DataFrame:
     """``keyword_attribution`` of two sources named as folders or tables. Only the window's days are read."""
-    return keyword_attribution(*open_exports(spark, search_source, events_source, config), config, countries)
+    search, events = open_search(spark, search_source, config), open_events(spark, events_source, config)
+    return keyword_attribution(search, events, config, countries)

@@ -19,6 +19,9 @@ COBALT_WREN = AttributionConfig(
 BARGAIN_WORDS = ("cheap", "discount", "coupon")
 SHOP_TRANSACTIONAL_WEIGHT = 2.5
 
+# A typical fixed worth of a lead, for sites that record no money of their own.
+LEAD_VALUE = 499.0
+
 # The search engine closes its days on Pacific standard time.
 SEARCH_UTC_OFFSET_HOURS = -8
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickworth.config import SettingsError
 from clickworth.sources import files
 
 _WHOLE_TABLE = ""
@@ -97,6 +98,13 @@ class TableStore:
         for value in partitions:
             self._folders(table).pop(str(value), None)
 
+    def pin_settings(self, settings: Mapping[str, Any]) -> None:
+        """Note the settings that the tables are built with, and refuse to go on building them with different ones."""
+        pinned = self.notes.setdefault("settings", dict(settings))
+        changed = [name for name, value in settings.items() if pinned.get(name, value) != value]
+        if changed:
+            raise SettingsError(f"{self.root} was built with other values of: {', '.join(changed)}")
+
     def commit(self) -> None:
         """Publish all writes since the last commit, and the notes, in one step."""
         version = self.version + 1
