@@ -21,6 +21,7 @@ def backfill_attribution(
     config: AttributionConfig,
     run_dates: Iterable[date],
     store: TableStore,
+    countries: DataFrame | None = None,
     runs_per_commit: int = RUNS_PER_SCAN,
 ) -> DataFrame:
     """Store the attribution table as of each run date, and return the whole history, led by ``run_date``.
@@ -33,7 +34,7 @@ def backfill_attribution(
     missing = sorted({day for day in run_dates if day.isoformat() not in finished})
     for first in range(0, len(missing), runs_per_commit):
         runs = {day: replace(config, run_date=day) for day in missing[first : first + runs_per_commit]}
-        store.replace_partitions(HISTORY, attribute_runs(search, events, runs, "run_date"), "run_date")
+        store.replace_partitions(HISTORY, attribute_runs(search, events, runs, "run_date", countries), "run_date")
         finished.extend(day.isoformat() for day in runs)
         store.commit()
     return store.read(HISTORY)

@@ -18,34 +18,36 @@ _QUARANTINE = "quarantine-"
 
 
 def load_event_shards(events: DataFrame, store: TableStore) -> None:
-    """Store the nested events unchanged as one shard per day, replacing the days they cover.
+    """Store the nested events unchanged as one shard per ``event_date``, replacing the days they cover.
 
-    Rows with an unusable ``event_date`` go to a quarantine shard for the day they were loaded. They are written by
-    the same pass, so the export, the largest table there is, is read only once.
+    Rows with an unusable date go to a quarantine shard for the day they were loaded, and keep their date's text in
+    ``unusable_date``. The same pass writes them, so the export, the largest table there is, is read only once.
     """
+    usable, text = exported_within(None), F.col("event_date")
     quarantine = F.concat_ws("", F.lit(_QUARANTINE), F.col("load_date").cast("string"))
-    shard = F.when(exported_within(None), F.col("event_date")).otherwise(quarantine)
-    store.replace_partitions(EVENT_SHARDS, events.withColumn("shard", shard), "shard")
+    routed = {"event_date": F.when(usable, text).otherwise(quarantine), "unusable_date": F.when(~usable, text)}
+    store.replace_partitions(EVENT_SHARDS, events.withColumns(routed), "event_date")
     store.commit()
 
 
 def read_event_shards(store: TableStore, window: DateWindow) -> DataFrame:
     """The window's shards as one table of the export's own layout. Other shards are not touched."""
-    return store.read(EVENT_SHARDS, map(shard_name, window.days())).drop("shard")
+    return store.read(EVENT_SHARDS, map(shard_name, window.days())).drop("unusable_date")
 
 
 def read_quarantined_events(store: TableStore) -> DataFrame:
-    """The stored rows whose ``event_date`` is unusable."""
+    """The rows whose ``event_date`` is unusable, as they were exported."""
     shards = (shard for shard in store.partitions(EVENT_SHARDS) if shard.startswith(_QUARANTINE))
-    return store.read(EVENT_SHARDS, shards).drop("shard")
+    return store.read(EVENT_SHARDS, shards).withColumn("event_date", F.col("unusable_date")).drop("unusable_date")
 
 
 def event_shard_summary(store: TableStore, window: DateWindow) -> DataFrame:
     """Per stored ``event_date`` text: where its rows went, and control totals to check them against the export."""
-    status = F.when(F.col("shard").startswith(_QUARANTINE), "quarantined").when(exported_within(window), "in_window")
+    text = F.coalesce("unusable_date", "event_date").alias("event_date")
+    status = F.when(F.isnotnull("unusable_date"), "quarantined").when(exported_within(window), "in_window")
     return (
         store.read(EVENT_SHARDS)
-        .groupBy("event_date", status.otherwise("outside_window").alias("status"))
+        .groupBy(text, status.otherwise("outside_window").alias("status"))
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("user_pseudo_id").alias("users"),

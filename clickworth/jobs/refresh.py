@@ -22,7 +22,13 @@ _FRAGMENTS = "daily_session_fragments"
 _COMPARED = ("clicks", "att_sessions", "att_conversions", "att_revenue", "confidence")
 
 
-def refresh_attribution(search: DataFrame, events: DataFrame, config: AttributionConfig, store: TableStore) -> DataFrame:
+def refresh_attribution(
+    search: DataFrame,
+    events: DataFrame,
+    config: AttributionConfig,
+    store: TableStore,
+    countries: DataFrame | None = None,
+) -> DataFrame:
     """Publish the attribution for ``config.run_date``, and return how each row differs from the last publication.
 
     Only rows loaded since the previous run, up to and including the run date, are read; so a run belongs after its
@@ -43,7 +49,7 @@ def refresh_attribution(search: DataFrame, events: DataFrame, config: Attributio
         _take_in(search.where(is_new), events.where(is_new), config, store)
 
         previous = store.read(PUBLISHED) if last_run else None
-        current = store.replace(PUBLISHED, _attribute_stored_days(config, store))
+        current = store.replace(PUBLISHED, _attribute_stored_days(config, store, countries))
         changes = list_changes(current.limit(0) if previous is None else previous, current)
         store.replace_partitions(CHANGES, changes.withColumn("run_date", F.lit(config.run_date)), "run_date")
         store.notes["last_run_date"] = run_date
@@ -61,11 +67,11 @@ def _take_in(search: DataFrame, events: DataFrame, config: AttributionConfig, st
         store.clear_partitions(table, [day for day in store.partitions(table) if day < needed.start.isoformat()])
 
 
-def _attribute_stored_days(config: AttributionConfig, store: TableStore) -> DataFrame:
+def _attribute_stored_days(config: AttributionConfig, store: TableStore, countries: DataFrame | None) -> DataFrame:
     days = config.window.days()
     sessions = resolve_sessions(merge_fragments(store.read(_FRAGMENTS, days).drop("day")))
     buckets = sum_clicks(store.read(_CLICKS, days), config.signals)
-    return Attribution(buckets, materialize(outcome_buckets(sessions, config)), config).table
+    return Attribution(buckets, materialize(outcome_buckets(sessions, config, countries)), config).table
 
 
 def list_changes(previous: DataFrame, current: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ def write_report(
     config: AttributionConfig,
     store: TableStore,
     confirmed: bool = False,
+    countries: DataFrame | None = None,
     rows: int = REPORT_ROWS,
 ) -> DataFrame:
     """Check the inputs, probe both sources, attribute, and store the report. Returns its ranked table.
@@ -44,11 +45,13 @@ def write_report(
     """
     if config.cautions and not confirmed:
         raise ConfirmationRequired(f"unusual settings need confirmation: {', '.join(config.cautions)}")
-    freshness = materialize(source_freshness(scan_search(spark, search_source), scan_events(spark, events_source), config))
+    whole_exports = scan_search(spark, search_source), scan_events(spark, events_source)
+    freshness = materialize(source_freshness(*whole_exports, config))
     for source in freshness.where("NOT reaches_window_end").collect():
         _log.warning("the %s export ends on %s, before the window does", source.source, source.latest_date)
 
-    run = Attribution.of(open_search(spark, search_source, config), open_events(spark, events_source, config), config)
+    search, events = open_search(spark, search_source, config), open_events(spark, events_source, config)
+    run = Attribution.of(search, events, config, countries)
     table = materialize(run.table)
     window = F.lit(config.window.start).alias("window_start"), F.lit(config.window.end).alias("window_end")
     shown = table.drop("avg_competitors_per_bucket")

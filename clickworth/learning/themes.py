@@ -17,7 +17,7 @@ NO_THEME = "(other)"
 
 # Linking words that are common in searches but missing from Spark's English stop words.
 _LINKING_WORDS = ("beside", "near", "per", "versus", "via", "within", "without")
-_WORD = r"[\p{L}\p{M}\p{N}_'-]+"
+_WORD = r"\p{L}[\p{L}\p{M}\p{N}_']*"
 _WORDS_PER_THEME = 500
 _SHOWN_WORDS = 5
 # The odds that a word of a query comes from its theme rather than from the vocabulary at large.
@@ -78,7 +78,7 @@ def _topic_words(config: AttributionConfig, stop_words: Sequence[str] | None) ->
         stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *_LINKING_WORDS]
     intent_words = [phrase for intent in WORDED_INTENTS for phrase in getattr(config, f"{intent}_words")]
     ignored = " ".join([*stop_words, *config.brand_terms, *config.brand_tokens, *intent_words])
-    return F.array_except(F.regexp_extract_all("query", F.lit(_WORD), 0), F.split(F.lit(ignored), " "))
+    return F.array_except(F.regexp_extract_all("query", F.lit(_WORD), 0), F.split(F.lit(ignored), "[ -]"))
 
 
 def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -94,16 +94,16 @@ def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _profiles(assigned: DataFrame, query_count: int) -> DataFrame:
-    """Each theme's commonest words, with log-likelihoods in whole millionths so that sums are exact in any order.
+    """Each theme's commonest own words, with log-likelihoods in whole millionths so that sums are exact in any order.
 
-    Rarer words are taken to be as likely in the theme as anywhere else, and so carry no evidence.
+    A word is a theme's own when at least half its uses are there. Other words carry no evidence for the theme.
     """
     counts = assigned.select("theme", F.posexplode("words").alias("at", "word")).groupBy("theme", "word")
     counts = materialize(counts.agg(F.count("*").alias("uses"), F.count_if(F.col("at") == 0).alias("queries")))
     sizes = counts.groupBy("theme").agg(F.sum("queries").alias("theme_queries"))
     common = (
         counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
-        .where(F.col("theme") != NO_THEME)
+        .where((F.col("theme") != NO_THEME) & F.expr("uses > 1 AND 2 * uses >= all_uses"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("uses"), "word")))
         .where(F.col("rank") <= _WORDS_PER_THEME)
     )

@@ -1,7 +1,7 @@
 WITH home AS (
     SELECT query, page, intent, sum(clicks)::BIGINT AS clicks
     FROM {{standard_clicks}}
-    WHERE page LIKE '%://%' AND page[instr(page, '://') + 3:] ~ '[^/#]*'
+    WHERE page LIKE '%://%' AND regexp_full_match(page[instr(page, '://') + 3:], '[^/#]*')
     GROUP BY ALL
     HAVING sum(clicks) >= 5
 )

@@ -2,7 +2,7 @@
 SELECT
     * REPLACE (lower(device.category) AS device),
     {{page_of_url}} AS page,
-    CASE WHEN event_date ~ '[0-9]{8}' THEN try_strptime(event_date, '%Y%m%d')::DATE END AS data_date,
+    CASE WHEN regexp_full_match(event_date, '[0-9]{8}') THEN try_strptime(event_date, '%Y%m%d')::DATE END AS data_date,
     CASE
         WHEN event_name = 'purchase' AND ecommerce.purchase_revenue IS NOT NULL THEN ecommerce.purchase_revenue
         ELSE ifnull(value_slots.double_value, 0)

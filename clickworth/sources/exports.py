@@ -3,12 +3,14 @@
 A source is named by one text:
 
 * a Parquet file or folder on any file system Spark can read, recognised by having a ``/`` in it;
+* a table that one of this library's jobs has stored, named as ``<store folder>/<table>``;
 * a catalog table such as ``marketing.search_export``;
 * for events, a family of daily folders or tables such as ``/exports/events_*``, each named for its ``yyyyMMdd`` day.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from clickworth.config import DateWindow
 from clickworth.functions.events import exported_within, shard_name
 from clickworth.sources import files, schemas
+from clickworth.sources.store import TableStore
 
 
 class SourceError(ValueError):
@@ -74,13 +77,23 @@ def _daily_shards(spark: SparkSession, prefix: str, window: DateWindow | None) -
 
 def _read_together(spark: SparkSession, sources: list[str], schema: StructType, need: Iterable[str]) -> DataFrame:
     required = (set(schema.names) - schemas.OPTIONAL_COLUMNS) | set(need)
-    if "/" in sources[0]:
+    if is_plain_parquet(spark, sources[0]):
         _check_columns(sources[0], spark.read.parquet(sources[0]), required)
         return spark.read.schema(schema).parquet(*sources).select(*schema.names)
-    tables = (_check_columns(source, spark.table(source), required).to(schema) for source in sources)
+    tables = (_check_columns(source, _read_table(spark, source), required).to(schema) for source in sources)
     return reduce(DataFrame.unionByName, tables)
 
 
+def is_plain_parquet(spark: SparkSession, source: str) -> bool:
+    """Whether the source names Parquet files that can be read as they lie, rather than a table."""
+    return "/" in source and not TableStore.exists(spark, posixpath.dirname(source.rstrip("/")))
+
+
+def _read_table(spark: SparkSession, source: str) -> DataFrame:
+    root, name = posixpath.split(source.rstrip("/"))
+    return TableStore(spark, root).read(name) if root else spark.table(name)
+
+
 def _check_columns(source: str, stored: DataFrame, required: set[str]) -> DataFrame:
     missing = required - {name.lower() for name in stored.columns}
     if missing:

@@ -44,6 +44,11 @@ class TableStore:
         self.notes: dict[str, Any] = last.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = last.get("tables", {})
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been committed under the folder."""
+        return files.is_folder(spark, f"{root}/_commits")
+
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickworth.sources import files
-from clickworth.sources.exports import read_source
+from clickworth.sources.exports import is_plain_parquet, read_source
 from clickworth.sources.scratch import scratch_folder
 from clickworth.sources.store import TableStore
 
@@ -39,7 +39,7 @@ def replay(spark: SparkSession, source: str, schema: StructType, arrival: str, b
     A folder with enough files is streamed where it lies. Anything else is first cut into files by ``arrival``.
     """
     rows = read_source(spark, source, schema, need=[arrival])
-    file_count = len(rows.inputFiles()) if "/" in source and files.is_folder(spark, source) else 0
+    file_count = len(rows.inputFiles()) if is_plain_parquet(spark, source) and files.is_folder(spark, source) else 0
     if file_count >= batches:
         return Feed(source, math.ceil(file_count / batches))
 
