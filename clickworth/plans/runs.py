@@ -13,7 +13,7 @@ from clickworth.config import WEIGHT_SETTINGS, WORDED_INTENTS, AttributionConfig
 from clickworth.functions.measures import published_total, to_cents, total
 from clickworth.functions.text import intent_of, weight_of
 from clickworth.operators import allocation, sessions
-from clickworth.operators.search import search_buckets
+from clickworth.operators.search import search_buckets, sum_clicks
 from clickworth.plans.attribution import in_window
 from clickworth.sources.scratch import materialize
 
@@ -83,16 +83,17 @@ def _first_alike(configs: Sequence[AttributionConfig], settings: Sequence[str])
 
 
 def _clicks_per_run(search: DataFrame, configs: Sequence[AttributionConfig]) -> DataFrame:
-    window = DateWindow.covering(config.window for config in configs)
+    """Queries are classified once per distinct set of rules, before they are copied to the runs."""
+    base, window = configs[0], DateWindow.covering(config.window for config in configs)
     rules = _first_alike(configs, _INTENT_SETTINGS)
     intents = {f"intent_{run}": intent_of(F.col("query"), configs[run]) for run in set(rules)}
-    classified = search_buckets(search.where(in_window(window)), configs[0]).withColumns(intents)
+    classified = search_buckets(search.where(in_window(window)), base.by_day()).withColumns(intents)
+    own_intent = _of_run([F.col(f"intent_{run}") for run in rules])
+    per_run = _copy_to_runs(classified, configs, "data_date").withColumn("intent", own_intent)
+    if "data_date" not in base.signals:
+        per_run = sum_clicks(per_run, ["run", "intent", *base.signals])
     weight = _of_run([weight_of(F.col("intent"), config.weights) for config in configs])
-    return (
-        _copy_to_runs(classified, configs, "data_date")
-        .withColumn("intent", _of_run([F.col(f"intent_{run}") for run in rules]))
-        .withColumn("weighted_clicks", F.col("clicks") * weight)
-    )
+    return per_run.withColumn("weighted_clicks", F.col("clicks") * weight)
 
 
 def _outcomes_per_run(

@@ -94,9 +94,10 @@ class TableStore:
         ``combine`` gets their stored and new rows together and reduces them to one row per key. ``rows`` is read
         twice, so it should be cheap to read.
         """
-        if table in self:
-            rows = rows.unionByName(self.read(table, partitions_of(rows, by)))
-        return self.replace_partitions(table, combine(rows), by)
+        if table not in self:
+            return self.replace_partitions(table, combine(rows), by)
+        touched = partitions_of(rows, by)
+        return self.replace_partitions(table, combine(rows.unionByName(self.read(table, touched))), by, clear=touched)
 
     def clear_partitions(self, table: str, partitions: Iterable[object]) -> None:
         """Take partitions out of the table. Their files stay where they are."""

@@ -34,7 +34,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
     def order(row: tuple) -> list[tuple]:
         values = [row[index] for index in exact] + [row[index] and round(row[index], 6) for index in inexact]
-        return [(value is None, value or 0) if value is None else (False, value) for value in values]
+        return [(value is None, value) for value in values]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
@@ -59,3 +59,9 @@ def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query, and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
