@@ -28,21 +28,23 @@ _FLAGS = {
 }
 
 
-def tuning_audit(search: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
+def tuning_audit(
+    search: DataFrame, events: DataFrame, config: AttributionConfig, countries: DataFrame | None = None
+) -> DataFrame:
     """One row per check, with what was ``measured`` and whether it is ``flagged``. Sessions are built only once."""
     looks_organic = F.lower("medium").contains("organic") | is_organic(config)
     sessions = window_sessions(events, config).where(F.isnotnull("landing_page") & looks_organic)
     sessions = materialize(sessions.drop("user_pseudo_id", "session_id"))
-    outcomes = materialize(outcome_buckets(sessions, config))
+    outcomes = materialize(outcome_buckets(sessions, config, countries))
     run = Attribution(materialize(window_buckets(search, config)), outcomes, config)
 
     conversions = dated_events(events, config, config.window).where(is_conversion(config))
     unseen = len(config.conversion_events) - F.count_distinct("event_name")
-    low_share = F.try_divide(F.count_if(F.col("confidence") == "LOW"), F.count("*"))
+    low_share = F.try_divide(F.count_if(F.col("confidence") == "LOW"), F.count("*")).alias("low_confidence_share")
     single_rows = [
         conversions.agg(unseen.alias("unseen_conversion_events")),
         missed_brand_variants(run.pairs, config).agg(F.count("*").alias("missed_brand_variants")),
-        run.table.agg(published_total("att_revenue").alias("attributed_revenue"), low_share.alias("low_confidence_share")),
+        run.table.agg(published_total("att_revenue").alias("attributed_revenue"), low_share),
         join_rate(run.buckets, outcomes, config).where("level = 'all'").select(F.col("rate").alias("join_rate")),
         count_url_mismatches(run.buckets, outcomes).toDF("url_mismatches"),
         sessions.agg(F.count_if(~is_organic(config)).alias("excluded_organic_sessions")),

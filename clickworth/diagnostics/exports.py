@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
+from clickworth.functions.dates import in_window
 from clickworth.functions.events import exported_day, exported_within, parameter
 from clickworth.functions.measures import total
 from clickworth.operators.search import has_visible_query, normalize_pages, web_clicks
 from clickworth.operators.summaries import totals_by_level
-from clickworth.plans.attribution import in_window
 from clickworth.sources.scratch import materialize
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
+from clickworth.functions.dates import in_window
 from clickworth.functions.measures import total
-from clickworth.operators.events import flatten_events, is_conversion
 from clickworth.operators.search import (
     has_signals,
     has_visible_query,
@@ -16,9 +16,14 @@ from clickworth.operators.search import (
     with_bucket_keys,
     with_kept_flag,
 )
-from clickworth.operators.sessions import is_organic
+from clickworth.operators.sessions import (
+    event_fragments,
+    is_organic,
+    merge_fragments,
+    resolve_sessions,
+    with_country_code,
+)
 from clickworth.operators.summaries import share_of_summary, with_placeholders
-from clickworth.plans.attribution import in_window, window_sessions
 
 CLICK_STAGES = ("not_web", "hidden_query", "null_key", "below_threshold", "kept_unmatched", "kept_matched")
 REVENUE_STAGES = ("no_session_id", "not_organic", "no_landing_page", "no_kept_query", "unmatched_bucket", "matched")
@@ -47,12 +52,21 @@ def click_loss_funnel(search: DataFrame, outcomes: DataFrame, config: Attributio
     return funnel.withColumn("clicks_share", share_of_summary("clicks"))
 
 
-def revenue_loss_funnel(buckets: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
+def revenue_loss_funnel(
+    buckets: DataFrame, events: DataFrame, config: AttributionConfig, countries: DataFrame | None = None
+) -> DataFrame:
     """Every conversion of the window and its revenue, counted at the first of ``REVENUE_STAGES`` that applies."""
     signals = list(config.signals)
     sums = total("conversions").alias("conversions"), total("revenue").alias("revenue")
-    lost_early = F.when(~is_organic(config), "not_organic").when(F.isnull("page"), "no_landing_page")
-    converting = window_sessions(events, config).where("conversions > 0").withColumnRenamed("landing_page", "page")
+    lost_early = (
+        F.when(F.isnull("session_id"), "no_session_id")
+        .when(~is_organic(config), "not_organic")
+        .when(F.isnull("page"), "no_landing_page")
+    )
+    sessions = resolve_sessions(merge_fragments(event_fragments(events, config, config.window, need_id=False)))
+    converting = sessions.where("conversions > 0").withColumnRenamed("landing_page", "page")
+    if "country" in signals:
+        converting = with_country_code(converting, countries)
     kept = with_kept_flag(buckets.where(has_signals(signals)), config).where("kept").select(*signals, "kept")
     cells = (
         converting.select(lost_early.alias("lost_early"), *signals, "conversions", "revenue")
@@ -63,12 +77,7 @@ def revenue_loss_funnel(buckets: DataFrame, events: DataFrame, config: Attributi
     on_page = F.sum("kept_queries").over(Window.partitionBy("page"))
     lost_late = F.when(on_page == 0, "no_kept_query").when(F.col("kept_queries") == 0, "unmatched_bucket")
     stage = F.coalesce("lost_early", lost_late, F.lit("matched"))
-    unidentified = (
-        flatten_events(events.where(is_conversion(config)), config, config.window)
-        .where("session_id IS NULL")
-        .selectExpr("'no_session_id' AS stage", "1L AS conversions", "event_value AS revenue")
-    )
-    stages = cells.select(stage.alias("stage"), "conversions", "revenue").unionByName(unidentified)
+    stages = cells.select(stage.alias("stage"), "conversions", "revenue")
     funnel = with_placeholders(stages, "stage", REVENUE_STAGES).groupBy("stage").agg(*sums)
     return funnel.withColumn("revenue_share", share_of_summary("revenue"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickworth.config import SIGNALS, AttributionConfig
+from clickworth.config import AttributionConfig
 from clickworth.functions.measures import published_total, round_half_away, total
 from clickworth.functions.urls import relaxed_page, spelling
 from clickworth.operators.allocation import METRICS, finish_rows, page_outcome_totals
@@ -33,19 +33,20 @@ def join_rate(buckets: DataFrame, outcomes: DataFrame, config: AttributionConfig
     return levels.withColumns({"rate": rate, "flagged": F.coalesce(rate < LOW_JOIN_RATE, F.lit(False))})
 
 
-def unmatched_buckets(buckets: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The page, day and device buckets that only one log has, each with the first signal on which its match fails."""
-    clicked = buckets.groupBy(*SIGNALS).agg(F.sum("clicks").alias("clicks")).withColumn("side", F.lit("search"))
+def unmatched_buckets(buckets: DataFrame, outcomes: DataFrame, config: AttributionConfig) -> DataFrame:
+    """The buckets that only one log has, each with the first signal on which its match fails."""
+    signals = ["page", *(signal for signal in config.signals if signal != "page")]
+    clicked = buckets.groupBy(*signals).agg(F.sum("clicks").alias("clicks")).withColumn("side", F.lit("search"))
     both = clicked.unionByName(outcomes.withColumn("side", F.lit("analytics")), allowMissingColumns=True)
-    # A page has at most two rows per day and device here, so one small window per page answers all three questions.
-    prefixes = {signal: Window.partitionBy(*SIGNALS[: depth + 1]) for depth, signal in enumerate(SIGNALS)}
+    # A page has at most two rows per day and device here, so one small window per page answers every question.
+    prefixes = {signal: Window.partitionBy(*signals[: depth + 1]) for depth, signal in enumerate(signals)}
     for signal, prefix in prefixes.items():
         in_both = (F.count("clicks").over(prefix) > 0) & (F.count("sessions").over(prefix) > 0)
         both = both.withColumn(f"{signal}_shared", in_both)
-    cause = F.when(~has_signals(SIGNALS), "null_key")
-    for signal in SIGNALS:
+    cause = F.when(~has_signals(signals), "null_key")
+    for signal in signals:
         cause = cause.when(~F.col(f"{signal}_shared"), signal.removeprefix("data_"))
-    explained = both.select("side", *SIGNALS, cause.alias("cause"), "clicks", "sessions", "revenue")
+    explained = both.select("side", *signals, cause.alias("cause"), "clicks", "sessions", "revenue")
     return explained.where("cause IS NOT NULL")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
-from clickworth.functions.events import day_at_offset, parameter, purchase_revenue
+from clickworth.functions.dates import day_at_offset
+from clickworth.functions.events import parameter, purchase_revenue
 from clickworth.functions.measures import total
 from clickworth.operators.events import dated_events, event_revenue, flatten_events, is_conversion
 from clickworth.operators.sessions import has_organic_medium, organic_sessions
@@ -25,8 +26,9 @@ def event_name_discovery(events: DataFrame, config: AttributionConfig) -> DataFr
     # Rolling sessions up to users and users up to names counts both without copying every event for each count.
     return (
         flatten_events(events, config, config.window)
+        .withColumns(dict.fromkeys(("first_date", "last_date"), F.col("data_date")))
         .groupBy("event_name", "user_pseudo_id", "session_id")
-        .agg(F.count("*").alias("events"), F.min("data_date").alias("first_date"), F.max("data_date").alias("last_date"))
+        .agg(F.count("*").alias("events"), *span)
         .groupBy("event_name", "user_pseudo_id")
         .agg(F.sum("events").alias("events"), F.count("session_id").alias("sessions"), *span)
         .groupBy("event_name")

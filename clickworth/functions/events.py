@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from clickworth.config import DateWindow
 
-_EPOCH = date(1970, 1, 1)
-_MICROS_PER_HOUR = 3_600_000_000
-_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 _MOST_LISTED_DAYS = 400
 
 
@@ -21,8 +18,7 @@ def parameter(key: str, slot: str) -> Column:
 
     ``array_position`` is compiled into the generated code of the scan, where ``filter`` with a lambda is interpreted.
     """
-    position = F.array_position("event_params.key", key).cast("int")
-    return F.get("event_params", position - 1)["value"][slot]
+    return F.expr(f"get(event_params, int(array_position(event_params.key, {key!r})) - 1).value.{slot}")
 
 
 def purchase_revenue() -> Column:
@@ -63,24 +59,6 @@ def exported_within(window: DateWindow | None) -> Column:
     return text.between(shard_name(window.start), shard_name(window.end)) & real if window else real
 
 
-def day_at_offset(micros: Column, utc_offset_hours: float) -> Column:
-    """The calendar day of a microsecond timestamp at a fixed UTC offset, whatever the session's time zone."""
-    local = micros + round(utc_offset_hours * _MICROS_PER_HOUR)
-    midnight = local - F.pmod(local, F.lit(_MICROS_PER_DAY))
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(_MICROS_PER_DAY)).cast("int"))
-
-
-def timed_within(window: DateWindow, utc_offset_hours: float) -> Column:
-    """Whether ``event_timestamp`` lies in the window at a fixed UTC offset, as a range the scan can use."""
-    first = (window.start - _EPOCH).days * _MICROS_PER_DAY - round(utc_offset_hours * _MICROS_PER_HOUR)
-    return F.col("event_timestamp").between(first, first + window.length * _MICROS_PER_DAY - 1)
-
-
-def hour_start_micros() -> Column:
-    """The start of the UTC hour that holds ``event_timestamp``, in microseconds."""
-    return F.col("event_timestamp") - F.pmod("event_timestamp", F.lit(_MICROS_PER_HOUR))
-
-
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 256-bit digest that rows share when they are equal in all these columns, nulls and list order included."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -13,10 +13,9 @@ _TRAILING_SLASHES = r"(?<!/)/++\z"
 
 def page_key(url: Column) -> Column:
     """The URL without its query string and without one trailing slash, lower-cased."""
-    # With a "?" appended, the slash to drop is always the one right before the first "?". This runs once per
-    # event, and is markedly faster than a regular expression.
-    marked = F.replace(F.concat(url, F.lit("?")), F.lit("/?"), F.lit("?"))
-    return F.lower(F.substring_index(marked, "?", 1))
+    # This runs once per event. Most URLs need neither cut, and the two tests are far cheaper than a pattern.
+    path = F.when(url.contains("?"), F.substring_index(url, "?", 1)).otherwise(url)
+    return F.lower(F.when(path.endswith("/"), F.left(path, F.length(path) - 1)).otherwise(path))
 
 
 def relaxed_page(page: Column) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig, DateWindow, SettingsError
+from clickworth.functions.dates import in_window
 from clickworth.operators.search import search_buckets, sum_clicks
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
-from clickworth.plans.attribution import Attribution, in_window
+from clickworth.plans.attribution import Attribution
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore
 

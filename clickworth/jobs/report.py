@@ -54,10 +54,11 @@ def write_report(
     run = Attribution.of(search, events, config, countries)
     table = materialize(run.table)
     window = F.lit(config.window.start).alias("window_start"), F.lit(config.window.end).alias("window_end")
+    settings = F.lit(json.dumps(config.to_dict())).alias("settings")
     shown = table.drop("avg_competitors_per_bucket")
     parts = {
         "ranked": keywords.top_keywords(shown, rows).select("position", *window, *shown.columns),
-        "settings": spark.range(1, numPartitions=1).select(*window, F.lit(json.dumps(config.to_dict())).alias("settings")),
+        "settings": spark.range(1, numPartitions=1).select(*window, settings),
         "sources": freshness,
         "headline": totals.headline_totals(table),
         "high_confidence_drivers": keywords.high_confidence_drivers(table),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +55,9 @@ def apply_search_revisions(revisions: DataFrame, store: TableStore) -> None:
     newer = {day: revision for day, revision in offered if revision > stored.get(day, -1)}
     if not newer and REVISED_DAYS in store:
         return
-    wanted = F.lit(False)
-    for revision in set(newer.values()):
-        days = ", ".join(f"DATE '{day}'" for day in newer if newer[day] == revision)
-        wanted |= F.expr(f"revision = {revision} AND data_date IN ({days})")
-    store.replace_partitions(REVISED_DAYS, revisions.where(wanted), "data_date")
+    days = revisions.where(F.col("data_date").isin(list(map(date.fromisoformat, newer))))
+    winning = F.concat_ws("@", "data_date", "revision").isin([f"{day}@{revision}" for day, revision in newer.items()])
+    store.replace_partitions(REVISED_DAYS, days.where(winning), "data_date")
     stored.update(newer)
     store.commit()
 

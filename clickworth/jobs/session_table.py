@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +15,18 @@ from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore, partitions_of
 
 SESSIONS = "sessions"
+SHARD_OUTCOMES = "outcomes_by_shard"
 OUTCOMES = "outcome_buckets"
 
 # Analytics tags number a session by the second it began. Sharding by that day lets a delivery rewrite only the few
 # shards of recent sessions. Ids of any other kind merely shard less well.
 _SHARD = "int(pmod(session_id div 86400, 512))"
-# Sessions enter and leave buckets many times. In decimals, what is taken out is exactly what was put in.
-_EXACT_MONEY = "decimal(38, 12)"
 
 
-class ShardChange(NamedTuple):
-    """The sessions of the rewritten shards, before and after a change."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def upsert_sessions(fragments: DataFrame, store: TableStore) -> ShardChange:
-    """Merge new fragments into the stored sessions, without committing. No earlier event is read."""
+def upsert_sessions(fragments: DataFrame, store: TableStore) -> list[str]:
+    """Merge new fragments into the stored sessions, and return the shards that changed. No earlier event is read."""
     arrived = materialize(merge_fragments(fragments).withColumn("shard", F.expr(_SHARD)))
-    shards = partitions_of(arrived, "shard")
-    before = store.read(SESSIONS, shards) if SESSIONS in store else arrived.limit(0)
-    store.replace_partitions(SESSIONS, merge_fragments(before.unionByName(arrived), "shard"), "shard")
-    return ShardChange(resolve_sessions(before), resolve_sessions(store.read(SESSIONS, shards)))
+    return store.upsert(SESSIONS, arrived, "shard", lambda rows: merge_fragments(rows, "shard"))
 
 
 def read_sessions(store: TableStore) -> DataFrame:
@@ -55,23 +45,26 @@ def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, stor
     store.commit()
 
 
-def update_outcomes(change: ShardChange, config: AttributionConfig, store: TableStore) -> None:
-    """Move changed sessions out of their old buckets and into their new ones, without committing.
+def recount_shards(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> None:
+    """Store what the sessions of these shards now contribute to each outcome bucket."""
+    sessions = resolve_sessions(store.read(SESSIONS, shards))
+    store.replace_partitions(SHARD_OUTCOMES, outcome_buckets(sessions, config, scope=["shard"]), "shard", clear=shards)
 
-    Only days on which something changed are rewritten, and a bucket that loses its last session is dropped.
-    """
-
-    def buckets(sessions: DataFrame) -> DataFrame:
-        return outcome_buckets(sessions.withColumn("revenue", F.col("revenue").cast(_EXACT_MONEY)), config)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*config.signals).agg(*(F.sum(metric).alias(metric) for metric in METRICS))
+def sum_shard_outcomes(config: AttributionConfig, store: TableStore) -> DataFrame:
+    """The outcome buckets of all stored sessions."""
+    return store.read(SHARD_OUTCOMES).groupBy(*config.signals).agg(*(F.sum(name).alias(name) for name in METRICS))
 
-    withdrawn = buckets(change.before).withColumns({metric: -F.col(metric) for metric in METRICS})
-    net = add_up(buckets(change.after).unionByName(withdrawn)).where(" OR ".join(f"{m} != 0" for m in METRICS))
-    store.upsert(OUTCOMES, materialize(net), "data_date", lambda rows: add_up(rows).where("sessions > 0"))
 
+def update_outcomes(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> None:
+    """Bring the table ``OUTCOMES`` in line with changed shards of sessions.
 
-def read_outcomes(store: TableStore) -> DataFrame:
-    """The stored outcome buckets."""
-    return store.read(OUTCOMES).withColumn("revenue", F.col("revenue").cast("double"))
+    Only the days to which these shards contributed before, or do now, are added up again. So a corrected session
+    leaves its old bucket without any subtraction, and a bucket that loses its last session disappears.
+    """
+    before = store.read(SHARD_OUTCOMES, shards) if SHARD_OUTCOMES in store else None
+    recount_shards(shards, config, store)
+    after = store.read(SHARD_OUTCOMES, shards)
+    days = partitions_of(after if before is None else after.unionByName(before), "data_date")
+    buckets = sum_shard_outcomes(config, store).where(F.col("data_date").isin(list(map(date.fromisoformat, days))))
+    store.replace_partitions(OUTCOMES, buckets, "data_date", clear=days)

@@ -27,6 +27,7 @@ def revenue_intervals(
     search: DataFrame,
     events: DataFrame,
     config: AttributionConfig,
+    countries: DataFrame | None = None,
     resamples: int = 400,
     coverage: float = 0.9,
     seed: int = 0,
@@ -37,9 +38,10 @@ def revenue_intervals(
     clicks held fixed. The counts are hashes of the session and the seed, so the result never varies between runs.
     """
     sessions = materialize(organic_sessions(window_sessions(events, config), config))
-    run = Attribution(window_buckets(search, config), materialize(outcome_buckets(sessions, config)), config)
+    outcomes = materialize(outcome_buckets(sessions, config, countries))
+    run = Attribution(materialize(window_buckets(search, config)), outcomes, config)
     blocks = math.ceil(resamples / _LANES)
-    lanes = _resampled_revenue(run, _resampled_outcomes(sessions, config, blocks, seed))
+    lanes = _resampled_revenue(run, _resampled_outcomes(sessions, config, countries, blocks, seed))
     ordered = lanes.groupBy("query", "page").agg(F.sort_array(F.flatten(F.collect_list("lanes"))).alias("revenues"))
 
     rank = max(1, round(blocks * _LANES * (1 - coverage) / 2))
@@ -56,7 +58,9 @@ def _poisson_count(lane: int) -> Column:
     return F.expr(f"CASE {steps} ELSE {len(_POISSON_CDF)} END")
 
 
-def _resampled_outcomes(sessions: DataFrame, config: AttributionConfig, blocks: int, seed: int) -> DataFrame:
+def _resampled_outcomes(
+    sessions: DataFrame, config: AttributionConfig, countries: DataFrame | None, blocks: int, seed: int
+) -> DataFrame:
     """Outcomes per bucket and block, one column per lane. Sessions that cannot move any revenue are left out."""
     metrics = ["revenue", "conversions"] if config.value_per_conversion else ["revenue"]
     draw = F.xxhash64(F.lit(seed), "session_id", "user_pseudo_id", F.isnull("user_pseudo_id"), "block")
@@ -67,7 +71,7 @@ def _resampled_outcomes(sessions: DataFrame, config: AttributionConfig, blocks:
         .withColumn("draw", draw)
         .withColumns(tallies)
     )
-    return materialize(outcome_buckets(drawn, config, scope=["block"], tallies=list(tallies)).drop("sessions"))
+    return materialize(outcome_buckets(drawn, config, countries, ["block"], list(tallies)).drop("sessions"))
 
 
 def _resampled_revenue(run: Attribution, outcomes: DataFrame) -> DataFrame:

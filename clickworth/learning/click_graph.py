@@ -33,7 +33,8 @@ def keyword_page_clusters(run: Attribution) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "page")
 
     # Each query is counted on its anchor page only, so that the counts of a cluster's pages add up.
-    traffic = anchored.groupBy("page").agg(F.expr("count_if(page = anchor) AS queries"), F.sum("clicks").alias("clicks"))
+    queries = F.expr("count_if(page = anchor) AS queries")
+    traffic = anchored.groupBy("page").agg(queries, F.sum("clicks").alias("clicks"))
     revenue = run.table.where("intent != 'branded'").groupBy("page").agg(F.sum("att_revenue").alias("att_revenue"))
     pages = traffic.join(revenue, "page", "left").join(components, "page", "left")
     totals = {

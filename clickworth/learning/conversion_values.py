@@ -74,7 +74,8 @@ def _landed_conversions(events: DataFrame, config: AttributionConfig) -> DataFra
     sessions = window_sessions(events, config).where("conversions > 0 AND landing_page IS NOT NULL")
     flat = flatten_events(events.where(is_conversion(config)), config, config.window).where("session_id IS NOT NULL")
     conversions = materialize(flat.select(session, "event_name", "event_timestamp", "data_date", "event_value"))
-    landed = join_per_key(conversions, sessions.select(session, "landing_page"), ["session"], ["event_timestamp"], "inner")
+    pages = sessions.select(session, "landing_page")
+    landed = join_per_key(conversions, pages, ["session"], ["event_timestamp"], "inner")
     return landed.drop("session").withColumns(
         {
             "relaxed_page": relaxed_page(F.col("landing_page")),

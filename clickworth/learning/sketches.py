@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig, DateWindow
+from clickworth.functions.dates import in_window
 from clickworth.functions.measures import total
 from clickworth.operators.events import flatten_events, is_conversion
 from clickworth.operators.intent import classify_intent
 from clickworth.operators.search import filter_web_clicks, has_visible_query, is_web_search, with_bucket_keys
-from clickworth.plans.attribution import in_window
 from clickworth.sources.store import TableStore
 
 DAILY_REACH = "daily_page_reach"

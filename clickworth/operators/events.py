@@ -6,18 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig, DateWindow
-from clickworth.functions.events import (
-    day_at_offset,
-    event_value,
-    exported_day,
-    exported_within,
-    parameter,
-    timed_within,
-)
+from clickworth.functions.dates import day_at_offset, timed_within
+from clickworth.functions.events import event_value, exported_day, exported_within, parameter
 from clickworth.operators.search import normalize_pages
 
 
 def is_conversion(config: AttributionConfig) -> Column:
+    """Whether the event's name is exactly one of the configured conversions."""
     return F.col("event_name").isin(*config.conversion_events)
 
 
@@ -27,7 +22,7 @@ def dated_events(events: DataFrame, config: AttributionConfig, window: DateWindo
     if offset is None:
         return events.where(exported_within(window)).withColumn("data_date", exported_day())
     if window:
-        events = events.where(timed_within(window, offset))
+        events = events.where(timed_within(F.col("event_timestamp"), window, offset))
     return events.withColumn("data_date", day_at_offset(F.col("event_timestamp"), offset))
 
 

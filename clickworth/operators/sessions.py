@@ -43,8 +43,13 @@ def conversion_tallies(names: Sequence[str], suffix: str = "") -> dict[str, Colu
     }
 
 
-def session_fragments(flat: DataFrame, config: AttributionConfig, **traits: Column) -> DataFrame:
-    """One fragment per event that has a session id, with any further ``traits`` named as described above."""
+def session_fragments(
+    flat: DataFrame, config: AttributionConfig, *, need_id: bool = True, **traits: Column
+) -> DataFrame:
+    """One fragment per event, with any further ``traits`` named as described above.
+
+    Events without a session id are dropped, unless ``need_id`` is false; then each user's form a session of their own.
+    """
     columns = {
         "earliest_data_date": earliest("data_date"),
         "earliest_device": earliest("device"),
@@ -54,12 +59,17 @@ def session_fragments(flat: DataFrame, config: AttributionConfig, **traits: Colu
         **conversion_tallies(config.conversion_events),
         **traits,
     }
-    identified = flat.where(F.col("session_id").isNotNull())
+    identified = flat.where("session_id IS NOT NULL") if need_id else flat
     return identified.select(*SESSION_KEY, *(column.alias(name) for name, column in columns.items()))
 
 
 def event_fragments(
-    events: DataFrame, config: AttributionConfig, window: DateWindow | None, *extra: Column | str, **traits: Column
+    events: DataFrame,
+    config: AttributionConfig,
+    window: DateWindow | None,
+    *extra: Column | str,
+    need_id: bool = True,
+    **traits: Column,
 ) -> DataFrame:
     """``session_fragments`` of nested events, with whatever the configured organic rule and signals need."""
     if config.organic_rule == "any_event":
@@ -69,7 +79,7 @@ def event_fragments(
     if "country" in config.signals:
         extra += (F.col("geo.country").alias("country_name"),)
         traits["earliest_country_name"] = earliest("country_name")
-    return session_fragments(flatten_events(events, config, window, *extra), config, **traits)
+    return session_fragments(flatten_events(events, config, window, *extra), config, need_id=need_id, **traits)
 
 
 def merge_fragments(fragments: DataFrame, *apart: str) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig, DateWindow
+from clickworth.config import AttributionConfig
+from clickworth.functions.dates import in_window
 from clickworth.operators import allocation
 from clickworth.operators.intent import classify_intent, weight_clicks
 from clickworth.operators.ranking import by_value
@@ -17,10 +18,6 @@ from clickworth.sources.exports import scan_events, scan_search
 from clickworth.sources.scratch import materialize
 
 
-def in_window(window: DateWindow, day: str = "data_date") -> Column:
-    return F.col(day).between(window.start, window.end)
-
-
 def open_search(spark: SparkSession, source: str, config: AttributionConfig) -> DataFrame:
     """The window of the search export, checked for the columns that these settings need."""
     return scan_search(spark, source, config.window, need={"country"} & set(config.signals))

@@ -29,7 +29,11 @@ class Portfolio(NamedTuple):
 
 
 def portfolio_attribution(
-    search: DataFrame, events: DataFrame, sites: DataFrame, config: AttributionConfig
+    search: DataFrame,
+    events: DataFrame,
+    sites: DataFrame,
+    config: AttributionConfig,
+    countries: DataFrame | None = None,
 ) -> Portfolio:
     """Attribute every page under the brand lists, click threshold and conversion value of its host's row in ``sites``.
 
@@ -43,7 +47,7 @@ def portfolio_attribution(
     configured = F.col("min_clicks").isNotNull()
 
     layout = allocation.Layout(config.signals)
-    outcomes = materialize(window_outcomes(events, config))
+    outcomes = materialize(window_outcomes(events, config, countries))
     allocations = allocation.allocate_outcomes(weight_clicks(classified.where(configured), config), outcomes, layout)
     site = ("host", "min_clicks", "value_per_conversion")
     pairs = materialize(allocation.query_page_rollup(allocations, F.col("min_clicks"), layout, carry=site))

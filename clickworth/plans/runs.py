@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import WEIGHT_SETTINGS, WORDED_INTENTS, AttributionConfig, DateWindow, SettingsError
+from clickworth.functions.dates import in_window
 from clickworth.functions.measures import published_total, to_cents, total
 from clickworth.functions.text import intent_of, weight_of
 from clickworth.operators import allocation, sessions
 from clickworth.operators.search import search_buckets, sum_clicks
-from clickworth.plans.attribution import in_window
 from clickworth.sources.scratch import materialize
 
 # The plan grows with every run it holds, so callers with more runs than this split them up.
@@ -114,10 +114,12 @@ def _outcomes_per_run(
     return sessions.outcome_buckets(resolved, configs[0], countries, scope=["run"])
 
 
-def period_over_period(search: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
+def period_over_period(
+    search: DataFrame, events: DataFrame, config: AttributionConfig, countries: DataFrame | None = None
+) -> DataFrame:
     """Each query's clicks and revenue beside those of the window just before, and whether it is new or lost."""
     before = replace(config, run_date=config.run_date - timedelta(days=config.window_days))
-    both = attribute_runs(search, events, {True: config, False: before}, "current")
+    both = attribute_runs(search, events, {True: config, False: before}, "current", countries)
     current = F.col("current")
     status = F.when(F.bool_and(current), "new").when(F.bool_or(current), "both").otherwise("lost")
     return (

@@ -55,13 +55,18 @@ def lead_value_attribution(run: Attribution) -> DataFrame:
 
 
 def goal_attribution(
-    search: DataFrame, events: DataFrame, config: AttributionConfig, goals: Sequence[str] = GOALS
+    search: DataFrame,
+    events: DataFrame,
+    config: AttributionConfig,
+    countries: DataFrame | None = None,
+    goals: Sequence[str] = GOALS,
 ) -> DataFrame:
     """Each goal attributed as if it were the only conversion event, for the pairs that earn any of it."""
     tallies: dict[str, Column] = {}
     for index, goal in enumerate(goals):
         tallies |= conversion_tallies([goal], f"_{index}")
-    outcomes = materialize(outcome_buckets(window_sessions(events, config, **tallies), config, tallies=list(tallies)))
+    sessions = window_sessions(events, config, **tallies)
+    outcomes = materialize(outcome_buckets(sessions, config, countries, tallies=list(tallies)))
     weighted = weighted_buckets(window_buckets(search, config), config)
     rescaled = _rescale(weighted, outcomes, config, Layout(config.signals, metrics=("sessions", *tallies)))
     scenarios = [

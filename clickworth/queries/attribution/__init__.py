@@ -60,7 +60,7 @@ def lead_value_attribution(spark: SparkSession, folder: str, config: Attribution
 def goal_attribution(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Which queries bring each kind of conversion: forms, leads, purchases, trials, subscriptions and sign-ups."""
     inputs = Inputs(spark, folder, config)
-    return scenarios.goal_attribution(inputs.search(), inputs.events(), config)
+    return scenarios.goal_attribution(inputs.search(), inputs.events(), config, inputs.countries())
 
 
 def portfolio_attribution(
@@ -68,7 +68,8 @@ def portfolio_attribution(
 ) -> DataFrame:
     """Every site attributed under its own settings. Hosts that lack any are stored as ``hosts_without_settings``."""
     inputs = Inputs(spark, folder, config)
-    result = portfolio.portfolio_attribution(inputs.search(), inputs.events(), inputs.tables.site_brands(), config)
+    sites = inputs.tables.site_brands()
+    result = portfolio.portfolio_attribution(inputs.search(), inputs.events(), sites, config, inputs.countries())
     store = open_store(spark, output)
     left_out = store.replace("hosts_without_settings", result.hosts_without_settings).count()
     store.commit()
@@ -79,8 +80,8 @@ def portfolio_attribution(
 
 def period_over_period(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Each query's clicks and revenue against the window before: winners, losers, new and lost queries."""
-    tables = ExportFolder(spark, folder)
-    return runs.period_over_period(tables.search(), tables.events(), config)
+    inputs = Inputs(spark, folder, config)
+    return runs.period_over_period(inputs.tables.search(), inputs.tables.events(), config, inputs.countries())
 
 
 def brand_tier_impact(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
@@ -113,8 +114,10 @@ def validate_run_settings(spark: SparkSession, folder: str) -> DataFrame:
     return saved_settings.validate_run_settings(ExportFolder(spark, folder).run_settings())
 
 
-def attribution_by_settings(spark: SparkSession, folder: str) -> DataFrame:
-    """The attribution under every usable saved parameter set."""
-    tables = ExportFolder(spark, folder)
+def attribution_by_settings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The attribution under every usable saved parameter set. The others are stored as ``rejected_settings``."""
+    tables, store = ExportFolder(spark, folder), open_store(spark, output)
     settings = tables.run_settings()
+    store.replace("rejected_settings", saved_settings.validate_run_settings(settings).where("status = 'rejected'"))
+    store.commit()
     return saved_settings.attribution_by_settings(spark, tables.search_source, tables.events_source, settings)

@@ -8,7 +8,8 @@ places AS (
 ),
 run_outcomes AS (
     SELECT
-        0 AS run, landing_page AS page, data_date::TEXT || device || '|' || lower(alpha3) AS bucket, conversions, revenue
+        0 AS run, landing_page AS page, data_date::TEXT || device || '|' || lower(alpha3) AS bucket,
+        conversions, revenue
     FROM {{organic_sessions}}
     JOIN places ON visit = session_id AND visitor IS NOT DISTINCT FROM user_pseudo_id
     LEFT JOIN country_codes USING (country_name)

@@ -1,6 +1,7 @@
 WITH shop_intents AS (
     SELECT * REPLACE (
-        if(intent <> 'branded' AND regexp_matches(query, '\b(cheap|discount|coupon)\b'), 'transactional', intent) AS intent
+        if(intent <> 'branded' AND regexp_matches(query, '\b(cheap|discount|coupon)\b'), 'transactional', intent)
+            AS intent
     )
     FROM {{standard_clicks}}
 ),

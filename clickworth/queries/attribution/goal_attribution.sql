@@ -1,5 +1,6 @@
 WITH goals AS (
-    SELECT unnest(['form_submit', 'generate_lead', 'purchase', 'trial_start', 'subscription_purchase', 'signup']) AS goal
+    SELECT unnest(['form_submit', 'generate_lead', 'purchase', 'trial_start', 'subscription_purchase', 'signup'])
+        AS goal
 ),
 run_clicks AS (SELECT * REPLACE (goal AS run) FROM {{standard_clicks}}, goals),
 run_events AS (SELECT * REPLACE (goal AS run, event_name = goal AS converts) FROM {{window_events}}, goals),

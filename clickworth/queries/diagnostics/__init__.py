@@ -15,7 +15,7 @@ from clickworth.sources.exports import ExportFolder
 def tuning_audit(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Each known pitfall of a set-up, measured, and flagged where the settings should change."""
     inputs = Inputs(spark, folder, config)
-    return audit.tuning_audit(inputs.search(), inputs.events(), config)
+    return audit.tuning_audit(inputs.search(), inputs.events(), config, inputs.countries())
 
 
 def source_freshness(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
@@ -80,7 +80,7 @@ def url_mismatches(spark: SparkSession, folder: str, config: AttributionConfig =
 def unmatched_buckets(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """The buckets that only one log has, and the signal on which each match fails."""
     inputs = Inputs(spark, folder, config)
-    return matching.unmatched_buckets(inputs.buckets(), inputs.outcomes())
+    return matching.unmatched_buckets(inputs.buckets(), inputs.outcomes(), config)
 
 
 def page_reconciliation(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
@@ -97,7 +97,7 @@ def click_loss_funnel(spark: SparkSession, folder: str, config: AttributionConfi
 def revenue_loss_funnel(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Which of the window's conversions, and how much revenue, never reach a query, and why."""
     inputs = Inputs(spark, folder, config)
-    return losses.revenue_loss_funnel(inputs.buckets(), inputs.events(), config)
+    return losses.revenue_loss_funnel(inputs.buckets(), inputs.events(), config, inputs.countries())
 
 
 def hidden_query_revenue(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

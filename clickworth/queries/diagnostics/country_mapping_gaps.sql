@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT 'search' AS source, lower(country) AS country, lower(country) IN (SELECT lower(alpha3) FROM country_codes) AS known
+    SELECT 'search' AS source, lower(country) AS country,
+        lower(country) IN (SELECT lower(alpha3) FROM country_codes) AS known
     FROM search_export
     UNION ALL
     SELECT 'analytics', geo.country, geo.country IN (SELECT country_name FROM country_codes) FROM analytics_export

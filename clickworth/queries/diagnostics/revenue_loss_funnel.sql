@@ -11,7 +11,8 @@ staged AS (
         ELSE 'matched'
     END AS stage
     FROM {{window_events}} AS e
-    LEFT JOIN {{sessionize}} AS s ON s.session_id = e.session_id AND s.user_pseudo_id IS NOT DISTINCT FROM e.user_pseudo_id
+    LEFT JOIN {{sessionize}} AS s
+        ON s.session_id = e.session_id AND s.user_pseudo_id IS NOT DISTINCT FROM e.user_pseudo_id
     WHERE converts
 )
 SELECT

@@ -27,7 +27,8 @@ def attribution_report_run(
 ) -> DataFrame:
     """The guided run: check, probe, attribute, and write a report of the top 200 rows with its highlights."""
     tables, store = ExportFolder(spark, folder), open_store(spark, output)
-    return report.write_report(spark, tables.search_source, tables.events_source, config, store, confirmed)
+    countries = Inputs(spark, folder, config).countries()
+    return report.write_report(spark, tables.search_source, tables.events_source, config, store, confirmed, countries)
 
 
 def dashboard_extract(
@@ -100,10 +101,11 @@ def daily_attribution_refresh(
     """Refresh the published table for the run date, and list what changed. A new table starts the day before."""
     tables, store = ExportFolder(spark, folder), open_store(spark, output)
     search, events = tables.search(need=["load_date"]), tables.events(need=["load_date"])
+    countries = Inputs(spark, folder, config).countries()
     if refresh.PUBLISHED not in store:
         day_before = replace(config, run_date=config.run_date - timedelta(days=1))
-        refresh.refresh_attribution(search, events, day_before, store)
-    return refresh.refresh_attribution(search, events, config, store)
+        refresh.refresh_attribution(search, events, day_before, store, countries)
+    return refresh.refresh_attribution(search, events, config, store, countries)
 
 
 def attribution_backfill(
@@ -112,4 +114,5 @@ def attribution_backfill(
     """A history of weekly attribution snapshots up to the run date, resuming where an earlier backfill stopped."""
     tables, store = ExportFolder(spark, folder), open_store(spark, output)
     run_dates = [config.run_date - timedelta(weeks=week) for week in range(weeks)]
-    return backfill.backfill_attribution(tables.search(), tables.events(), config, run_dates, store)
+    countries = Inputs(spark, folder, config).countries()
+    return backfill.backfill_attribution(tables.search(), tables.events(), config, run_dates, store, countries)

@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT data_date, revision, count(*) AS row_count, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions
+    SELECT data_date, revision,
+        count(*) AS row_count, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions
     FROM (SELECT *, 0::BIGINT AS revision FROM search_export UNION ALL BY NAME FROM search_revisions WHERE revision > 0)
     GROUP BY ALL
 )

@@ -57,7 +57,7 @@ def approx_conversion_value_quantiles(
 def bootstrap_revenue_intervals(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """A statistical 90% interval around each row's revenue, beside its rule-of-thumb confidence."""
     inputs = Inputs(spark, folder, config)
-    return bootstrap.revenue_intervals(inputs.search(), inputs.events(), config)
+    return bootstrap.revenue_intervals(inputs.search(), inputs.events(), config, inputs.countries())
 
 
 def learn_intent_weights(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

@@ -4,6 +4,7 @@ WITH rated AS (
     FROM {{keyword_attribution}}
 )
 SELECT *, CASE WHEN revenue_per_click IS NOT NULL THEN (
-    SELECT count(*) FROM rated AS rival WHERE rival.intent = 'branded' AND rival.revenue_per_click < own.revenue_per_click
+    SELECT count(*) FROM rated AS rival
+    WHERE rival.intent = 'branded' AND rival.revenue_per_click < own.revenue_per_click
 ) END AS branded_rows_beaten
 FROM rated AS own

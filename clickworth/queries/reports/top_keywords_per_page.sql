@@ -1,6 +1,7 @@
 SELECT
     page,
-    row_number() OVER (PARTITION BY page ORDER BY att_conversions DESC, att_revenue DESC, clicks DESC, query) AS position,
+    row_number() OVER (PARTITION BY page ORDER BY att_conversions DESC, att_revenue DESC, clicks DESC, query)
+        AS position,
     query, intent, clicks, att_conversions, att_revenue,
     att_conversions / sum(att_conversions) OVER (PARTITION BY page) AS conversions_share,
     confidence

@@ -2,5 +2,6 @@
 len([1 FOR phrase IN negatives IF contains(query, phrase)]) = 0
 AND (
     len([1 FOR phrase IN terms IF contains(query, phrase)]) > 0
-    OR len(tokens) > 0 AND len([1 FOR stem IN tokens IF regexp_matches(query, '(^|\W)' || regexp_escape(stem))]) >= enough
+    OR len(tokens) > 0
+        AND len([1 FOR stem IN tokens IF regexp_matches(query, '(^|\W)' || regexp_escape(stem))]) >= enough
 )

@@ -13,14 +13,17 @@ fractions AS (
     WINDOW rivals AS (PARTITION BY run, page, bucket)
 ),
 earnings AS (
-    SELECT run, page, bucket, grouping(bucket) = 1 AS whole_page, count(*) AS s, sum(conversions) AS c, sum(revenue) AS r
+    SELECT run, page, bucket, grouping(bucket) = 1 AS whole_page,
+        count(*) AS s, sum(conversions) AS c, sum(revenue) AS r
     FROM run_outcomes
     GROUP BY run, page, ROLLUP (bucket)
 ),
 won AS (
     SELECT run, query, page, intent, min_clicks, value_per_conversion,
         sum(bucket_clicks)::BIGINT AS clicks, avg(competitors) AS mean_competitors,
-        sum(fraction * ifnull(s, 0)) AS won_s, sum(fraction * ifnull(c, 0)) AS won_c, sum(fraction * ifnull(r, 0)) AS won_r
+        sum(fraction * ifnull(s, 0)) AS won_s,
+        sum(fraction * ifnull(c, 0)) AS won_c,
+        sum(fraction * ifnull(r, 0)) AS won_r
     FROM fractions
     LEFT JOIN earnings USING (run, page, bucket)
     GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickworth.config import AttributionConfig
-from clickworth.jobs.session_table import read_outcomes, read_sessions
+from clickworth.jobs.session_table import OUTCOMES, read_sessions
 from clickworth.presets import COBALT_WREN
 from clickworth.sources import schemas
 from clickworth.sources.exports import ExportFolder
@@ -55,7 +55,7 @@ def stream_sessions(spark: SparkSession, folder: str, config: AttributionConfig
 
 def stream_outcome_buckets(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Live organic sessions, conversions and revenue per landing page, day and device."""
-    return read_outcomes(_drain(events.stream_outcome_buckets, spark, folder, config, "analytics_intraday"))
+    return _drain(events.stream_outcome_buckets, spark, folder, config, "analytics_intraday").read(OUTCOMES)
 
 
 def stream_search_buckets(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

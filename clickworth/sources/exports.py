@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickworth.config import DateWindow
+from clickworth.functions.dates import in_window
 from clickworth.functions.events import exported_within, shard_name
 from clickworth.sources import files, schemas
 from clickworth.sources.store import TableStore
@@ -45,7 +45,7 @@ def scan_search(
 ) -> DataFrame:
     """The search export, or only the window's days of it."""
     search = read_source(spark, source, schemas.SEARCH_EXPORT, need)
-    return search.where(F.col("data_date").between(window.start, window.end)) if window else search
+    return search.where(in_window(window)) if window else search
 
 
 def scan_events(

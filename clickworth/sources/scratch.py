@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickworth.sources import files
+from clickworth.sources.files import TemporaryFolder
+
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder on shared storage, which is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), "clickworth")
+    """A new empty folder on shared storage, removed at the end of its ``scratch_scope`` or else of the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Overwriting Parquet in place leaves a day half replaced when a job stops at the
 that a batch was applied in the same step that applies it. So every write goes to a new folder, and one small
 commit file lists the folders that now make up each table::
 
-    root/sessions/write_id=3f9c/shard=12/part-00000.parquet
+    root/sessions/write_id=v0000000007-3f9c/shard=12/part-00000.parquet
     root/_commits/0000000007.json
 
 Readers see the last commit. A job that stops early leaves only unlisted folders behind, and nothing is ever deleted.
@@ -26,6 +26,7 @@ from clickworth.config import SettingsError
 from clickworth.sources import files
 
 _WHOLE_TABLE = ""
+_WRITE = "write_id=v"
 
 
 class TableStore:
@@ -119,15 +120,20 @@ class TableStore:
         self.version = version
 
     def unused_folders(self) -> list[str]:
-        """Written folders that are no longer part of any table, for a retention policy to remove between runs."""
+        """Folders that were replaced or abandoned, for a retention policy to remove. Writes under way are left out."""
         unused = []
         for table in self._tables:
             live = {folder for folders in self._folders(table).values() for folder in folders}
-            for write in set(files.names_in(self.spark, f"{self.root}/{table}")) - live:
+            writes = files.names_in(self.spark, f"{self.root}/{table}")
+            for write in (name for name in writes if _WRITE < name < self._next_write and name not in live):
                 parts = {f"{write}/{name}" for name in self._partition_folders(table, write)}
                 unused += [f"{self.root}/{table}/{folder}" for folder in (parts - live if parts & live else [write])]
         return sorted(unused)
 
+    @property
+    def _next_write(self) -> str:
+        return f"{_WRITE}{self.version + 1:010d}"
+
     def _folders(self, table: str) -> dict[str, list[str]]:
         return self._tables[table]["folders"] if table in self else {}
 
@@ -135,7 +141,7 @@ class TableStore:
         return [name for name in files.names_in(self.spark, f"{self.root}/{table}/{write}") if "=" in name]
 
     def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, list[str]]:
-        write = f"write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"{self._next_write}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{write}"
         if by is None:
             rows.write.parquet(path)

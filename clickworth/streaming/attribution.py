@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickworth.config import AttributionConfig
-from clickworth.jobs.session_table import OUTCOMES, read_outcomes, update_outcomes, upsert_sessions
-from clickworth.operators.allocation import METRICS
+from clickworth.functions.dates import in_window
+from clickworth.jobs.session_table import SHARD_OUTCOMES, recount_shards, sum_shard_outcomes, upsert_sessions
 from clickworth.operators.search import filter_web_clicks, sum_clicks, with_bucket_keys
 from clickworth.operators.sessions import event_fragments
-from clickworth.plans.attribution import Attribution, in_window
+from clickworth.plans.attribution import Attribution
 from clickworth.sources import schemas
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore
@@ -65,18 +65,13 @@ def stream_attribution(
         new_clicks, new_events = rows.agg(F.count("query"), F.count("session_id")).first()
         if new_clicks or SEARCH_BUCKETS not in store:
             _add_clicks(rows.where("query IS NOT NULL").select(*click_columns), daily, store)
-        if new_events or OUTCOMES not in store:
-            change = upsert_sessions(rows.where("session_id IS NOT NULL").select(*fragment_columns), store)
-            update_outcomes(change, daily, store)
+        if new_events or SHARD_OUTCOMES not in store:
+            shards = upsert_sessions(rows.where("session_id IS NOT NULL").select(*fragment_columns), store)
+            recount_shards(shards, config, store)
         if new_clicks or new_events or PUBLISHED not in store:
-            store.replace(PUBLISHED, _attribute_stored_buckets(config, store))
+            buckets = store.read(SEARCH_BUCKETS)
+            if config.signals != daily.signals:
+                buckets = sum_clicks(buckets, config.signals)
+            store.replace(PUBLISHED, Attribution(buckets, sum_shard_outcomes(config, store), config).table)
 
     return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, republish, every)
-
-
-def _attribute_stored_buckets(config: AttributionConfig, store: TableStore) -> DataFrame:
-    buckets, outcomes = store.read(SEARCH_BUCKETS), read_outcomes(store)
-    if "data_date" not in config.signals:
-        buckets = sum_clicks(buckets, config.signals)
-        outcomes = outcomes.groupBy(*config.signals).agg(*(F.sum(metric).alias(metric) for metric in METRICS))
-    return Attribution(buckets, outcomes, config).table

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickworth.config import AttributionConfig
-from clickworth.functions.events import day_at_offset, exported_within, fingerprint, hour_start_micros
+from clickworth.functions.dates import day_at_offset, hour_start
+from clickworth.functions.events import exported_within, fingerprint
 from clickworth.jobs.session_table import update_outcomes, upsert_sessions
 from clickworth.operators.events import event_revenue, flatten_events, is_conversion
 from clickworth.operators.sessions import event_fragments
@@ -23,21 +24,17 @@ HOURLY_CONVERSIONS = "hourly_conversions"
 _SEEN = "seen_events"
 
 
-def _utc_day() -> Column:
-    return day_at_offset(F.col("event_timestamp"), 0)
-
-
 def unseen_events(deliveries: DataFrame, store: TableStore) -> DataFrame:
     """The events that this store has not met before, each once, with their ``utc_day``. They are noted as seen.
 
     Deliveries are of one event when they differ only in ``received_at``. A redelivery carries the event's own
     timestamp, so only the fingerprints of the batch's days are consulted, however long the stream has run.
     """
-    marked = deliveries.select(*schemas.EVENT.names, fingerprint(schemas.EVENT.names).alias("fingerprint"))
-    events = materialize(marked.withColumn("utc_day", _utc_day()).dropDuplicates(["fingerprint"]))
+    dated = deliveries.drop("received_at").withColumn("utc_day", day_at_offset(F.col("event_timestamp"), 0))
+    events = dated.withColumn("fingerprint", fingerprint(schemas.EVENT.names)).dropDuplicates(["fingerprint"])
     if _SEEN in store:
-        seen = store.read(_SEEN, partitions_of(events, "utc_day"))
-        events = materialize(events.join(seen, "fingerprint", "left_anti"))
+        events = events.join(store.read(_SEEN, partitions_of(dated, "utc_day")), "fingerprint", "left_anti")
+    events = materialize(events)
     store.append(_SEEN, events.select("fingerprint", "utc_day"), "utc_day")
     return events.drop("fingerprint")
 
@@ -66,7 +63,7 @@ def stream_conversion_monitor(
 
     def count(deliveries: DataFrame, store: TableStore) -> None:
         counted = event_revenue(unseen_events(deliveries, store)).select(
-            F.timestamp_micros(hour_start_micros()).alias("hour_start"),
+            hour_start(F.col("event_timestamp")).alias("hour_start"),
             "event_name",
             "utc_day",
             *(F.expr(tally).alias(name) for name, tally in tallies.items()),
@@ -98,7 +95,7 @@ def stream_outcome_buckets(
     """Keep the session table and its outcome buckets. A session that a late event corrects changes its bucket."""
 
     def merge(deliveries: DataFrame, store: TableStore) -> None:
-        change = upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
-        update_outcomes(change, config.by_day(), store)
+        shards = upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
+        update_outcomes(shards, config.by_day(), store)
 
     return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, every)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from clickworth.sources import files
 from clickworth.sources.exports import is_plain_parquet, read_source
-from clickworth.sources.scratch import scratch_folder
+from clickworth.sources.scratch import scratch_folder, scratch_scope
 from clickworth.sources.store import TableStore
 
 
@@ -67,7 +67,8 @@ def apply_batches(
     def apply_once(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, root)
         if number > store.notes.get("last_batch", -1):
-            apply(batch, store)
+            with scratch_scope():
+                apply(batch, store)
             store.notes["last_batch"] = number
             store.commit()
 

@@ -51,7 +51,9 @@ def parameter(key, value):
     return {"key": key, "value": {slot: value}}
 
 
-def event(user, name, path=None, medium=None, *, day=10, at=0, session=1, value=None, paid=None, on="desktop", **others):
+def event(
+    user, name, path=None, medium=None, *, day=10, at=0, session=1, value=None, paid=None, on="desktop", **others
+):
     """An event ``at`` some seconds after noon UTC of its day."""
     values = {"ga_session_id": session, "page_location": path and SITE + path, "medium": medium, "value": value}
     return {
@@ -164,7 +166,7 @@ def odd_tables(seed=7):
         entries = [
             parameter("ga_session_id", pick(-5, 0, 1_704_900_000, 2**62, 2**62, "7")),
             parameter("page_location", url() or 7),
-            parameter("medium", pick("organic", "organic", "organic", "Organic", "organic ", "Organic Search", "", "cpc")),
+            parameter("medium", pick(*["organic"] * 3, "Organic", "organic ", "Organic Search", "", "cpc")),
             parameter("value", pick(money() or 0.0, money() or 0.0, 12, "12")),
             pick(None, {"key": None, "value": {"int_value": 1}}, {"key": "", "value": {}}, {"key": "medium"}),
             pick(None, None, parameter("value", 5.5), parameter("page_location", "/"), parameter("Medium", "organic")),
@@ -177,7 +179,9 @@ def odd_tables(seed=7):
             at=pick(0, 0, 1, -14_400, -14_401, 50_000),
             device=pick(None, {}, {"category": ""}, {"category": "mobile"}, *[{"category": "Desktop"}] * 4),
             geo=pick(None, {}, {"country": "ardovia"}, {"country": "Belquor"}, *[{"country": "Ardovia"}] * 3),
-            ecommerce=pick(None, *[{"purchase_revenue": money(), "transaction_id": pick(None, "", "T1", "t1", "T2")}] * 3),
+            ecommerce=pick(
+                None, *[{"purchase_revenue": money(), "transaction_id": pick(None, "", "T1", "t1", "T2")}] * 3
+            ),
             event_params=pick(None, [], *[chance.sample(entries, pick(4, 6, 6))] * 12),
             session_traffic_source_last_click=pick(None, None, {}, {"channel_group": "Organic Search"}),
             load_date=january(day + pick(0, 1, 1, 4, 22)),
@@ -202,7 +206,11 @@ def odd_tables(seed=7):
         "analytics_export": repeated([any_event(_DAYS) for _ in range(1400)]),
         "analytics_intraday": [delivery(row) for row in repeated([any_event([29, 30, 31]) for _ in range(300)])],
         "site_brands": [
-            {"host": "cobaltwren.example", "brand_terms": ["COBALTWREN", None, ""], "brand_tokens": ["Wren", "wren", "c++"]},
+            {
+                "host": "cobaltwren.example",
+                "brand_terms": ["COBALTWREN", None, ""],
+                "brand_tokens": ["Wren", "wren", "c++"],
+            },
             {
                 "host": "kilns.example",
                 "brand_terms": [],
@@ -230,7 +238,9 @@ def odd_tables(seed=7):
             settings("weightless", w_informational=0.0, w_commercial=0.0, min_clicks=0, conversion_events=[]),
             settings("all_branded", brand_tokens=["zzz"], brand_min_token_matches=0, value_per_conversion=40.0),
             settings("literal", brand_tokens=["C.balt"], brand_min_token_matches=1, transactional_words=["c++", "\\E"]),
-            settings("one_day", run_date=january(13), window_days=1, conversion_events=["Purchase"], commercial_words=[]),
+            settings(
+                "one_day", run_date=january(13), window_days=1, conversion_events=["Purchase"], commercial_words=[]
+            ),
             settings("years", window_days=2000, min_clicks=26),
             settings("null_entry", commercial_words=["best", None], window_days=91),
             settings("all_wrong", brand_terms=None, window_days=-3, value_per_conversion=-1.0, min_clicks=99),

@@ -11,7 +11,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture
 def sources(worked_exports):
-    return ["--search", f"{worked_exports}/search_export.parquet", "--events", f"{worked_exports}/analytics_export.parquet"]
+    search, events = (f"{worked_exports}/{log}_export.parquet" for log in ("search", "analytics"))
+    return ["--search", search, "--events", events]
 
 
 def test_options_override_the_settings_file(spark, sources, tmp_path):

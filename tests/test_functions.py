@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickworth import AttributionConfig, DateWindow
-from clickworth.functions import events, measures, text, urls
+from clickworth.functions import dates, events, measures, text, urls
 from tests.samples import ACME, event, frame, parameter
 
 BLUE_RING = AttributionConfig(
@@ -120,7 +120,7 @@ def test_exported_days(check):
 def test_days_at_an_offset_change_at_its_midnight(check):
     eight_hours = 8 * 3_600_000_000
     expected = {eight_hours: date(1970, 1, 1), eight_hours - 1: date(1969, 12, 31), -1: date(1969, 12, 31)}
-    check(lambda micros: events.day_at_offset(micros, -8), expected)
+    check(lambda micros: dates.day_at_offset(micros, -8), expected)
 
 
 def test_event_value(spark):

@@ -95,8 +95,8 @@ def test_imputed_revenue_is_resampled_too_and_always_alike(spark):
     search = frame(spark, "search_export", [search_row("acme", "/a", 9)])
     events = frame(spark, "analytics_export", [event(f"u{n}", "form_submit", "/a", "organic") for n in range(100)])
     config = replace(ACME, value_per_conversion=10.0)
-    first, again = (bootstrap.revenue_intervals(search, each, config).first() for each in (events, events.repartition(5)))
-    assert first == again
+    first = bootstrap.revenue_intervals(search, events, config).first()
+    assert first == bootstrap.revenue_intervals(search, events.repartition(5), config).first()
     assert (first.att_revenue, first.revenue_low, first.revenue_high) == pytest.approx((1000, 840, 1170), abs=40)
 
 
@@ -208,7 +208,8 @@ def test_held_out_labels_and_row_order_do_not_affect_predicted_intents(spark, od
 def test_without_training_labels_the_rules_stand(spark, odd_exports):
     tables = ExportFolder(spark, odd_exports)
     learned = intent_model.learn_intent_classifier(tables.search(), tables.query_labels(), COBALT_WREN, january(1))
-    assert all(row.predicted_intent == row.rule_intent and row.probability is None for row in learned.predictions.collect())
+    rows = learned.predictions.collect()
+    assert rows and all(row.predicted_intent == row.rule_intent and row.probability is None for row in rows)
 
 
 def landed_conversions(folder):
@@ -239,7 +240,8 @@ def test_learned_values_beat_the_medians_on_held_out_conversions(spark, exports,
     def error(predict):
         return statistics.mean(abs(math.log(predict(row) / row["event_value"])) for row in held_out)
 
-    model, baseline = error(lambda row: values[row["event_name"], row["landing_page"]]), error(lambda row: medians[row["event_name"]])
+    model = error(lambda row: values[row["event_name"], row["landing_page"]])
+    baseline = error(lambda row: medians[row["event_name"]])
     assert model < 0.9 * baseline
     reported = open_store().read("conversion_value_error").first()
     assert tuple(reported) == pytest.approx((len(held_out), model, baseline), rel=0.01)
@@ -266,7 +268,8 @@ def test_themes_recover_planted_topics(spark):
         for wording in [*wordings, "acme {model} login"]
     } | {"acme": themes.NO_THEME, "weather": themes.NO_THEME}
     rows = spark.range(1).select(F.explode(F.lit(list(planted))).alias("query"))
-    found = themes.discover_query_themes(rows.selectExpr("*", "1L clicks", "0D raw_conversions", "2D raw_revenue"), ACME, 2)
+    allocations = rows.selectExpr("*", "1L AS clicks", "0D AS raw_conversions", "2D AS raw_revenue")
+    found = themes.discover_query_themes(allocations, ACME, themes=2)
     assert dict(rows_of(found.assignments.select("query", "theme"))) == planted
 
 

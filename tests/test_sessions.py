@@ -28,7 +28,8 @@ EVENTS = [
 
 @pytest.fixture(scope="module")
 def sessions(spark):
-    return {row.user_pseudo_id: row for row in window_sessions(frame(spark, "analytics_export", EVENTS), ACME).collect()}
+    rows = window_sessions(frame(spark, "analytics_export", EVENTS), ACME).collect()
+    return {row.user_pseudo_id: row for row in rows}
 
 
 def test_each_attribute_is_the_earliest_value_that_is_not_null(sessions):

@@ -85,7 +85,8 @@ def test_unnamed_and_unreadable_sources_raise(spark, tmp_path):
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     assert shared_folder(session("local[2]", {})).startswith("file://")

@@ -20,7 +20,8 @@ def test_others_see_nothing_until_the_commit_and_then_everything(open_store, cou
         open_store().read("a")
     store.commit()
     reopened = open_store()
-    assert (rows_of(reopened.read("a")), rows_of(reopened.read("b")), reopened.notes) == ([(1, 1)], [(1, 2)], {"step": 1})
+    assert [rows_of(reopened.read(table)) for table in "ab"] == [[(1, 1)], [(1, 2)]]
+    assert reopened.notes == {"step": 1}
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(open_store, counts):
@@ -34,9 +35,12 @@ def test_replacing_partitions_leaves_the_files_of_the_others(open_store, counts)
 
 
 def test_upsert_combines_stored_and_new_rows(open_store, counts):
+    def largest(rows):
+        return rows.groupBy("part").agg(F.max("amount").alias("amount"))
+
     store = open_store()
     for rows in (counts((1, 1), (2, 2)), counts((2, 5), (2, 1), (3, 3))):
-        rewritten = store.upsert("t", rows, "part", lambda both: both.groupBy("part").agg(F.max("amount").alias("amount")))
+        rewritten = store.upsert("t", rows, "part", largest)
     assert rewritten == ["2", "3"]
     assert rows_of(store.read("t")) == [(1, 1), (2, 5), (3, 3)]
 

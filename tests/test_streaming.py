@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickworth import Attribution
-from clickworth.jobs.session_table import read_outcomes, read_sessions
+from clickworth.jobs.session_table import OUTCOMES, read_sessions
 from clickworth.presets import COBALT_WREN
 from clickworth.sources import schemas
 from clickworth.streaming import attribution, events
@@ -49,7 +49,7 @@ def drain(spark, open_store):
         (events.stream_event_ingest, "analytics_intraday", lambda store: store.read(events.FLAT_EVENTS)),
         (events.stream_conversion_monitor, "analytics_intraday", events.read_hourly_conversions),
         (events.stream_sessions, "analytics_intraday", read_sessions),
-        (events.stream_outcome_buckets, "analytics_intraday", read_outcomes),
+        (events.stream_outcome_buckets, "analytics_intraday", lambda store: store.read(OUTCOMES)),
         (attribution.stream_search_buckets, "search_export", lambda store: store.read(attribution.SEARCH_BUCKETS)),
     ],
 )
@@ -81,13 +81,14 @@ def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(deli
 
 def test_a_late_event_moves_its_session_to_another_bucket(deliver, drain):
     def outcomes_after(*rows):
-        return rows_of(read_outcomes(drain(events.stream_outcome_buckets, deliver("analytics_intraday", rows))))
+        return rows_of(drain(events.stream_outcome_buckets, deliver("analytics_intraday", rows)).read(OUTCOMES))
 
     def paying(user, amount):
         return event(user, "purchase", "/pay", "organic", at=9, paid=amount)
 
     stays = event("w", "page_view", "/pay", "organic")
-    assert outcomes_after(paying("u", 0.1), paying("v", 0.2), stays) == [(SITE + "/pay", january(10), "desktop", 3, 2, 0.3)]
+    first = outcomes_after(paying("u", 0.1), paying("v", 0.2), stays)
+    assert first == [(SITE + "/pay", january(10), "desktop", 3, 2, 0.1 + 0.2)]
     redelivered = paying("u", 0.1) | {"received_at": datetime(2024, 6, 1, tzinfo=timezone.utc)}
     corrections = event("u", "page_view", "/home", day=9), event("v", "session_start", medium="cpc")
     moved = (SITE + "/home", january(9), "desktop", 1, 1, 0.1)
