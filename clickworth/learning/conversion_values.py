@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
+from clickworth.functions.measures import total
 from clickworth.functions.urls import relaxed_page
 from clickworth.operators.events import flatten_events, is_conversion
 from clickworth.operators.skew import join_per_key
@@ -34,51 +35,58 @@ def learn_conversion_values(events: DataFrame, config: AttributionConfig, held_o
     Values are heavy-tailed, so the model works on their logarithms: a typical level per event name, plus an offset per
     landing page that all its event names and URL spellings share. A page without examples keeps the typical level.
     """
-    conversions = materialize(_landed_conversions(events, config))
-    examples = conversions.where("log_value IS NOT NULL")
-    training = examples.where(F.col("data_date") < held_out_from)
-
-    # One row per configured conversion event, and one with a null name for all of them together.
-    levels = training.rollup("event_name").agg(F.avg("log_value"), F.percentile_approx("log_value", 0.5)).collect()
-    levels.sort(key=lambda level: level[0] is None)
-    applies = [F.lit(True) if name is None else F.col("event_name") == name for name, _, _ in levels]
-    mean, median = (
-        F.coalesce(*(F.when(test, level[which]) for test, level in zip(applies, levels)), F.lit(None).cast("double"))
-        for which in (1, 2)
-    )
+    conversions = materialize(_landed_conversions(events, config, held_out_from))
+    training, held_out = (conversions.where(f"log_value IS NOT NULL AND {side}") for side in ("NOT later", "later"))
+
+    # One row per configured conversion event, and one with a null name for all of them together. The median is only
+    # a yardstick, and keeping it to three decimals bounds the number of values it has to remember.
+    median_value = F.percentile(F.round("log_value", 3), 0.5, F.col("events"))
+    levels = training.rollup("event_name").agg(_mean(F.col("log_value")), median_value).collect()
+    mean, median = (_by_event_name({level[0]: level[which] for level in levels}) for which in (1, 2))
 
-    offset = F.sum(F.col("log_value") - mean) / (F.count("*") + _SHRINKAGE)
-    offsets = training.groupBy("relaxed_page").agg(offset.alias("offset"))
+    offsets = training.groupBy("relaxed_page").agg(_mean(F.col("log_value") - mean, _SHRINKAGE).alias("offset"))
     predicted = mean + F.zeroifnull("offset")
     bounded = F.when(predicted.isNotNull(), F.greatest(F.lit(-_LOG_LIMIT), F.least(predicted, F.lit(_LOG_LIMIT))))
 
     groups = conversions.groupBy("event_name", "landing_page", "relaxed_page").agg(
-        F.count("*").alias("conversions"), F.count_if(F.isnull("log_value")).alias("without_value")
+        total("events").alias("conversions"), total("events", F.isnull("log_value")).alias("without_value")
     )
     predictions = join_per_key(groups, offsets, ["relaxed_page"], ["landing_page"]).select(
         "event_name", "landing_page", "conversions", "without_value", F.exp(bounded).alias("predicted_value")
     )
-    held_out = examples.where(F.col("data_date") >= held_out_from)
-    evaluation = join_per_key(held_out, offsets, ["relaxed_page"], ["event_timestamp"]).agg(
-        F.count("*").alias("held_out_examples"),
-        F.avg(F.abs(F.col("log_value") - predicted)).alias("model_log_error"),
-        F.avg(F.abs(F.col("log_value") - median)).alias("median_log_error"),
+    evaluation = join_per_key(held_out, offsets, ["relaxed_page"], ["landing_page", "log_value"]).agg(
+        total("events").alias("held_out_examples"),
+        _mean(F.abs(F.col("log_value") - predicted)).alias("model_log_error"),
+        _mean(F.abs(F.col("log_value") - median)).alias("median_log_error"),
     )
     return ConversionValues(predictions, evaluation)
 
 
-def _landed_conversions(events: DataFrame, config: AttributionConfig) -> DataFrame:
-    """Every conversion event whose session has a landing page. ``log_value`` is null unless it carries a value."""
+def _mean(value: Column, extra_zeros: float = 0.0) -> Column:
+    return F.try_divide(F.sum(value * F.col("events")), F.sum("events") + extra_zeros)
+
+
+def _by_event_name(levels: dict[str | None, float]) -> Column:
+    """The level of the row's event name, or else the overall one."""
+    own = (F.when(F.col("event_name") == name, level) for name, level in levels.items() if name is not None)
+    return F.coalesce(*own, F.lit(levels.get(None)).cast("double"))
+
+
+def _landed_conversions(events: DataFrame, config: AttributionConfig, held_out_from: date) -> DataFrame:
+    """The number of conversion ``events`` per name, landing page, period and ``log_value``, which may be null."""
     # Inside a struct, null users compare as equal, as they do when sessions are formed.
     session = F.struct("session_id", "user_pseudo_id").alias("session")
-    sessions = window_sessions(events, config).where("conversions > 0 AND landing_page IS NOT NULL")
+    kind = {
+        "event_name": F.col("event_name"),
+        "later": F.col("data_date") >= held_out_from,
+        "log_value": F.when(F.col("event_value") > 0, F.log("event_value")),
+    }
     flat = flatten_events(events.where(is_conversion(config)), config, config.window).where("session_id IS NOT NULL")
-    conversions = materialize(flat.select(session, "event_name", "event_timestamp", "data_date", "event_value"))
-    pages = sessions.select(session, "landing_page")
-    landed = join_per_key(conversions, pages, ["session"], ["event_timestamp"], "inner")
-    return landed.drop("session").withColumns(
-        {
-            "relaxed_page": relaxed_page(F.col("landing_page")),
-            "log_value": F.when(F.col("event_value") > 0, F.log("event_value")),
-        }
+    counted = materialize(flat.withColumns(kind).groupBy(session, *kind).agg(F.count("*").alias("events")))
+    converting = window_sessions(events, config).where("conversions > 0 AND landing_page IS NOT NULL")
+    return (
+        join_per_key(counted, converting.select(session, "landing_page"), ["session"], list(kind), "inner")
+        .groupBy("landing_page", *kind)
+        .agg(F.sum("events").alias("events"))
+        .withColumn("relaxed_page", relaxed_page(F.col("landing_page")))
     )

@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isDirectory(location)
@@ -23,10 +28,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    # Joined in the JVM, because fetching entries one by one costs a call each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        commits = [name for name in files.names_in(spark, f"{self.root}/_commits") if name.endswith(".json")]
-        last = json.loads(files.read_text(spark, f"{self.root}/_commits/{commits[-1]}")) if commits else {}
-        self.version: int = last.get("version", 0)
+        self.version = self._count_commits()
+        last = json.loads(files.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.notes: dict[str, Any] = last.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = last.get("tables", {})
 
@@ -114,10 +115,9 @@ class TableStore:
 
     def commit(self) -> None:
         """Publish all writes since the last commit, and the notes, in one step."""
-        version = self.version + 1
-        state = {"version": version, "notes": self.notes, "tables": self._tables}
-        files.publish_text(self.spark, f"{self.root}/_commits/{version:010d}.json", json.dumps(state))
-        self.version = version
+        state = json.dumps({"notes": self.notes, "tables": self._tables})
+        files.publish_text(self.spark, self._commit_file(self.version + 1), state)
+        self.version += 1
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or abandoned, for a retention policy to remove. Writes under way are left out."""
@@ -130,6 +130,18 @@ class TableStore:
                 unused += [f"{self.root}/{table}/{folder}" for folder in (parts - live if parts & live else [write])]
         return sorted(unused)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so the last one is found by bisection rather than by listing them all."""
+
+        def missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = next(2**power for power in count() if missing(2**power))
+        return bisect_left(range(1, beyond), True, key=missing)
+
     @property
     def _next_write(self) -> str:
         return f"{_WRITE}{self.version + 1:010d}"

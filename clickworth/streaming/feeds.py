@@ -45,8 +45,9 @@ def replay(spark: SparkSession, source: str, schema: StructType, arrival: str, b
 
     files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
     folder = scratch_folder(spark)
-    cut = rows.repartitionByRange(batches * files_per_batch, arrival, F.xxhash64(*schema.names))
-    cut.write.mode("append").parquet(folder)
+    # The row number lets even a large group of equal rows be cut.
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    numbered.repartitionByRange(batches * files_per_batch, arrival, "row").drop("row").write.parquet(folder, "append")
     # A stream takes files in the order of their modification times.
     now = int(time.time())
     for position, name in enumerate(reversed(files.names_in(spark, folder))):
