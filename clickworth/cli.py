@@ -100,6 +100,8 @@ def _query(spark: SparkSession, args: argparse.Namespace, config: AttributionCon
     query = QUERIES[args.name]
     offered = {"config": config, "output": args.store, "confirmed": args.confirm}
     accepted = inspect.signature(query).parameters
+    if args.store and "output" not in accepted:
+        raise SettingsError(f"{args.name} stores no tables; use --output to write its result")
     return query(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
 
 

@@ -35,6 +35,17 @@ HIGHEST_USUAL_MIN_CLICKS = 25
 
 WEIGHT_SETTINGS = tuple(f"w_{intent}" for intent in INTENTS)
 NUMBER_SETTINGS = (*WEIGHT_SETTINGS, "min_clicks", "brand_min_token_matches", "value_per_conversion")
+# The settings that decide how raw rows become buckets and sessions. All others apply only after that.
+SUMMARY_SETTINGS = (
+    "search_type",
+    "signals",
+    "repair_urls",
+    "event_utc_offset_hours",
+    "conversion_events",
+    "organic_rule",
+    "organic_mediums",
+    "organic_channel_groups",
+)
 _CASELESS_LISTS = (
     "brand_terms",
     "brand_tokens",
@@ -205,10 +216,11 @@ class AttributionConfig:
             given["run_date"] = date.fromisoformat(given["run_date"])
         return cls(**given)
 
-    def to_dict(self) -> dict[str, Any]:
-        """The settings as JSON values, which ``from_dict`` turns back into an equal configuration."""
+    def to_dict(self, only: Iterable[str] | None = None) -> dict[str, Any]:
+        """The settings, or ``only`` some, as JSON values that ``from_dict`` accepts."""
         values = {name: list(value) if name in _LISTS else value for name, value in asdict(self).items()}
-        return values | {"run_date": self.run_date.isoformat()}
+        values["run_date"] = self.run_date.isoformat()
+        return values if only is None else {name: values[name] for name in only}
 
 
 def _distinct_entries(name: str, entries: Iterable[str | None] | None) -> tuple[str, ...]:

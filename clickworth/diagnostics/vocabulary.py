@@ -48,8 +48,9 @@ def brand_typo_candidates(buckets: DataFrame, config: AttributionConfig, max_dis
 def intent_word_candidates(allocations: DataFrame, min_clicks: int = 5) -> DataFrame:
     """Words of informational queries, with their ``lift``: conversions per click over those of all such queries."""
     sums = {"clicks": "clicks", "conversions": "raw_conversions", "revenue": "raw_revenue"}
-    informational = allocations.where("intent = 'informational'").groupBy("query")
-    queries = materialize(informational.agg(*(total(column).alias(name) for name, column in sums.items())))
+    totals = allocations.groupBy("query", "intent").agg(*(total(column).alias(name) for name, column in sums.items()))
+    # Filtering only after the totals are stored lets bucket totals and query rows share one scan.
+    queries = materialize(totals).where("intent = 'informational'")
     usual_rate = queries.agg(F.try_divide(F.sum("conversions"), F.sum("clicks"))).scalar()
     return (
         queries.withColumn("word", F.explode(F.array_distinct(words_of(F.col("query")))))

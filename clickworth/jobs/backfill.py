@@ -29,7 +29,7 @@ def backfill_attribution(
     Neighbouring snapshots overlap, so ``runs_per_commit`` of them share one scan and are committed together. Snapshots
     that are already in the history, even empty ones, are kept as they are.
     """
-    store.pin_settings({name: value for name, value in config.to_dict().items() if name != "run_date"})
+    store.pin_settings(config.to_dict() | {"run_date": None})
     finished = store.notes.setdefault("finished_snapshots", [])
     missing = sorted({day for day in run_dates if day.isoformat() not in finished})
     for first in range(0, len(missing), runs_per_commit):

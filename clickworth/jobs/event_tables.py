@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,15 @@ def read_quarantined_events(store: TableStore) -> DataFrame:
 
 def event_shard_summary(store: TableStore, window: DateWindow) -> DataFrame:
     """Per stored ``event_date`` text: where its rows went, and control totals to check them against the export."""
-    text = F.coalesce("unusable_date", "event_date").alias("event_date")
-    status = F.when(F.isnotnull("unusable_date"), "quarantined").when(exported_within(window), "in_window")
+    dated = store.read(EVENT_SHARDS).where(exported_within(None)).drop("unusable_date")
+    parts = {
+        "in_window": read_event_shards(store, window),
+        "outside_window": dated.where(~exported_within(window)),
+        "quarantined": read_quarantined_events(store),
+    }
     return (
-        store.read(EVENT_SHARDS)
-        .groupBy(text, status.otherwise("outside_window").alias("status"))
+        reduce(DataFrame.unionByName, (rows.withColumn("status", F.lit(status)) for status, rows in parts.items()))
+        .groupBy("event_date", "status")
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("user_pseudo_id").alias("users"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig, DateWindow, SettingsError
+from clickworth.config import SUMMARY_SETTINGS, AttributionConfig, DateWindow, SettingsError
 from clickworth.functions.dates import in_window
 from clickworth.operators.search import search_buckets, sum_clicks
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
@@ -35,10 +35,12 @@ def refresh_attribution(
     Only rows loaded since the previous run, up to and including the run date, are read; so a run belongs after its
     day's loads. They are reduced to search buckets and session fragments and added to the day they describe, however
     late they are. The table is then computed from the window's days of those summaries, because the click threshold
-    and the rescaling span the whole window. Summaries, table and change list are committed together, and repeating a
-    run only returns its change list again.
+    and the rescaling span the whole window. Brand rules, weights and thresholds may change from run to run.
+
+    One commit inserts, updates and deletes the published rows and stores the summaries and the change list. Repeating
+    a run only returns its change list again.
     """
-    store.pin_settings({name: value for name, value in config.to_dict().items() if name != "run_date"})
+    store.pin_settings(config.to_dict([*SUMMARY_SETTINGS, "window_days", "lag_days"]))
     run_date, last_run = config.run_date.isoformat(), store.notes.get("last_run_date", "")
     if run_date < last_run:
         raise SettingsError(f"cannot refresh for {run_date}: the table is already published for {last_run}")

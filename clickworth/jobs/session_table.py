@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig
+from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
 from clickworth.operators.allocation import METRICS
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
 from clickworth.sources.scratch import materialize
@@ -36,6 +36,7 @@ def read_sessions(store: TableStore) -> DataFrame:
 
 def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, store: TableStore) -> None:
     """Fold one delivery of the daily export into the stored sessions. A ``name`` that was applied before is skipped."""
+    store.pin_settings(config.to_dict(SUMMARY_SETTINGS))
     applied = store.notes.setdefault("applied_deliveries", [])
     if name in applied:
         return

@@ -10,11 +10,11 @@ from clickworth.functions.measures import published_total
 from clickworth.functions.text import is_branded
 from clickworth.operators.graph import connected_components
 from clickworth.operators.intent import brand_match, classify_intent
-from clickworth.operators.skew import join_groups, salt_mask, with_group_totals
+from clickworth.operators.skew import SALT_MASK, join_groups, join_per_key, salt_mask, with_group_totals
 from clickworth.plans.attribution import Attribution
 from clickworth.sources.scratch import materialize
 
-_ITERATIONS_PER_SAVE = 2
+_ITERATIONS_PER_SAVE = 3
 
 
 def _clicks_per_pair(buckets: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def keyword_page_clusters(run: Attribution) -> DataFrame:
     A query links each of its pages to the first of them, not to all the others, so there are never more links than
     clicked pairs. A cluster is named after its smallest page.
     """
+    run = Attribution(materialize(run.buckets), run.outcomes, run.config)
     pairs = materialize(_clicks_per_pair(run.buckets.where(~is_branded(F.col("query"), run.config))))
     anchored = materialize(with_group_totals(pairs, ["query"], ["page"], F.min("page").alias("anchor")))
     links = anchored.where("page != anchor").selectExpr("page AS node", "anchor AS neighbour").distinct()
@@ -54,24 +55,29 @@ def brand_affinity_spread(buckets: DataFrame, config: AttributionConfig, iterati
 
     Branded queries are held at 1 and vetoed ones at 0. In each iteration pages take the click-weighted mean score of
     their queries, and the other queries that of their pages.
+
+    Most queries reach a single page and so always have that page's score. The iterations therefore run on a much
+    smaller graph, in which all of a page's such queries are one node, as are its branded and its vetoed ones.
     """
     held_at = F.when(F.col("branded"), 1.0).when(F.col("vetoed"), 0.0).alias("held_at")
     pairs = materialize(brand_match(_clicks_per_pair(buckets), config).select("query", "page", "clicks", held_at))
-    free = pairs.where("held_at IS NULL")
-
-    def score_pages(scored_pairs: DataFrame) -> DataFrame:
-        mean = F.expr("sum(clicks * coalesce(held_at, score)) / sum(clicks) AS score")
-        return scored_pairs.groupBy("page").agg(mean, salt_mask("query"))
-
-    def score_queries(pages: DataFrame) -> DataFrame:
-        mean = F.expr("sum(clicks * score) / sum(clicks) AS score")
-        scored_pairs = join_groups(free, pages, ["page"], ["query"])
-        return scored_pairs.groupBy("query").agg(mean, F.sum("clicks").alias("query_clicks"), salt_mask("page"))
-
-    pages = score_pages(pairs.withColumn("score", F.lit(0.0)))
+    # Queries are lower-cased, so the capitals keep these names apart from all of them.
+    node = F.expr("CASE WHEN held_at IS NULL AND pages > 1 THEN query ELSE concat('ONLY ', page) END")
+    links = materialize(
+        with_group_totals(pairs, ["query"], ["page"], F.count("*").alias("pages"))
+        .groupBy(node.alias("node"), "page", "held_at")
+        .agg(F.sum("clicks").alias("clicks"))
+    )
+
+    mean = F.expr("sum(clicks * coalesce(held_at, score)) / sum(clicks)").alias("score")
+    pages = links.withColumn("score", F.lit(0.0)).groupBy("page").agg(mean, salt_mask("node"))
     for iteration in range(2, iterations + 1):
-        pages = score_pages(join_groups(pairs, score_queries(pages), ["query"], ["page"]))
+        free = join_groups(links.where("held_at IS NULL"), pages, ["page"], ["node"])
+        nodes = free.groupBy("node").agg(mean, salt_mask("page"))
+        pages = join_groups(links, nodes, ["node"], ["page"]).groupBy("page").agg(mean, salt_mask("node"))
         if iteration % _ITERATIONS_PER_SAVE == 0:
             pages = materialize(pages)
-    scored = classify_intent(score_queries(pages), config)
-    return scored.selectExpr("query", "intent", "query_clicks AS clicks", "score AS brand_affinity")
+
+    scored = join_per_key(pairs.where("held_at IS NULL"), pages.drop(SALT_MASK), ["page"], ["query"])
+    queries = scored.groupBy("query").agg(F.sum("clicks").alias("clicks"), mean.alias("brand_affinity"))
+    return classify_intent(queries, config).select("query", "intent", "clicks", "brand_affinity")

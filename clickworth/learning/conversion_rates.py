@@ -12,7 +12,7 @@ from clickworth.config import INTENTS, AttributionConfig
 from clickworth.functions.measures import total
 from clickworth.operators.intent import classify_intent
 from clickworth.operators.search import has_signals
-from clickworth.operators.skew import SALT_MASK, join_groups, salt_mask, with_group_totals
+from clickworth.operators.skew import SALT_MASK, join_groups, join_per_key, salt_mask, with_group_totals
 from clickworth.plans.attribution import Attribution
 from clickworth.sources.scratch import materialize
 
@@ -57,12 +57,15 @@ def learn_intent_weights(buckets: DataFrame, outcomes: DataFrame, config: Attrib
 def _non_negative_solution(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Least squares without negative values. With five unknowns, every choice of non-zero ones can be tried."""
     size = len(target)
+    # On a common scale, an intent with very few clicks is not mistaken for one that adds nothing.
+    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
+    scaled_gram, scaled_target = gram / np.outer(scale, scale), target / scale
     candidates = [np.zeros(size)]
     for free in (list(subset) for count in range(1, size + 1) for subset in combinations(range(size), count)):
-        part = gram[np.ix_(free, free)]
+        part = scaled_gram[np.ix_(free, free)]
         if np.linalg.matrix_rank(part) == len(free):
             rates = np.zeros(size)
-            rates[free] = np.linalg.solve(part, target[free])
+            rates[free] = np.linalg.solve(part, scaled_target[free]) / scale[free]
             candidates.append(rates)
     feasible = (rates for rates in candidates if rates.min() >= 0)
     return min(feasible, key=lambda rates: rates @ gram @ rates - 2 * rates @ target)
@@ -73,26 +76,34 @@ def fit_query_conversion_rates(run: Attribution, iterations: int = 10, prior_cli
 
     Rates start at the intent weights. Each iteration splits every bucket's conversions by clicks times rate, then
     sets each rate to the query's conversions per click, after adding ``prior_clicks`` clicks at the site's mean rate.
-    Buckets without conversions have nothing to split, so the iterations work on the few that have some.
+    Buckets without conversions have nothing to split, so the iterations work on the few that have some, and they know
+    queries and buckets by number rather than by their long texts.
     """
-    signals = list(run.config.signals)
-    columns = ("query", "intent", "intent_weight", *signals, "clicks", "bucket_conversions", "bucket_queries")
-    matched = materialize(run.allocations.where("matched").select(*columns))
-    mean_rate = matched.agg(F.expr("try_divide(sum(bucket_conversions / bucket_queries), sum(clicks))")).first()[0]
-    smoothed_rate = (F.col("conversions") + prior_clicks * (mean_rate or 0.0)) / (F.col("query_clicks") + prior_clicks)
-
-    queries = matched.groupBy("query", "intent").agg(F.sum("clicks").alias("query_clicks"), salt_mask(*signals))
-    converting = matched.where("bucket_conversions > 0")
-    links = materialize(join_groups(converting, queries.drop("intent"), ["query"], signals))
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    number = F.monotonically_increasing_id()
+    outcomes = run.outcomes.select(*run.config.signals, number.alias("bucket"), F.col("conversions").alias("at_stake"))
+    located = run.weighted.where(has_signals(run.config.signals))
+    joined = join_per_key(materialize(located.drop("impressions")), outcomes, run.config.signals, ["query"], "inner")
+    matched = materialize(joined.select("query", "intent", "intent_weight", "bucket", "clicks", "at_stake"))
+
+    per_bucket = matched.groupBy("bucket", "at_stake").agg(F.sum("clicks").alias("clicks"))
+    mean_rate = per_bucket.agg(F.try_divide(F.sum("at_stake"), F.sum("clicks"))).first()[0] or 0.0
+    smoothed_rate = (F.col("conversions") + prior_clicks * mean_rate) / (F.col("query_clicks") + prior_clicks)
+
+    per_query = matched.groupBy("query", "intent").agg(F.sum("clicks").alias("query_clicks"), salt_mask("bucket"))
+    queries = materialize(per_query.withColumn("id", number))
+    converting = join_groups(matched.where("at_stake > 0"), queries.drop("intent"), ["query"], ["bucket"])
+    links = materialize(converting.drop("query", "intent"))
 
     rated = links.withColumn("rate", F.col("intent_weight"))
     for _ in range(iterations):
-        claims = with_group_totals(rated, signals, ["query"], F.expr("sum(clicks * rate) AS all_claims"))
-        won = total(F.expr("try_divide(clicks * rate, all_claims) * bucket_conversions"))
-        split = materialize(claims.groupBy("query", "query_clicks").agg(won.alias("conversions"), salt_mask(*signals)))
-        rated = join_groups(links, split.select("query", smoothed_rate.alias("rate"), SALT_MASK), ["query"], signals)
+        claims = with_group_totals(rated, ["bucket"], ["id"], F.expr("sum(clicks * rate) AS all_claims"))
+        won = total(F.expr("try_divide(clicks * rate, all_claims) * at_stake")).alias("conversions")
+        split = materialize(claims.groupBy("id", "query_clicks").agg(won, salt_mask("bucket")))
+        rated = join_groups(links, split.select("id", smoothed_rate.alias("rate"), SALT_MASK), ["id"], ["bucket"])
 
-    fitted = queries.join(split.select("query", "conversions"), "query", "left").fillna({"conversions": 0.0})
+    fitted = queries.join(split.select("id", "conversions"), "id", "left").fillna({"conversions": 0.0})
     return fitted.select(
         "query", "intent", F.col("query_clicks").alias("clicks"), "conversions", smoothed_rate.alias("conversion_rate")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickworth.config import WORDED_INTENTS, AttributionConfig
 from clickworth.functions.measures import total
+from clickworth.operators.skew import join_lookup
 from clickworth.sources.scratch import materialize
 
 NO_THEME = "(other)"
@@ -18,7 +19,6 @@ NO_THEME = "(other)"
 # Linking words that are common in searches but missing from Spark's English stop words.
 _LINKING_WORDS = ("beside", "near", "per", "versus", "via", "within", "without")
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}_']*"
-_WORDS_PER_THEME = 500
 _SHOWN_WORDS = 5
 # The odds that a word of a query comes from its theme rather than from the vocabulary at large.
 _THEME_ODDS = 9.0
@@ -51,9 +51,9 @@ def discover_query_themes(
     queries = materialize(totals.withColumn("words", _topic_words(config, stop_words)))
     query_count = queries.count()
 
-    spread = queries.select(F.explode("words").alias("word")).groupBy("word").count()
-    seeds = spread.where("count > 1").orderBy(F.desc("count"), "word").limit(themes)
-    profiles = seeds.selectExpr("word AS theme", "word", "count AS prior", "0L AS evidence")
+    spread = queries.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    seeds = spread.where("uses > 1").orderBy(F.desc("uses"), "word").limit(themes)
+    profiles = materialize(seeds.selectExpr("word AS theme", "word", "uses", "uses AS prior", "0L AS evidence"))
     for _ in range(iterations):
         profiles = materialize(_profiles(_assign(queries, profiles), query_count))
     assigned = materialize(_assign(queries, profiles))
@@ -67,7 +67,8 @@ def discover_query_themes(
         F.count_if(long_tail).alias("long_tail_queries"),
         *(total(name, long_tail).alias(f"long_tail_{name}") for name in ("clicks", "revenue")),
     )
-    shown = _profiles(assigned, query_count).where(F.col("rank") <= _SHOWN_WORDS).groupBy("theme")
+    by_use = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("uses"), "word"))
+    shown = profiles.withColumn("rank", by_use).where(F.col("rank") <= _SHOWN_WORDS).groupBy("theme")
     wording = shown.agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ', ') AS top_words"))
     described = summary.join(wording, "theme", "left").select("theme", "top_words", *summary.columns[1:])
     return QueryThemes(described, assigned.select("query", "theme", *sums))
@@ -82,10 +83,10 @@ def _topic_words(config: AttributionConfig, stop_words: Sequence[str] | None) ->
 
 
 def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each query's likeliest ``theme``. The profiles hold a fixed number of words per theme, and are broadcast."""
+    """Add each query's likeliest ``theme``."""
     words = queries.repartition("query").withColumn("word", F.explode_outer("words"))
     scores = (
-        words.join(F.broadcast(profiles), "word", "left")
+        join_lookup(words, profiles, ["word"], ["query"])
         .groupBy(*queries.columns, "theme")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
     )
@@ -94,20 +95,17 @@ def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _profiles(assigned: DataFrame, query_count: int) -> DataFrame:
-    """Each theme's commonest own words, with log-likelihoods in whole millionths so that sums are exact in any order.
+    """Each theme's own words, with log-likelihoods in whole millionths so that sums are exact in any order.
 
-    A word is a theme's own when at least half its uses are there. Other words carry no evidence for the theme.
+    A word is a theme's own when it has at least two, and at least half, of its uses there. Other words carry no
+    evidence for the theme.
     """
     counts = assigned.select("theme", F.posexplode("words").alias("at", "word")).groupBy("theme", "word")
     counts = materialize(counts.agg(F.count("*").alias("uses"), F.count_if(F.col("at") == 0).alias("queries")))
-    sizes = counts.groupBy("theme").agg(F.sum("queries").alias("theme_queries"))
-    common = (
-        counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
-        .where((F.col("theme") != NO_THEME) & F.expr("uses > 1 AND 2 * uses >= all_uses"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("uses"), "word")))
-        .where(F.col("rank") <= _WORDS_PER_THEME)
-    )
+    one_row_per_theme = F.broadcast(counts.groupBy("theme").agg(F.sum("queries").alias("theme_queries")))
+    spread = counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
+    own = spread.where((F.col("theme") != NO_THEME) & F.expr("uses > 1 AND 2 * uses >= all_uses"))
     lift = (F.col("uses") / F.col("theme_queries")) / (F.col("all_uses") / query_count)
     logs = {"prior": F.log("theme_queries"), "evidence": F.log1p(_THEME_ODDS * lift)}
     scaled = ((value * 1_000_000).cast("long").alias(name) for name, value in logs.items())
-    return common.join(sizes, "theme").select("theme", "word", "rank", *scaled)
+    return own.join(one_row_per_theme, "theme").select("theme", "word", "uses", *scaled)

@@ -35,16 +35,17 @@ def flatten_events(
     events: DataFrame, config: AttributionConfig, window: DateWindow | None, *extra: Column | str
 ) -> DataFrame:
     """One flat row per event of ``dated_events``, followed by any ``extra`` columns of the nested row."""
-    located = dated_events(events, config, window).withColumn("url", parameter("page_location", "string_value"))
-    return event_revenue(normalize_pages(located, repair=config.repair_urls)).select(
+    # All nested fields are picked in one step right after the scan, which lets Spark leave the others unread.
+    picked = dated_events(events, config, window).select(
         "user_pseudo_id",
         parameter("ga_session_id", "int_value").alias("session_id"),
         "data_date",
         F.lower("device.category").alias("device"),
-        "page",
+        parameter("page_location", "string_value").alias("page"),
         "event_name",
         "event_timestamp",
         parameter("medium", "string_value").alias("medium"),
-        "event_value",
+        event_value().alias("event_value"),
         *extra,
     )
+    return normalize_pages(picked, url="page", repair=config.repair_urls)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SALTS = 64
 SALT_MASK = "salt_mask"
-LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def salt_of(*spread_by: str) -> Column:
@@ -45,7 +45,8 @@ def join_groups(
     join, a null key matches nothing.
     """
     salted = rows.withColumn("salt", salt_of(*spread_by))
-    return salted.join(copy_to_salts(groups), [*keys, "salt"], how).drop("salt")
+    # Spark estimates the copies at the size of the groups, and would broadcast up to SALTS times what it means to.
+    return salted.join(copy_to_salts(groups).hint("merge"), ["salt", *keys], how).drop("salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column) -> DataFrame:
@@ -61,16 +62,15 @@ def join_per_key(
     return join_groups(rows, masks.join(values, list(keys)), keys, spread_by, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, measured as uncompressed text, is small enough to send to every executor."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = LOOKUP_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """``join_per_key`` for a settings table: it is measured first, and broadcast if it is small enough."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    """``join_per_key`` for a stored table that is usually small: it is measured, and broadcast if it is."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_per_key(rows, lookup, keys, spread_by, how)

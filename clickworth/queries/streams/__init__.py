@@ -1,11 +1,11 @@
 """Live tables, built by streaming a folder's exports through in several batches until they are drained.
 
-To follow files as they arrive and keep the tables, start the jobs of ``clickworth.streaming`` on a ``Feed`` instead.
+To follow files as they arrive, start the jobs of ``clickworth.streaming`` on a ``Feed`` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,42 +29,59 @@ _EXPORTS = {
 
 
 def _drain(
-    job: Callable[..., StreamingQuery], spark: SparkSession, folder: str, config: AttributionConfig, *exports: str
+    job: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    folder: str,
+    config: AttributionConfig,
+    output: str | None,
+    exports: Sequence[str] = ("analytics_intraday",),
 ) -> TableStore:
-    feeds = [replay(spark, ExportFolder(spark, folder).source(name), *_EXPORTS[name]) for name in exports]
-    root = scratch_folder(spark)
+    tables, root = ExportFolder(spark, folder), output or scratch_folder(spark)
+    feeds = [replay(tables.source(name), *_EXPORTS[name], TableStore(spark, f"{root}/feed_{name}")) for name in exports]
     job(spark, *feeds, root, config).awaitTermination()
     return TableStore(spark, root)
 
 
-def stream_event_ingest(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_event_ingest(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """The streamed event export as a flat table, without redeliveries and without unusable dates."""
-    return _drain(events.stream_event_ingest, spark, folder, config, "analytics_intraday").read(events.FLAT_EVENTS)
+    return _drain(events.stream_event_ingest, spark, folder, config, output).read(events.FLAT_EVENTS)
 
 
-def stream_conversion_monitor(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_conversion_monitor(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """Conversions and their revenue hour by hour, to notice when tracking stops sending values."""
-    store = _drain(events.stream_conversion_monitor, spark, folder, config, "analytics_intraday")
+    store = _drain(events.stream_conversion_monitor, spark, folder, config, output)
     return events.read_hourly_conversions(store)
 
 
-def stream_sessions(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """Sessions built live from the streamed export, and corrected as late events arrive."""
-    return read_sessions(_drain(events.stream_sessions, spark, folder, config, "analytics_intraday"))
+    return read_sessions(_drain(events.stream_sessions, spark, folder, config, output))
 
 
-def stream_outcome_buckets(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_outcome_buckets(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """Live organic sessions, conversions and revenue per landing page, day and device."""
-    return _drain(events.stream_outcome_buckets, spark, folder, config, "analytics_intraday").read(OUTCOMES)
+    return _drain(events.stream_outcome_buckets, spark, folder, config, output).read(OUTCOMES)
 
 
-def stream_search_buckets(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_search_buckets(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """The search buckets of all dates, kept current as export files arrive."""
-    store = _drain(attribution.stream_search_buckets, spark, folder, config, "search_export")
+    store = _drain(attribution.stream_search_buckets, spark, folder, config, output, ["search_export"])
     return store.read(attribution.SEARCH_BUCKETS)
 
 
-def stream_attribution(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
+def stream_attribution(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
     """The attribution table, kept current while both exports arrive, each at its own pace."""
-    store = _drain(attribution.stream_attribution, spark, folder, config, "search_export", "analytics_export")
+    store = _drain(attribution.stream_attribution, spark, folder, config, output, ["search_export", "analytics_export"])
     return store.read(attribution.PUBLISHED)

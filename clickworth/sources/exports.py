@@ -2,7 +2,7 @@
 
 A source is named by one text:
 
-* a Parquet file or folder on any file system Spark can read, recognised by having a ``/`` in it;
+* a Parquet file or folder on any file system Spark can read, recognised by a ``/`` or by ending in ``.parquet``;
 * a table that one of this library's jobs has stored, named as ``<store folder>/<table>``;
 * a catalog table such as ``marketing.search_export``;
 * for events, a family of daily folders or tables such as ``/exports/events_*``, each named for its ``yyyyMMdd`` day.
@@ -11,12 +11,12 @@ A source is named by one text:
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickworth.config import DateWindow
 from clickworth.functions.dates import in_window
@@ -76,7 +76,7 @@ def _daily_shards(spark: SparkSession, prefix: str, window: DateWindow | None) -
 
 
 def _read_together(spark: SparkSession, sources: list[str], schema: StructType, need: Iterable[str]) -> DataFrame:
-    required = (set(schema.names) - schemas.OPTIONAL_COLUMNS) | set(need)
+    required = set(_field_paths(schema, skip=schemas.OPTIONAL_COLUMNS - set(need)))
     if is_plain_parquet(spark, sources[0]):
         _check_columns(sources[0], spark.read.parquet(sources[0]), required)
         return spark.read.schema(schema).parquet(*sources).select(*schema.names)
@@ -86,7 +86,9 @@ def _read_together(spark: SparkSession, sources: list[str], schema: StructType,
 
 def is_plain_parquet(spark: SparkSession, source: str) -> bool:
     """Whether the source names Parquet files that can be read as they lie, rather than a table."""
-    return "/" in source and not TableStore.exists(spark, posixpath.dirname(source.rstrip("/")))
+    if "/" not in source:
+        return source.endswith(".parquet")
+    return not TableStore.exists(spark, posixpath.dirname(source.rstrip("/")))
 
 
 def _read_table(spark: SparkSession, source: str) -> DataFrame:
@@ -95,12 +97,24 @@ def _read_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _check_columns(source: str, stored: DataFrame, required: set[str]) -> DataFrame:
-    missing = required - {name.lower() for name in stored.columns}
+    missing = required - set(_field_paths(stored.schema))
     if missing:
         raise SourceError(f"{source} lacks these columns: {', '.join(sorted(missing))}")
     return stored
 
 
+def _field_paths(kind: DataType, prefix: str = "", skip: Container[str] = ()) -> Iterator[str]:
+    """The dotted names of all fields, also those inside structs and lists."""
+    if isinstance(kind, ArrayType):
+        yield from _field_paths(kind.elementType, prefix, skip)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            path = prefix + field.name.lower()
+            if path not in skip:
+                yield path
+                yield from _field_paths(field.dataType, f"{path}.", skip)
+
+
 @dataclass(frozen=True)
 class ExportFolder:
     """A folder that holds each input table as ``<name>.parquet``."""
@@ -109,7 +123,7 @@ class ExportFolder:
     path: str
 
     def source(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}/{name}.parquet"
+        return posixpath.join(self.path, f"{name}.parquet")
 
     @property
     def search_source(self) -> str:

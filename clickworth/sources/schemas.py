@@ -51,7 +51,18 @@ ANALYTICS_EXPORT = _record(*EVENT, load_date=_DAY)
 ANALYTICS_INTRADAY = _record(*EVENT, received_at=TimestampType())
 
 # Columns that a plain attribution run does without. The jobs that need one of them ask for it.
-OPTIONAL_COLUMNS = frozenset({"country", "geo", "session_traffic_source_last_click", "load_date"})
+OPTIONAL_COLUMNS = frozenset(
+    {
+        "country",
+        "load_date",
+        "device.operating_system",
+        "geo",
+        "ecommerce.transaction_id",
+        "session_traffic_source_last_click",
+        "session_traffic_source_last_click.source",
+        "session_traffic_source_last_click.medium",
+    }
+)
 
 SITE_BRANDS = _record(
     host=_TEXT,

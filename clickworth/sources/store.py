@@ -40,7 +40,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.version = self._count_commits()
         last = json.loads(files.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.notes: dict[str, Any] = last.get("notes", {})
@@ -108,8 +108,8 @@ class TableStore:
 
     def pin_settings(self, settings: Mapping[str, Any]) -> None:
         """Note the settings that the tables are built with, and refuse to go on building them with different ones."""
-        pinned = self.notes.setdefault("settings", dict(settings))
-        changed = [name for name, value in settings.items() if pinned.get(name, value) != value]
+        pinned = self.notes.setdefault("settings", {})
+        changed = [name for name, value in settings.items() if pinned.setdefault(name, value) != value]
         if changed:
             raise SettingsError(f"{self.root} was built with other values of: {', '.join(changed)}")
 
@@ -121,11 +121,11 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or abandoned, for a retention policy to remove. Writes under way are left out."""
-        unused = []
-        for table in self._tables:
-            live = {folder for folders in self._folders(table).values() for folder in folders}
+        committed, unused = TableStore(self.spark, self.root), []
+        for table in committed._tables:
+            live = {folder for folders in committed._folders(table).values() for folder in folders}
             writes = files.names_in(self.spark, f"{self.root}/{table}")
-            for write in (name for name in writes if _WRITE < name < self._next_write and name not in live):
+            for write in (name for name in writes if _WRITE < name < committed._next_write and name not in live):
                 parts = {f"{write}/{name}" for name in self._partition_folders(table, write)}
                 unused += [f"{self.root}/{table}/{folder}" for folder in (parts - live if parts & live else [write])]
         return sorted(unused)

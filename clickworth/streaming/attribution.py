@@ -37,7 +37,7 @@ def stream_search_buckets(
     """Keep the table ``SEARCH_BUCKETS`` for all dates. Late rows add to their own day."""
     daily = config.by_day()
     clicks = _click_rows(feed.read(spark, schemas.SEARCH_EXPORT), daily)
-    return apply_batches(clicks, root, lambda rows, store: _add_clicks(rows, daily, store), every)
+    return apply_batches(clicks, root, lambda rows, store: _add_clicks(rows, daily, store), config, every)
 
 
 def stream_attribution(
@@ -60,7 +60,7 @@ def stream_attribution(
     click_columns, fragment_columns = clicks.columns, fragments.columns
 
     def republish(batch: DataFrame, store: TableStore) -> None:
-        store.pin_settings(config.to_dict())
+        store.pin_settings(config.to_dict(["run_date", "window_days", "lag_days"]))
         rows = materialize(batch)
         new_clicks, new_events = rows.agg(F.count("query"), F.count("session_id")).first()
         if new_clicks or SEARCH_BUCKETS not in store:
@@ -74,4 +74,4 @@ def stream_attribution(
                 buckets = sum_clicks(buckets, config.signals)
             store.replace(PUBLISHED, Attribution(buckets, sum_shard_outcomes(config, store), config).table)
 
-    return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, republish, every)
+    return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, republish, config, every)

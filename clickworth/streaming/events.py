@@ -49,7 +49,7 @@ def stream_event_ingest(
         store.append(FLAT_EVENTS, flatten_events(events.where(exported_within(None)), config, None), "data_date")
         store.append(QUARANTINE, events.where(~exported_within(None)), "utc_day")
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, ingest, every)
+    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, ingest, config, every)
 
 
 def stream_conversion_monitor(
@@ -70,7 +70,8 @@ def stream_conversion_monitor(
         )
         store.upsert(HOURLY_CONVERSIONS, counted, "utc_day", add_up)
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY).where(is_conversion(config)), root, count, every)
+    conversions = feed.read(spark, schemas.ANALYTICS_INTRADAY).where(is_conversion(config))
+    return apply_batches(conversions, root, count, config, every)
 
 
 def read_hourly_conversions(store: TableStore) -> DataFrame:
@@ -86,7 +87,7 @@ def stream_sessions(
     def merge(deliveries: DataFrame, store: TableStore) -> None:
         upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, every)
+    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, config, every)
 
 
 def stream_outcome_buckets(
@@ -98,4 +99,4 @@ def stream_outcome_buckets(
         shards = upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
         update_outcomes(shards, config.by_day(), store)
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, every)
+    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, config, every)

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
 from clickworth.sources import files
 from clickworth.sources.exports import is_plain_parquet, read_source
-from clickworth.sources.scratch import scratch_folder, scratch_scope
+from clickworth.sources.scratch import scratch_scope
 from clickworth.sources.store import TableStore
 
+_PIECES = "pieces"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,30 +38,41 @@ class Feed:
         return reader.parquet(self.folder).select(*schema.names)
 
 
-def replay(spark: SparkSession, source: str, schema: StructType, arrival: str, batches: int = 3) -> Feed:
+def replay(source: str, schema: StructType, arrival: str, store: TableStore, batches: int = 3) -> Feed:
     """An export that is already complete as a feed of about this many batches, to build a live table's history.
 
-    A folder with enough files is streamed where it lies. Anything else is first cut into files by ``arrival``.
+    A folder with enough files is streamed where it lies. Anything else is cut into files by ``arrival``. The pieces
+    are kept in ``store``, so that a restarted stream meets the same files again.
     """
+    spark = store.spark
     rows = read_source(spark, source, schema, need=[arrival])
-    file_count = len(rows.inputFiles()) if is_plain_parquet(spark, source) and files.is_folder(spark, source) else 0
-    if file_count >= batches:
-        return Feed(source, math.ceil(file_count / batches))
+    if _PIECES not in store:
+        file_count = len(rows.inputFiles()) if is_plain_parquet(spark, source) and files.is_folder(spark, source) else 0
+        if file_count >= batches:
+            return Feed(source, math.ceil(file_count / batches))
+        _cut_into_pieces(rows, arrival, batches, store)
+    pieces = store.read(_PIECES).inputFiles()
+    return Feed(unquote(posixpath.dirname(pieces[0])), math.ceil(len(pieces) / batches))
+
 
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    folder = scratch_folder(spark)
+def _cut_into_pieces(rows: DataFrame, arrival: str, batches: int, store: TableStore) -> None:
     # The row number lets even a large group of equal rows be cut.
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    numbered.repartitionByRange(batches * files_per_batch, arrival, "row").drop("row").write.parquet(folder, "append")
+    pieces = batches * max(rows.rdd.getNumPartitions(), 1)
+    written = store.replace(_PIECES, numbered.repartitionByRange(pieces, arrival, "row").drop("row"))
     # A stream takes files in the order of their modification times.
     now = int(time.time())
-    for position, name in enumerate(reversed(files.names_in(spark, folder))):
-        files.set_modified(spark, f"{folder}/{name}", (now - position) * 1000)
-    return Feed(folder, files_per_batch)
+    for age, path in enumerate(sorted(written.inputFiles(), reverse=True)):
+        files.set_modified(store.spark, unquote(path), (now - age) * 1000)
+    store.commit()
 
 
 def apply_batches(
-    stream: DataFrame, root: str, apply: Callable[[DataFrame, TableStore], None], every: str | None = None
+    stream: DataFrame,
+    root: str,
+    apply: Callable[[DataFrame, TableStore], None],
+    config: AttributionConfig,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start applying each micro-batch to the store under ``root``, which also holds the stream's checkpoint.
 
@@ -68,6 +84,7 @@ def apply_batches(
     def apply_once(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, root)
         if number > store.notes.get("last_batch", -1):
+            store.pin_settings(config.to_dict(SUMMARY_SETTINGS))
             with scratch_scope():
                 apply(batch, store)
             store.notes["last_batch"] = number

@@ -43,10 +43,11 @@ def test_only_large_groups_are_copied(skewed):
     assert copies.count() == 10_000 + skew.SALTS
 
 
-def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, skewed):
+def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, skewed, monkeypatch):
     lookup = spark.range(-1, 100).selectExpr("id AS key", "id * 2 AS double")
     small = skew.join_lookup(skewed, lookup, ["key"], ["id"])
-    large = skew.join_lookup(skewed, lookup, ["key"], ["id"], broadcast_bytes=100)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    large = skew.join_lookup(skewed, lookup, ["key"], ["id"])
     assert "Broadcast" in executed_plan(small)
     assert "Broadcast" not in executed_plan(large)
     assert_same(small, large)

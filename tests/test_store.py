@@ -31,6 +31,8 @@ def test_replacing_partitions_leaves_the_files_of_the_others(open_store, counts)
     assert store.replace_partitions("t", counts((2, 20), (4, 40)), "part", clear=[3]) == ["2", "4"]
     assert rows_of(store.read("t")) == [(1, 1), (2, 20), (4, 40)]
     assert store.read("t", [1]).inputFiles() == untouched
+    assert store.unused_folders() == []
+    store.commit()
     assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["part=2", "part=3"]
 
 

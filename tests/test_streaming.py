@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickworth import Attribution
+from clickworth import Attribution, TableStore
 from clickworth.jobs.session_table import OUTCOMES, read_sessions
 from clickworth.presets import COBALT_WREN
+from clickworth.queries import streams
 from clickworth.sources import schemas
 from clickworth.streaming import attribution, events
 from clickworth.streaming.feeds import Feed, replay
@@ -63,16 +64,15 @@ def test_rows_in_any_order_and_a_stop_in_between(deliver, drain, stop_at_commit,
     assert_same(read(drain(job, feed, config=COBALT_WREN)), by_sql(job.__name__, odd_exports))
 
 
-def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(deliver, drain, open_store, monkeypatch):
-    kind, feed = type(open_store()), deliver("search_export", WORKED_SEARCH)
-    commit = kind.commit
+def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(deliver, drain, monkeypatch):
+    feed, commit = deliver("search_export", WORKED_SEARCH), TableStore.commit
 
     def commit_and_stop(store):
         commit(store)
         raise RuntimeError("stopped after the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(kind, "commit", commit_and_stop)
+        patch.setattr(TableStore, "commit", commit_and_stop)
         drain(attribution.stream_search_buckets, feed)
     store = drain(attribution.stream_search_buckets, feed)
     assert store.version == 1
@@ -117,7 +117,18 @@ def test_every_published_table_equals_a_batch_run_over_the_rows_so_far(spark, de
         assert_same(store.read(attribution.PUBLISHED), batch.table)
 
 
-def test_a_single_file_is_replayed_in_batches_and_a_folder_where_it_lies(spark, odd_exports, drain):
-    feed = replay(spark, f"{odd_exports}/search_export.parquet", schemas.SEARCH_EXPORT, "load_date")
+def test_a_single_file_is_replayed_in_batches_and_a_folder_where_it_lies(spark, odd_exports, drain, tmp_path):
+    def feed_of(source, name):
+        return replay(source, schemas.SEARCH_EXPORT, "load_date", TableStore(spark, str(tmp_path / name)))
+
+    feed = feed_of(f"{odd_exports}/search_export.parquet", "cut up")
     assert drain(attribution.stream_search_buckets, feed).version == 3
-    assert replay(spark, feed.folder, schemas.SEARCH_EXPORT, "load_date") == feed
+    assert feed_of(feed.folder, "unused") == feed
+
+
+def test_a_replay_resumes_after_a_stop(spark, odd_exports, open_store, stop_at_commit):
+    stop_at_commit(3)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_search_buckets(spark, odd_exports, output=open_store().root)
+    resumed = streams.stream_search_buckets(spark, odd_exports, output=open_store().root)
+    assert_same(resumed, by_sql("stream_search_buckets", odd_exports))
