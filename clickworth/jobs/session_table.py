@@ -24,9 +24,9 @@ _SHARD = "int(pmod(session_id div 86400, 512))"
 
 
 def upsert_sessions(fragments: DataFrame, store: TableStore) -> list[str]:
-    """Merge new fragments into the stored sessions, and return the shards that changed. No earlier event is read."""
-    arrived = materialize(merge_fragments(fragments).withColumn("shard", F.expr(_SHARD)))
-    return store.upsert(SESSIONS, arrived, "shard", lambda rows: merge_fragments(rows, "shard"))
+    """Merge new fragments, which are read twice, into the stored sessions. Returns the shards that changed."""
+    sharded = fragments.withColumn("shard", F.expr(_SHARD))
+    return store.upsert(SESSIONS, sharded, "shard", lambda rows: merge_fragments(rows, "shard"))
 
 
 def read_sessions(store: TableStore) -> DataFrame:
@@ -41,7 +41,8 @@ def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, stor
     if name in applied:
         return
     loaded = F.col("load_date")
-    upsert_sessions(event_fragments(events, config, None, loaded, first_load_date=loaded, last_load_date=loaded), store)
+    fragments = event_fragments(events, config, None, loaded, first_load_date=loaded, last_load_date=loaded)
+    upsert_sessions(materialize(merge_fragments(fragments)), store)
     applied.append(name)
     store.commit()
 

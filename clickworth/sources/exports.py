@@ -5,14 +5,16 @@ A source is named by one text:
 * a Parquet file or folder on any file system Spark can read, recognised by a ``/`` or by ending in ``.parquet``;
 * a table that one of this library's jobs has stored, named as ``<store folder>/<table>``;
 * a catalog table such as ``marketing.search_export``;
-* for events, a family of daily folders or tables such as ``/exports/events_*``, each named for its ``yyyyMMdd`` day.
+* a family of daily folders or tables such as ``/exports/events_*``, each named for its ``yyyyMMdd`` day.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Container, Iterable, Iterator
+import re
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,59 +31,66 @@ class SourceError(ValueError):
     """A source is not named, or lacks a column that the job needs."""
 
 
-def read_source(spark: SparkSession, source: str, schema: StructType, need: Iterable[str] = ()) -> DataFrame:
-    """Read a folder or table with a declared schema.
+def read_source(
+    spark: SparkSession, source: str, schema: StructType, need: Iterable[str] = (), parts: Sequence[str] = ()
+) -> DataFrame:
+    """Read a folder or table with a declared schema, or only some ``parts`` of it.
 
     A declared schema turns a missing column into nulls, and nulls into a plausible but empty report. So the stored
     columns are checked first. Optional columns may be absent unless they are listed in ``need``.
     """
     if not source:
         raise SourceError("no source was named")
-    return _read_together(spark, [source], schema, need)
+    required = set(_field_paths(schema, skip=schemas.OPTIONAL_COLUMNS - set(need)))
+    options = {"basePath": source} if parts and not source.endswith("*") else {}
+    parts = parts or [source]
+    if is_plain_parquet(spark, source):
+        _check_columns(parts[0], spark.read.options(**options).parquet(parts[0]), required)
+        return spark.read.schema(schema).options(**options).parquet(*parts).select(*schema.names)
+    tables = (_check_columns(part, _read_table(spark, part), required).to(schema) for part in parts)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def scan_search(
     spark: SparkSession, source: str, window: DateWindow | None = None, need: Iterable[str] = ()
 ) -> DataFrame:
     """The search export, or only the window's days of it."""
-    search = read_source(spark, source, schemas.SEARCH_EXPORT, need)
+    search = read_source(spark, source, schemas.SEARCH_EXPORT, need, _daily_parts(spark, source, "data_date", window))
     return search.where(in_window(window)) if window else search
 
 
 def scan_events(
     spark: SparkSession, source: str, window: DateWindow | None = None, need: Iterable[str] = ()
 ) -> DataFrame:
-    """The daily event export as one table. With a window, only that window's shards are read."""
-    if source and source.endswith("_*"):
-        events = _read_together(spark, _daily_shards(spark, source[:-1], window), schemas.ANALYTICS_EXPORT, need)
-    else:
-        events = read_source(spark, source, schemas.ANALYTICS_EXPORT, need)
+    """The daily event export as one table, or only the window's shards of it."""
+    shards = _daily_parts(spark, source, "event_date", window)
+    events = read_source(spark, source, schemas.ANALYTICS_EXPORT, need, shards)
     return events.where(exported_within(window)) if window else events
 
 
-def _daily_shards(spark: SparkSession, prefix: str, window: DateWindow | None) -> list[str]:
+def _daily_parts(spark: SparkSession, source: str, column: str, window: DateWindow | None) -> list[str]:
+    """The window's folders or tables of a source that is stored by day, and none for any other source.
+
+    Spark would skip the other days' partitions too, but only after listing years of their files.
+    """
+    if source and source.endswith("_*"):
+        prefix = source.removesuffix("*")
+    elif source and window and is_plain_parquet(spark, source):
+        prefix = posixpath.join(source, f"{column}=")
+    else:
+        return []
     if "/" in prefix:
-        parent, _, stem = prefix.rpartition("/")
-        names = files.names_in(spark, parent)
+        parent, stem = posixpath.split(prefix)
+        names = files.names_in(spark, parent, f"{stem}*")
     else:
         namespace, _, stem = prefix.rpartition(".")
-        names = [table.name for table in spark.catalog.listTables(namespace or None, f"{stem}*")]
-    suffixes = (name.removeprefix(stem) for name in names if name.startswith(stem))
-    days = sorted(suffix for suffix in suffixes if len(suffix) == 8 and suffix.isdigit())
-    if not days:
-        raise SourceError(f"no daily shard matches {prefix}*")
-    wanted = [day for day in days if not window or shard_name(window.start) <= day <= shard_name(window.end)]
-    # A window without shards is an empty table, whose columns are still checked on the latest shard.
-    return [prefix + day for day in wanted or days[-1:]]
-
-
-def _read_together(spark: SparkSession, sources: list[str], schema: StructType, need: Iterable[str]) -> DataFrame:
-    required = set(_field_paths(schema, skip=schemas.OPTIONAL_COLUMNS - set(need)))
-    if is_plain_parquet(spark, sources[0]):
-        _check_columns(sources[0], spark.read.parquet(sources[0]), required)
-        return spark.read.schema(schema).parquet(*sources).select(*schema.names)
-    tables = (_check_columns(source, _read_table(spark, source), required).to(schema) for source in sources)
-    return reduce(DataFrame.unionByName, tables)
+        names = sorted(table.name for table in spark.catalog.listTables(namespace or None, f"{stem}*"))
+    days = [day for day in (name[len(stem) :] for name in names) if re.fullmatch(r"\d{4}-?\d\d-?\d\d", day, re.ASCII)]
+    if not days and source.endswith("_*"):
+        raise SourceError(f"no daily shard matches {source}")
+    first, last = (shard_name(day) for day in ((window.start, window.end) if window else (date.min, date.max)))
+    # A window without any stored day is an empty table, whose columns are still checked on the latest day.
+    return [prefix + day for day in [day for day in days if first <= day.replace("-", "") <= last] or days[-1:]]
 
 
 def is_plain_parquet(spark: SparkSession, source: str) -> bool:

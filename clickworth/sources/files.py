@@ -23,12 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern; none if there is no such folder."""
+    if not is_folder(spark, folder):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    system, matching = _locate(spark, f"{folder}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(matching))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -34,7 +34,7 @@ _WRITE = "write_id=v"
 class TableStore:
     """The tables under one folder. Writes show through this object at once, and to everyone else after ``commit``.
 
-    Tables are partitioned by at most one column, whose values are never null and are few: days, hours or shard
+    Tables are partitioned by at most one column, whose values are never null and are few: days or shard
     numbers. ``notes`` holds a job's own progress, and is committed with the tables.
     """
 
@@ -124,8 +124,8 @@ class TableStore:
         committed, unused = TableStore(self.spark, self.root), []
         for table in committed._tables:
             live = {folder for folders in committed._folders(table).values() for folder in folders}
-            writes = files.names_in(self.spark, f"{self.root}/{table}")
-            for write in (name for name in writes if _WRITE < name < committed._next_write and name not in live):
+            writes = files.names_in(self.spark, f"{self.root}/{table}", f"{_WRITE}*")
+            for write in (name for name in writes if name < committed._next_write and name not in live):
                 parts = {f"{write}/{name}" for name in self._partition_folders(table, write)}
                 unused += [f"{self.root}/{table}/{folder}" for folder in (parts - live if parts & live else [write])]
         return sorted(unused)
@@ -150,7 +150,7 @@ class TableStore:
         return self._tables[table]["folders"] if table in self else {}
 
     def _partition_folders(self, table: str, write: str) -> list[str]:
-        return [name for name in files.names_in(self.spark, f"{self.root}/{table}/{write}") if "=" in name]
+        return files.names_in(self.spark, f"{self.root}/{table}/{write}", "*=*")
 
     def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, list[str]]:
         write = f"{self._next_write}-{uuid.uuid4().hex[:12]}"

@@ -10,7 +10,7 @@ from clickworth.config import AttributionConfig
 from clickworth.functions.dates import in_window
 from clickworth.jobs.session_table import SHARD_OUTCOMES, recount_shards, sum_shard_outcomes, upsert_sessions
 from clickworth.operators.search import filter_web_clicks, sum_clicks, with_bucket_keys
-from clickworth.operators.sessions import event_fragments
+from clickworth.operators.sessions import event_fragments, merge_fragments
 from clickworth.plans.attribution import Attribution
 from clickworth.sources import schemas
 from clickworth.sources.scratch import materialize
@@ -26,8 +26,7 @@ def _click_rows(search: DataFrame, config: AttributionConfig) -> DataFrame:
     return rows.select("query", *config.signals, "clicks", "impressions")
 
 
-def _add_clicks(rows: DataFrame, config: AttributionConfig, store: TableStore) -> None:
-    arrived = materialize(sum_clicks(rows, config.signals))
+def _add_buckets(arrived: DataFrame, config: AttributionConfig, store: TableStore) -> None:
     store.upsert(SEARCH_BUCKETS, arrived, "data_date", lambda buckets: sum_clicks(buckets, config.signals))
 
 
@@ -36,8 +35,11 @@ def stream_search_buckets(
 ) -> StreamingQuery:
     """Keep the table ``SEARCH_BUCKETS`` for all dates. Late rows add to their own day."""
     daily = config.by_day()
-    clicks = _click_rows(feed.read(spark, schemas.SEARCH_EXPORT), daily)
-    return apply_batches(clicks, root, lambda rows, store: _add_clicks(rows, daily, store), config, every)
+
+    def add(clicks: DataFrame, store: TableStore) -> None:
+        _add_buckets(materialize(sum_clicks(clicks, daily.signals)), daily, store)
+
+    return apply_batches(_click_rows(feed.read(spark, schemas.SEARCH_EXPORT), daily), root, add, config, every)
 
 
 def stream_attribution(
@@ -61,10 +63,11 @@ def stream_attribution(
 
     def republish(batch: DataFrame, store: TableStore) -> None:
         store.pin_settings(config.to_dict(["run_date", "window_days", "lag_days"]))
-        rows = materialize(batch)
+        # Each side's keys are null on the other's rows, so one grouping yields both search buckets and sessions.
+        rows = materialize(merge_fragments(batch, "query", *daily.signals))
         new_clicks, new_events = rows.agg(F.count("query"), F.count("session_id")).first()
         if new_clicks or SEARCH_BUCKETS not in store:
-            _add_clicks(rows.where("query IS NOT NULL").select(*click_columns), daily, store)
+            _add_buckets(rows.where("query IS NOT NULL").select(*click_columns), daily, store)
         if new_events or SHARD_OUTCOMES not in store:
             shards = upsert_sessions(rows.where("session_id IS NOT NULL").select(*fragment_columns), store)
             recount_shards(shards, config, store)

@@ -83,8 +83,10 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, root)
+        # Batch numbers mean something only within one checkpoint, so the store is tied to that checkpoint's id.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.pin_settings(config.to_dict(SUMMARY_SETTINGS) | {"stream_checkpoint": stream_id})
         if number > store.notes.get("last_batch", -1):
-            store.pin_settings(config.to_dict(SUMMARY_SETTINGS))
             with scratch_scope():
                 apply(batch, store)
             store.notes["last_batch"] = number

@@ -6,8 +6,9 @@ from pyspark.errors import AnalysisException
 
 from clickworth import SourceError, attribute
 from clickworth.jobs import event_tables, search_tables
+from clickworth.sources import files
 from clickworth.sources.exports import ExportFolder, scan_events, scan_search
-from clickworth.sources.scratch import shared_folder
+from clickworth.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from tests.comparing import assert_same, executed_plan
 from tests.samples import ACME, WORKED_EVENTS
 
@@ -31,8 +32,9 @@ def add_unreadable_day(folder):
 def test_folders_stored_by_day_are_read_for_the_window_only(spark, tables, expected, tmp_path):
     tables.search().write.partitionBy("data_date").parquet(str(tmp_path / "search"))
     tables.events().write.partitionBy("event_date").parquet(str(tmp_path / "events"))
-    add_unreadable_day(tmp_path / "search" / "data_date=2024-03-01")
-    add_unreadable_day(tmp_path / "events" / "event_date=20240301")
+    for day in ("2023-12-01", "2024-03-01"):
+        add_unreadable_day(tmp_path / "search" / f"data_date={day}")
+        add_unreadable_day(tmp_path / "events" / f"event_date={day.replace('-', '')}")
     assert_same(attribute(spark, str(tmp_path / "search"), str(tmp_path / "events"), ACME), expected)
 
 
@@ -76,6 +78,23 @@ def test_a_missing_column_stops_the_job_unless_it_is_optional(spark, tables, tmp
         scan_search(spark, str(tmp_path / "broken"))
 
 
+def test_nested_columns_are_checked_too(spark, tables, tmp_path):
+    events = tables.events()
+    events.withColumn("device", events.device.dropFields("operating_system")).write.parquet(str(tmp_path / "plain"))
+    events.withColumn("device", events.device.dropFields("category")).write.parquet(str(tmp_path / "broken"))
+    assert not scan_events(spark, str(tmp_path / "plain")).isEmpty()
+    with pytest.raises(SourceError, match="device.category"):
+        scan_events(spark, str(tmp_path / "broken"))
+
+
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = scratch_folder(spark)
+        assert files.is_folder(spark, inner)
+    assert files.is_folder(spark, outer) and not files.exists(spark, inner)
+
+
 def test_unnamed_and_unreadable_sources_raise(spark, tmp_path):
     with pytest.raises(SourceError):
         scan_events(spark, "")

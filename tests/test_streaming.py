@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import shutil
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -79,6 +80,14 @@ def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(deli
     assert store.read(attribution.SEARCH_BUCKETS).groupBy().sum("clicks").first()[0] == 53
 
 
+def test_a_store_is_not_continued_without_its_checkpoint(spark, deliver, drain, tmp_path):
+    feed = deliver("search_export", WORKED_SEARCH)
+    store = drain(attribution.stream_search_buckets, feed)
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="stream_checkpoint"):
+        attribution.stream_search_buckets(spark, feed, str(copy), ACME).awaitTermination()
+
+
 def test_a_late_event_moves_its_session_to_another_bucket(deliver, drain):
     def outcomes_after(*rows):
         return rows_of(drain(events.stream_outcome_buckets, deliver("analytics_intraday", rows)).read(OUTCOMES))
