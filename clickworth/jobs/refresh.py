@@ -16,7 +16,6 @@ from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore
 
 PUBLISHED = "attribution"
-CHANGES = "changes"
 
 _CLICKS = "daily_clicks"
 _FRAGMENTS = "daily_session_fragments"
@@ -37,14 +36,15 @@ def refresh_attribution(
     late they are. The table is then computed from the window's days of those summaries, because the click threshold
     and the rescaling span the whole window. Brand rules, weights and thresholds may change from run to run.
 
-    One commit inserts, updates and deletes the published rows and stores the summaries and the change list. Repeating
-    a run only returns its change list again.
+    One commit inserts, updates and deletes the published rows and stores the summaries and the change list,
+    ``changes_<run date>``. Repeating a run only returns its change list again.
     """
     store.pin_settings(config.to_dict([*SUMMARY_SETTINGS, "window_days", "lag_days"]))
     run_date, last_run = config.run_date.isoformat(), store.notes.get("last_run_date", "")
     if run_date < last_run:
         raise SettingsError(f"cannot refresh for {run_date}: the table is already published for {last_run}")
 
+    change_list = f"changes_{run_date}"
     if run_date > last_run:
         is_new = F.col("load_date") <= config.run_date
         if last_run:
@@ -53,11 +53,10 @@ def refresh_attribution(
 
         previous = store.read(PUBLISHED) if last_run else None
         current = store.replace(PUBLISHED, _attribute_stored_days(config, store, countries))
-        changes = list_changes(current.limit(0) if previous is None else previous, current)
-        store.replace_partitions(CHANGES, changes.withColumn("run_date", F.lit(config.run_date)), "run_date")
+        store.replace(change_list, list_changes(current.limit(0) if previous is None else previous, current))
         store.notes["last_run_date"] = run_date
         store.commit()
-    return store.read(CHANGES, [run_date]).drop("run_date")
+    return store.read(change_list)
 
 
 def _take_in(search: DataFrame, events: DataFrame, config: AttributionConfig, store: TableStore) -> None:

@@ -38,10 +38,11 @@ def write_report(
 ) -> DataFrame:
     """Check the inputs, probe both sources, attribute, and store the report. Returns its ranked table.
 
-    The report is the tables ``ranked``, ``settings``, ``sources``, ``headline``, ``high_confidence_drivers``,
-    ``zero_conversion_pages``, ``crowded_pages`` and ``missed_brand_variants``. Only ``ranked`` is cut to ``rows``. A
-    source that cannot be read stops the run with Spark's own error. The report replaces any earlier one as a whole,
-    and only when it is complete.
+    The report is the tables ``ranked``, ``settings``, ``sources``, ``headline``, ``intent_split``,
+    ``high_confidence_drivers``, ``zero_conversion_pages``, ``crowded_pages`` and ``missed_brand_variants``. Only
+    ``ranked`` is cut to ``rows``. Missing brand terms are refused by the configuration itself, and a source that
+    cannot be read stops the run with Spark's own error. The report replaces any earlier one as a whole, and only when
+    it is complete.
     """
     if config.cautions and not confirmed:
         raise ConfirmationRequired(f"unusual settings need confirmation: {', '.join(config.cautions)}")
@@ -61,6 +62,7 @@ def write_report(
         "settings": spark.range(1, numPartitions=1).select(*window, settings),
         "sources": freshness,
         "headline": totals.headline_totals(table),
+        "intent_split": totals.intent_split(table),
         "high_confidence_drivers": keywords.high_confidence_drivers(table),
         "zero_conversion_pages": patterns.zero_conversion_pages(table, run.outcomes),
         "crowded_pages": patterns.crowded_pages(table),
@@ -73,7 +75,7 @@ def write_report(
 
 
 def write_dashboard(run: Attribution, store: TableStore, top_queries: int = DASHBOARD_QUERIES) -> DataFrame:
-    """Store the ``attribution`` table with the panels ``cards``, ``top_queries`` and ``intent_split`` made from it.
+    """Store the ``attribution`` table, and ``panel_cards``, ``panel_top_queries`` and ``panel_intent_split`` of it.
 
     Returns the panels as one table with a row per panel, label and metric. ``share`` is relative to the metric's card.
     """
@@ -93,7 +95,7 @@ def write_dashboard(run: Attribution, store: TableStore, top_queries: int = DASH
             if figure in figures
         )
         labelled = rows.select(F.lit(name).alias("panel"), F.expr(label).alias("label"), F.inline(F.array(*cells)))
-        return store.replace(name, labelled)
+        return store.replace(f"panel_{name}", labelled)
 
     queries = table.groupBy("query", "intent").agg(*totals.figure_totals())
     best = queries.orderBy(F.desc("att_revenue"), "query").limit(top_queries)

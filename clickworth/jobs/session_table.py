@@ -47,10 +47,15 @@ def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, stor
     store.commit()
 
 
-def recount_shards(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> None:
-    """Store what the sessions of these shards now contribute to each outcome bucket."""
+def recount_shards(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> DataFrame:
+    """Store what the sessions of these shards now contribute to each bucket, and return the buckets that changed."""
+    before = store.read(SHARD_OUTCOMES, shards) if SHARD_OUTCOMES in store else None
     sessions = resolve_sessions(store.read(SESSIONS, shards))
     store.replace_partitions(SHARD_OUTCOMES, outcome_buckets(sessions, config, scope=["shard"]), "shard", clear=shards)
+    after = store.read(SHARD_OUTCOMES, shards)
+    if before is not None:
+        after = after.unionByName(before).groupBy(*after.columns).count().where("count = 1")
+    return after.select(*config.signals)
 
 
 def sum_shard_outcomes(config: AttributionConfig, store: TableStore) -> DataFrame:
@@ -61,12 +66,9 @@ def sum_shard_outcomes(config: AttributionConfig, store: TableStore) -> DataFram
 def update_outcomes(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> None:
     """Bring the table ``OUTCOMES`` in line with changed shards of sessions.
 
-    Only the days to which these shards contributed before, or do now, are added up again. So a corrected session
-    leaves its old bucket without any subtraction, and a bucket that loses its last session disappears.
+    The days on which a bucket changed are added up again. So a corrected session leaves its old bucket without any
+    subtraction, and a bucket that loses its last session disappears.
     """
-    before = store.read(SHARD_OUTCOMES, shards) if SHARD_OUTCOMES in store else None
-    recount_shards(shards, config, store)
-    after = store.read(SHARD_OUTCOMES, shards)
-    days = partitions_of(after if before is None else after.unionByName(before), "data_date")
+    days = partitions_of(recount_shards(shards, config, store), "data_date")
     buckets = sum_shard_outcomes(config, store).where(F.col("data_date").isin(list(map(date.fromisoformat, days))))
     store.replace_partitions(OUTCOMES, buckets, "data_date", clear=days)

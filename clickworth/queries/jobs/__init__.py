@@ -109,10 +109,14 @@ def daily_attribution_refresh(
 
 
 def attribution_backfill(
-    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None, weeks: int = 5
+    spark: SparkSession,
+    folder: str,
+    config: AttributionConfig = COBALT_WREN,
+    output: str | None = None,
+    run_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """A history of weekly attribution snapshots up to the run date, resuming where an earlier backfill stopped."""
+    """A history of snapshots, by default five weekly ones, resuming where an earlier backfill stopped."""
     tables, store = ExportFolder(spark, folder), open_store(spark, output)
-    run_dates = [config.run_date - timedelta(weeks=week) for week in range(weeks)]
+    run_dates = run_dates or [config.run_date - timedelta(weeks=week) for week in range(5)]
     countries = Inputs(spark, folder, config).countries()
     return backfill.backfill_attribution(tables.search(), tables.events(), config, run_dates, store, countries)

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickworth.config import AttributionConfig
 from clickworth.functions.dates import in_window
-from clickworth.jobs.session_table import SHARD_OUTCOMES, recount_shards, sum_shard_outcomes, upsert_sessions
+from clickworth.jobs.session_table import recount_shards, sum_shard_outcomes, upsert_sessions
 from clickworth.operators.search import filter_web_clicks, sum_clicks, with_bucket_keys
 from clickworth.operators.sessions import event_fragments, merge_fragments
+from clickworth.operators.skew import fits_broadcast
 from clickworth.plans.attribution import Attribution
 from clickworth.sources import schemas
 from clickworth.sources.scratch import materialize
@@ -53,28 +54,35 @@ def stream_attribution(
     """Keep ``PUBLISHED`` equal to the attribution of the configured window over all rows that have arrived so far.
 
     Both feeds run in one query, each at its own pace, so that the store has a single writer. A batch updates the
-    stored buckets of whichever exports it has rows from. One new row can change every row of its page, so the table
-    is then published anew from the buckets; the events behind them are never read again.
+    stored buckets of both exports, and then attributes the pages that it touched anew. One new row can change every
+    row of its page, but no row of another. Earlier events are never read again.
     """
     daily = config.by_day()
     clicks = _click_rows(search_feed.read(spark, schemas.SEARCH_EXPORT).where(in_window(config.window)), daily)
     fragments = event_fragments(events_feed.read(spark, schemas.ANALYTICS_EXPORT), config, config.window)
     click_columns, fragment_columns = clicks.columns, fragments.columns
 
-    def republish(batch: DataFrame, store: TableStore) -> None:
-        store.pin_settings(config.to_dict(["run_date", "window_days", "lag_days"]))
+    def take_in(batch: DataFrame, store: TableStore) -> None:
+        store.pin_settings(config.to_dict())
         # Each side's keys are null on the other's rows, so one grouping yields both search buckets and sessions.
-        rows = materialize(merge_fragments(batch, "query", *daily.signals))
-        new_clicks, new_events = rows.agg(F.count("query"), F.count("session_id")).first()
-        if new_clicks or SEARCH_BUCKETS not in store:
-            _add_buckets(rows.where("query IS NOT NULL").select(*click_columns), daily, store)
-        if new_events or SHARD_OUTCOMES not in store:
-            shards = upsert_sessions(rows.where("session_id IS NOT NULL").select(*fragment_columns), store)
-            recount_shards(shards, config, store)
-        if new_clicks or new_events or PUBLISHED not in store:
-            buckets = store.read(SEARCH_BUCKETS)
-            if config.signals != daily.signals:
-                buckets = sum_clicks(buckets, config.signals)
-            store.replace(PUBLISHED, Attribution(buckets, sum_shard_outcomes(config, store), config).table)
-
-    return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, republish, config, every)
+        arrived = materialize(merge_fragments(batch, "query", *daily.signals))
+        buckets = arrived.where("query IS NOT NULL").select(*click_columns)
+        _add_buckets(buckets, daily, store)
+        shards = upsert_sessions(arrived.where("session_id IS NOT NULL").select(*fragment_columns), store)
+        touched = buckets.select("page").union(recount_shards(shards, config, store).select("page"))
+        _republish(touched.distinct(), config, store)
+
+    return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, take_in, config, every)
+
+
+def _republish(pages: DataFrame, config: AttributionConfig, store: TableStore) -> None:
+    """Replace the published rows of these pages. When they are too many to broadcast, all pages are redone."""
+    buckets, outcomes = store.read(SEARCH_BUCKETS), sum_shard_outcomes(config, store)
+    if "data_date" not in config.signals:
+        buckets = sum_clicks(buckets, config.signals)
+    if PUBLISHED in store and fits_broadcast(pages := materialize(pages)):
+        buckets, outcomes = (rows.join(F.broadcast(pages), "page", "left_semi") for rows in (buckets, outcomes))
+        others = store.read(PUBLISHED).join(F.broadcast(pages), "page", "left_anti")
+        store.replace(PUBLISHED, Attribution(buckets, outcomes, config).table.unionByName(others))
+    else:
+        store.replace(PUBLISHED, Attribution(buckets, outcomes, config).table)

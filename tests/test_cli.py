@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,12 @@ def test_a_stream_names_the_feed_it_lacks(tmp_path, capsys):
     assert "--events" in capsys.readouterr().err
 
 
+def test_every_query_is_documented_as_it_describes_itself():
+    documentation = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.replace('``', '`')} |" in documentation
+
+
 def test_every_query_is_listed_on_one_line(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -166,7 +166,7 @@ def test_a_report_replaces_the_one_before_and_its_highlights_use_every_row(spark
 def test_the_dashboard_is_stored_with_its_table(spark, small_exports, open_store):
     jobs.dashboard_extract(spark, small_exports, output=open_store().root)
     assert_same(open_store().read("attribution"), by_sql("keyword_attribution", small_exports))
-    assert [open_store().read(panel).count() for panel in ("cards", "top_queries")] == [4, 12]
+    assert [open_store().read(f"panel_{panel}").count() for panel in ("cards", "top_queries")] == [4, 12]
 
 
 def test_hosts_without_settings_are_reported(spark, odd_exports, open_store):

@@ -38,6 +38,14 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed):
     assert max(sizes) < 2 * 30_000 / 8
 
 
+def test_a_slice_that_is_still_too_large_is_split_further(spark, configure):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({"spark.sql.shuffle.partitions": "300", **{f"spark.sql.adaptive.{size}": "8k" for size in sizes}})
+    rows = spark.range(200_000, numPartitions=4).selectExpr("id", "IF(id % 50 = 0, id, -1) AS key")
+    salted = skew.with_group_totals(rows, ["key"], ["id"], F.sum("id").alias("all"))
+    assert "skew=true" in executed_plan(salted.agg(F.sum(F.col("id") / (F.col("all") + 1))))
+
+
 def test_only_large_groups_are_copied(skewed):
     copies = skew.copy_to_salts(skewed.groupBy("key").agg(skew.salt_mask("id")))
     assert copies.count() == 10_000 + skew.SALTS

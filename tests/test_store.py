@@ -47,6 +47,14 @@ def test_upsert_combines_stored_and_new_rows(open_store, counts):
     assert rows_of(store.read("t")) == [(1, 1), (2, 5), (3, 3)]
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, open_store, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    store = open_store()
+    store.append("t", spark.range(200_000, numPartitions=8).selectExpr("int(id % 1000 = 0) AS part", "id"), "part")
+    assert len(store.read("t", [0]).inputFiles()) > 3
+    assert len(store.read("t", [1]).inputFiles()) == 1
+
+
 def test_an_empty_table_keeps_its_columns(open_store, counts):
     store = open_store()
     store.append("t", counts((1, 1)).limit(0), "part")

@@ -118,6 +118,7 @@ def test_every_published_table_equals_a_batch_run_over_the_rows_so_far(spark, de
         ("analytics_export", WORKED_EVENTS[1::2]),
         ("search_export", WORKED_SEARCH),
         ("analytics_export", WORKED_EVENTS[::2]),
+        ("analytics_export", [event("u5", "page_view", "/blog", at=-1)]),
     ]:
         so_far[table] += rows
         deliver(table, rows)
