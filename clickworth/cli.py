@@ -110,7 +110,10 @@ def _countries(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
 
 
 def _config(args: argparse.Namespace) -> AttributionConfig:
-    settings = json.loads(Path(args.settings).read_text(encoding="utf-8")) if args.settings else {}
+    try:
+        settings = json.loads(Path(args.settings).read_text(encoding="utf-8")) if args.settings else {}
+    except (OSError, json.JSONDecodeError) as error:
+        raise SettingsError(f"cannot read the settings in {args.settings}: {error}") from error
     options = {setting.name: getattr(args, setting.name) for setting in fields(AttributionConfig)}
     settings |= {name: value for name, value in options.items() if value is not None}
     return COBALT_WREN if args.command == "query" and not settings else AttributionConfig.from_dict(settings)

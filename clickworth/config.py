@@ -181,6 +181,7 @@ class AttributionConfig:
             "bad_signals": "page" not in self.signals or not set(self.signals) <= {*SIGNALS, "country"},
             "unknown_revenue_policy": self.revenue_policy not in REVENUE_POLICIES,
             "unknown_organic_rule": self.organic_rule not in ORGANIC_RULES,
+            "channel_groups_need_any_event": bool(self.organic_channel_groups) and self.organic_rule != "any_event",
         }
         return [fault for fault, applies in checks.items() if applies]
 

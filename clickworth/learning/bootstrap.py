@@ -39,7 +39,9 @@ def revenue_intervals(
     """
     sessions = materialize(organic_sessions(window_sessions(events, config), config))
     outcomes = materialize(outcome_buckets(sessions, config, countries))
-    run = Attribution(materialize(window_buckets(search, config)), outcomes, config)
+    run = Attribution(window_buckets(search, config), outcomes, config)
+    # The table and the resamples both start from the same shares.
+    run.allocations = materialize(run.allocations)
     blocks = math.ceil(resamples / _LANES)
     lanes = _resampled_revenue(run, _resampled_outcomes(sessions, config, countries, blocks, seed))
     ordered = lanes.groupBy("query", "page").agg(F.sort_array(F.flatten(F.collect_list("lanes"))).alias("revenues"))

@@ -18,7 +18,7 @@ from clickworth.sources.scratch import materialize
 
 # Every cue is treated as if it had also been seen on this many labels of the usual mix, which mutes the rare ones.
 _SMOOTHING = 5.0
-# Evidence is summed in whole millionths, so that a prediction cannot depend on the order of the additions.
+# Votes and evidence are summed in whole millionths, so that a prediction cannot depend on the order of the additions.
 _UNITS = 1_000_000
 
 
@@ -38,13 +38,13 @@ def learn_intent_classifier(
     a table, so neither the labels nor the vocabulary need to fit on one machine.
     """
     usable = usable_labels(labels)
-    training = usable.where(F.col("labelled_on") < held_out_from)
-    label_counts = dict(training.groupBy("intent").count().collect())
+    training = materialize(_votes_per_query(usable.where(F.col("labelled_on") < held_out_from)))
+    votes = training.agg(*(total(intent).alias(intent) for intent in INTENTS)).first().asDict()
     queries = distinct_queries(search.select("query").unionByName(labels.select("query")))
 
-    if label_counts:
-        labelled = sum(label_counts.values())
-        priors = {intent: (label_counts.get(intent, 0) + 1) / (labelled + len(INTENTS)) for intent in INTENTS}
+    if any(votes.values()):
+        all_votes = sum(votes.values()) + len(INTENTS) * _UNITS
+        priors = {intent: (votes[intent] + _UNITS) / all_votes for intent in INTENTS}
         model = materialize(_evidence_per_cue(_with_cues(training, config), priors))
         predictions = _predict(join_lookup(_with_cues(queries, config), model, ["cue"], ["query"]), priors)
     else:
@@ -52,11 +52,19 @@ def learn_intent_classifier(
         predictions = ruled.selectExpr("*", "rule_intent AS predicted_intent", "double(NULL) AS probability")
     predictions = materialize(predictions)
 
-    commonest = max(INTENTS, key=lambda intent: label_counts.get(intent, 0))
+    commonest = max(INTENTS, key=votes.get)
     held_out = usable.where(F.col("labelled_on") >= held_out_from)
     return IntentPredictions(predictions, _evaluate(predictions, held_out, commonest))
 
 
+def _votes_per_query(labels: DataFrame) -> DataFrame:
+    """Each query's votes per intent. Every label counts, but repeats less and less, so no query drowns the others."""
+    worth = _UNITS * (1 + F.log(F.count("*"))) / F.count("*")
+    return labels.groupBy("query").agg(
+        *((F.count_if(F.col("intent") == intent) * worth).cast("long").alias(intent) for intent in INTENTS)
+    )
+
+
 def _with_cues(rows: DataFrame, config: AttributionConfig) -> DataFrame:
     # The space keeps the rules' verdict apart from any real word.
     verdict = F.concat(F.lit("rule "), "rule_intent")
@@ -66,9 +74,10 @@ def _with_cues(rows: DataFrame, config: AttributionConfig) -> DataFrame:
 
 def _evidence_per_cue(cues: DataFrame, priors: dict[str, float]) -> DataFrame:
     """Per cue and intent, the logarithm of how much likelier the cue makes that intent."""
+    all_votes = F.sum(F.expr(" + ".join(INTENTS)))
 
     def evidence(intent: str) -> Column:
-        share = (F.count_if(F.col("intent") == intent) + _SMOOTHING * priors[intent]) / (F.count("*") + _SMOOTHING)
+        share = (F.sum(intent) / _UNITS + _SMOOTHING * priors[intent]) / (all_votes / _UNITS + _SMOOTHING)
         return (F.log(share / priors[intent]) * _UNITS).cast("long").alias(intent)
 
     return cues.groupBy("cue").agg(*map(evidence, INTENTS))

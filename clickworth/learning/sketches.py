@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,9 @@ def summarize_page_reach(search: DataFrame, events: DataFrame, config: Attributi
         return F.hll_sketch_agg(F.when(counts, F.xxhash64(name)), _SKETCH_BITS)
 
     def per_page_and_day(rows: DataFrame, *summaries: Column) -> DataFrame:
-        return rows.where("page IS NOT NULL").groupBy("page", "data_date").agg(*summaries)
+        # Sketches are grouped by sorting, and a leading hash spares the sort most comparisons of look-alike URLs.
+        keys = F.xxhash64("page", "data_date").alias("sort_key"), "page", "data_date"
+        return rows.where("page IS NOT NULL").groupBy(*keys).agg(*summaries)
 
     searched = per_page_and_day(
         with_bucket_keys(search.where(in_window(config.window) & is_web_search(config)), config),
@@ -42,7 +45,7 @@ def summarize_page_reach(search: DataFrame, events: DataFrame, config: Attributi
         F.count("*").alias("events"),
         sketch("user_pseudo_id", F.isnotnull("user_pseudo_id")).alias("users"),
     )
-    daily = searched.join(visited, ["page", "data_date"], "full")
+    daily = searched.join(visited, ["sort_key", "page", "data_date"], "full").drop("sort_key")
     store.replace_partitions(DAILY_REACH, daily, "data_date", clear=config.window.days())
     store.commit()
 
@@ -67,10 +70,11 @@ def heavy_queries(search: DataFrame, config: AttributionConfig, min_share: float
     """
     clicks = filter_web_clicks(search, config).select(F.lower("query").alias("query"), "clicks")
     cell = F.hash("query").bitwiseAND(_HASH_CELLS - 1)
-    cells = clicks.groupBy(cell).agg(F.sum("clicks")).collect()
-    total_clicks = sum(cell_clicks for _, cell_clicks in cells)
-    needed = int(total_clicks * min_share)
-    heavy_cells = [number for number, cell_clicks in cells if cell_clicks >= needed]
+    # The rollup adds the grand total, as a row without a cell that sorts first.
+    cells = clicks.withColumn("cell", cell).rollup("cell").agg(F.sum("clicks").alias("clicks"))
+    fullest = dict(cells.orderBy(F.desc("clicks")).take(math.ceil(1 / min_share) + 1))
+    total_clicks = fullest.pop(None, 0)
+    heavy_cells = [number for number, cell_clicks in fullest.items() if cell_clicks / total_clicks >= min_share]
     totals = clicks.where(cell.isin(heavy_cells)).groupBy("query").agg(F.sum("clicks").alias("clicks"))
     heavy = totals.withColumn("total_clicks", F.lit(total_clicks).cast("long"))
     classified = classify_intent(heavy.where(F.col("clicks") / F.col("total_clicks") >= min_share), config)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import WEIGHT_SETTINGS, WORDED_INTENTS, AttributionConfig, DateWindow, SettingsError
 from clickworth.functions.dates import in_window
+from clickworth.functions.events import exported_within
 from clickworth.functions.measures import published_total, to_cents, total
 from clickworth.functions.text import intent_of, weight_of
 from clickworth.operators import allocation, sessions
@@ -57,6 +60,12 @@ def attribute_runs(
     if any(replace(config, **as_base) != base for config in configs):
         raise SettingsError(f"runs that share a scan may differ only in: {', '.join(_PER_RUN_SETTINGS)}")
 
+    # Days that lie between the windows are not read.
+    windows = {config.window for config in configs}
+    search = search.where(reduce(operator.or_, map(in_window, windows)))
+    if base.event_utc_offset_hours is None:
+        events = events.where(reduce(operator.or_, map(exported_within, windows)))
+
     layout = allocation.Layout(base.signals, scope=("run",))
     outcomes = materialize(_outcomes_per_run(events, configs, countries))
     allocations = allocation.allocate_outcomes(_clicks_per_run(search, configs), outcomes, layout)
@@ -84,10 +93,10 @@ def _first_alike(configs: Sequence[AttributionConfig], settings: Sequence[str])
 
 def _clicks_per_run(search: DataFrame, configs: Sequence[AttributionConfig]) -> DataFrame:
     """Queries are classified once per distinct set of rules, before they are copied to the runs."""
-    base, window = configs[0], DateWindow.covering(config.window for config in configs)
+    base = configs[0]
     rules = _first_alike(configs, _INTENT_SETTINGS)
     intents = {f"intent_{run}": intent_of(F.col("query"), configs[run]) for run in set(rules)}
-    classified = search_buckets(search.where(in_window(window)), base.by_day()).withColumns(intents)
+    classified = search_buckets(search, base.by_day()).withColumns(intents)
     own_intent = _of_run([F.col(f"intent_{run}") for run in rules])
     per_run = _copy_to_runs(classified, configs, "data_date").withColumn("intent", own_intent)
     if "data_date" not in base.signals:

@@ -31,7 +31,7 @@ def validate_run_settings(settings: DataFrame) -> DataFrame:
     end = F.date_sub("run_date", AttributionConfig.lag_days)
     start = F.date_sub(end, F.least(days - 1, F.datediff(end, F.lit(date.min.isoformat()))).cast("int"))
     usable = F.col("status") != "rejected"
-    return _judge(settings).select(
+    return _assess(settings).select(
         "settings_name",
         "status",
         "findings",
@@ -40,7 +40,7 @@ def validate_run_settings(settings: DataFrame) -> DataFrame:
     )
 
 
-def _judge(settings: DataFrame) -> DataFrame:
+def _assess(settings: DataFrame) -> DataFrame:
     lists = [name for name, kind in settings.dtypes if kind == "array<string>"]
     faults = {
         "no_brand_terms": F.coalesce(F.array_size("brand_terms"), F.lit(0)) == 0,
@@ -62,7 +62,7 @@ def attribution_by_settings(
 ) -> DataFrame:
     """The attribution table of every usable set, led by ``settings_name``.
 
-    The sets are judged before the exports are opened. A rejected one is logged with its findings and skipped. The
+    The sets are checked before the exports are opened. A rejected one is logged with its findings and skipped. The
     others are taken ``RUNS_PER_SCAN`` at a time, and each such group shares one scan.
     """
     usable = _usable_runs(settings)
@@ -77,7 +77,7 @@ def attribution_by_settings(
 
 
 def _usable_runs(settings: DataFrame) -> Iterator[tuple[str, AttributionConfig]]:
-    for row in _judge(settings).toLocalIterator():
+    for row in _assess(settings).toLocalIterator():
         values = row.asDict()
         name, status, findings = values.pop("settings_name"), values.pop("status"), values.pop("findings")
         if status == "rejected":

@@ -102,7 +102,12 @@ def is_plain_parquet(spark: SparkSession, source: str) -> bool:
 
 def _read_table(spark: SparkSession, source: str) -> DataFrame:
     root, name = posixpath.split(source.rstrip("/"))
-    return TableStore(spark, root).read(name) if root else spark.table(name)
+    if not root:
+        return spark.table(name)
+    store = TableStore(spark, root)
+    if name not in store:
+        raise SourceError(f"the store under {root} has no table named {name}")
+    return store.read(name)
 
 
 def _check_columns(source: str, stored: DataFrame, required: set[str]) -> DataFrame:

@@ -30,6 +30,11 @@ def test_brand_terms_are_required(sources, capsys):
     assert "no_brand_terms" in capsys.readouterr().err
 
 
+def test_an_unreadable_settings_file_is_named(sources, tmp_path, capsys):
+    assert main(["attribute", *sources, "--settings", str(tmp_path / "absent.json")]) == 1
+    assert "absent.json" in capsys.readouterr().err
+
+
 def test_an_unusual_report_needs_confirmation(sources, tmp_path, capsys):
     assert main(["report", *sources, "--brand-terms", "acme", "--min-clicks", "30", "--store", str(tmp_path)]) == 1
     assert "high_min_clicks" in capsys.readouterr().err

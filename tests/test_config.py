@@ -32,6 +32,7 @@ def test_lists_are_lower_cased_and_count_once_but_event_names_keep_their_case():
         ({"signals": ["page", "browser"]}, "bad_signals"),
         ({"revenue_policy": "max"}, "unknown_revenue_policy"),
         ({"organic_rule": "all"}, "unknown_organic_rule"),
+        ({"organic_channel_groups": ["Organic Search"]}, "channel_groups_need_any_event"),
     ],
 )
 def test_unusable_settings_are_refused(change, message):
@@ -53,7 +54,7 @@ def test_a_misspelled_setting_is_not_ignored():
         AttributionConfig.from_dict({"brand_terms": ["acme"], "min_click": 1})
 
 
-def test_saved_sets_are_judged_as_a_configuration_judges_itself(spark):
+def test_saved_sets_are_checked_as_a_configuration_checks_itself(spark):
     endless = {"settings_name": "endless", "run_date": january(32), "brand_terms": ["a"], "window_days": 2**62}
     saved = [*odd_tables()["run_settings"], endless]
     verdicts = validate_run_settings(frame(spark, "run_settings", saved)).toArrow().to_pylist()

@@ -194,6 +194,16 @@ def test_the_intent_model_beats_the_rules_on_held_out_labels(spark, exports, ope
     assert model > rules + 0.1 > reported.commonest_label_accuracy
 
 
+def test_a_query_labelled_thousands_of_times_does_not_spoil_the_model(spark, exports):
+    tables = ExportFolder(spark, exports)
+    hot = {"label_id": 0, "query": "cobalt wren", "intent": "branded", "labelled_on": january(5)}
+    plain, skewed = (
+        intent_model.learn_intent_classifier(tables.search(), labels, COBALT_WREN, january(20)).evaluation.first()
+        for labels in (tables.query_labels(), tables.query_labels().union(frame(spark, "query_labels", [hot] * 5000)))
+    )
+    assert skewed.model_accuracy == pytest.approx(plain.model_accuracy, abs=0.01)
+
+
 def test_held_out_labels_and_row_order_do_not_affect_predicted_intents(spark, odd_exports):
     tables, cutoff = ExportFolder(spark, odd_exports), january(20)
     labels = tables.query_labels()
