@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "2000",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
     }
     session = start_session("local[*]", settings)
