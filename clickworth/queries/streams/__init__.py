@@ -20,11 +20,10 @@ from clickworth.sources.store import TableStore
 from clickworth.streaming import attribution, events
 from clickworth.streaming.feeds import replay
 
-# Each export's layout, and the column that says when a row arrived.
-_EXPORTS = {
-    "search_export": (schemas.SEARCH_EXPORT, "load_date"),
-    "analytics_export": (schemas.ANALYTICS_EXPORT, "load_date"),
-    "analytics_intraday": (schemas.ANALYTICS_INTRADAY, "received_at"),
+_SCHEMAS = {
+    "search_export": schemas.SEARCH_EXPORT,
+    "analytics_export": schemas.ANALYTICS_EXPORT,
+    "analytics_intraday": schemas.ANALYTICS_INTRADAY,
 }
 
 
@@ -37,7 +36,7 @@ def _drain(
     exports: Sequence[str] = ("analytics_intraday",),
 ) -> TableStore:
     tables, root = ExportFolder(spark, folder), output or scratch_folder(spark)
-    feeds = [replay(tables.source(name), *_EXPORTS[name], TableStore(spark, f"{root}/feed_{name}")) for name in exports]
+    feeds = [replay(tables.source(name), _SCHEMAS[name], TableStore(spark, root)) for name in exports]
     job(spark, *feeds, root, config).awaitTermination()
     return TableStore(spark, root)
 

@@ -97,7 +97,7 @@ def is_plain_parquet(spark: SparkSession, source: str) -> bool:
     """Whether the source names Parquet files that can be read as they lie, rather than a table."""
     if "/" not in source:
         return source.endswith(".parquet")
-    return not TableStore.exists(spark, posixpath.dirname(source.rstrip("/")))
+    return not TableStore.owns(spark, source)
 
 
 def _read_table(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +106,7 @@ def _read_table(spark: SparkSession, source: str) -> DataFrame:
         return spark.table(name)
     store = TableStore(spark, root)
     if name not in store:
-        raise SourceError(f"the store under {root} has no table named {name}")
+        raise SourceError(f"{source} has been written to, but never committed")
     return store.read(name)
 
 

@@ -53,11 +53,6 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-
-
 class TemporaryFolder:
     """A new, uniquely named folder that lasts until it is released or the Spark application ends."""
 

@@ -47,9 +47,9 @@ class TableStore:
         self._tables: dict[str, dict[str, Any]] = last.get("tables", {})
 
     @staticmethod
-    def exists(spark: SparkSession, root: str) -> bool:
-        """Whether anything has been committed under the folder."""
-        return files.is_folder(spark, f"{root}/_commits")
+    def owns(spark: SparkSession, folder: str) -> bool:
+        """Whether a store has written a table into the folder, which must then not be read as plain Parquet."""
+        return bool(files.names_in(spark, folder, f"{_WRITE}*"))
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables

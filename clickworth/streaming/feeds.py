@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 import math
-import posixpath
-import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
-from clickworth.sources import files
 from clickworth.sources.exports import is_plain_parquet, read_source
 from clickworth.sources.scratch import scratch_scope
 from clickworth.sources.store import TableStore
 
-_PIECES = "pieces"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,33 +32,23 @@ class Feed:
         return reader.parquet(self.folder).select(*schema.names)
 
 
-def replay(source: str, schema: StructType, arrival: str, store: TableStore, batches: int = 3) -> Feed:
+def replay(source: str, schema: StructType, store: TableStore, batches: int = 3) -> Feed:
     """An export that is already complete as a feed of about this many batches, to build a live table's history.
 
-    A folder with enough files is streamed where it lies. Anything else is cut into files by ``arrival``. The pieces
-    are kept in ``store``, so that a restarted stream meets the same files again.
+    A folder with enough files is streamed where it lies. Anything else is first copied into smaller files under the
+    store. The store remembers the feed, so that a restarted stream meets the same files again.
     """
-    spark = store.spark
-    rows = read_source(spark, source, schema, need=[arrival])
-    if _PIECES not in store:
-        file_count = len(rows.inputFiles()) if is_plain_parquet(spark, source) and files.is_folder(spark, source) else 0
-        if file_count >= batches:
-            return Feed(source, math.ceil(file_count / batches))
-        _cut_into_pieces(rows, arrival, batches, store)
-    pieces = store.read(_PIECES).inputFiles()
-    return Feed(unquote(posixpath.dirname(pieces[0])), math.ceil(len(pieces) / batches))
-
-
-def _cut_into_pieces(rows: DataFrame, arrival: str, batches: int, store: TableStore) -> None:
-    # The row number lets even a large group of equal rows be cut.
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    pieces = batches * max(rows.rdd.getNumPartitions(), 1)
-    written = store.replace(_PIECES, numbered.repartitionByRange(pieces, arrival, "row").drop("row"))
-    # A stream takes files in the order of their modification times.
-    now = int(time.time())
-    for age, path in enumerate(sorted(written.inputFiles(), reverse=True)):
-        files.set_modified(store.spark, unquote(path), (now - age) * 1000)
-    store.commit()
+    spark, feeds = store.spark, store.notes.setdefault("replayed_sources", {})
+    if source not in feeds:
+        rows, folder = read_source(spark, source, schema), source
+        if not is_plain_parquet(spark, source) or len(rows.inputFiles()) < batches:
+            folder = f"{store.root}/replay-{uuid.uuid4().hex}"
+            rows_per_file = math.ceil(rows.count() / batches / max(rows.rdd.getNumPartitions(), 1))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            rows = spark.read.schema(schema).parquet(folder)
+        feeds[source] = [folder, math.ceil(len(rows.inputFiles()) / batches)]
+        store.commit()
+    return Feed(*feeds[source])
 
 
 def apply_batches(

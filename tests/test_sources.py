@@ -65,8 +65,9 @@ def test_loaded_tables_serve_as_sources(spark, tables, expected, open_store):
         event_tables.load_event_shards(tables.events(), store)
     search, events = f"{store.root}/{search_tables.USABLE_ROWS}", f"{store.root}/{event_tables.EVENT_SHARDS}"
     assert_same(attribute(spark, search, events, ACME), expected)
-    with pytest.raises(SourceError, match="no table named serch"):
-        scan_search(spark, f"{store.root}/serch")
+    store.replace("unfinished", tables.search())
+    with pytest.raises(SourceError, match="never committed"):
+        scan_search(spark, f"{store.root}/unfinished")
     assert "PartitionFilters: [event_date" in executed_plan(scan_events(spark, events, ACME.window))
 
 

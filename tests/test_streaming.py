@@ -129,7 +129,7 @@ def test_every_published_table_equals_a_batch_run_over_the_rows_so_far(spark, de
 
 def test_a_single_file_is_replayed_in_batches_and_a_folder_where_it_lies(spark, odd_exports, drain, tmp_path):
     def feed_of(source, name):
-        return replay(source, schemas.SEARCH_EXPORT, "load_date", TableStore(spark, str(tmp_path / name)))
+        return replay(source, schemas.SEARCH_EXPORT, TableStore(spark, str(tmp_path / name)))
 
     feed = feed_of(f"{odd_exports}/search_export.parquet", "cut up")
     assert drain(attribution.stream_search_buckets, feed).version == 3
