@@ -20,12 +20,12 @@ from clickworth.config import AttributionConfig, SettingsError
 from clickworth.jobs.backfill import backfill_attribution
 from clickworth.jobs.refresh import refresh_attribution
 from clickworth.jobs.report import write_report
-from clickworth.plans.attribution import attribute
+from clickworth.plans.attribution import attribute, open_events, open_search
 from clickworth.presets import COBALT_WREN
 from clickworth.queries.catalog import QUERIES
 from clickworth.session import start_session
 from clickworth.sources import schemas
-from clickworth.sources.exports import SourceError, read_source, scan_events, scan_search
+from clickworth.sources.exports import SourceError, read_source
 from clickworth.sources.store import TableStore
 from clickworth.streaming import attribution as daily_streams
 from clickworth.streaming import events as event_streams
@@ -73,14 +73,17 @@ def _report(spark: SparkSession, args: argparse.Namespace, config: AttributionCo
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
     """Bring the published table up to the run date from newly loaded rows, and list what changed."""
-    search = scan_search(spark, args.search, need=["load_date"])
-    events = scan_events(spark, args.events, need=["load_date"])
+    days = config.window_from(config.run_date)
+    search = open_search(spark, args.search, config, "load_date", window=days)
+    events = open_events(spark, args.events, config, "load_date", window=days)
     return refresh_attribution(search, events, config, TableStore(spark, args.store), _countries(spark, args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
     """Store a snapshot for each run date that the history lacks."""
-    search, events = scan_search(spark, args.search), scan_events(spark, args.events)
+    days = config.window_from(min(args.run_dates))
+    search = open_search(spark, args.search, config, window=days)
+    events = open_events(spark, args.events, config, window=days)
     store = TableStore(spark, args.store)
     return backfill_attribution(search, events, config, args.run_dates, store, _countries(spark, args))
 
@@ -92,17 +95,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace, config: AttributionCo
     if missing:
         raise SourceError(f"this table needs {' and '.join(missing)}")
     feeds = [Feed(getattr(args, option), args.files_per_batch) for option in options]
-    job(spark, *feeds, args.store, config, args.every).awaitTermination()
+    _call(job, spark, *feeds, args.store, config, args.every, countries=_countries(spark, args)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
     """Run a named query over a folder of exports."""
     query = QUERIES[args.name]
-    offered = {"config": config, "output": args.store, "confirmed": args.confirm}
-    accepted = inspect.signature(query).parameters
-    if args.store and "output" not in accepted:
+    if args.store and "output" not in inspect.signature(query).parameters:
         raise SettingsError(f"{args.name} stores no tables; use --output to write its result")
-    return query(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
+    return _call(query, spark, args.data, config=config, output=args.store, confirmed=args.confirm)
+
+
+def _call(function: Callable[..., Any], *arguments: Any, **offered: Any) -> Any:
+    """Call the function with those of the ``offered`` arguments that it takes."""
+    taken = inspect.signature(function).parameters
+    return function(*arguments, **{name: value for name, value in offered.items() if name in taken})
 
 
 def _countries(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -157,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--search", help="the folder in which search export files arrive")
     stream.add_argument("--events", help="the folder in which event export files arrive")
+    stream.add_argument("--countries", help="the country lookup, when country is one of the signals")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes", instead of draining once')
     query = command(_query, confirming)
@@ -168,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():

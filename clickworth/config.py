@@ -202,6 +202,10 @@ class AttributionConfig:
     def weights(self) -> dict[str, float]:
         return {intent: float(getattr(self, f"w_{intent}")) for intent in INTENTS}
 
+    def window_from(self, run_date: date) -> DateWindow:
+        """All days that a run on this date, or on any later one, can need."""
+        return DateWindow(replace(self, run_date=run_date).window.start, date.max)
+
     def by_day(self) -> AttributionConfig:
         """These settings with the day among the signals, as tables that are stored by day need it."""
         return replace(self, signals=(*self.signals, "data_date"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
@@ -18,21 +18,16 @@ def _both_sources(search: DataFrame, analytics: DataFrame) -> DataFrame:
     return search.selectExpr("'search' AS source", "*").unionByName(analytics.selectExpr("'analytics' AS source", "*"))
 
 
-def _rows_per_day(search: DataFrame, events: DataFrame, *keys: str) -> DataFrame:
-    """Row counts per source, day and ``keys``. Events are counted first, so each date text is checked only once."""
-    rows = F.count("*").alias("row_count")
-    day = F.when(exported_within(None), exported_day()).alias("data_date")
-    return _both_sources(
-        search.groupBy("data_date", *keys).agg(rows),
-        events.groupBy("event_date", *keys).agg(rows).select(day, *keys, "row_count"),
-    )
+def _usable_day() -> Column:
+    """The day of ``event_date``, or null. Applied after grouping, it checks each distinct text only once."""
+    return F.when(exported_within(None), exported_day()).alias("data_date")
 
 
 def source_freshness(search: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
     """Each export's latest day, how far that lies behind the run date, and whether it reaches the window's end."""
     latest = F.max("data_date").alias("latest_date")
-    days = events.select("event_date").distinct().select(F.when(exported_within(None), exported_day()))
-    return _both_sources(search.agg(latest), days.toDF("data_date").agg(latest)).withColumns(
+    days = events.select("event_date").distinct().select(_usable_day())
+    return _both_sources(search.agg(latest), days.agg(latest)).withColumns(
         {
             "days_behind": F.datediff(F.lit(config.run_date), "latest_date").cast("long"),
             "reaches_window_end": F.coalesce(F.col("latest_date") >= config.window.end, F.lit(False)),
@@ -43,14 +38,14 @@ def source_freshness(search: DataFrame, events: DataFrame, config: AttributionCo
 def export_completeness(search: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
     """Per export and calendar day, missing days included, the rows that arrived later than the configured lag."""
     lag = F.datediff("load_date", "data_date").cast("long")
-    days = (
-        _rows_per_day(search, events, "load_date")
-        .groupBy("source", "data_date")
-        .agg(
-            total("row_count").alias("row_count"),
-            total("row_count", lag > config.lag_days).alias("late_rows"),
-            F.max(lag).alias("max_lag_days"),
-        )
+    loads = _both_sources(
+        search.groupBy("data_date", "load_date").count(),
+        events.groupBy("event_date", "load_date").count().select(_usable_day(), "load_date", "count"),
+    )
+    days = loads.groupBy("source", "data_date").agg(
+        total("count").alias("row_count"),
+        total("count", lag > config.lag_days).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
     )
     # Every day with rows also stands in for the empty days up to the next one. An unusable date yields no day.
     next_day = F.lead("data_date").over(Window.partitionBy("source").orderBy("data_date"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickworth.config import SUMMARY_SETTINGS, AttributionConfig, DateWindow, SettingsError
+from clickworth.config import SUMMARY_SETTINGS, AttributionConfig, SettingsError
 from clickworth.functions.dates import in_window
 from clickworth.operators.search import search_buckets, sum_clicks
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
@@ -61,7 +61,7 @@ def refresh_attribution(
 
 def _take_in(search: DataFrame, events: DataFrame, config: AttributionConfig, store: TableStore) -> None:
     """Summarise the rows that this or a later window will need, and forget the days that the window has left."""
-    needed = DateWindow(config.window.start, date.max)
+    needed = config.window_from(config.run_date)
     store.append(_CLICKS, search_buckets(search.where(in_window(needed)), config.by_day()), "data_date")
     fragments = event_fragments(events, config, needed, day=F.col("data_date"))
     store.append(_FRAGMENTS, merge_fragments(fragments, "day"), "day")

@@ -20,7 +20,7 @@ OUTCOMES = "outcome_buckets"
 
 # Analytics tags number a session by the second it began. Sharding by that day lets a delivery rewrite only the few
 # shards of recent sessions. Ids of any other kind merely shard less well.
-_SHARD = "int(pmod(session_id div 86400, 512))"
+_SHARD = "int(pmod(session_id div 86400, 128))"
 
 
 def upsert_sessions(fragments: DataFrame, store: TableStore) -> list[str]:
@@ -47,13 +47,16 @@ def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, stor
     store.commit()
 
 
-def recount_shards(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> DataFrame:
+def recount_shards(
+    shards: Sequence[str], config: AttributionConfig, store: TableStore, countries: DataFrame | None = None
+) -> DataFrame:
     """Store what the sessions of these shards now contribute to each bucket, and return the buckets that changed."""
     before = store.read(SHARD_OUTCOMES, shards) if SHARD_OUTCOMES in store else None
-    sessions = resolve_sessions(store.read(SESSIONS, shards))
-    store.replace_partitions(SHARD_OUTCOMES, outcome_buckets(sessions, config, scope=["shard"]), "shard", clear=shards)
+    buckets = outcome_buckets(resolve_sessions(store.read(SESSIONS, shards)), config, countries, scope=["shard"])
+    store.replace_partitions(SHARD_OUTCOMES, buckets, "shard", clear=shards)
     after = store.read(SHARD_OUTCOMES, shards)
     if before is not None:
+        # An unchanged bucket is on both sides, so it is counted twice.
         after = after.unionByName(before).groupBy(*after.columns).count().where("count = 1")
     return after.select(*config.signals)
 
@@ -63,12 +66,14 @@ def sum_shard_outcomes(config: AttributionConfig, store: TableStore) -> DataFram
     return store.read(SHARD_OUTCOMES).groupBy(*config.signals).agg(*(F.sum(name).alias(name) for name in METRICS))
 
 
-def update_outcomes(shards: Sequence[str], config: AttributionConfig, store: TableStore) -> None:
+def update_outcomes(
+    shards: Sequence[str], config: AttributionConfig, store: TableStore, countries: DataFrame | None = None
+) -> None:
     """Bring the table ``OUTCOMES`` in line with changed shards of sessions.
 
     The days on which a bucket changed are added up again. So a corrected session leaves its old bucket without any
     subtraction, and a bucket that loses its last session disappears.
     """
-    days = partitions_of(recount_shards(shards, config, store), "data_date")
+    days = partitions_of(recount_shards(shards, config, store, countries), "data_date")
     buckets = sum_shard_outcomes(config, store).where(F.col("data_date").isin(list(map(date.fromisoformat, days))))
     store.replace_partitions(OUTCOMES, buckets, "data_date", clear=days)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig
+from clickworth.config import AttributionConfig, DateWindow
 from clickworth.functions.dates import in_window
 from clickworth.operators import allocation
 from clickworth.operators.intent import classify_intent, weight_clicks
@@ -18,17 +18,24 @@ from clickworth.sources.exports import scan_events, scan_search
 from clickworth.sources.scratch import materialize
 
 
-def open_search(spark: SparkSession, source: str, config: AttributionConfig) -> DataFrame:
-    """The window of the search export, checked for the columns that these settings need."""
-    return scan_search(spark, source, config.window, need={"country"} & set(config.signals))
+def open_search(
+    spark: SparkSession, source: str, config: AttributionConfig, *need: str, window: DateWindow | None = None
+) -> DataFrame:
+    """The configured or given window of the search export, checked for the columns that settings and caller need."""
+    return scan_search(spark, source, window or config.window, {*need, *config.signals})
 
 
-def open_events(spark: SparkSession, source: str, config: AttributionConfig) -> DataFrame:
-    """The window of the event export, checked for the columns that these settings need."""
-    wanted = {"geo": "country" in config.signals, "session_traffic_source_last_click": config.organic_channel_groups}
+def open_events(
+    spark: SparkSession, source: str, config: AttributionConfig, *need: str, window: DateWindow | None = None
+) -> DataFrame:
+    """The configured or given window of the event export, checked for the columns that settings and caller need."""
+    if "country" in config.signals:
+        need += ("geo",)
+    if config.organic_channel_groups:
+        need += ("session_traffic_source_last_click",)
     # Events that are dated by their timestamp may lie in any shard.
-    shards = config.window if config.event_utc_offset_hours is None else None
-    return scan_events(spark, source, shards, need=[column for column, needed in wanted.items() if needed])
+    shards = (window or config.window) if config.event_utc_offset_hours is None else None
+    return scan_events(spark, source, shards, need)
 
 
 def window_buckets(search: DataFrame, config: AttributionConfig) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickworth import presets
-from clickworth.config import AttributionConfig
+from clickworth.config import AttributionConfig, DateWindow
 from clickworth.plans import portfolio, runs, saved_settings, scenarios
 from clickworth.plans.attribution import attribute
 from clickworth.presets import COBALT_WREN
@@ -81,7 +81,8 @@ def portfolio_attribution(
 def period_over_period(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Each query's clicks and revenue against the window before: winners, losers, new and lost queries."""
     inputs = Inputs(spark, folder, config)
-    return runs.period_over_period(inputs.tables.search(), inputs.tables.events(), config, inputs.countries())
+    days = DateWindow.ending(config.window.end, 2 * config.window_days)
+    return runs.period_over_period(inputs.search(window=days), inputs.events(window=days), config, inputs.countries())
 
 
 def brand_tier_impact(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

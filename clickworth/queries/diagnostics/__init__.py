@@ -57,8 +57,7 @@ def event_param_profile(spark: SparkSession, folder: str, config: AttributionCon
 
 def repeated_purchases(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Orders that were reported more than once, and the revenue that adds."""
-    events = ExportFolder(spark, folder).events(need=["ecommerce.transaction_id"])
-    return tracking.repeated_purchases(events, config)
+    return tracking.repeated_purchases(Inputs(spark, folder, config).events("ecommerce.transaction_id"), config)
 
 
 def day_boundary_noise(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

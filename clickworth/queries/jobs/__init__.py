@@ -99,9 +99,9 @@ def daily_attribution_refresh(
     spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
 ) -> DataFrame:
     """Refresh the published table for the run date, and list what changed. A new table starts the day before."""
-    tables, store = ExportFolder(spark, folder), open_store(spark, output)
-    search, events = tables.search(need=["load_date"]), tables.events(need=["load_date"])
-    countries = Inputs(spark, folder, config).countries()
+    inputs, days = Inputs(spark, folder, config), config.window_from(config.run_date - timedelta(days=1))
+    search, events = inputs.search("load_date", window=days), inputs.events("load_date", window=days)
+    store, countries = open_store(spark, output), inputs.countries()
     if refresh.PUBLISHED not in store:
         day_before = replace(config, run_date=config.run_date - timedelta(days=1))
         refresh.refresh_attribution(search, events, day_before, store, countries)
@@ -116,7 +116,7 @@ def attribution_backfill(
     run_dates: Sequence[date] = (),
 ) -> DataFrame:
     """A history of snapshots, by default five weekly ones, resuming where an earlier backfill stopped."""
-    tables, store = ExportFolder(spark, folder), open_store(spark, output)
     run_dates = run_dates or [config.run_date - timedelta(weeks=week) for week in range(5)]
-    countries = Inputs(spark, folder, config).countries()
-    return backfill.backfill_attribution(tables.search(), tables.events(), config, run_dates, store, countries)
+    inputs, days = Inputs(spark, folder, config), config.window_from(min(run_dates))
+    search, events, store = inputs.search(window=days), inputs.events(window=days), open_store(spark, output)
+    return backfill.backfill_attribution(search, events, config, run_dates, store, inputs.countries())

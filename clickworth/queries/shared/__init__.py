@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickworth.config import AttributionConfig
+from clickworth.config import AttributionConfig, DateWindow
 from clickworth.operators.events import flatten_events
 from clickworth.plans.attribution import Attribution, open_events, open_search, window_buckets, window_outcomes
 from clickworth.sources.exports import ExportFolder
@@ -19,11 +19,11 @@ class Inputs:
         self.tables = ExportFolder(spark, folder)
         self.config = config
 
-    def search(self) -> DataFrame:
-        return open_search(self.tables.spark, self.tables.search_source, self.config)
+    def search(self, *need: str, window: DateWindow | None = None) -> DataFrame:
+        return open_search(self.tables.spark, self.tables.search_source, self.config, *need, window=window)
 
-    def events(self) -> DataFrame:
-        return open_events(self.tables.spark, self.tables.events_source, self.config)
+    def events(self, *need: str, window: DateWindow | None = None) -> DataFrame:
+        return open_events(self.tables.spark, self.tables.events_source, self.config, *need, window=window)
 
     def countries(self) -> DataFrame | None:
         return self.tables.country_codes() if "country" in self.config.signals else None

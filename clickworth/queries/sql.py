@@ -13,6 +13,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return name in _FILES
 
 

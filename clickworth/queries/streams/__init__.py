@@ -6,6 +6,7 @@ To follow files as they arrive, start the jobs of ``clickworth.streaming`` on a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickworth.config import AttributionConfig
 from clickworth.jobs.session_table import OUTCOMES, read_sessions
 from clickworth.presets import COBALT_WREN
+from clickworth.queries.shared import Inputs
 from clickworth.sources import schemas
 from clickworth.sources.exports import ExportFolder
 from clickworth.sources.scratch import scratch_folder
@@ -67,7 +69,8 @@ def stream_outcome_buckets(
     spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
 ) -> DataFrame:
     """Live organic sessions, conversions and revenue per landing page, day and device."""
-    return _drain(events.stream_outcome_buckets, spark, folder, config, output).read(OUTCOMES)
+    job = partial(events.stream_outcome_buckets, countries=Inputs(spark, folder, config).countries())
+    return _drain(job, spark, folder, config, output).read(OUTCOMES)
 
 
 def stream_search_buckets(
@@ -82,5 +85,6 @@ def stream_attribution(
     spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
 ) -> DataFrame:
     """The attribution table, kept current while both exports arrive, each at its own pace."""
-    store = _drain(attribution.stream_attribution, spark, folder, config, output, ["search_export", "analytics_export"])
+    job = partial(attribution.stream_attribution, countries=Inputs(spark, folder, config).countries())
+    store = _drain(job, spark, folder, config, output, ["search_export", "analytics_export"])
     return store.read(attribution.PUBLISHED)

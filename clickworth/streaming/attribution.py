@@ -50,6 +50,7 @@ def stream_attribution(
     root: str,
     config: AttributionConfig,
     every: str | None = None,
+    countries: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``PUBLISHED`` equal to the attribution of the configured window over all rows that have arrived so far.
 
@@ -69,13 +70,13 @@ def stream_attribution(
         buckets = arrived.where("query IS NOT NULL").select(*click_columns)
         _add_buckets(buckets, daily, store)
         shards = upsert_sessions(arrived.where("session_id IS NOT NULL").select(*fragment_columns), store)
-        touched = buckets.select("page").union(recount_shards(shards, config, store).select("page"))
-        _republish(touched.distinct(), config, store)
+        touched = buckets.select("page").union(recount_shards(shards, config, store, countries).select("page"))
+        _republish(touched.distinct(), config, store, countries)
 
     return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, take_in, config, every)
 
 
-def _republish(pages: DataFrame, config: AttributionConfig, store: TableStore) -> None:
+def _republish(pages: DataFrame, config: AttributionConfig, store: TableStore, countries: DataFrame | None) -> None:
     """Replace the published rows of these pages. When they are too many to broadcast, all pages are redone."""
     buckets, outcomes = store.read(SEARCH_BUCKETS), sum_shard_outcomes(config, store)
     if "data_date" not in config.signals:

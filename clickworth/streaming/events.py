@@ -91,12 +91,17 @@ def stream_sessions(
 
 
 def stream_outcome_buckets(
-    spark: SparkSession, feed: Feed, root: str, config: AttributionConfig, every: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    root: str,
+    config: AttributionConfig,
+    every: str | None = None,
+    countries: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the session table and its outcome buckets. A session that a late event corrects changes its bucket."""
 
     def merge(deliveries: DataFrame, store: TableStore) -> None:
         shards = upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
-        update_outcomes(shards, config.by_day(), store)
+        update_outcomes(shards, config.by_day(), store, countries)
 
     return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, config, every)

@@ -11,7 +11,8 @@ from clickworth import Attribution, SettingsError
 from clickworth.plans import saved_settings
 from clickworth.plans.runs import attribute_runs
 from clickworth.presets import COBALT_WREN, on_search_calendar, with_wide_organic_filter
-from clickworth.queries.attribution import attribution_by_settings
+from clickworth.queries.attribution import attribution_by_settings, keyword_attribution
+from clickworth.queries.streams import stream_attribution
 from clickworth.sources.exports import ExportFolder
 from tests.comparing import assert_same, by_sql
 from tests.samples import ACME, SITE, event, frame, january, search_row
@@ -21,6 +22,10 @@ _QUERIES = st.sampled_from(["acme", "buy x", "best x", "x login", "x"])
 CLICKS = st.lists(st.builds(search_row, _QUERIES, _PATHS, st.integers(1, 9), _DAYS), min_size=6, max_size=20)
 VISITS = st.lists(st.tuples(_PATHS, _DAYS, st.integers(0, 50_000)), min_size=3, max_size=12)
 
+UNUSUAL = replace(
+    on_search_calendar(with_wide_organic_filter(COBALT_WREN)), signals=["page", "country"], repair_urls=True
+)
+
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
 
@@ -53,14 +58,19 @@ def test_the_scale_of_the_weights_and_the_order_of_the_rows_do_not_matter(spark,
 
 def test_runs_that_share_a_scan_equal_runs_on_their_own(spark, odd_exports):
     tables = ExportFolder(spark, odd_exports)
-    base = replace(on_search_calendar(with_wide_organic_filter(COBALT_WREN)), signals=["page", "country"])
-    runs = {"month": base, "days": replace(base, run_date=january(14), window_days=2, conversion_events=["signup"])}
+    two_days = replace(UNUSUAL, run_date=january(14), window_days=2, conversion_events=["signup"])
+    runs = {"month": UNUSUAL, "two days": two_days}
     together = attribute_runs(tables.search(), tables.events(), runs, "name", tables.country_codes())
     for name, config in runs.items():
         alone = Attribution.of(tables.search(), tables.events(), config, tables.country_codes())
         assert_same(together.where(together.name == name).drop("name"), alone.table)
 
 
+def test_the_stream_equals_the_batch_run_under_unusual_settings(spark, odd_exports):
+    streamed = stream_attribution(spark, odd_exports, UNUSUAL)
+    assert_same(streamed, keyword_attribution(spark, odd_exports, UNUSUAL))
+
+
 def test_runs_that_read_the_exports_differently_cannot_share_a_scan(spark, odd_exports):
     tables = ExportFolder(spark, odd_exports)
     with pytest.raises(SettingsError, match="share a scan"):

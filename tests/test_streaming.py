@@ -28,7 +28,9 @@ def deliver(tmp_path):
     def write(table, *files):
         (tmp_path / table).mkdir(exist_ok=True)
         for rows in files:
-            pq.write_table(arrow_table(table, rows), tmp_path / table / f"{next(numbers)}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(arrow_table(table, rows), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(tmp_path / table / f"{next(numbers)}.parquet")
         return Feed(str(tmp_path / table), files_per_batch=1)
 
     return write
@@ -80,6 +82,21 @@ def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(deli
     assert store.read(attribution.SEARCH_BUCKETS).groupBy().sum("clicks").first()[0] == 53
 
 
+def test_a_running_stream_follows_files_as_they_arrive(spark, deliver, open_store):
+    feed = deliver("analytics_intraday")
+    query = events.stream_conversion_monitor(spark, feed, open_store().root, ACME, every="200 milliseconds")
+    try:
+        for orders in (1, 2):
+            deliver("analytics_intraday", [event("u", "purchase", at=orders, paid=5.0)])
+            # The first wait can be ended by a trigger that listed the folder before the file came.
+            for _ in range(2):
+                query.processAllAvailable()
+            hours = events.read_hourly_conversions(open_store()).drop("hour_start")
+            assert rows_of(hours) == [("purchase", orders, 0, 5.0 * orders)]
+    finally:
+        query.stop()
+
+
 def test_a_store_is_not_continued_without_its_checkpoint(spark, deliver, drain, tmp_path):
     feed = deliver("search_export", WORKED_SEARCH)
     store = drain(attribution.stream_search_buckets, feed)
