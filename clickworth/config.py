@@ -138,6 +138,7 @@ class AttributionConfig:
     value_per_conversion: float = 0.0
     revenue_policy: str = "floor"
 
+    # The standard weight of a click of each intent.
     w_branded: float = 3.0
     w_transactional: float = 2.0
     w_commercial: float = 1.5
@@ -160,6 +161,7 @@ class AttributionConfig:
     repair_urls: bool = False
     event_utc_offset_hours: float | None = None
 
+    # The standard limits of HIGH and LOW confidence.
     high_max_candidates: int = 3
     high_min_clicks: int = 10
     low_min_candidates: int = 11

@@ -22,7 +22,7 @@ SHOP_TRANSACTIONAL_WEIGHT = 2.5
 # A typical fixed worth of a lead, for sites that record no money of their own.
 LEAD_VALUE = 499.0
 
-# The search engine closes its days on Pacific standard time.
+# The search engine closes its days on Pacific time. For a window in summer, set the offset to -7 instead.
 SEARCH_UTC_OFFSET_HOURS = -8
 
 

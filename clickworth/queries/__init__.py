@@ -1,8 +1,8 @@
 """Every step, report and job as a named query over a folder of exports.
 
-A query is a function ``(spark, folder, config=COBALT_WREN) -> DataFrame``, where ``folder`` holds the input tables as
-``<name>.parquet``. Queries that store tables also take ``output``, the folder to keep them in; without it they use a
-scratch folder that lasts as long as the Spark application.
+A query is a function ``(spark, folder) -> DataFrame``, where ``folder`` holds the input tables as ``<name>.parquet``.
+Those that depend on settings take a ``config``, by default ``COBALT_WREN``. Those that store tables take ``output``,
+the folder to keep them in; without it they use a scratch folder that lasts as long as the Spark application.
 
 Where plain SQL can state a query's result under the default settings, that statement lies beside the query as
 ``<name>.sql``, and the tests compare the two. See ``clickworth.queries.sql``.
