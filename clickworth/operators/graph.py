@@ -18,7 +18,7 @@ _BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From undirected ``(node, neighbour)`` texts, every ``node`` with a ``component`` that connected nodes share.
+    """From undirected ``(node, neighbour)`` pairs, every ``node`` with a ``component`` that connected nodes share.
 
     Each pass shrinks the graph. Tasks collapse the pieces they can see into one root each, and roots that share a
     node become the next, smaller graph. Roots are chosen in a new pseudo-random order on every pass, so a constant
@@ -49,7 +49,8 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     ranked = both_ways.hint("rebalance", "node").select(
         "*", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("node", "neighbour"))
     )
-    return ranked.mapInArrow(_collapser(_BATCHES_PER_CHUNK), "node string, root string")
+    node_type = edges.schema["node"].dataType.simpleString()
+    return ranked.mapInArrow(_collapser(_BATCHES_PER_CHUNK), f"node {node_type}, root {node_type}")
 
 
 def _collapser(batches_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
