@@ -16,7 +16,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

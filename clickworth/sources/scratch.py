@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,7 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()``, Parquet lets later steps skip columns and tells the optimizer the table's real size.
     """
-    spark = rows.sparkSession
+    return _write_to(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and then remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_to(folder, build())
+
+
+def _write_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
