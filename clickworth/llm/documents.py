@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickworth.operators.skew import fits_broadcast
 
+KEY_TYPE = "struct<doc_id: long, text_hash: int>"
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

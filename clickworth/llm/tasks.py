@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickworth.llm.documents import texts_of
 from clickworth.sources.files import TemporaryFolder, publish_bytes
@@ -43,7 +44,7 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a step that uses this package."""
     ship_package(rows.sparkSession)
 
@@ -65,6 +66,16 @@ def map_texts(documents: DataFrame, describe: Callable[[pa.Array], dict[str, pa.
     return map_batches(texts_of(documents), step, f"doc_id long, {schema}")
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much work over all partitions, which Spark would merge for their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one at a time, for tables whose rows are megabytes each."""
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+
+
 def batches_of_bytes(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Batches:
     """The same rows in the same order, in batches that end with the row at which ``column`` reaches ``n_bytes``."""
     held: list[pa.RecordBatch] = []
