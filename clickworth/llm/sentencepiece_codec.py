@@ -88,6 +88,7 @@ class PieceCodec:
         self._normalizer, self._tokenizer = self._model.normalizer(), self._model.tokenizer()
         self._by_words = self._model.encodes_words_alone()
         self._opens_word = np.array([piece.text.startswith(MARKER) for piece in self._model.pieces])
+        self._is_space = np.array([piece.text == MARKER for piece in self._model.pieces])
         self._is_control = np.array([piece.kind is Kind.CONTROL for piece in self._model.pieces])
         self._encoded, self._decoded = WordMemo(self._encode_words), WordMemo(self._decode_words)
 
@@ -101,13 +102,10 @@ class PieceCodec:
     def decode(self, ids: Ragged) -> pa.Array:
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < len(self._model.pieces):
             raise ValueError(f"ids must lie between 0 and {len(self._model.pieces) - 1}")
-        if len(silent := np.flatnonzero(self._is_control[ids.values])):
-            ids = Ragged(np.delete(ids.values, silent), ids.offsets - np.searchsorted(silent, ids.offsets))
+        ids = self._without_silent(ids)
         opens_word = self._opens_word[ids.values]
         texts = self._decoded(ids, opens_word)
-        if self._model.squeezes_spaces:
-            return pc.utf8_ltrim(texts.cast(pa.string()), " ")
-        if self._model.adds_prefix:
+        if self._model.adds_prefix or self._model.squeezes_spaces:
             has_prefix = np.append(opens_word, False)[ids.offsets[:-1]]
             texts = pc.if_else(has_prefix, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return texts.cast(pa.string())
@@ -120,6 +118,14 @@ class PieceCodec:
     def _sentencepiece(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._file)
 
+    def _without_silent(self, ids: Ragged) -> Ragged:
+        """Drop the ids that give no text: control ids, and leading spaces if the model tidies those."""
+        silent = self._is_control[ids.values]
+        if self._model.squeezes_spaces:
+            n_visible = offsets_of(~silent & ~self._is_space[ids.values])
+            silent |= n_visible[1:] == np.repeat(n_visible[ids.offsets[:-1]], ids.lengths())
+        return Ragged(ids.values[~silent], ids.offsets - np.searchsorted(np.flatnonzero(silent), ids.offsets))
+
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._model.character_map or self._model.squeezes_spaces:
             return pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), pa.large_string())
