@@ -7,13 +7,29 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworth.llm import decontamination, licenses, prefix_counts, sentencepiece_codec
+from clickworth.llm import (
+    decontamination,
+    importance_resampling,
+    licenses,
+    nearest_neighbours,
+    prefix_counts,
+    repeated_spans,
+    sentencepiece_codec,
+    simhash,
+    token_shards,
+    warc,
+)
 from clickworth.llm.license_templates import BASE_PHRASES, STANDARD_TEMPLATES
 from clickworth.llm.vocabularies import tokenizer_path
+from clickworth.sources.scratch import materialize, materialize_alone, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 TOKEN_LIMIT = 512
+QUERY_ID_STEP = 20
+N_NEIGHBOURS = 20
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,6 +46,24 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: st
     return sentencepiece_codec.round_trip(table(spark, sf_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir))
 
 
+def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's importance weight against those labelled good, and whether the draw selects it."""
+    return importance_resampling.resample_by_labels(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def token_shard_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the corpus written as compressed token shards."""
+    folder, tokenizer = scratch_folder(spark), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    token_shards.write_token_shards(table(spark, sf_dir, "documents"), folder, tokenizer, END_ID)
+    return token_shards.read_documents(spark, folder, with_ids=False)
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the first document of its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and how much of it fits a context of 512 tokens."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
@@ -42,6 +76,24 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's payload size and digest, and the page it revisits, as read back from the pages written as WARC."""
+
+    def describe_archived() -> DataFrame:
+        folder = scratch_folder(spark)
+        warc.write_warc(table(spark, sf_dir, "pages"), folder)
+        sizes = F.length("payload").cast("long").alias("n_bytes"), F.sha2("payload", 256).alias("digest")
+        return warc.read_warc(spark, folder).select("page_id", "record_id", "record_type", "refers_to", *sizes)
+
+    return warc.with_originals(materialize_alone(spark, describe_archived), "page_id", "n_bytes", "digest").select(
+        "page_id",
+        F.coalesce("original.n_bytes", "n_bytes").alias("payload_bytes"),
+        F.coalesce("original.digest", "digest").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of every document's words are benchmark text, and from which items."""
     found = decontamination.find_contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
@@ -55,6 +107,17 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that also stand elsewhere, and a digest of the rest."""
+    return repeated_spans.find_repeats(table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's licence labels, where the three base phrases stand, and its closest match, or 0, as a score."""
 
@@ -73,3 +136,10 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that an index of all finds."""
+    embeddings = table(spark, sf_dir, "embeddings")
+    index = materialize(nearest_neighbours.build_index(embeddings))
+    return nearest_neighbours.search_index(index, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)
