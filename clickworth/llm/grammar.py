@@ -45,6 +45,10 @@ class Grammar(NamedTuple):
         lengths[is_rule] = self.rule_lengths[symbols[is_rule] - self.n_terminals]
         return lengths
 
+    def with_rules(self, pairs: np.ndarray) -> Grammar:
+        lengths = np.append(self.rule_lengths, self.lengths(pairs).sum(axis=1, dtype=np.uint32))
+        return Grammar(self.n_terminals, np.vstack([self.rules, pairs]), lengths)
+
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that the symbols stand for. Each distinct symbol's rules are followed once."""
         coded = pa.array(symbols).dictionary_encode()
@@ -70,15 +74,14 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         places, pair_at = places[worthwhile[pair_at]], pair_at[worthwhile[pair_at]]
         symbols[places] = new_symbols[pair_at]
         symbols = np.delete(symbols, places + 1)
-        rules, lengths = pairs[worthwhile], grammar.lengths(pairs[worthwhile]).sum(axis=1, dtype=np.uint32)
-        grammar = Grammar(grammar.n_terminals, np.vstack([grammar.rules, rules]), np.append(grammar.rule_lengths, lengths))
+        grammar = grammar.with_rules(pairs[worthwhile])
         if len(places) <= MIN_ROUND_GAIN * len(symbols):
             break
     return grammar, symbols
 
 
 def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent pairs, up to half of all occurrences; places of theirs that do not overlap; and which is where."""
+    """The pairs that make up the more frequent half of all; their places that do not overlap; and which is where."""
     # Read with a stride of one symbol, every two neighbours are one 64-bit number.
     keys = np.ndarray(len(symbols) - 1, np.uint64, symbols, strides=symbols.itemsize).copy()
     ordered = np.sort(keys)

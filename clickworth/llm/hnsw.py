@@ -27,7 +27,7 @@ class Graph(NamedTuple):
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
         """Insert the nodes in order, in batches that are small against what is already there."""
-        graph = cls.of_flat(vectors, np.full(sum(n * slots for n, slots in _shapes(len(vectors), degree)), NONE), degree)
+        graph = cls(vectors, [np.full(shape, NONE, np.int32) for shape in _shapes(len(vectors), degree)])
         first = 0
         while first < len(vectors):
             last = min(len(vectors), first + min(max(degree, first // 4), SEARCHES_AT_ONCE))
@@ -51,30 +51,32 @@ class Graph(NamedTuple):
             entries, _ = self._search_layer(layer, queries, entries, 1)
         return self._search_layer(self.layers[0], queries, entries, beam)[0]
 
+    def _scores(self, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The inner product of each query with each node in its row."""
+        return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search: follow the links of the best nodes not yet followed, until the beam has none left."""
         nodes = np.pad(entries, ((0, 0), (0, beam - 1)), constant_values=NONE)
         scores = np.full(nodes.shape, -np.inf, np.float32)
-        scores[:, 0] = np.einsum("ij,ij->i", self.vectors[entries[:, 0]], queries)
+        scores[:, :1] = self._scores(entries, queries)
         # The extra column stands for NONE, which counts as seen and followed.
         seen, followed = np.zeros((2, len(queries), len(layer) + 1), bool)
         rows = np.arange(len(queries))[:, None]
         seen[rows, entries] = seen[:, NONE] = followed[:, NONE] = True
-        while len(rows):
-            best_open = np.argsort(followed[rows, nodes[rows[:, 0]]], kind="stable")[:, :_EXPANDED_PER_STEP]
-            found, found_scores = [nodes[rows[:, 0]]], [scores[rows[:, 0]]]
+        while len(active := rows[:, 0]):
+            best_open = np.argsort(followed[rows, nodes[active]], kind="stable")[:, :_EXPANDED_PER_STEP]
+            found, found_scores = [nodes[active]], [scores[active]]
             for origin in nodes[rows, best_open].T:
-                followed[rows[:, 0], origin] = True
+                followed[active, origin] = True
                 links = np.where(origin[:, None] == NONE, NONE, layer[origin])
-                nearness = (self.vectors.take(links, axis=0) @ queries[rows[:, 0], :, None])[:, :, 0]
-                known = seen[rows, links]
+                found.append(np.where(seen[rows, links], NONE, links))
+                found_scores.append(self._scores(links, queries[active]))
                 seen[rows, links] = True
-                found.append(np.where(known, NONE, links))
-                found_scores.append(np.where(known, -np.inf, nearness))
-            nodes[rows[:, 0]], scores[rows[:, 0]] = _best(np.hstack(found), np.hstack(found_scores), beam)
-            rows = rows[~followed[rows, nodes[rows[:, 0]]].all(axis=1)]
+            nodes[active], scores[active] = _best(np.hstack(found), np.hstack(found_scores), beam)
+            rows = rows[~followed[rows, nodes[active]].all(axis=1)]
         return nodes, scores
 
     def _insert(self, first: int, last: int, beam: int) -> None:
@@ -89,7 +91,7 @@ class Graph(NamedTuple):
             mates = np.where(new == new[:, None], NONE, new)
             nodes = np.hstack([np.where(nodes < first, nodes, NONE)[: len(new)], mates])
             scores = np.hstack([scores[: len(new)], self.vectors[new] @ self.vectors[new].T])
-            layer[new] = self._select(new, _best(nodes, np.where(nodes == NONE, -np.inf, scores), beam)[0], layer.shape[1])
+            layer[new] = self._select(new, _best(nodes, scores, beam)[0], layer.shape[1])
             self._link_back(layer, new)
 
     def _link_back(self, layer: np.ndarray, new: np.ndarray) -> None:
@@ -116,8 +118,8 @@ class Graph(NamedTuple):
         chosen = np.full((len(nodes), slots), NONE, np.int32)
         for first in range(0, len(nodes), SEARCHES_AT_ONCE):
             part = slice(first, first + SEARCHES_AT_ONCE)
-            scores = (self.vectors.take(candidates[part], axis=0) @ self.vectors[nodes[part], :, None])[:, :, 0]
-            ranked, scores = _best(candidates[part], np.where(candidates[part] == NONE, -np.inf, scores), scores.shape[1])
+            scores = self._scores(candidates[part], self.vectors[nodes[part]])
+            ranked, scores = _best(candidates[part], scores, scores.shape[1])
             vectors = self.vectors.take(ranked, axis=0)
             shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
             passed_over = ranked == NONE
@@ -129,7 +131,7 @@ class Graph(NamedTuple):
 
 
 def _shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
-    """The nodes and slots of each layer. The lowest has twice the slots, and each next one a ``degree``-th of the nodes."""
+    """Nodes and slots per layer. The lowest has twice the slots, and each next one a ``degree``-th of the nodes."""
     shapes = [(n_nodes, 2 * degree)]
     while shapes[-1][0] >= 2 * degree:
         shapes.append((shapes[-1][0] // degree, degree))
@@ -137,5 +139,6 @@ def _shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
 
 
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    scores = np.where(nodes == NONE, -np.inf, scores)
     order = np.argsort(-scores, axis=1)[:, :count]
     return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)

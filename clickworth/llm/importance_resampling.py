@@ -27,7 +27,9 @@ MAX_TARGET_DOCUMENTS = 200_000
 
 # A token is a run of word bytes or of marks. All of UTF-8 beyond ASCII counts as word bytes.
 _BLANK, _WORD, _MARK = range(3)
-_BYTE_KINDS = bytes(_BLANK if byte <= 32 else _WORD if byte > 127 or chr(byte).isalnum() else _MARK for byte in range(256))
+_BYTE_KINDS = bytes(
+    _BLANK if byte <= ord(" ") else _WORD if byte > 127 or chr(byte).isalnum() else _MARK for byte in range(256)
+)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +78,7 @@ class ImportanceModel:
 
 
 def hashed_ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, and every two that follow each other, the row of its text and its bucket. A to Z count as a to z."""
+    """For every token and every two neighbours, the row of its text and its bucket. A to Z count as a to z."""
     values, offsets = Ragged.of_bytes(texts)
     lowered = values.tobytes().lower()
     kinds = np.frombuffer(lowered.translate(_BYTE_KINDS), np.uint8)
@@ -93,7 +95,7 @@ def hashed_ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarr
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Add to stored weights the ``position`` in which each row is drawn, and whether it is ``selected`` among the ``k``.
+    """Add to stored weights each row's ``position`` in the draw, and whether it is among the ``k`` ``selected``.
 
     The noise is a hash of the key and the seed, so the draw is the same on any cluster and after any retry.
     """
@@ -129,7 +131,7 @@ def keep_resampled(
     max_target_documents: int = MAX_TARGET_DOCUMENTS,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents that ``resample_by_labels`` selects, with all their columns. Repeated rows go if one of them does."""
+    """The documents that ``resample_by_labels`` selects, with all their columns. Repeated rows go if any does."""
     return without(documents, _draw(documents, labels, share, max_target_documents, seed).where("NOT selected"))
 
 

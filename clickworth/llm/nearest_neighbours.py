@@ -59,7 +59,7 @@ def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, degree:
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
-    """For each query's ``vec_id`` as ``query_id``, the ``k`` nearest found in a stored index: ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest found in a stored index, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the inner product of the original vectors in double precision. Ties go to the smaller id, and a query
     never finds its own id. Queries take part by the rules of ``build_index``, and meet only vectors of their length. An

@@ -1,7 +1,7 @@
 """Encoding and decoding a corpus with a SentencePiece model that runs on the ``tokenizers`` library.
 
 Each task hands the words it has not seen before to the library in batches, which the library spreads over its threads
-(``RAYON_NUM_THREADS`` on the executors limits them). ``round_trip`` holds every whole text against SentencePiece itself.
+(``RAYON_NUM_THREADS`` on the executors limits them). ``round_trip`` checks every whole text with SentencePiece itself.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
-    """Decode all shards: per document its ``start`` in the stream, ``n_tokens``, ``ids_crc32``, and if asked its ``ids``.
+    """Decode all shards: each document's ``start`` in the stream, ``n_tokens``, ``ids_crc32`` and, if asked, ``ids``.
 
     The checksum is that of the ids as little-endian 32-bit numbers, end id included.
     """

@@ -72,7 +72,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Batches) -> Batches:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches_of_bytes(batches, "payload", _BYTES_PER_BATCH))
+        rows = (row for batch in batches_of_bytes(batches, "payload", _BYTES_PER_BATCH) for row in batch.to_pylist())
         if first := next(rows, None):
             name = f"pages-{TaskContext.get().partitionId():07d}.warc.gz"
             with create_file(f"{location}/{name}") as stream:
@@ -107,7 +107,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
-    """Give each revisit among stored records the named columns of the response it refers to, as the struct ``original``.
+    """Give each revisit among stored records these columns of the response it refers to, as a struct ``original``.
 
     It is null for other records, and where that response is missing.
     """
@@ -180,8 +180,7 @@ def _read_archive(uri: str) -> Iterator[dict]:
 
 
 def _describe(headers: dict[str, str]) -> dict:
-    record_id, page_id = headers.get("warc-record-id"), headers.get("page-id", "")
-    is_segment = "warc-segment-number" in headers
+    record_id, is_segment = headers.get("warc-record-id"), "warc-segment-number" in headers
     return {
         "record_id": record_id,
         "record_type": headers.get("warc-type"),
@@ -190,7 +189,7 @@ def _describe(headers: dict[str, str]) -> dict:
         "content_type": headers.get("content-type"),
         "stated_digest": headers.get("warc-payload-digest"),
         "refers_to": headers.get("warc-refers-to"),
-        "page_id": int(page_id) if re.fullmatch("-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63 else None,
+        "page_id": whole_number(headers.get("page-id")),
         "origin_id": headers.get("warc-segment-origin-id", record_id) if is_segment else None,
         "segment_number": whole_number(headers.get("warc-segment-number")),
         "total_length": whole_number(headers.get("warc-segment-total-length")),

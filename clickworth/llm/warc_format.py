@@ -35,13 +35,14 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             raise FramingError(f"a record starts with {version[:20]!r}")
         headers = _fields(iter(lambda: stream.readline().rstrip(_CRLF), b""))
         length = whole_number(headers.get("content-length"))
-        if length is None or len(block := stream.read(length)) < length:
+        if length is None or length < 0 or len(block := stream.read(length)) < length:
             raise FramingError("a record has no valid length, or is cut short")
         yield headers, block
 
 
 def whole_number(text: str | None) -> int | None:
-    return int(text) if re.fullmatch(r"[0-9]{1,18}", text or "") else None
+    """The number that a header holds, if it holds one that fits 64 bits."""
+    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text or "") and -(2**63) <= int(text) < 2**63 else None
 
 
 def response_head(content_type: str) -> bytes:
@@ -54,7 +55,7 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 
 
 def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message without its chunked framing. A content encoding such as gzip is part of the payload."""
+    """The body of an HTTP message without its chunked framing. A content encoding such as gzip stays."""
     head, *body = _HEAD_END.split(message, 1)
     if not body:
         raise FramingError("the HTTP headers do not end")

@@ -75,7 +75,8 @@ def test_shards_and_blocks_are_merged_and_copies_come_by_id(spark, monkeypatch):
 
 
 def test_odd_vectors(spark):
-    unusable = [(1, None), (2, []), (3, [0, 0]), (4, [1, None]), (5, [1, math.nan]), (6, [-math.inf, 1]), (None, [1, 1])]
+    unusable = [(1, None), (2, []), (3, [0, 0]), (None, [1, 1])]
+    unusable += [(4, [1, None]), (5, [1, math.nan]), (6, [-math.inf, 1])]
     table = table_of(spark, [*unusable, (7, [1, 0]), (7, [1, 0]), (8, [-2, 0]), (9, [0, 2.0**120]), (10, [1, 1, 1])])
     found = neighbours(search_index(materialize(build_index(table)), table, 20))
     assert found == {7: [(9, 0.0), (8, -2.0)], 8: [(9, 0.0), (7, -2.0)], 9: [(7, 0.0), (8, 0.0)]}

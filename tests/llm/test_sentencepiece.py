@@ -18,7 +18,7 @@ from clickworth.llm.sentencepiece_model import Algorithm, Kind, PieceModel
 from clickworth.llm.vocabularies import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_texts
 
-FRAGMENTS = [" ", "  ", " " * 15, "\n", "\t", "a", "b", "ab", "the", "é", "日", "🙂", "▁", "<s>", "<0x41>", "1", "ﬁ", "<sep>"]
+FRAGMENTS = [*" \n\tab1é日🙂▁ﬁ", "  ", " " * 15, "ab", "the", "<s>", "<0x41>", "<sep>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5)
 
 
