@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 200-byte string that stands twice, and count ``n_chars`` anew. All documents stay, even emptied ones."""
+    """Cut every 200-byte string that stands twice, and count ``n_chars`` anew. Even emptied documents stay."""
     return repeated_spans.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
