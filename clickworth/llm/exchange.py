@@ -6,6 +6,7 @@ integers is worth. So all records that go from one block to one bucket travel as
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -49,17 +50,19 @@ def exchange(
             records = records_of(row)
             if not len(records):
                 continue
-            first, copy_of = distinct_rows(records) if distinct else (slice(None), slice(None))
-            records = records[first]
+            way_back = {}
+            if distinct:
+                first, copy_of = distinct_rows(records)
+                records, way_back["copy_of"] = records.take(first, axis=0), copy_of.astype(np.uint32)
             buckets = bucket_of(records)
-            order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+            way_back["buckets"] = buckets = buckets.astype(np.min_scalar_type(buckets.max()))
+            order = np.argsort(buckets, kind="stable")
             starts = np.flatnonzero(run_starts(buckets[order]))
             cells = Ragged(records.take(order, axis=0).ravel(), np.append(starts, len(order)) * records.shape[1])
             yield _cells(row["block"], buckets[order[starts]], cells.as_bytes())
-            # Where each record's answer will lie among the returning cells. It waits in a bucket of its own, below zero.
-            slots = np.empty(len(order), np.uint32)
-            slots[order] = np.arange(len(order))
-            yield _cells(row["block"], np.array([-1 - row["block"]]), pa.array([slots[copy_of].tobytes()]))
+            # What it takes to put the answers back in order waits in a bucket of its own, below zero.
+            np.savez(packed := io.BytesIO(), **way_back)
+            yield _cells(row["block"], np.array([-1 - row["block"]]), pa.array([packed.getvalue()]))
 
     def respond(cells: pa.Table) -> pa.Table:
         bucket = cells["bucket"][0].as_py()
@@ -72,10 +75,14 @@ def exchange(
         return cells.set_column(2, "packed", replies.as_bytes().cast(pa.binary()))
 
     def gather(cells: pa.Table) -> pa.Table:
-        slots, *replies = cells.sort_by("bucket")["packed"].to_pylist()
-        slots = np.frombuffer(slots, np.uint32)
-        answers = np.frombuffer(b"".join(replies), np.uint8).reshape(int(slots.max()) + 1, -1)
-        return pa.table({"block": cells["block"][:1], name: [answers.take(slots, axis=0).tobytes()]})
+        packed, *replies = cells.sort_by("bucket")["packed"].to_pylist()
+        way_back = np.load(io.BytesIO(packed))
+        order = np.argsort(way_back["buckets"], kind="stable")
+        slots = np.empty_like(order)
+        slots[order] = np.arange(len(order))
+        answers = np.frombuffer(b"".join(replies), np.uint8).reshape(len(order), -1)
+        answers = answers.take(slots[way_back["copy_of"]] if distinct else slots, axis=0)
+        return pa.table({"block": cells["block"][:1], name: [answers.tobytes()]})
 
     replies = map_batches(blocks, scatter, _CELL).groupBy("bucket").applyInArrow(respond, _CELL)
     return replies.groupBy("block").applyInArrow(gather, f"block long, {name} binary")

@@ -11,13 +11,11 @@ Bytes are compared by fingerprint, so no step but the last needs more than a few
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +31,8 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 # What comparing a suffix with its neighbours can show; both may hold.
 _REPEATED, _UNSETTLED = 1, 2
-_BLOCK = (
-    f"keys array<{docs.KEY_TYPE}>, origins array<int>, offsets binary, text binary, symbols binary, anchored binary, "
-    "n_symbols long"
-)
+_PLACES = f"keys array<{docs.KEY_TYPE}>, origins array<int>, offsets binary"
+_WINDOWS = f"key {docs.KEY_TYPE}, start int, end int"
 
 
 def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -88,143 +84,171 @@ def _findings(documents: DataFrame, min_bytes: int) -> DataFrame:
     spark, phrasing = documents.sparkSession, Phrasing(min_bytes)
 
     def find() -> DataFrame:
-        blocks = materialize(_blocks(documents, phrasing))
-        verdicts = materialize_alone(spark, lambda: _compare_neighbours(blocks, phrasing))
-        judged = blocks.join(verdicts, "block")
-        checked = judged.drop("text", "symbols").join(_check_windows(judged, phrasing), "block", "left")
-        spans = map_batches(checked, partial(_spans, phrasing), f"key {docs.KEY_TYPE}, start int, end int")
-        return docs.merge_spans(spans).groupBy("key").agg(docs.span_list().alias("spans"))
+        judged = materialize_alone(spark, lambda: _compare_neighbours(documents, phrasing))
+        confirmed = _check_windows(documents, judged.where(F.col("verdict") == _UNSETTLED), min_bytes)
+        windows = judged.where(F.col("verdict") == _REPEATED).drop("verdict").union(confirmed)
+        spans = docs.merge_spans(windows.withColumn("end", F.col("end") + min_bytes - 1))
+        return spans.groupBy("key").agg(docs.span_list().alias("spans"))
 
     with exchange.short_lived_shuffles(spark):
         return materialize_alone(spark, find)
 
 
-def _blocks(documents: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Texts laid end to end. A long one comes in pieces that overlap so that each window is in exactly one."""
-    block_bytes, text = BLOCK_BYTES, docs.text_or_empty().cast("binary")
-    pieces = (
-        documents.select(docs.document_key().alias("key"), text.alias("text"))
-        .where(F.length("text") >= phrasing.window)
-        .withColumn("origin", F.explode(F.sequence(F.lit(0), F.length("text") - phrasing.window, F.lit(block_bytes))))
-        .withColumn("text", F.substring("text", F.col("origin") + 1, block_bytes + phrasing.window - 1))
-    )
+def _compare_neighbours(documents: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The ranges of window starts on which comparing adjacent suffixes gives a ``verdict``."""
 
-    def pack(batches: Batches) -> Batches:
-        for batch in batches_of_bytes(batches, "text", block_bytes):
-            texts, whole = Ragged.of_bytes(batch["text"]), [0, len(batch)]
-            symbols, anchored = phrasing.parse(texts.values.tobytes())
-            yield pa.record_batch(
-                {
-                    "keys": pa.ListArray.from_arrays(whole, batch["key"]),
-                    "origins": pa.ListArray.from_arrays(whole, batch["origin"]),
-                    "offsets": [texts.offsets.tobytes()],
-                    "text": [zstandard.compress(texts.values, level=1)],
-                    "symbols": [symbols.tobytes()],
-                    "anchored": [anchored.tobytes()],
-                    "n_symbols": [len(symbols)],
-                }
-            )
-
-    return map_batches(pieces, pack, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-
-
-def _compare_neighbours(blocks: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per block, the ``verdicts`` on its anchors that have windows."""
-    n_blocks, n_symbols = blocks.agg(F.count("*"), F.sum("n_symbols")).first()
-    strings = difference_cover.Strings(blocks, np.uint32, n_blocks, n_symbols or 0)
+    def parse(texts: Ragged) -> dict:
+        text = texts.values.tobytes()
+        symbols, anchored = phrasing.parse(text)
+        _, starts, ends = _anchored_windows(texts.offsets, anchored, phrasing.window)
+        contents = _fingerprints(text, starts, ends + phrasing.window - 1)[:, :2]
+        packed = {"symbols": symbols, "anchored": anchored, "contents": contents}
+        return {"size": len(symbols)} | {name: array.tobytes() for name, array in packed.items()}
+
+    texts = documents.select(docs.document_key().alias("key"), docs.text_or_empty().cast("binary").alias("text"))
+    schema = "size long, symbols binary, anchored binary, contents binary"
+    blocks = _pack(texts.withColumn("origin", F.lit(0)), phrasing.window, BLOCK_BYTES, parse, schema)
+    n_blocks, n_symbols = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    strings = difference_cover.Strings(blocks, np.uint32, n_blocks, n_symbols)
     rank_type, stride = difference_cover.rank_type_for(strings), difference_cover.ranks_per_bucket()
     suffix_ranks = difference_cover.rank_suffixes(strings, phrasing.depth, rank_type)
 
     def prefixes_of(row: dict) -> np.ndarray:
-        anchors, starts, ends = _anchored_windows(row, phrasing)
-        cores = phrasing.cores(np.frombuffer(row["symbols"], np.uint32))
-        contents = _fingerprints(row, starts, ends + phrasing.window - 1)[:, :2]
-        return np.column_stack([np.frombuffer(row["ranks"], rank_type)[anchors], cores[anchors], contents])
-
-    def compare(_: int, prefixes: np.ndarray) -> np.ndarray:
-        suffix_array = np.argsort(prefixes[:, 0])
-        ordered = prefixes.take(suffix_array, axis=0)
-        agree = ordered[1:] == ordered[:-1]
-        between = np.where(agree[:, 1], np.where(agree[:, 2] & agree[:, 3], _REPEATED, _UNSETTLED), 0)
-        # The first and the last suffix have a neighbour in another bucket.
-        between = np.pad(between, 1, constant_values=_UNSETTLED)
-        verdicts = np.empty(len(prefixes), np.uint8)
-        verdicts[suffix_array] = between[:-1] | between[1:]
-        return verdicts
+        anchors, _, _ = _anchored_windows(row["offsets"], row["anchored"], phrasing.window)
+        ranks, cores = np.frombuffer(row["ranks"], rank_type), phrasing.cores(np.frombuffer(row["symbols"], np.uint32))
+        return np.column_stack([ranks[anchors], cores[anchors], np.frombuffer(row["contents"], (np.uint32, 2))])
+
+    def bucket_of(prefixes: np.ndarray) -> np.ndarray:
+        return prefixes[:, 0] // stride
+
+    def judge(batches: Batches) -> Batches:
+        for row in _blocks_in(batches):
+            _, starts, ends = _anchored_windows(row["offsets"], row["anchored"], phrasing.window)
+            for verdict in _REPEATED, _UNSETTLED:
+                given = np.frombuffer(row["verdicts"], np.uint8) & verdict > 0
+                windows = _in_documents(row, starts[given], ends[given])
+                yield windows.append_column("verdict", pa.repeat(verdict, len(windows)))
 
     ranked = blocks.drop("keys", "origins").join(suffix_ranks, "block")
-    return exchange.exchange(ranked, prefixes_of, lambda rows: rows[:, 0] // stride, compare, (rank_type, 4), "verdicts")
+    verdicts = exchange.exchange(ranked, prefixes_of, bucket_of, _compare_adjacent, (rank_type, 4), "verdicts")
+    judged = blocks.drop("symbols", "contents").join(verdicts, "block")
+    return map_batches(judged, judge, f"{_WINDOWS}, verdict long")
+
 
+def _compare_adjacent(_: int, prefixes: np.ndarray) -> np.ndarray:
+    """The verdicts on one range of the suffix array, from each suffix's rank, core and two halves of content."""
+    suffix_array = np.argsort(prefixes[:, 0])
+    ordered = prefixes.take(suffix_array, axis=0)
+    agree = ordered[1:] == ordered[:-1]
+    between = np.where(agree[:, 1], np.where(agree[:, 2] & agree[:, 3], _REPEATED, _UNSETTLED), 0)
+    # The first and the last suffix have a neighbour in another bucket.
+    between = np.pad(between, 1, constant_values=_UNSETTLED)
+    verdicts = np.empty(len(prefixes), np.uint8)
+    verdicts[suffix_array] = between[:-1] | between[1:]
+    return verdicts
 
-def _check_windows(judged: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per block, a stored flag for each unsettled window: whether it has ``twins``.
 
-    Suffixes with equal cores are neighbours. Wherever they differ otherwise, each run of identical ones has an
-    unsettled end. So if an unsettled window has a twin among other contents, it also has an unsettled one.
+def _check_windows(documents: DataFrame, unsettled: DataFrame, window: int) -> DataFrame:
+    """The ranges of those unsettled windows that equal another unsettled one.
+
+    That finds all twins that are left. Suffixes with equal cores are neighbours, and if they are not all identical,
+    every run of identical ones among them has an unsettled end that stands in for it.
     """
+    per_document = materialize(docs.merge_spans(unsettled).groupBy("key").agg(docs.span_list().alias("spans")))
+    joined, found = docs.with_findings(docs.texts_of(documents), per_document, "inner")
+    stretch = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
+    spans = joined.select(found["key"].alias("key"), F.col("text").cast("binary"), F.inline(found["spans"]))
+    stretches = spans.select("key", F.col("start").alias("origin"), stretch.alias("text"))
+
+    def keep(texts: Ragged) -> dict:
+        return {"size": (texts.lengths() - window + 1).sum(), "text": texts.values.tobytes()}
 
-    def tally(batches: Batches) -> Batches:
-        counts = [len(_unsettled_windows(row, phrasing)) for row in each_row(batches)]
-        yield pa.record_batch({"n_windows": [sum(counts)]})
+    # Here every byte can be a record, so the blocks are smaller.
+    blocks = _pack(stretches, window, BLOCK_BYTES // 2, keep, "size long, text binary")
+    n_buckets = exchange.bucket_count(blocks.agg(F.zeroifnull(F.sum("size"))).first()[0])
 
-    tallies = map_batches(judged.select("offsets", "anchored", "verdicts"), tally, "n_windows long")
-    n_buckets = exchange.bucket_count(tallies.agg(F.sum("n_windows")).first()[0] or 0)
+    def starts_in(row: dict) -> np.ndarray:
+        offsets = np.frombuffer(row["offsets"], np.int64)
+        return ranges(offsets[:-1], offsets[1:] - window + 1)
 
     def windows_of(row: dict) -> np.ndarray:
-        starts = _unsettled_windows(row, phrasing)
-        windows = _fingerprints(row, starts, starts + phrasing.window)[:, :3] | np.array([0, 0, 1], np.uint32)
+        starts = starts_in(row)
+        windows = _fingerprints(row["text"], starts, starts + window)[:, :3] | np.array([0, 0, 1], np.uint32)
         # The last bit sets one copy apart from the others, so that a block sends a frequent window just twice.
         windows[exchange.distinct_rows(windows)[0], 2] -= 1
         return windows
 
+    def bucket_of(windows: np.ndarray) -> np.ndarray:
+        return windows[:, 0] % n_buckets
+
     def has_twin(_: int, windows: np.ndarray) -> np.ndarray:
         copy_of = exchange.distinct_rows(windows >> np.array([0, 0, 1], np.uint32))[1]
         return np.bincount(copy_of)[copy_of] > 1
 
-    def bucket_of(windows: np.ndarray) -> np.ndarray:
-        return windows[:, 0] % n_buckets
+    def confirm(batches: Batches) -> Batches:
+        for row in _blocks_in(batches):
+            starts = starts_in(row)[np.frombuffer(row["twins"], bool)]
+            yield _in_documents(row, starts, starts + 1)
 
-    blocks = judged.select("block", "offsets", "text", "anchored", "verdicts")
-    return materialize(exchange.exchange(blocks, windows_of, bucket_of, has_twin, (np.uint32, 3), "twins", distinct=True))
+    texts = blocks.select("block", "offsets", "text")
+    twins = exchange.exchange(texts, windows_of, bucket_of, has_twin, (np.uint32, 3), "twins", distinct=True)
+    return map_batches(blocks.drop("text").join(twins, "block"), confirm, _WINDOWS)
 
 
-def _spans(phrasing: Phrasing, batches: Batches) -> Batches:
-    for row, keys in _rows_with_keys(batches):
-        _, starts, ends = _anchored_windows(row, phrasing)
-        repeated = np.frombuffer(row["verdicts"], np.uint8) & _REPEATED > 0
-        twins = _unsettled_windows(row, phrasing)[np.frombuffer(row["twins"] or b"", bool)]
-        offsets = np.frombuffer(row["offsets"], np.int64)
-        is_repeat = np.zeros(offsets[-1], bool)
-        is_repeat[ranges(starts[repeated], ends[repeated])] = is_repeat[twins] = True
-        first, after_last = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
-        piece = np.searchsorted(offsets, first, "right") - 1
-        shift = np.array(row["origins"])[piece] - offsets[piece]
-        start, end = first + shift, after_last + phrasing.window - 1 + shift
-        yield pa.record_batch({"key": keys.take(piece), "start": start.astype(np.int32), "end": end.astype(np.int32)})
+def _pack(
+    texts: DataFrame, window: int, block_bytes: int, describe: Callable[[Ragged], dict], schema: str
+) -> DataFrame:
+    """Lay texts end to end in blocks, and store what ``describe`` makes of each block.
+
+    Each text starts at an ``origin`` in the document of its ``key``. A long one comes in pieces that overlap so that
+    each window is in exactly one.
+    """
+    last_start = F.length("text") - window
+    pieces = (
+        texts.where(last_start >= 0)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), last_start, F.lit(block_bytes))))
+        .withColumn("text", F.substring("text", F.col("skipped") + 1, block_bytes + window - 1))
+        .withColumn("origin", F.col("origin") + F.col("skipped"))
+    )
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches_of_bytes(batches, "text", block_bytes):
+            laid_out, whole = Ragged.of_bytes(batch["text"]), [0, len(batch)]
+            places = {f"{name}s": pa.ListArray.from_arrays(whole, batch[name]) for name in ("key", "origin")}
+            described = {"offsets": laid_out.offsets.tobytes()} | describe(laid_out)
+            yield pa.record_batch(places | {name: [value] for name, value in described.items()})
 
+    blocks = map_batches(pieces, pack, f"{_PLACES}, {schema}")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-def _rows_with_keys(batches: Batches) -> Iterator[tuple[dict, pa.StructArray]]:
+
+def _blocks_in(batches: Batches) -> Iterator[dict]:
     for batch in batches:
-        yield from zip(each_row([batch.drop_columns("keys")]), (keys.values for keys in batch["keys"]))
+        for row, keys in zip(each_row([batch.drop_columns("keys")]), batch["keys"]):
+            yield row | {"keys": keys.values}
+
 
+def _in_documents(block: dict, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Ordered ranges of a block as ranges of its documents, joined where they touch."""
+    opens = starts != np.roll(ends, 1)
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    offsets = np.frombuffer(block["offsets"], np.int64)
+    piece = np.searchsorted(offsets, starts, "right") - 1
+    start, end = (np.stack([starts, ends]) + np.array(block["origins"])[piece] - offsets[piece]).astype(np.int32)
+    return pa.record_batch({"key": block["keys"].take(piece), "start": start, "end": end})
 
-def _anchored_windows(row: dict, phrasing: Phrasing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _anchored_windows(offsets: bytes, anchored: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a block that have windows inside one text, and the range in which each one's windows start."""
-    offsets, bounds = np.frombuffer(row["offsets"], np.int64), offsets_of(np.frombuffer(row["anchored"], np.uint8))
+    offsets, bounds = np.frombuffer(offsets, np.int64), offsets_of(np.frombuffer(anchored, np.uint8))
     piece = np.searchsorted(offsets[:-1], bounds[1:]) - 1
     starts = np.maximum(bounds[:-1], offsets[piece])
-    ends = np.minimum(bounds[1:], offsets[piece + 1] - phrasing.window + 1)
+    ends = np.minimum(bounds[1:], offsets[piece + 1] - window + 1)
     anchors = np.flatnonzero(starts < ends)
     return anchors, starts[anchors], ends[anchors]
 
 
-def _unsettled_windows(row: dict, phrasing: Phrasing) -> np.ndarray:
-    _, starts, ends = _anchored_windows(row, phrasing)
-    unsettled = np.frombuffer(row["verdicts"], np.uint8) & _UNSETTLED > 0
-    return ranges(starts[unsettled], ends[unsettled])
-
-
-def _fingerprints(row: dict, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Four 32-bit numbers for each stretch of a block's text."""
-    stretches = map(zstandard.decompress(row["text"]).__getitem__, map(slice, memoryview(starts), memoryview(ends)))
+def _fingerprints(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Four 32-bit numbers for each stretch of the text."""
+    stretches = map(text.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
     return np.fromiter(map(xxhash.xxh3_128_digest, stretches), "S16", len(starts)).view(np.uint32).reshape(-1, 4)
