@@ -81,6 +81,15 @@ class DateWindow:
         windows = list(windows)
         return cls(min(window.start for window in windows), max(window.end for window in windows))
 
+    @classmethod
+    def united(cls, windows: Iterable[DateWindow]) -> list[DateWindow]:
+        """The same days as the fewest windows, in order."""
+        united: list[DateWindow] = []
+        for window in sorted(windows, key=lambda window: window.start):
+            touches = united and (window.start - united[-1].end).days <= 1
+            united.append(cls.covering([united.pop(), window]) if touches else window)
+        return united
+
     @property
     def length(self) -> int:
         return (self.end - self.start).days + 1
@@ -89,7 +98,8 @@ class DateWindow:
         return [date.fromordinal(day) for day in range(self.start.toordinal(), self.end.toordinal() + 1)]
 
 
-def _today() -> date:
+def today() -> date:
+    """The date in UTC."""
     return datetime.now(timezone.utc).date()
 
 
@@ -130,7 +140,7 @@ class AttributionConfig:
     brand_min_token_matches: int = 2
     brand_negative_terms: tuple[str, ...] = ()
 
-    run_date: date = field(default_factory=_today)
+    run_date: date = field(default_factory=today)
     window_days: int = 28
     lag_days: int = 3
     min_clicks: int = 5

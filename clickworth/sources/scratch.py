@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -26,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder on shared storage, removed at the end of its ``scratch_scope`` or else of the application."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    _scoped_folders.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -59,6 +57,36 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return _write_to(folder, build())
 
 
+class Rounds:
+    """The table of an iteration, of which only the latest round is kept."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next round, which may be computed from the one before, and then remove that one."""
+        earlier, self._latest = self._latest, _new_folder(rows.sparkSession)
+        stored = _write_to(self._latest.path, rows)
+        if earlier:
+            earlier.release()
+        return stored
+
+
+def materialize_in_turn(spark: SparkSession, parts: Iterable[Callable[[], DataFrame]]) -> DataFrame | None:
+    """One table of what all the parts return, or None if there are none. Only one part's plan exists at a time."""
+    folder, stored = scratch_folder(spark), None
+    for build in parts:
+        with scratch_scope():
+            stored = _write_to(folder, build())
+    return stored
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
 def _write_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

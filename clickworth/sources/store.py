@@ -29,6 +29,7 @@ from clickworth.sources import files
 
 _WHOLE_TABLE = ""
 _WRITE = "write_id=v"
+_FOLDERS_PER_MERGE = 4
 
 
 class TableStore:
@@ -58,6 +59,11 @@ class TableStore:
         """The table's partition values, as text."""
         return sorted(self._folders(table))
 
+    def partition_column(self, table: str) -> str | None:
+        """The column by which the table is stored, if it has any partitions."""
+        first = next(iter(self._folders(table).values()), [""])[0]
+        return first.partition("/")[2].partition("=")[0] or None
+
     def read(self, table: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or just some of its partitions. The files of the others are not even listed."""
         if table not in self:
@@ -65,11 +71,7 @@ class TableStore:
         schema = StructType.fromJson(self._tables[table]["schema"])
         folders = self._folders(table)
         wanted = folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.root}/{table}/{folder}" for value in sorted(wanted) for folder in folders.get(value, [])]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(table, [folder for value in sorted(wanted) for folder in folders.get(value, [])], schema)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
@@ -83,12 +85,26 @@ class TableStore:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._folders(table) | written}
         return sorted(written)
 
-    def append(self, table: str, rows: DataFrame, by: str) -> None:
-        """Add the rows to their partitions."""
-        folders = self._folders(table)
-        for value, written in self._write(table, rows, by).items():
-            folders[value] = folders.get(value, []) + written
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+    def append(self, table: str, rows: DataFrame, by: str) -> list[str]:
+        """Add the rows to their partitions, and return those.
+
+        A partition's newest folders are merged like the digits of a counter: four of one append each become one, then
+        four of those, and so on. After n appends it has about log n folders, and each row was rewritten as often.
+        """
+        folders, appends = self._folders(table), self._tables.get(table, {}).get("appends", {})
+        added, merged = self._write(table, rows, by), []
+        for value, written in added.items():
+            live = folders.get(value, [])
+            appends[value] = (appends.get(value, len(live)) if live else 0) + 1
+            folders[value], kept = live + written, _digit_sum(appends[value]) - 1
+            if kept < len(live):
+                folders[value], merged = live[:kept], merged + live[kept:] + written
+        if merged:
+            for value, written in self._write(table, self._read(table, merged, rows.schema), by).items():
+                folders[value] += written
+        appends = {value: appends[value] for value in folders if value in appends}
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders, "appends": appends}
+        return sorted(added)
 
     def upsert(self, table: str, rows: DataFrame, by: str, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite only the partitions that the rows fall in, and return those.
@@ -152,6 +168,12 @@ class TableStore:
     def _partition_folders(self, table: str, write: str) -> list[str]:
         return files.names_in(self.spark, f"{self.root}/{table}/{write}", "*=*")
 
+    def _read(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders)).select(*schema.names)
+
     def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, list[str]]:
         write = f"{self._next_write}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{write}"
@@ -166,3 +188,7 @@ class TableStore:
 def partitions_of(rows: DataFrame, by: str) -> list[str]:
     """The partition values that the rows fall in."""
     return [row[0] for row in rows.select(F.col(by).cast("string")).distinct().collect()]
+
+
+def _digit_sum(number: int) -> int:
+    return number and number % _FOLDERS_PER_MERGE + _digit_sum(number // _FOLDERS_PER_MERGE)

@@ -55,6 +55,17 @@ def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(sp
     assert len(store.read("t", [1]).inputFiles()) == 1
 
 
+def test_fifty_appends_leave_few_folders_and_a_small_commit(open_store, counts, tmp_path):
+    rows = [[(1, number), *[(2, number)] * (number % 10 == 0)] for number in range(50)]
+    for batch in rows:
+        store = open_store()
+        store.append("t", counts(*batch), "part")
+        store.commit()
+    assert rows_of(store.read("t")) == sorted(row for batch in rows for row in batch)
+    assert [len(store.read("t", [part]).inputFiles()) for part in (1, 2)] == [5, 2]
+    assert max(path.stat().st_size for path in (tmp_path / "store" / "_commits").glob("*.json")) < 1000
+
+
 def test_an_empty_table_keeps_its_columns(open_store, counts):
     store = open_store()
     store.append("t", counts((1, 1)).limit(0), "part")
