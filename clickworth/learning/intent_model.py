@@ -30,15 +30,16 @@ class IntentPredictions(NamedTuple):
 
 
 def learn_intent_classifier(
-    search: DataFrame, labels: DataFrame, config: AttributionConfig, held_out_from: date
+    search: DataFrame, labels: DataFrame, config: AttributionConfig, held_out_from: date, damp_repeats: bool = True
 ) -> IntentPredictions:
     """Train naive Bayes on the labels given before ``held_out_from``, and apply it to every query of both tables.
 
     A query's cues are its words and the intent that the rules give it. Training is one count per cue and the model is
-    a table, so neither the labels nor the vocabulary need to fit on one machine.
+    a table, so neither the labels nor the vocabulary need to fit on one machine. With ``damp_repeats``, n labels of one
+    query weigh as 1 + ln n, so that no query drowns the others; without, every label weighs the same.
     """
     usable = usable_labels(labels)
-    training = materialize(_votes_per_query(usable.where(F.col("labelled_on") < held_out_from)))
+    training = materialize(_votes_per_query(usable.where(F.col("labelled_on") < held_out_from), damp_repeats))
     votes = training.agg(*(total(intent).alias(intent) for intent in INTENTS)).first().asDict()
     queries = distinct_queries(search.select("query").unionByName(labels.select("query")))
 
@@ -57,9 +58,8 @@ def learn_intent_classifier(
     return IntentPredictions(predictions, _evaluate(predictions, held_out, commonest))
 
 
-def _votes_per_query(labels: DataFrame) -> DataFrame:
-    """Each query's votes per intent. Every label counts, but repeats less and less, so no query drowns the others."""
-    worth = _UNITS * (1 + F.log(F.count("*"))) / F.count("*")
+def _votes_per_query(labels: DataFrame, damp_repeats: bool) -> DataFrame:
+    worth = _UNITS * (1 + F.log(F.count("*"))) / F.count("*") if damp_repeats else _UNITS
     return labels.groupBy("query").agg(
         *((F.count_if(F.col("intent") == intent) * worth).cast("long").alias(intent) for intent in INTENTS)
     )

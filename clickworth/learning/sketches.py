@@ -14,6 +14,7 @@ from clickworth.functions.measures import total
 from clickworth.operators.events import flatten_events, is_conversion
 from clickworth.operators.intent import classify_intent
 from clickworth.operators.search import filter_web_clicks, has_visible_query, is_web_search, with_bucket_keys
+from clickworth.sources.exports import SourceError
 from clickworth.sources.store import TableStore
 
 DAILY_REACH = "daily_page_reach"
@@ -35,6 +36,7 @@ def summarize_page_reach(search: DataFrame, events: DataFrame, config: Attributi
         keys = F.xxhash64("page", "data_date").alias("sort_key"), "page", "data_date"
         return rows.where("page IS NOT NULL").groupBy(*keys).agg(*summaries)
 
+    store.pin_settings(config.to_dict(["search_type", "repair_urls", "event_utc_offset_hours"]))
     searched = per_page_and_day(
         with_bucket_keys(search.where(in_window(config.window) & is_web_search(config)), config),
         F.sum("impressions").alias("impressions"),
@@ -47,11 +49,18 @@ def summarize_page_reach(search: DataFrame, events: DataFrame, config: Attributi
     )
     daily = searched.join(visited, ["sort_key", "page", "data_date"], "full").drop("sort_key")
     store.replace_partitions(DAILY_REACH, daily, "data_date", clear=config.window.days())
+    store.notes["summarized_days"] = sorted({*store.notes.get("summarized_days", []), *map(str, config.window.days())})
     store.commit()
 
 
 def page_reach(store: TableStore, window: DateWindow) -> DataFrame:
-    """Each page's volumes and estimated distinct queries and users in any window, from the daily summaries alone."""
+    """Each page's volumes and estimated distinct queries and users in a window, from the daily summaries alone.
+
+    Every day of the window must have been summarised, if only as a day without rows.
+    """
+    missing = sorted(set(map(str, window.days())) - set(store.notes.get("summarized_days", [])))
+    if missing:
+        raise SourceError(f"{store.root} has no summary of {len(missing)} days, from {missing[0]} to {missing[-1]}")
     return (
         store.read(DAILY_REACH, window.days())
         .groupBy("page")

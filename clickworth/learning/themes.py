@@ -9,12 +9,13 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickworth.config import WORDED_INTENTS, AttributionConfig
+from clickworth.config import WORDED_INTENTS, AttributionConfig, SettingsError
 from clickworth.functions.measures import total
-from clickworth.operators.skew import join_lookup
-from clickworth.sources.scratch import materialize
+from clickworth.operators.skew import join_lookup, with_group_totals
+from clickworth.sources.scratch import Rounds, materialize
 
 NO_THEME = "(other)"
+MIN_SUPPORT = 3
 
 # Linking words that are common in searches but missing from Spark's English stop words.
 _LINKING_WORDS = ("beside", "near", "per", "versus", "via", "within", "without")
@@ -34,28 +35,31 @@ class QueryThemes(NamedTuple):
 def discover_query_themes(
     allocations: DataFrame,
     config: AttributionConfig,
-    themes: int = 40,
-    iterations: int = 3,
+    min_support: int = MIN_SUPPORT,
     stop_words: Sequence[str] | None = None,
 ) -> QueryThemes:
-    """Cluster all allocated queries into at most ``themes`` themes, and total their clicks and outcomes.
+    """Cluster all allocated queries into as many themes as their wording supports, and total clicks and outcomes.
 
     Queries are too short for distances between them to mean much, so a theme is a distribution of words, and a query
-    belongs to the theme that is likeliest to have produced it. Themes start from, and are named after, the most
-    widespread words. Each iteration re-estimates their words and reassigns the queries, which draws in related
-    wording and dissolves themes that only echo a larger one. Brand and intent words are ignored, because those
-    already have their own reports. A query that shares no word with any theme goes to ``NO_THEME``.
+    belongs to the theme that is likeliest to have produced it. Every word of at least ``min_support`` queries may
+    start, and name, a theme. Each round re-estimates the themes' words and reassigns the queries, which draws in
+    related wording and dissolves themes that only echo a larger one, until a round gives nothing new. Brand and intent
+    words have their own reports and are ignored. A query that shares no word with any theme goes to ``NO_THEME``.
     """
+    if min_support < 2:
+        raise SettingsError("a theme needs the support of at least two queries")
     sums = {"clicks": "clicks", "conversions": "raw_conversions", "revenue": "raw_revenue"}
     totals = allocations.groupBy("query").agg(*(total(column).alias(name) for name, column in sums.items()))
     queries = materialize(totals.withColumn("words", _topic_words(config, stop_words)))
-    query_count = queries.count()
-
-    spread = queries.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    seeds = spread.where("uses > 1").orderBy(F.desc("uses"), "word").limit(themes)
-    profiles = materialize(seeds.selectExpr("word AS theme", "word", "uses", "uses AS prior", "0L AS evidence"))
-    for _ in range(iterations):
-        profiles = materialize(_profiles(_assign(queries, profiles), query_count))
+    query_count, worded = queries.count(), materialize(_by_spread(queries))
+
+    count_rounds, profile_rounds, states = Rounds(), Rounds(), set()
+    profiles = profile_rounds.materialize(_seeds(worded, min_support))
+    # The profiles decide the next assignment, so once they recur, the assignments have settled or only go in circles.
+    while (state := profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0]) not in states:
+        states.add(state)
+        counts = count_rounds.materialize(_word_counts(_assign(worded, profiles)))
+        profiles = profile_rounds.materialize(_profiles(counts, query_count, min_support))
     assigned = materialize(_assign(queries, profiles))
 
     long_tail = F.col("clicks") < config.min_clicks
@@ -82,6 +86,31 @@ def _topic_words(config: AttributionConfig, stop_words: Sequence[str] | None) ->
     return F.array_except(F.regexp_extract_all("query", F.lit(_WORD), 0), F.split(F.lit(ignored), "[ -]"))
 
 
+def _by_spread(queries: DataFrame) -> DataFrame:
+    """The queries that have ``words``, the most widespread first, with the number of queries of each as ``spreads``."""
+    uses = queries.select("query", F.explode("words").alias("word"))
+    spread = with_group_totals(uses, ["word"], ["query"], F.count("*").alias("spread"))
+    ordered = F.sort_array(F.collect_list(F.struct("spread", "word")), asc=False)
+    return spread.groupBy("query").agg(ordered["word"].alias("words"), ordered["spread"].alias("spreads"))
+
+
+def _seeds(worded: DataFrame, min_support: int) -> DataFrame:
+    """A one-word profile for every word with enough support, under which each query goes to its most topical word.
+
+    A word such as "manual" can be more widespread than any topic, but goes with all of them. So a word's home is the
+    word that most often leads its queries, and a topical word is one that is the home of all words in many queries.
+    """
+    uses = worded.select("query", F.col("words")[0].alias("lead"), F.col("spreads")[0].alias("lead_spread"), "words")
+    led = uses.withColumn("word", F.explode("words")).groupBy("word", "lead", "lead_spread").count()
+    home = F.max(F.struct("count", -F.col("lead_spread"), "lead"))["lead"].alias("home")
+    homes = materialize(led.groupBy("word").agg(home, F.sum("count").alias("uses")))
+    housed = join_lookup(worded.select("query", F.explode("words").alias("word")), homes, ["word"], ["query"])
+    at_home = housed.groupBy("query").agg(F.min("home").alias("word"), F.max("home").alias("last")).where("word = last")
+    seeds = homes.where(F.col("uses") >= min_support).join(at_home.groupBy("word").count(), "word", "left")
+    prior = F.zeroifnull("count") + F.col("uses") / (F.col("uses") + 1)
+    return seeds.select(F.col("word").alias("theme"), "word", "uses", prior.alias("prior"), F.lit(0).alias("evidence"))
+
+
 def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each query's likeliest ``theme``."""
     words = queries.repartition("query").withColumn("word", F.explode_outer("words"))
@@ -94,18 +123,22 @@ def _assign(queries: DataFrame, profiles: DataFrame) -> DataFrame:
     return scores.groupBy(*queries.columns).agg(best.alias("theme"))
 
 
-def _profiles(assigned: DataFrame, query_count: int) -> DataFrame:
+def _word_counts(assigned: DataFrame) -> DataFrame:
+    """How often each theme uses each word. Every query is counted under ``queries`` once, with its first word."""
+    uses = assigned.select("theme", F.posexplode(F.arrays_zip("words", "spreads")).alias("at", "use"))
+    counts = uses.groupBy("theme", F.col("use.words").alias("word"), F.col("use.spreads").alias("all_uses"))
+    return counts.agg(F.count("*").alias("uses"), F.count_if(F.col("at") == 0).alias("queries"))
+
+
+def _profiles(counts: DataFrame, query_count: int, min_support: int) -> DataFrame:
     """Each theme's own words, with log-likelihoods in whole millionths so that sums are exact in any order.
 
     A word is a theme's own when it has at least two, and at least half, of its uses there. Other words carry no
-    evidence for the theme.
+    evidence for the theme. Themes of fewer than ``min_support`` queries end here.
     """
-    counts = assigned.select("theme", F.posexplode("words").alias("at", "word")).groupBy("theme", "word")
-    counts = materialize(counts.agg(F.count("*").alias("uses"), F.count_if(F.col("at") == 0).alias("queries")))
-    one_row_per_theme = F.broadcast(counts.groupBy("theme").agg(F.sum("queries").alias("theme_queries")))
-    spread = counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
-    own = spread.where((F.col("theme") != NO_THEME) & F.expr("uses > 1 AND 2 * uses >= all_uses"))
+    sized = with_group_totals(counts, ["theme"], ["word"], F.sum("queries").alias("theme_queries"))
+    supported = (F.col("theme") != NO_THEME) & (F.col("theme_queries") >= min_support)
     lift = (F.col("uses") / F.col("theme_queries")) / (F.col("all_uses") / query_count)
     logs = {"prior": F.log("theme_queries"), "evidence": F.log1p(_THEME_ODDS * lift)}
     scaled = ((value * 1_000_000).cast("long").alias(name) for name, value in logs.items())
-    return own.join(one_row_per_theme, "theme").select("theme", "word", "uses", *scaled)
+    return sized.where(supported & F.expr("uses > 1 AND 2 * uses >= all_uses")).select("theme", "word", "uses", *scaled)

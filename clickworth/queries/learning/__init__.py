@@ -87,11 +87,13 @@ def learn_intent_classifier(
     config: AttributionConfig = COBALT_WREN,
     output: str | None = None,
     held_out_days: int = 12,
+    damp_repeats: bool = True,
 ) -> DataFrame:
     """Every query's intent as learned from hand labels. Its accuracy on the latest labels is logged and stored."""
     tables = ExportFolder(spark, folder)
     held_out_from = config.run_date - timedelta(days=held_out_days)
-    learned = intent_model.learn_intent_classifier(tables.search(), tables.query_labels(), config, held_out_from)
+    search, labels = tables.search(), tables.query_labels()
+    learned = intent_model.learn_intent_classifier(search, labels, config, held_out_from, damp_repeats)
     _report("intent_accuracy", learned.evaluation, output)
     return learned.predictions
 
@@ -111,10 +113,14 @@ def learn_conversion_values(
 
 
 def discover_query_themes(
-    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    config: AttributionConfig = COBALT_WREN,
+    output: str | None = None,
+    min_support: int = themes.MIN_SUPPORT,
 ) -> DataFrame:
     """Clicks and revenue per theme of wording. With ``output``, each query's theme is stored as ``query_themes``."""
-    found = themes.discover_query_themes(stages.allocate_outcomes(spark, folder, config), config)
+    found = themes.discover_query_themes(stages.allocate_outcomes(spark, folder, config), config, min_support)
     if output:
         store = open_store(spark, output)
         store.replace("query_themes", found.assignments)

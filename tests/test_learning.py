@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickworth import SourceError
 from clickworth.config import INTENTS
 from clickworth.learning import bootstrap, conversion_values, intent_model, sketches, themes
 from clickworth.presets import COBALT_WREN
@@ -53,6 +54,8 @@ def test_page_reach_is_close_to_the_exact_counts(spark, folder, open_store):
 
     check(learning.approx_page_reach(spark, folder, output=open_store().root), january(2))
     check(sketches.page_reach(open_store(), replace(ACME, window_days=7).window), january(23))
+    with pytest.raises(SourceError, match="28 days, from 2023-12-05 to 2024-01-01"):
+        sketches.page_reach(open_store(), replace(ACME, window_days=56).window)
 
 
 def test_conversion_value_quantiles_have_the_right_rank(spark, folder):
@@ -267,9 +270,10 @@ def test_held_out_values_do_not_affect_predicted_values(spark):
     assert predictions(1.0, cutoff=january(2)) == [None, None]
 
 
-def test_themes_recover_planted_topics(spark):
-    # Made-up product names, three for each kind of product.
-    models = {"kettle": ["zorbo", "quilla", "vantor"], "hammock": ["drelm", "osmip", "yarrek"]}
+@pytest.mark.parametrize("n_topics", [2, 100, 1000])
+def test_themes_recover_planted_topics(spark, n_topics):
+    # Made-up product names, three for each kind of product. "manual" and "winter" go with every kind.
+    models = {f"kind{n}": [f"zorbo{n}", f"quilla{n}", f"vantor{n}"] for n in range(n_topics)}
     wordings = ["{model} {kind}", "buy {model} {kind}", "best {model} {kind} for winter", "{model} {kind} manual"]
     planted = {
         wording.format(model=model, kind=kind): kind
@@ -279,7 +283,7 @@ def test_themes_recover_planted_topics(spark):
     } | {"acme": themes.NO_THEME, "weather": themes.NO_THEME}
     rows = spark.range(1).select(F.explode(F.lit(list(planted))).alias("query"))
     allocations = rows.selectExpr("*", "1L AS clicks", "0D AS raw_conversions", "2D AS raw_revenue")
-    found = themes.discover_query_themes(allocations, ACME, themes=2)
+    found = themes.discover_query_themes(allocations, ACME)
     assert dict(rows_of(found.assignments.select("query", "theme"))) == planted
 
 
