@@ -33,9 +33,12 @@ def contains_any(query: Column, phrases: Texts) -> Column:
 def count_word_starts(query: Column, stems: Texts) -> Column:
     """How many of the stems begin a word of the query. The plain substring test spares most rows the pattern."""
 
+    def marked(text: Column) -> Column:
+        # A capital, which no lower-cased text has, marks where words may start. So one pattern serves all stems.
+        return F.concat(F.lit("A"), F.regexp_replace(text, r"\W", "$0A"))
+
     def begins_word(stem: Column) -> Column:
-        # A lower-cased stem cannot hold the capital "\E" that would end the quotation early.
-        return query.contains(stem) & F.rlike(query, F.concat(F.lit(_WORD_START + r"\Q"), stem, F.lit(r"\E")))
+        return query.contains(stem) & marked(query).contains(marked(stem))
 
     if isinstance(stems, Column):
         return F.size(F.filter(stems, begins_word)).cast("long")

@@ -85,22 +85,23 @@ def event_fragments(
 def merge_fragments(fragments: DataFrame, *apart: str) -> DataFrame:
     """One fragment per session, or per session and value of the ``apart`` columns."""
     keys = (*SESSION_KEY, *apart)
-    merged = [
-        _MERGE_BY_PREFIX.get(name.partition("_")[0], F.sum)(name).alias(name)
-        for name in fragments.columns
-        if name not in keys
-    ]
-    return fragments.groupBy(*keys).agg(*merged)
+    values = (merged(name, F.col(name)).alias(name) for name in fragments.columns if name not in keys)
+    return fragments.groupBy(*keys).agg(*values)
+
 
+def merged(name: str, values: Column) -> Column:
+    """The aggregate that merges the values as those of a column with this name."""
+    return _MERGE_BY_PREFIX.get(name.partition("_")[0], F.sum)(values)
 
-def resolve_sessions(merged: DataFrame) -> DataFrame:
+
+def resolve_sessions(fragments: DataFrame) -> DataFrame:
     """Plain session rows from fully merged fragments."""
     values = [
         F.col(name)["value"].alias(name.removeprefix("earliest_")) if name.startswith("earliest_") else name
-        for name in merged.columns
+        for name in fragments.columns
         if name not in SESSION_KEY
     ]
-    return merged.select("user_pseudo_id", "session_id", *values)
+    return fragments.select("user_pseudo_id", "session_id", *values)
 
 
 def sessionize(flat: DataFrame, config: AttributionConfig, **traits: Column) -> DataFrame:

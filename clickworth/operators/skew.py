@@ -31,9 +31,10 @@ def salt_mask(*spread_by: str, where: Column | None = None) -> Column:
 
 
 def copy_to_salts(groups: DataFrame, mask: str = SALT_MASK, salt: str = "salt") -> DataFrame:
-    """One copy of each row for every slice in its mask."""
-    copies = groups.withColumn(salt, F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return copies.where(f"getbit({mask}, {salt}) = 1").drop(mask)
+    """One copy of each row for every slice in its mask. Most groups have a single slice, which is found directly."""
+    only = f"IF({mask} < 0, {SALTS - 1}, bit_count({mask} - 1))"
+    slices = f"IF(bit_count({mask}) = 1, array({only}), sequence(0, {SALTS - 1}))"
+    return groups.withColumn(salt, F.expr(f"explode({slices})")).where(f"getbit({mask}, {salt}) = 1").drop(mask)
 
 
 def join_groups(

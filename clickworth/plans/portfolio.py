@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
+from clickworth.functions.dates import in_window
 from clickworth.functions.text import intent_of, matches_brand
 from clickworth.functions.urls import host_of
 from clickworth.operators import allocation
 from clickworth.operators.intent import weight_clicks
+from clickworth.operators.search import filter_web_clicks, normalize_pages
 from clickworth.operators.skew import join_lookup
 from clickworth.plans.attribution import window_buckets, window_outcomes
 from clickworth.sources.scratch import materialize
@@ -40,24 +42,30 @@ def portfolio_attribution(
     The settings are joined on as data, so the plan is the same for ten sites as for a million. ``config`` supplies
     everything else, and the numbers that a site leaves null.
     """
+    settings = _complete_settings(sites, config)
     located = window_buckets(search, config).withColumn("host", host_of(F.col("page"))).where("host IS NOT NULL")
-    joined = join_lookup(located, _complete_settings(sites, config), ["host"], ["query", "page"])
     branded = matches_brand(F.col("query"), *map(F.col, _BRAND_RULE))
-    classified = materialize(joined.withColumn("intent", intent_of(F.col("query"), config, branded)).drop(*_BRAND_RULE))
-    configured = F.col("min_clicks").isNotNull()
+    joined = join_lookup(located, settings, ["host"], ["query", "page"], "inner")
+    classified = joined.withColumn("intent", intent_of(F.col("query"), config, branded)).drop(*_BRAND_RULE)
 
     layout = allocation.Layout(config.signals)
     outcomes = materialize(window_outcomes(events, config, countries))
-    allocations = allocation.allocate_outcomes(weight_clicks(classified.where(configured), config), outcomes, layout)
+    allocations = allocation.allocate_outcomes(weight_clicks(classified, config), outcomes, layout)
     site = ("host", "min_clicks", "value_per_conversion")
     pairs = materialize(allocation.query_page_rollup(allocations, F.col("min_clicks"), layout, carry=site))
     rescaled = allocation.renormalize_pages(pairs, outcomes, layout)
     return Portfolio(
         allocation.finish_rows(rescaled, config, "host", value_per_conversion=F.col("value_per_conversion")),
-        classified.where(~configured).groupBy("host").agg(F.sum("clicks").alias("clicks")),
+        _clicks_per_host(search, config).join(sites, "host", "left_anti"),
     )
 
 
+def _clicks_per_host(search: DataFrame, config: AttributionConfig) -> DataFrame:
+    clicked = filter_web_clicks(search.where(in_window(config.window)), config)
+    pages = normalize_pages(clicked, repair=config.repair_urls)
+    return pages.groupBy(host_of(F.col("page")).alias("host")).agg(F.sum("clicks").alias("clicks")).dropna()
+
+
 def _complete_settings(sites: DataFrame, config: AttributionConfig) -> DataFrame:
     return sites.select(
         "host",

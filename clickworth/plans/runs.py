@@ -60,12 +60,7 @@ def attribute_runs(
     if any(replace(config, **as_base) != base for config in configs):
         raise SettingsError(f"runs that share a scan may differ only in: {', '.join(_PER_RUN_SETTINGS)}")
 
-    # Days that lie between the windows are not read.
-    windows = {config.window for config in configs}
-    search = search.where(reduce(operator.or_, map(in_window, windows)))
-    if base.event_utc_offset_hours is None:
-        events = events.where(reduce(operator.or_, map(exported_within, windows)))
-
+    search, events = only_windows(search, events, configs)
     layout = allocation.Layout(base.signals, scope=("run",))
     outcomes = materialize(_outcomes_per_run(events, configs, countries))
     allocations = allocation.allocate_outcomes(_clicks_per_run(search, configs), outcomes, layout)
@@ -76,12 +71,22 @@ def attribute_runs(
     return allocation.finish_rows(rescaled, base, label, value_per_conversion=value)
 
 
+def only_windows(
+    search: DataFrame, events: DataFrame, configs: Sequence[AttributionConfig]
+) -> tuple[DataFrame, DataFrame]:
+    """Both exports without the days that lie outside or between the windows, which are then not read."""
+    windows = DateWindow.united(config.window for config in configs)
+    if configs[0].event_utc_offset_hours is None:
+        events = events.where(reduce(operator.or_, map(exported_within, windows)))
+    return search.where(reduce(operator.or_, map(in_window, windows))), events
+
+
 def _of_run(choices: Sequence[Column]) -> Column:
     return F.coalesce(*(F.when(F.expr(f"run = {run}"), choice) for run, choice in enumerate(choices)))
 
 
-def _copy_to_runs(rows: DataFrame, configs: Sequence[AttributionConfig], day: str) -> DataFrame:
-    covering = (F.when(in_window(config.window, day), run) for run, config in enumerate(configs))
+def _copy_to_runs(rows: DataFrame, configs: Sequence[AttributionConfig]) -> DataFrame:
+    covering = (F.when(in_window(config.window), run) for run, config in enumerate(configs))
     return rows.withColumn("run", F.explode(F.array(*covering))).where("run IS NOT NULL")
 
 
@@ -98,7 +103,7 @@ def _clicks_per_run(search: DataFrame, configs: Sequence[AttributionConfig]) ->
     intents = {f"intent_{run}": intent_of(F.col("query"), configs[run]) for run in set(rules)}
     classified = search_buckets(search, base.by_day()).withColumns(intents)
     own_intent = _of_run([F.col(f"intent_{run}") for run in rules])
-    per_run = _copy_to_runs(classified, configs, "data_date").withColumn("intent", own_intent)
+    per_run = _copy_to_runs(classified, configs).withColumn("intent", own_intent)
     if "data_date" not in base.signals:
         per_run = sum_clicks(per_run, ["run", "intent", *base.signals])
     weight = _of_run([weight_of(F.col("intent"), config.weights) for config in configs])
@@ -108,19 +113,30 @@ def _clicks_per_run(search: DataFrame, configs: Sequence[AttributionConfig]) ->
 def _outcomes_per_run(
     events: DataFrame, configs: Sequence[AttributionConfig], countries: DataFrame | None
 ) -> DataFrame:
-    """Events shrink to one fragment per session and day before they are copied to the runs that cover that day."""
-    window = DateWindow.covering(config.window for config in configs)
-    goals = _first_alike(configs, ["conversion_events"])
+    """Sessions are shuffled once, with a set of columns per window. Runs that count alike share their outcomes."""
+    alike = _first_alike(configs, ["window", "conversion_events"])
+    windows, counting = _first_alike(configs, ["window"]), sorted(set(alike))
     tallies: dict[str, Column] = {}
-    for run in set(goals):
+    for run in counting:
         tallies |= sessions.conversion_tallies(configs[run].conversion_events, f"_{run}")
-    fragments = sessions.event_fragments(events, configs[0], window, day=F.col("data_date"), **tallies)
-    daily = sessions.merge_fragments(fragments, "day").repartition(*sessions.SESSION_KEY)
-
-    chosen = {name: _of_run([F.col(f"{name}_{run}") for run in goals]) for name in ("conversions", "revenue")}
-    per_run = _copy_to_runs(daily, configs, "day").withColumns(chosen).drop("day", *tallies)
-    resolved = sessions.resolve_sessions(sessions.merge_fragments(per_run, "run"))
-    return sessions.outcome_buckets(resolved, configs[0], countries, scope=["run"])
+    whole = DateWindow.covering(config.window for config in configs)
+    fragments = sessions.event_fragments(events, configs[0], whole, day=F.col("data_date"), **tallies)
+    traits = [name for name in fragments.columns if name.startswith(("earliest_", "any_"))]
+
+    def within(run: int, name: str) -> Column:
+        return sessions.merged(name, F.when(in_window(configs[run].window, "day"), F.col(name)))
+
+    def session_in(run: int) -> Column:
+        described = (within(windows[run], name).alias(name) for name in traits)
+        counted = (within(run, f"{name}_{run}").alias(name) for name in ("conversions", "revenue"))
+        return F.struct(F.lit(run).alias("counted_as"), *described, *counted)
+
+    per_session = fragments.groupBy(*sessions.SESSION_KEY).agg(F.array(*map(session_in, counting)).alias("per_run"))
+    # A session outside a window has no landing page there, and so adds to no bucket.
+    resolved = sessions.resolve_sessions(per_session.select(*sessions.SESSION_KEY, F.inline("per_run")))
+    outcomes = sessions.outcome_buckets(resolved, configs[0], countries, scope=["counted_as"])
+    copies = outcomes.select("*", F.posexplode(F.lit(alike)).alias("run", "like"))
+    return copies.where(F.col("like") == F.col("counted_as")).drop("like", "counted_as")
 
 
 def period_over_period(

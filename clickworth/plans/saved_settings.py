@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from datetime import date
-from functools import reduce
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from clickworth.config import (
 from clickworth.plans.runs import RUNS_PER_SCAN, attribute_runs
 from clickworth.sources import schemas
 from clickworth.sources.exports import scan_events, scan_search
+from clickworth.sources.scratch import materialize_in_turn
 
 _log = logging.getLogger(__name__)
 
@@ -63,17 +64,20 @@ def attribution_by_settings(
     """The attribution table of every usable set, led by ``settings_name``.
 
     The sets are checked before the exports are opened. A rejected one is logged with its findings and skipped. The
-    others are taken ``RUNS_PER_SCAN`` at a time, and each such group shares one scan.
+    others are fetched ``RUNS_PER_SCAN`` at a time. Each such group shares one scan, and is stored before the next.
     """
-    usable = _usable_runs(settings)
-    tables = []
-    while runs := dict(islice(usable, RUNS_PER_SCAN)):
+
+    def attribute_group(runs: dict[str, AttributionConfig]) -> DataFrame:
         window = DateWindow.covering(config.window for config in runs.values())
         search, events = scan_search(spark, search_source, window), scan_events(spark, events_source, window)
-        tables.append(attribute_runs(search, events, runs, "settings_name"))
-    if not tables:
+        return attribute_runs(search, events, runs, "settings_name")
+
+    usable = _usable_runs(settings)
+    groups = iter(lambda: dict(islice(usable, RUNS_PER_SCAN)), {})
+    table = materialize_in_turn(spark, (partial(attribute_group, runs) for runs in groups))
+    if table is None:
         return spark.createDataFrame([], schemas.ATTRIBUTION_TABLE).select(F.lit("").alias("settings_name"), "*")
-    return reduce(DataFrame.unionByName, tables)
+    return table
 
 
 def _usable_runs(settings: DataFrame) -> Iterator[tuple[str, AttributionConfig]]:
