@@ -17,15 +17,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickworth.config import AttributionConfig, SettingsError
-from clickworth.jobs.backfill import backfill_attribution
+from clickworth.jobs.backfill import backfill_attribution, restate_history
 from clickworth.jobs.refresh import refresh_attribution
 from clickworth.jobs.report import write_report
+from clickworth.operators.ranking import by_value
 from clickworth.plans.attribution import attribute, open_events, open_search
+from clickworth.plans.combined_exports import attribute_combined
 from clickworth.presets import COBALT_WREN
 from clickworth.queries.catalog import QUERIES
 from clickworth.session import start_session
 from clickworth.sources import schemas
-from clickworth.sources.exports import SourceError, read_source
+from clickworth.sources.exports import SourceError, read_source, scan_search
 from clickworth.sources.store import TableStore
 from clickworth.streaming import attribution as daily_streams
 from clickworth.streaming import events as event_streams
@@ -61,8 +63,12 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
 
 
 def _attribute(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
-    """Compute the attribution table."""
-    return attribute(spark, args.search, args.events, config, _countries(spark, args))
+    """Compute the attribution table, from the daily event export, the streamed one or both."""
+    countries = _countries(spark, args)
+    if args.events and not args.streamed_events:
+        return attribute(spark, args.search, args.events, config, countries)
+    table = attribute_combined(spark, args.search, args.events, args.streamed_events, config, countries=countries)
+    return table.orderBy(*by_value("query", "page"))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
@@ -88,6 +94,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace, config: Attribution
     return backfill_attribution(search, events, config, args.run_dates, store, _countries(spark, args))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace, config: None) -> DataFrame:
+    """Correct a stored history, under its own settings, for revised days of the search export."""
+    revisions = read_source(spark, args.revisions, schemas.SEARCH_REVISIONS)
+    return restate_history(TableStore(spark, args.store), scan_search(spark, args.search), revisions)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> None:
     """Keep a live table current from folders into which export files arrive."""
     job, options = _STREAMS[args.table]
@@ -103,20 +115,23 @@ def _query(spark: SparkSession, args: argparse.Namespace, config: AttributionCon
     query = QUERIES[args.name]
     if args.store and "output" not in inspect.signature(query).parameters:
         raise SettingsError(f"{args.name} stores no tables; use --output to write its result")
-    return _call(query, spark, args.data, config=config, output=args.store, confirmed=args.confirm)
+    options = {"output": args.store, "confirmed": args.confirm, "min_support": args.min_support, "factor": args.factor}
+    return _call(query, spark, args.data, config=config, **options)
 
 
 def _call(function: Callable[..., Any], *arguments: Any, **offered: Any) -> Any:
-    """Call the function with those of the ``offered`` arguments that it takes."""
+    """Call the function with those of the ``offered`` arguments that it takes and that have a value."""
     taken = inspect.signature(function).parameters
-    return function(*arguments, **{name: value for name, value in offered.items() if name in taken})
+    return function(*arguments, **{name: offered[name] for name in taken if offered.get(name) is not None})
 
 
 def _countries(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return read_source(spark, args.countries, schemas.COUNTRY_CODES) if args.countries else None
 
 
-def _config(args: argparse.Namespace) -> AttributionConfig:
+def _config(args: argparse.Namespace) -> AttributionConfig | None:
+    if "settings" not in args:
+        return None
     try:
         settings = json.loads(Path(args.settings).read_text(encoding="utf-8")) if args.settings else {}
     except (OSError, json.JSONDecodeError) as error:
@@ -132,15 +147,17 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
     common.add_argument("--format", choices=_FORMATS, default="parquet")
     common.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to show")
-    settings = common.add_argument_group("settings", "Each is described in clickworth.AttributionConfig.")
+    configured = argparse.ArgumentParser(add_help=False)
+    settings = configured.add_argument_group("settings", "Each is described in clickworth.AttributionConfig.")
     settings.add_argument("--settings", metavar="FILE", help="a JSON object of settings, which the options override")
     for setting in fields(AttributionConfig):
         kind = _OPTION_KINDS[setting.type.removesuffix(" | None")]
         settings.add_argument(f"--{setting.name.replace('_', '-')}", **kind)
 
-    sources = argparse.ArgumentParser(add_help=False)
-    sources.add_argument("--search", required=True, help="the search export, as a folder or table")
-    sources.add_argument("--events", required=True, help="the analytics export, as a folder or table")
+    searched = argparse.ArgumentParser(add_help=False)
+    searched.add_argument("--search", required=True, help="the search export, as a folder or table")
+    sources = argparse.ArgumentParser(add_help=False, parents=[searched, configured])
+    sources.add_argument("--events", help="the analytics export, as a folder or table")
     sources.add_argument("--countries", help="the country lookup, when country is one of the signals")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--store", required=True, help="the folder that holds this job's tables")
@@ -155,22 +172,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_attribute, sources)
+    command(_attribute, sources).add_argument("--streamed-events", help="the streamed export, for days --events lacks")
     command(_report, sources, stored, confirming)
     command(_refresh, sources, stored)
     backfill = command(_backfill, sources, stored)
     backfill.add_argument("--run-dates", nargs="+", required=True, **_OPTION_KINDS["date"])
-    stream = command(_stream, stored)
+    restate = command(_restate, searched, stored)
+    restate.add_argument("--revisions", required=True, help="the days that were exported again, as a folder or table")
+    stream = command(_stream, configured, stored)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--search", help="the folder in which search export files arrive")
     stream.add_argument("--events", help="the folder in which event export files arrive")
     stream.add_argument("--countries", help="the country lookup, when country is one of the signals")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes", instead of draining once')
-    query = command(_query, confirming)
+    query = command(_query, configured, confirming)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="the folder that holds the input tables as <name>.parquet")
     query.add_argument("--store", help="the folder to keep any tables in that the query stores")
+    query.add_argument("--min-support", type=int, metavar="N", help="the fewest queries that make a theme")
+    query.add_argument("--factor", type=float, metavar="X", help="the lift from which an intent split is unusual")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig
@@ -11,6 +11,7 @@ from clickworth.functions.events import exported_day, exported_within, parameter
 from clickworth.functions.measures import total
 from clickworth.operators.search import has_visible_query, normalize_pages, web_clicks
 from clickworth.operators.summaries import totals_by_level
+from clickworth.sources.exports import latest_event_day, latest_search_day
 from clickworth.sources.scratch import materialize
 
 
@@ -23,11 +24,16 @@ def _usable_day() -> Column:
     return F.when(exported_within(None), exported_day()).alias("data_date")
 
 
-def source_freshness(search: DataFrame, events: DataFrame, config: AttributionConfig) -> DataFrame:
-    """Each export's latest day, how far that lies behind the run date, and whether it reaches the window's end."""
-    latest = F.max("data_date").alias("latest_date")
-    days = events.select("event_date").distinct().select(_usable_day())
-    return _both_sources(search.agg(latest), days.agg(latest)).withColumns(
+def source_freshness(
+    spark: SparkSession, search_source: str, events_source: str, config: AttributionConfig
+) -> DataFrame:
+    """Each export's latest day, how far that lies behind the run date, and whether it reaches the window's end.
+
+    A source that is stored by day is probed from its newest day backwards, so its history costs only a listing.
+    """
+    days = latest_search_day(spark, search_source), latest_event_day(spark, events_source)
+    rows = (spark.range(1, numPartitions=1).select(F.lit(day).cast("date").alias("latest_date")) for day in days)
+    return _both_sources(*rows).withColumns(
         {
             "days_behind": F.datediff(F.lit(config.run_date), "latest_date").cast("long"),
             "reaches_window_end": F.coalesce(F.col("latest_date") >= config.window.end, F.lit(False)),

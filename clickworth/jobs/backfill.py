@@ -1,18 +1,31 @@
-"""A history of attribution snapshots."""
+"""A history of attribution snapshots, and its correction when past days of the search export are revised."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig
-from clickworth.plans.runs import RUNS_PER_SCAN, attribute_runs
+from clickworth.config import AttributionConfig, DateWindow
+from clickworth.functions.dates import in_window
+from clickworth.jobs.refresh import list_changes
+from clickworth.jobs.search_tables import REVISED_DAYS, apply_search_revisions, stored_revisions
+from clickworth.operators import allocation
+from clickworth.operators.search import search_buckets, sum_clicks
+from clickworth.operators.sessions import event_fragments, merge_fragments
+from clickworth.plans.attribution import Attribution, weighted_buckets
+from clickworth.plans.runs import only_windows
+from clickworth.sources.exports import SourceError
+from clickworth.sources.scratch import materialize, scratch_scope
 from clickworth.sources.store import TableStore
 
 HISTORY = "attribution_history"
+RESTATEMENT = "restatement"
+
+_OUTCOMES = "outcome_history"
 
 
 def backfill_attribution(
@@ -22,19 +35,81 @@ def backfill_attribution(
     run_dates: Iterable[date],
     store: TableStore,
     countries: DataFrame | None = None,
-    runs_per_commit: int = RUNS_PER_SCAN,
 ) -> DataFrame:
     """Store the attribution table as of each run date, and return the whole history, led by ``run_date``.
 
-    Neighbouring snapshots overlap, so ``runs_per_commit`` of them share one scan and are committed together. Snapshots
-    that are already in the history, even empty ones, are kept as they are.
+    Neighbouring snapshots overlap, so the exports are scanned once, into search buckets and session fragments per day.
+    Each snapshot is then computed from its days of those and committed on its own, with the outcome buckets that a
+    restatement needs. Snapshots that are already in the history, even empty ones, are kept as they are.
     """
     store.pin_settings(config.to_dict() | {"run_date": None})
     finished = store.notes.setdefault("finished_snapshots", [])
-    missing = sorted({day for day in run_dates if day.isoformat() not in finished})
-    for first in range(0, len(missing), runs_per_commit):
-        runs = {day: replace(config, run_date=day) for day in missing[first : first + runs_per_commit]}
-        store.replace_partitions(HISTORY, attribute_runs(search, events, runs, "run_date", countries), "run_date")
-        finished.extend(day.isoformat() for day in runs)
-        store.commit()
+    missing = [replace(config, run_date=day) for day in sorted(set(run_dates)) if day.isoformat() not in finished]
+    if not missing:
+        return store.read(HISTORY)
+
+    search, events = only_windows(search, events, missing)
+    needed = DateWindow.covering(snapshot.window for snapshot in missing)
+    with scratch_scope():
+        # Sorting lets a snapshot skip the stretches of each file that hold other days.
+        clicks = materialize(search_buckets(search, config.by_day()).sortWithinPartitions("data_date"))
+        fragments = merge_fragments(event_fragments(events, config, needed, day=F.col("data_date")), "day")
+        fragments = materialize(fragments.sortWithinPartitions("day"))
+        for snapshot in missing:
+            days = clicks.where(in_window(snapshot.window)), fragments.where(in_window(snapshot.window, "day"))
+            run_date = F.lit(snapshot.run_date).alias("run_date")
+            with scratch_scope():
+                run = Attribution.of_days(*days, snapshot, countries)
+                store.replace_partitions(_OUTCOMES, run.outcomes.select(run_date, "*"), "run_date")
+                store.replace_partitions(HISTORY, run.table.select(run_date, "*"), "run_date")
+            finished.append(snapshot.run_date.isoformat())
+            store.commit()
     return store.read(HISTORY)
+
+
+def restate_history(store: TableStore, search: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Correct a backfilled history for revised days of its ``search`` export, and return how each row has changed.
+
+    The store keeps the revised search table. Snapshots whose window holds a day that was revised since they were made
+    are computed again, under the history's own settings and from its stored outcomes, so no event is read. They and the
+    change list ``RESTATEMENT`` are replaced in one commit. If there is nothing new, the last list is returned again.
+    """
+    if HISTORY not in store:
+        raise SourceError(f"{store.root} holds no attribution history")
+    apply_search_revisions(search.withColumn("revision", F.lit(0).cast("long")), store)
+    apply_search_revisions(revisions.where("revision >= 1"), store)
+
+    config = AttributionConfig.from_dict(store.notes["settings"])
+    seen, revised = store.notes.get("revisions_per_snapshot", {}), stored_revisions(store)
+    current = {day: _revisions_within(config, day, revised) for day in store.notes["finished_snapshots"]}
+    if current != seen:
+        before = store.read(HISTORY)
+        stale = [date.fromisoformat(day) for day in sorted(current) if current[day] != seen.get(day, {})]
+        with scratch_scope():
+            if stale:
+                store.replace_partitions(HISTORY, _recompute(stale, config, store), "run_date", clear=stale)
+            store.replace(RESTATEMENT, list_changes(before, store.read(HISTORY), "run_date"))
+        store.notes["revisions_per_snapshot"] = current
+        store.commit()
+    return store.read(RESTATEMENT)
+
+
+def _revisions_within(config: AttributionConfig, run_date: str, revisions: Mapping[str, int]) -> dict[str, int]:
+    window = replace(config, run_date=date.fromisoformat(run_date)).window
+    return {day: number for day, number in revisions.items() if number and str(window.start) <= day <= str(window.end)}
+
+
+def _recompute(run_dates: Sequence[date], config: AttributionConfig, store: TableStore) -> DataFrame:
+    """These snapshots in one plan. Each bucket is classified once, and then copied to the snapshots that cover it."""
+    days = {day for run_date in run_dates for day in replace(config, run_date=run_date).window.days()}
+    buckets = weighted_buckets(search_buckets(store.read(REVISED_DAYS, days), config.by_day()), config)
+    age = F.datediff("run_date", "data_date") - config.lag_days
+    copies = buckets.withColumn("run_date", F.explode(F.lit(list(run_dates))))
+    copies = copies.where(age.between(0, config.window_days - 1))
+    if "data_date" not in config.signals:
+        copies = weighted_buckets(sum_clicks(copies, ["run_date", *config.signals]), config)
+
+    layout, outcomes = allocation.Layout(config.signals, scope=("run_date",)), store.read(_OUTCOMES, run_dates)
+    allocations = allocation.allocate_outcomes(copies, outcomes, layout)
+    pairs = materialize(allocation.query_page_rollup(allocations, config.min_clicks, layout))
+    return allocation.finish_rows(allocation.renormalize_pages(pairs, outcomes, layout), config, "run_date")

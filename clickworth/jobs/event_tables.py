@@ -16,19 +16,23 @@ from clickworth.sources.store import TableStore
 EVENT_SHARDS = "event_shards"
 MERGED_EVENTS = "merged_events"
 
-_QUARANTINE = "quarantine-"
+_QUARANTINE = "quarantine"
 
 
 def load_event_shards(events: DataFrame, store: TableStore) -> None:
     """Store the nested events unchanged as one shard per ``event_date``, replacing the days they cover.
 
-    Rows with an unusable date go to a quarantine shard for the day they were loaded, and keep their date's text in
-    ``unusable_date``. The same pass writes them, so the export, the largest table there is, is read only once.
+    Rows with an unusable date go to a quarantine shard, and keep their date's text in ``unusable_date``. There they
+    replace only the rows with the same text. The same pass writes them, so the export, the largest table there is, is
+    read only once.
     """
     usable, text = exported_within(None), F.col("event_date")
-    quarantine = F.concat_ws("", F.lit(_QUARANTINE), F.col("load_date").cast("string"))
-    routed = {"event_date": F.when(usable, text).otherwise(quarantine), "unusable_date": F.when(~usable, text)}
-    store.replace_partitions(EVENT_SHARDS, events.withColumns(routed), "event_date")
+    routed = {"event_date": F.when(usable, text).otherwise(_QUARANTINE), "unusable_date": F.when(~usable, text)}
+    earlier = store.read(EVENT_SHARDS, [_QUARANTINE]) if _QUARANTINE in store.partitions(EVENT_SHARDS) else None
+    replaced = store.replace_partitions(EVENT_SHARDS, events.withColumns(routed), "event_date")
+    if earlier is not None and _QUARANTINE in replaced:
+        loaded = store.read(EVENT_SHARDS, [_QUARANTINE]).select(F.col("unusable_date").alias("loaded")).distinct()
+        store.append(EVENT_SHARDS, earlier.join(loaded, F.expr("unusable_date <=> loaded"), "left_anti"), "event_date")
     store.commit()
 
 
@@ -39,8 +43,8 @@ def read_event_shards(store: TableStore, window: DateWindow) -> DataFrame:
 
 def read_quarantined_events(store: TableStore) -> DataFrame:
     """The rows whose ``event_date`` is unusable, as they were exported."""
-    shards = (shard for shard in store.partitions(EVENT_SHARDS) if shard.startswith(_QUARANTINE))
-    return store.read(EVENT_SHARDS, shards).withColumn("event_date", F.col("unusable_date")).drop("unusable_date")
+    quarantined = store.read(EVENT_SHARDS, [_QUARANTINE])
+    return quarantined.withColumn("event_date", F.col("unusable_date")).drop("unusable_date")
 
 
 def event_shard_summary(store: TableStore, window: DateWindow) -> DataFrame:

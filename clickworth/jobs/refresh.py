@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig, SettingsError
 from clickworth.functions.dates import in_window
-from clickworth.operators.search import search_buckets, sum_clicks
-from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
+from clickworth.operators.search import search_buckets
+from clickworth.operators.sessions import event_fragments, merge_fragments
 from clickworth.plans.attribution import Attribution
-from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore
 
 PUBLISHED = "attribution"
@@ -71,15 +70,14 @@ def _take_in(search: DataFrame, events: DataFrame, config: AttributionConfig, st
 
 def _attribute_stored_days(config: AttributionConfig, store: TableStore, countries: DataFrame | None) -> DataFrame:
     days = config.window.days()
-    sessions = resolve_sessions(merge_fragments(store.read(_FRAGMENTS, days).drop("day")))
-    buckets = sum_clicks(store.read(_CLICKS, days), config.signals)
-    return Attribution(buckets, materialize(outcome_buckets(sessions, config, countries)), config).table
+    return Attribution.of_days(store.read(_CLICKS, days), store.read(_FRAGMENTS, days), config, countries).table
 
 
-def list_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Every pair of either attribution table, as added, removed, changed or the same."""
+def list_changes(previous: DataFrame, current: DataFrame, *scope: str) -> DataFrame:
+    """Every pair of either attribution table, within its ``scope``, as added, removed, changed or the same."""
+    key = [*scope, "query", "page"]
     before, now = (
-        table.select("query", "page", F.struct(*_COMPARED).alias(name))
+        table.select(*key, F.struct(*_COMPARED).alias(name))
         for name, table in (("before", previous), ("now", current))
     )
     change = (
@@ -88,9 +86,8 @@ def list_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         .when(F.col("before") == F.col("now"), "same")
         .otherwise("changed")
     )
-    return before.join(now, ["query", "page"], "full").select(
-        "query",
-        "page",
+    return before.join(now, key, "full").select(
+        *key,
         change.alias("change"),
         "now.*",
         F.col("before.clicks").alias("previous_clicks"),

@@ -12,12 +12,12 @@ from clickworth.config import AttributionConfig, SettingsError
 from clickworth.diagnostics.exports import source_freshness
 from clickworth.plans.attribution import Attribution, open_events, open_search
 from clickworth.reports import keywords, patterns, totals
-from clickworth.sources.exports import scan_events, scan_search
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore
 
 REPORT_ROWS = 200
 DASHBOARD_QUERIES = 12
+UNUSUAL_SPLITS = "unusual_intent_splits"
 
 _log = logging.getLogger(__name__)
 
@@ -39,15 +39,14 @@ def write_report(
     """Check the inputs, probe both sources, attribute, and store the report. Returns its ranked table.
 
     The report is the tables ``ranked``, ``settings``, ``sources``, ``headline``, ``intent_split``,
-    ``high_confidence_drivers``, ``zero_conversion_pages``, ``crowded_pages`` and ``missed_brand_variants``. Only
-    ``ranked`` is cut to ``rows``. Missing brand terms are refused by the configuration itself, and a source that
-    cannot be read stops the run with Spark's own error. The report replaces any earlier one as a whole, and only when
-    it is complete.
+    ``high_confidence_drivers``, and the flagged patterns ``zero_conversion_pages``, ``crowded_pages``,
+    ``missed_brand_variants`` and ``unusual_intent_splits``. Only ``ranked`` is cut to ``rows``. Missing brand terms
+    are refused by the configuration itself, and a source that cannot be read stops the run with Spark's own error. The
+    report replaces any earlier one as a whole, and only when it is complete.
     """
     if config.cautions and not confirmed:
         raise ConfirmationRequired(f"unusual settings need confirmation: {', '.join(config.cautions)}")
-    whole_exports = scan_search(spark, search_source), scan_events(spark, events_source)
-    freshness = materialize(source_freshness(*whole_exports, config))
+    freshness = source_freshness(spark, search_source, events_source, config)
     for source in freshness.where("NOT reaches_window_end").collect():
         _log.warning("the %s export ends on %s, before the window does", source.source, source.latest_date)
 
@@ -67,6 +66,7 @@ def write_report(
         "zero_conversion_pages": patterns.zero_conversion_pages(table, run.outcomes),
         "crowded_pages": patterns.crowded_pages(table),
         "missed_brand_variants": patterns.missed_brand_variants(table, config),
+        UNUSUAL_SPLITS: patterns.only_unusual(patterns.intent_lifts(table)),
     }
     for name, part in parts.items():
         store.replace(name, part)

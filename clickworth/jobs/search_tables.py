@@ -50,7 +50,7 @@ def apply_search_revisions(revisions: DataFrame, store: TableStore) -> None:
 
     Days that are not improved on are neither read nor rewritten, so the order of revisions does not matter.
     """
-    stored = store.notes.setdefault("search_revisions", {})
+    stored = stored_revisions(store)
     offered = revisions.groupBy(F.col("data_date").cast("string")).agg(F.max("revision")).collect()
     newer = {day: revision for day, revision in offered if revision > stored.get(day, -1)}
     if not newer and REVISED_DAYS in store:
@@ -62,6 +62,11 @@ def apply_search_revisions(revisions: DataFrame, store: TableStore) -> None:
     store.commit()
 
 
+def stored_revisions(store: TableStore) -> dict[str, int]:
+    """The revision that each day of ``REVISED_DAYS`` is at."""
+    return store.notes.setdefault("search_revisions", {})
+
+
 def revision_summary(store: TableStore, original: DataFrame) -> DataFrame:
     """Each stored day's revision and volumes, and how many clicks it has gained over the ``original`` export."""
     before = original.groupBy("data_date").agg(F.sum("clicks").alias("original_clicks"))

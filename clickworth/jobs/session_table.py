@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
 from clickworth.operators.allocation import METRICS
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
+from clickworth.sources.exports import SourceError
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore, partitions_of
 
@@ -23,10 +24,10 @@ OUTCOMES = "outcome_buckets"
 _SHARD = "int(pmod(session_id div 86400, 128))"
 
 
-def upsert_sessions(fragments: DataFrame, store: TableStore) -> list[str]:
+def upsert_sessions(fragments: DataFrame, store: TableStore, *apart: str) -> list[str]:
     """Merge new fragments, which are read twice, into the stored sessions. Returns the shards that changed."""
     sharded = fragments.withColumn("shard", F.expr(_SHARD))
-    return store.upsert(SESSIONS, sharded, "shard", lambda rows: merge_fragments(rows, "shard"))
+    return store.upsert(SESSIONS, sharded, "shard", lambda rows: merge_fragments(rows, "shard", *apart))
 
 
 def read_sessions(store: TableStore) -> DataFrame:
@@ -34,25 +35,40 @@ def read_sessions(store: TableStore) -> DataFrame:
     return resolve_sessions(store.read(SESSIONS).drop("shard"))
 
 
-def apply_delivery(events: DataFrame, name: str, config: AttributionConfig, store: TableStore) -> None:
-    """Fold one delivery of the daily export into the stored sessions. A ``name`` that was applied before is skipped."""
+def apply_delivery(events: DataFrame, config: AttributionConfig, store: TableStore) -> None:
+    """Fold a delivery of the daily export, which holds whole load dates, into the stored sessions.
+
+    The store notes each ``load_date`` it has taken in, and takes only the others, however deliveries are cut or
+    overlap. If a noted date comes with another number of rows, its new rows cannot be told apart, so that is an error.
+    """
     store.pin_settings(config.to_dict(SUMMARY_SETTINGS))
-    applied = store.notes.setdefault("applied_deliveries", [])
-    if name in applied:
+    applied = store.notes.setdefault("rows_per_load_date", {})
+    offered = dict(events.groupBy(F.col("load_date").cast("string")).count().collect())
+    if None in offered:
+        raise SourceError(f"{offered[None]} events have no load_date")
+    if changed := sorted(day for day, count in offered.items() if applied.get(day, count) != count):
+        raise SourceError(f"{store.root} took in other rows for these load dates: {', '.join(changed)}")
+    new_days = [date.fromisoformat(day) for day in offered if day not in applied]
+    if not new_days and SESSIONS in store:
         return
     loaded = F.col("load_date")
-    fragments = event_fragments(events, config, None, loaded, first_load_date=loaded, last_load_date=loaded)
+    new_events = events.where(loaded.isin(new_days))
+    fragments = event_fragments(new_events, config, None, loaded, first_load_date=loaded, last_load_date=loaded)
     upsert_sessions(materialize(merge_fragments(fragments)), store)
-    applied.append(name)
+    applied.update(offered)
     store.commit()
 
 
 def recount_shards(
-    shards: Sequence[str], config: AttributionConfig, store: TableStore, countries: DataFrame | None = None
+    sessions: DataFrame,
+    shards: Sequence[str],
+    config: AttributionConfig,
+    store: TableStore,
+    countries: DataFrame | None = None,
 ) -> DataFrame:
-    """Store what the sessions of these shards now contribute to each bucket, and return the buckets that changed."""
+    """Store what the merged sessions of these shards now add to each bucket, and return the buckets that changed."""
     before = store.read(SHARD_OUTCOMES, shards) if SHARD_OUTCOMES in store else None
-    buckets = outcome_buckets(resolve_sessions(store.read(SESSIONS, shards)), config, countries, scope=["shard"])
+    buckets = outcome_buckets(resolve_sessions(sessions), config, countries, scope=["shard"])
     store.replace_partitions(SHARD_OUTCOMES, buckets, "shard", clear=shards)
     after = store.read(SHARD_OUTCOMES, shards)
     if before is not None:
@@ -61,9 +77,9 @@ def recount_shards(
     return after.select(*config.signals)
 
 
-def sum_shard_outcomes(config: AttributionConfig, store: TableStore) -> DataFrame:
-    """The outcome buckets of all stored sessions."""
-    return store.read(SHARD_OUTCOMES).groupBy(*config.signals).agg(*(F.sum(name).alias(name) for name in METRICS))
+def sum_outcomes(by_shard: DataFrame, config: AttributionConfig) -> DataFrame:
+    """Outcome buckets from what each shard of sessions adds to them."""
+    return by_shard.groupBy(*config.signals).agg(*(F.sum(name).alias(name) for name in METRICS))
 
 
 def update_outcomes(
@@ -74,6 +90,6 @@ def update_outcomes(
     The days on which a bucket changed are added up again. So a corrected session leaves its old bucket without any
     subtraction, and a bucket that loses its last session disappears.
     """
-    days = partitions_of(recount_shards(shards, config, store, countries), "data_date")
-    buckets = sum_shard_outcomes(config, store).where(F.col("data_date").isin(list(map(date.fromisoformat, days))))
-    store.replace_partitions(OUTCOMES, buckets, "data_date", clear=days)
+    days = partitions_of(recount_shards(store.read(SESSIONS, shards), shards, config, store, countries), "data_date")
+    by_shard = store.read(SHARD_OUTCOMES).where(F.col("data_date").isin(list(map(date.fromisoformat, days))))
+    store.replace_partitions(OUTCOMES, sum_outcomes(by_shard, config), "data_date", clear=days)

@@ -12,7 +12,7 @@ from clickworth.functions.dates import in_window
 from clickworth.operators import allocation
 from clickworth.operators.intent import classify_intent, weight_clicks
 from clickworth.operators.ranking import by_value
-from clickworth.operators.search import has_signals, search_buckets
+from clickworth.operators.search import has_signals, search_buckets, sum_clicks
 from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
 from clickworth.sources.exports import scan_events, scan_search
 from clickworth.sources.scratch import materialize
@@ -29,13 +29,15 @@ def open_events(
     spark: SparkSession, source: str, config: AttributionConfig, *need: str, window: DateWindow | None = None
 ) -> DataFrame:
     """The configured or given window of the event export, checked for the columns that settings and caller need."""
-    if "country" in config.signals:
-        need += ("geo",)
-    if config.organic_channel_groups:
-        need += ("session_traffic_source_last_click",)
     # Events that are dated by their timestamp may lie in any shard.
     shards = (window or config.window) if config.event_utc_offset_hours is None else None
-    return scan_events(spark, source, shards, need)
+    return scan_events(spark, source, shards, [*need, *event_needs(config)])
+
+
+def event_needs(config: AttributionConfig) -> list[str]:
+    """The optional columns of an event export that these settings cannot do without."""
+    needs = {"geo": "country" in config.signals, "session_traffic_source_last_click": config.organic_channel_groups}
+    return [column for column, needed in needs.items() if needed]
 
 
 def window_buckets(search: DataFrame, config: AttributionConfig) -> DataFrame:
@@ -86,6 +88,14 @@ class Attribution:
         """Start from the raw exports. ``countries`` is needed only when country is one of the signals."""
         return cls(window_buckets(search, config), materialize(window_outcomes(events, config, countries)), config)
 
+    @classmethod
+    def of_days(
+        cls, clicks: DataFrame, fragments: DataFrame, config: AttributionConfig, countries: DataFrame | None = None
+    ) -> Attribution:
+        """Start from the window's daily summaries: search buckets that add up, and session fragments by ``day``."""
+        outcomes = outcome_buckets(resolve_sessions(merge_fragments(fragments.drop("day"))), config, countries)
+        return cls(sum_clicks(clicks, config.signals), materialize(outcomes), config)
+
     @cached_property
     def weighted(self) -> DataFrame:
         """Every query's intent and weighted clicks in every bucket."""

@@ -21,6 +21,10 @@ SHOP_TRANSACTIONAL_WEIGHT = 2.5
 
 # A typical fixed worth of a lead, for sites that record no money of their own.
 LEAD_VALUE = 499.0
+COBALT_WREN_LEADS = replace(COBALT_WREN, value_per_conversion=LEAD_VALUE)
+
+# With streamed events standing in, the window can end on the last day that the search export has.
+COBALT_WREN_STREAMED = replace(COBALT_WREN, lag_days=2)
 
 # The search engine closes its days on Pacific time. For a window in summer, set the offset to -7 instead.
 SEARCH_UTC_OFFSET_HOURS = -8

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickworth import presets
 from clickworth.config import AttributionConfig, DateWindow
 from clickworth.plans import portfolio, runs, saved_settings, scenarios
 from clickworth.plans.attribution import attribute
+from clickworth.plans.combined_exports import attribute_combined
+from clickworth.plans.single_orders import attribute_single_orders
 from clickworth.presets import COBALT_WREN
 from clickworth.queries.shared import Inputs, open_store
 from clickworth.sources.exports import ExportFolder
@@ -51,10 +57,37 @@ def timezone_aligned_attribution(
     return keyword_attribution(spark, folder, presets.on_search_calendar(config))
 
 
-def lead_value_attribution(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
-    """Measured revenue beside revenue imputed from a fixed worth: the configured one, else a typical lead's."""
-    valued = replace(config, value_per_conversion=config.value_per_conversion or presets.LEAD_VALUE)
-    return scenarios.lead_value_attribution(Inputs(spark, folder, valued).run())
+def combined_export_attribution(
+    spark: SparkSession,
+    folder: str,
+    config: AttributionConfig = presets.COBALT_WREN_STREAMED,
+    loaded_through: Sequence[date] = (),
+) -> DataFrame:
+    """The attribution from the daily plus the streamed export, as loaded by the window's end and by the run date."""
+    inputs = Inputs(spark, folder, config)
+    sources = inputs.tables.search_source, inputs.tables.events_source, inputs.tables.source("analytics_intraday")
+
+    def as_loaded(day: date) -> DataFrame:
+        table = attribute_combined(spark, *sources, config, day, inputs.countries())
+        return table.select(F.lit(day).alias("loaded_through"), "*")
+
+    return reduce(DataFrame.union, map(as_loaded, sorted(set(loaded_through or (config.window.end, config.run_date)))))
+
+
+def deduplicated_purchase_attribution(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN
+) -> DataFrame:
+    """The attribution with each order counted once, so that reporting it again adds no conversion or revenue."""
+    inputs = Inputs(spark, folder, config)
+    events = inputs.events("ecommerce.transaction_id")
+    return attribute_single_orders(inputs.search(), events, config, inputs.countries())
+
+
+def lead_value_attribution(
+    spark: SparkSession, folder: str, config: AttributionConfig = presets.COBALT_WREN_LEADS
+) -> DataFrame:
+    """Measured revenue beside revenue imputed from the configured worth of a conversion."""
+    return scenarios.lead_value_attribution(Inputs(spark, folder, config).run())
 
 
 def goal_attribution(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

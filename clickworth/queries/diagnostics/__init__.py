@@ -21,7 +21,7 @@ def tuning_audit(spark: SparkSession, folder: str, config: AttributionConfig = C
 def source_freshness(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Each export's latest day, and whether it reaches the window's end. An unreadable export raises."""
     tables = ExportFolder(spark, folder)
-    return exports.source_freshness(tables.search(), tables.events(), config)
+    return exports.source_freshness(spark, tables.search_source, tables.events_source, config)
 
 
 def export_completeness(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:

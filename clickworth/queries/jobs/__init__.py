@@ -91,7 +91,7 @@ def session_store_upsert(
     for start, end in pairwise([None, *sorted(delivery_starts), None]):
         delivery = events.where(F.col("load_date") >= start) if start else events
         delivery = delivery.where(F.col("load_date") < end) if end else delivery
-        session_table.apply_delivery(delivery, f"{start or ''}..{end or ''}", config, store)
+        session_table.apply_delivery(delivery, config, store)
     return session_table.read_sessions(store)
 
 
@@ -120,3 +120,12 @@ def attribution_backfill(
     inputs, days = Inputs(spark, folder, config), config.window_from(min(run_dates))
     search, events, store = inputs.search(window=days), inputs.events(window=days), open_store(spark, output)
     return backfill.backfill_attribution(search, events, config, run_dates, store, inputs.countries())
+
+
+def restate_attribution_history(
+    spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN, output: str | None = None
+) -> DataFrame:
+    """Correct the history for days that the search engine exported again, and list what changed in each snapshot."""
+    tables, root = ExportFolder(spark, folder), open_store(spark, output).root
+    attribution_backfill(spark, folder, config, root)
+    return backfill.restate_history(open_store(spark, root), tables.search(), tables.search_revisions())

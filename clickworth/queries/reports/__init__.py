@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickworth.config import AttributionConfig
+from clickworth.jobs.report import UNUSUAL_SPLITS
 from clickworth.plans.attribution import kept_pairs
 from clickworth.presets import COBALT_WREN
-from clickworth.queries.shared import Inputs
+from clickworth.queries.shared import Inputs, open_store
 from clickworth.reports import keywords, patterns, totals
+from clickworth.sources.scratch import materialize
 
 
 def headline_totals(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
@@ -75,3 +77,18 @@ def crowded_pages(spark: SparkSession, folder: str, config: AttributionConfig =
 def missed_brand_variants(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
     """Likely gaps in the brand list: informational queries that outrank branded ones on a home page."""
     return patterns.missed_brand_variants(kept_pairs(Inputs(spark, folder, config).buckets(), config), config)
+
+
+def unusual_intent_splits(
+    spark: SparkSession,
+    folder: str,
+    config: AttributionConfig = COBALT_WREN,
+    output: str | None = None,
+    factor: float = patterns.UNUSUAL_LIFT,
+) -> DataFrame:
+    """Each intent's share of revenue against its share of clicks, overall and per site. Unusual ones are stored."""
+    lifts = materialize(patterns.intent_lifts(Inputs(spark, folder, config).run().table, factor))
+    store = open_store(spark, output)
+    store.replace(UNUSUAL_SPLITS, patterns.only_unusual(lifts))
+    store.commit()
+    return lifts

@@ -10,7 +10,7 @@ from clickworth.diagnostics.exports import page_spellings
 from clickworth.operators import allocation, events, intent, search, sessions
 from clickworth.operators.skew import SALT_MASK, with_group_totals
 from clickworth.plans.attribution import kept_pairs, weighted_buckets, window_sessions
-from clickworth.presets import COBALT_WREN, LEAD_VALUE
+from clickworth.presets import COBALT_WREN, COBALT_WREN_LEADS
 from clickworth.queries.shared import Inputs
 from clickworth.sources.exports import ExportFolder
 
@@ -30,9 +30,12 @@ def scan_events(spark: SparkSession, folder: str, config: AttributionConfig = CO
         "event_name",
         "user_pseudo_id",
         "device.category AS device",
+        "device.operating_system",
         "geo.country",
         "ecommerce.*",
         "bigint(array_size(event_params)) AS parameters",
+        "session_traffic_source_last_click.*",
+        "load_date",
     )
 
 
@@ -173,10 +176,10 @@ def renormalize_pages(spark: SparkSession, folder: str, config: AttributionConfi
     return rescaled.select("query", "page", *_RAW, "att_sessions", "att_conversions", "att_revenue")
 
 
-def impute_revenue(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN) -> DataFrame:
-    """Each kept pair's unrounded revenue when conversions have a fixed worth: the configured one, else a lead's."""
-    value = config.value_per_conversion or LEAD_VALUE
-    imputed = allocation.impute_revenue(Inputs(spark, folder, config).run().rescaled, value, config.revenue_policy)
+def impute_revenue(spark: SparkSession, folder: str, config: AttributionConfig = COBALT_WREN_LEADS) -> DataFrame:
+    """Each kept pair's unrounded revenue when conversions have the configured fixed worth."""
+    rescaled = Inputs(spark, folder, config).run().rescaled
+    imputed = allocation.impute_revenue(rescaled, config.value_per_conversion, config.revenue_policy)
     return imputed.select("query", "page", "measured_revenue", "imputed_revenue", "att_revenue")
 
 

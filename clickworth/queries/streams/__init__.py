@@ -87,4 +87,4 @@ def stream_attribution(
     """The attribution table, kept current while both exports arrive, each at its own pace."""
     job = partial(attribution.stream_attribution, countries=Inputs(spark, folder, config).countries())
     store = _drain(job, spark, folder, config, output, ["search_export", "analytics_export"])
-    return store.read(attribution.PUBLISHED)
+    return attribution.read_attribution(store)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickworth.config import AttributionConfig
-from clickworth.functions.measures import published_total
-from clickworth.functions.urls import is_home_page
+from clickworth.config import AttributionConfig, SettingsError
+from clickworth.functions.measures import DECIMALS, published_total, round_half_away
+from clickworth.functions.urls import host_of, is_home_page
 from clickworth.operators.allocation import page_outcome_totals
 from clickworth.operators.intent import brand_veto
 from clickworth.operators.skew import join_groups, salt_mask
 from clickworth.reports.totals import figure_totals
 from clickworth.sources.scratch import materialize
 
+UNUSUAL_LIFT = 2.0
+
 
 def zero_conversion_pages(table: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Pages with HIGH-confidence traffic but no attributed conversions.
@@ -62,3 +64,34 @@ def missed_brand_variants(pairs: DataFrame, config: AttributionConfig) -> DataFr
     )
     outranking = join_groups(home.where("intent = 'informational'"), levels, ["page", "clicks"], ["query"], "inner")
     return brand_veto(outranking.select("query", "page", "clicks", "branded_outranked"), config)
+
+
+def intent_lifts(table: DataFrame, factor: float = UNUSUAL_LIFT) -> DataFrame:
+    """Per intent, overall and on each host: its share of revenue over its share of clicks as ``lift``, and a ``flag``.
+
+    The flag is ``over`` from a lift of ``factor`` up, ``under`` from its inverse down, ``no_revenue`` where there is
+    no lift, and else ``usual``.
+    """
+    if factor <= 1:
+        raise SettingsError("the factor of an unusual lift must be above 1")
+    levels = table.withColumn("level", F.explode(F.lit(["all", "host"])))
+    hosts = levels.withColumn("host", F.when(F.col("level") == "host", host_of(F.col("page"))))
+    intents = hosts.groupBy("level", "host", "intent").agg(*figure_totals("clicks", "att_revenue"))
+    # Rounding makes revenues that cancel out a true zero. The window holds at most one row per intent.
+    site = Window.partitionBy("level", "host")
+    shares = {
+        "clicks_share": F.try_divide("clicks", F.sum("clicks").over(site)),
+        "revenue_share": F.try_divide("att_revenue", F.round(F.sum("att_revenue").over(site), DECIMALS["att_revenue"])),
+    }
+    lift = F.col("lift")
+    flag = F.when(lift.isNull(), "no_revenue").when(lift >= factor, "over").when(lift <= 1 / factor, "under")
+    return (
+        intents.withColumns(shares)
+        .withColumn("lift", round_half_away(F.try_divide("revenue_share", "clicks_share"), 4))
+        .withColumn("flag", flag.otherwise("usual"))
+    )
+
+
+def only_unusual(lifts: DataFrame) -> DataFrame:
+    """The rows of ``intent_lifts`` that a report points out."""
+    return lifts.where(F.col("flag").isin("over", "under"))

@@ -12,20 +12,25 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickworth.config import DateWindow
 from clickworth.functions.dates import in_window
-from clickworth.functions.events import exported_within, shard_name
+from clickworth.functions.events import exported_day, exported_within
 from clickworth.sources import files, schemas
 from clickworth.sources.store import TableStore
 
+_DAY_SPELLINGS = {"data_date": "[0-9]{4}-[0-9]{2}-[0-9]{2}", "event_date": "[0-9]{8}"}
+
 
 class SourceError(ValueError):
     """A source is not named, or lacks a column that the job needs."""
@@ -41,13 +46,16 @@ def read_source(
     """
     if not source:
         raise SourceError("no source was named")
-    required = set(_field_paths(schema, skip=schemas.OPTIONAL_COLUMNS - set(need)))
-    options = {"basePath": source} if parts and not source.endswith("*") else {}
-    parts = parts or [source]
+    required, is_family = required_columns(schema, need), source.endswith("*")
     if is_plain_parquet(spark, source):
-        _check_columns(parts[0], spark.read.options(**options).parquet(parts[0]), required)
+        options, parts = {"basePath": source} if parts and not is_family else {}, parts or [source]
+        check_columns(parts[0], spark.read.options(**options).parquet(parts[0]), required)
         return spark.read.schema(schema).options(**options).parquet(*parts).select(*schema.names)
-    tables = (_check_columns(part, _read_table(spark, part), required).to(schema) for part in parts)
+    if "/" in source:
+        store, table = _stored_table(spark, source)
+        return check_columns(source, store.read(table, parts or None), required).to(schema)
+    names = parts if is_family and parts else [source]
+    tables = (check_columns(name, spark.table(name), required).to(schema) for name in names)
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -62,35 +70,86 @@ def scan_search(
 def scan_events(
     spark: SparkSession, source: str, window: DateWindow | None = None, need: Iterable[str] = ()
 ) -> DataFrame:
-    """The daily event export as one table, or only the window's shards of it."""
+    """The daily or the streamed event export as one table in the daily layout, or only the window's shards of it."""
     shards = _daily_parts(spark, source, "event_date", window)
     events = read_source(spark, source, schemas.ANALYTICS_EXPORT, need, shards)
     return events.where(exported_within(window)) if window else events
 
 
+def latest_search_day(spark: SparkSession, source: str) -> date | None:
+    """The last day that has a row. Of a source that is stored by day, no earlier day is opened."""
+    if days := _stored_days(spark, source, "data_date"):
+        return _last_with_rows(days, partial(scan_search, spark, source))
+    return scan_search(spark, source).agg(F.max("data_date")).first()[0]
+
+
+def latest_event_day(spark: SparkSession, source: str) -> date | None:
+    """As ``latest_search_day``, among the events whose ``event_date`` is usable."""
+    if days := _stored_days(spark, source, "event_date"):
+        return _last_with_rows(days, partial(scan_events, spark, source))
+    texts = scan_events(spark, source).select("event_date").distinct()
+    return texts.agg(F.max(F.when(exported_within(None), exported_day()))).first()[0]
+
+
+def _last_with_rows(days: Iterable[date], scan: Callable[[DateWindow], DataFrame]) -> date | None:
+    return next((day for day in sorted(days, reverse=True) if not scan(DateWindow(day, day)).isEmpty()), None)
+
+
 def _daily_parts(spark: SparkSession, source: str, column: str, window: DateWindow | None) -> list[str]:
-    """The window's folders or tables of a source that is stored by day, and none for any other source.
+    """The window's parts of a source that is stored by day, and none for a source that is to be read as a whole.
 
     Spark would skip the other days' partitions too, but only after listing years of their files.
     """
-    if source and source.endswith("_*"):
-        prefix = source.removesuffix("*")
-    elif source and window and is_plain_parquet(spark, source):
-        prefix = posixpath.join(source, f"{column}=")
-    else:
+    if not source or not (window or source.endswith("_*")):
         return []
+
+    def has_files(part: str) -> bool:
+        return "/" not in part or not files.is_folder(spark, part) or bool(files.names_in(spark, part, "[^._]*"))
+
+    days = sorted(_stored_days(spark, source, column).items())
+    wanted = [part for day, part in days if (not window or window.start <= day <= window.end) and has_files(part)]
+    # A window without any stored day is an empty table, whose columns are still checked on the latest day.
+    return wanted or list(islice((part for _, part in reversed(days) if has_files(part)), 1))
+
+
+def _stored_days(spark: SparkSession, source: str, column: str) -> dict[date, str]:
+    """The folder, table or partition of each day, if the source is stored by day. Malformed names are no days."""
+    if not source:
+        return {}
+    if source.endswith("_*"):
+        if days := _days_after(spark, source.removesuffix("*"), "|".join(_DAY_SPELLINGS.values())):
+            return days
+        raise SourceError(f"no daily shard matches {source}")
+    if is_plain_parquet(spark, source):
+        return _days_after(spark, posixpath.join(source, f"{column}="), _DAY_SPELLINGS[column])
+    if "/" in source:
+        store, table = _stored_table(spark, source)
+        spelling = _DAY_SPELLINGS.get(store.partition_column(table))
+        return _as_days(store.partitions(table), spelling) if spelling else {}
+    if not any(each.isPartition and each.name == column for each in spark.catalog.listColumns(source)):
+        return {}
+    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:source)", {"source": source})
+    values = partitions.select(F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1)).distinct()
+    return _as_days((row[0] for row in values.collect()), _DAY_SPELLINGS[column])
+
+
+def _days_after(spark: SparkSession, prefix: str, spelling: str) -> dict[date, str]:
+    """The folders or catalog tables that are named by the prefix and a day."""
     if "/" in prefix:
         parent, stem = posixpath.split(prefix)
         names = files.names_in(spark, parent, f"{stem}*")
     else:
         namespace, _, stem = prefix.rpartition(".")
-        names = sorted(table.name for table in spark.catalog.listTables(namespace or None, f"{stem}*"))
-    days = [day for day in (name[len(stem) :] for name in names) if re.fullmatch(r"\d{4}-?\d\d-?\d\d", day, re.ASCII)]
-    if not days and source.endswith("_*"):
-        raise SourceError(f"no daily shard matches {source}")
-    first, last = (shard_name(day) for day in ((window.start, window.end) if window else (date.min, date.max)))
-    # A window without any stored day is an empty table, whose columns are still checked on the latest day.
-    return [prefix + day for day in [day for day in days if first <= day.replace("-", "") <= last] or days[-1:]]
+        names = [table.name for table in spark.catalog.listTables(namespace or None, f"{stem}*")]
+    return {day: prefix + text for day, text in _as_days((name[len(stem) :] for name in names), spelling).items()}
+
+
+def _as_days(texts: Iterable[str], spelling: str) -> dict[date, str]:
+    days = {}
+    for text in filter(re.compile(spelling).fullmatch, texts):
+        with suppress(ValueError):
+            days[datetime.strptime(text.replace("-", ""), "%Y%m%d").date()] = text
+    return days
 
 
 def is_plain_parquet(spark: SparkSession, source: str) -> bool:
@@ -100,17 +159,21 @@ def is_plain_parquet(spark: SparkSession, source: str) -> bool:
     return not TableStore.owns(spark, source)
 
 
-def _read_table(spark: SparkSession, source: str) -> DataFrame:
-    root, name = posixpath.split(source.rstrip("/"))
-    if not root:
-        return spark.table(name)
+def _stored_table(spark: SparkSession, source: str) -> tuple[TableStore, str]:
+    root, table = posixpath.split(source.rstrip("/"))
     store = TableStore(spark, root)
-    if name not in store:
+    if table not in store:
         raise SourceError(f"{source} has been written to, but never committed")
-    return store.read(name)
+    return store, table
+
+
+def required_columns(schema: StructType, need: Iterable[str] = ()) -> set[str]:
+    """The dotted names of the schema's fields, without the optional ones that are not needed."""
+    return set(_field_paths(schema, skip=schemas.OPTIONAL_COLUMNS - set(need)))
 
 
-def _check_columns(source: str, stored: DataFrame, required: set[str]) -> DataFrame:
+def check_columns(source: str, stored: DataFrame, required: set[str]) -> DataFrame:
+    """The table as it is, once it is seen to have the required columns."""
     missing = required - set(_field_paths(stored.schema))
     if missing:
         raise SourceError(f"{source} lacks these columns: {', '.join(sorted(missing))}")

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickworth.config import AttributionConfig
+from clickworth.config import AttributionConfig, SettingsError, today
 from clickworth.functions.dates import in_window
-from clickworth.jobs.session_table import recount_shards, sum_shard_outcomes, upsert_sessions
+from clickworth.jobs.session_table import SESSIONS, SHARD_OUTCOMES, recount_shards, sum_outcomes, upsert_sessions
 from clickworth.operators.search import filter_web_clicks, sum_clicks, with_bucket_keys
 from clickworth.operators.sessions import event_fragments, merge_fragments
-from clickworth.operators.skew import fits_broadcast
-from clickworth.plans.attribution import Attribution
+from clickworth.plans.attribution import Attribution, event_needs
 from clickworth.sources import schemas
-from clickworth.sources.scratch import materialize
-from clickworth.sources.store import TableStore
+from clickworth.sources.scratch import materialize, scratch_scope
+from clickworth.sources.store import TableStore, partitions_of
 from clickworth.streaming.feeds import Feed, apply_batches
 
 SEARCH_BUCKETS = "search_buckets"
 PUBLISHED = "attribution"
+PAGE_SHARDS = 16
+
+_PAGE_CLICKS = "clicks_by_page"
+_PAGE_OUTCOMES = "outcomes_by_page"
 
 
 def _click_rows(search: DataFrame, config: AttributionConfig) -> DataFrame:
@@ -27,20 +33,20 @@ def _click_rows(search: DataFrame, config: AttributionConfig) -> DataFrame:
     return rows.select("query", *config.signals, "clicks", "impressions")
 
 
-def _add_buckets(arrived: DataFrame, config: AttributionConfig, store: TableStore) -> None:
-    store.upsert(SEARCH_BUCKETS, arrived, "data_date", lambda buckets: sum_clicks(buckets, config.signals))
-
-
 def stream_search_buckets(
     spark: SparkSession, feed: Feed, root: str, config: AttributionConfig, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``SEARCH_BUCKETS`` for all dates. Late rows add to their own day."""
     daily = config.by_day()
 
+    def add_up(clicks: DataFrame) -> DataFrame:
+        return sum_clicks(clicks, daily.signals)
+
     def add(clicks: DataFrame, store: TableStore) -> None:
-        _add_buckets(materialize(sum_clicks(clicks, daily.signals)), daily, store)
+        store.upsert(SEARCH_BUCKETS, materialize(add_up(clicks)), "data_date", add_up)
 
-    return apply_batches(_click_rows(feed.read(spark, schemas.SEARCH_EXPORT), daily), root, add, config, every)
+    search = feed.read(spark, schemas.SEARCH_EXPORT, config.signals)
+    return apply_batches(_click_rows(search.rows, daily), [search], root, add, config, every)
 
 
 def stream_attribution(
@@ -51,39 +57,103 @@ def stream_attribution(
     config: AttributionConfig,
     every: str | None = None,
     countries: DataFrame | None = None,
+    page_shards: int = PAGE_SHARDS,
 ) -> StreamingQuery:
-    """Keep ``PUBLISHED`` equal to the attribution of the configured window over all rows that have arrived so far.
+    """Keep ``read_attribution`` equal to the attribution of the window over all rows that have arrived so far.
+
+    Both feeds run in one query, each at its own pace, so that the store has a single writer. Clicks and sessions are
+    kept by day, also for days that the window has yet to reach, and events are never read again. The window moves on
+    when the stream is started with a later run date, and with ``every``, in the first batch of each new day.
 
-    Both feeds run in one query, each at its own pace, so that the store has a single writer. A batch updates the
-    stored buckets of both exports, and then attributes the pages that it touched anew. One new row can change every
-    row of its page, but no row of another. Earlier events are never read again.
+    One new row can change every row of its page, but no row of another. So pages are dealt to ``page_shards`` shards,
+    and a batch reads and rewrites only those in which something changed.
     """
-    daily = config.by_day()
-    clicks = _click_rows(search_feed.read(spark, schemas.SEARCH_EXPORT).where(in_window(config.window)), daily)
-    fragments = event_fragments(events_feed.read(spark, schemas.ANALYTICS_EXPORT), config, config.window)
+    daily, needed, started = config.by_day(), config.window_from(config.run_date), today()
+    search = search_feed.read(spark, schemas.SEARCH_EXPORT, config.signals)
+    events = events_feed.read(spark, schemas.ANALYTICS_EXPORT, event_needs(config))
+    clicks = _click_rows(search.rows.where(in_window(needed)), daily)
+    fragments = event_fragments(events.rows, config, needed, day=F.col("data_date"))
     click_columns, fragment_columns = clicks.columns, fragments.columns
 
+    def open_table(store: TableStore) -> _LiveAttribution:
+        store.pin_settings(config.to_dict() | {"run_date": None, "page_shards": page_shards})
+        current = replace(config, run_date=config.run_date + (today() - started)) if every else config
+        return _LiveAttribution(store, current, countries, page_shards)
+
     def take_in(batch: DataFrame, store: TableStore) -> None:
-        store.pin_settings(config.to_dict())
+        table = open_table(store)
+        table.move_window()
         # Each side's keys are null on the other's rows, so one grouping yields both search buckets and sessions.
-        arrived = materialize(merge_fragments(batch, "query", *daily.signals))
-        buckets = arrived.where("query IS NOT NULL").select(*click_columns)
-        _add_buckets(buckets, daily, store)
-        shards = upsert_sessions(arrived.where("session_id IS NOT NULL").select(*fragment_columns), store)
-        touched = buckets.select("page").union(recount_shards(shards, config, store, countries).select("page"))
-        _republish(touched.distinct(), config, store, countries)
-
-    return apply_batches(clicks.unionByName(fragments, allowMissingColumns=True), root, take_in, config, every)
-
-
-def _republish(pages: DataFrame, config: AttributionConfig, store: TableStore, countries: DataFrame | None) -> None:
-    """Replace the published rows of these pages. When they are too many to broadcast, all pages are redone."""
-    buckets, outcomes = store.read(SEARCH_BUCKETS), sum_shard_outcomes(config, store)
-    if "data_date" not in config.signals:
-        buckets = sum_clicks(buckets, config.signals)
-    if PUBLISHED in store and fits_broadcast(pages := materialize(pages)):
-        buckets, outcomes = (rows.join(F.broadcast(pages), "page", "left_semi") for rows in (buckets, outcomes))
-        others = store.read(PUBLISHED).join(F.broadcast(pages), "page", "left_anti")
-        store.replace(PUBLISHED, Attribution(buckets, outcomes, config).table.unionByName(others))
-    else:
-        store.replace(PUBLISHED, Attribution(buckets, outcomes, config).table)
+        arrived = materialize(merge_fragments(batch, "day", "query", *daily.signals))
+        if PUBLISHED not in store or not arrived.isEmpty():
+            buckets = arrived.where("query IS NOT NULL").select(*click_columns)
+            table.add(buckets, arrived.where("session_id IS NOT NULL").select(*fragment_columns))
+
+    # Spark runs no batch unless files have arrived, and the new window must be published even then.
+    with scratch_scope():
+        if (resumed := open_table(TableStore(spark, root))).move_window():
+            resumed.store.commit()
+    both = clicks.unionByName(fragments, allowMissingColumns=True)
+    return apply_batches(both, [search, events], root, take_in, config, every)
+
+
+def read_attribution(store: TableStore) -> DataFrame:
+    """The table that ``stream_attribution`` keeps."""
+    return store.read(PUBLISHED).drop("page_shard")
+
+
+@dataclass(frozen=True)
+class _LiveAttribution:
+    """The published table, and the clicks, sessions and outcomes that it is computed from."""
+
+    store: TableStore
+    config: AttributionConfig
+    countries: DataFrame | None
+    page_shards: int
+
+    def add(self, buckets: DataFrame, fragments: DataFrame) -> None:
+        clicked = self.store.append(_PAGE_CLICKS, self._with_shard(buckets), "page_shard")
+        self._publish({*clicked, *self._recount(upsert_sessions(fragments, self.store, "day"))})
+
+    def move_window(self) -> bool:
+        """If the table was published for an earlier run date, forget the days left behind and publish it anew."""
+        run_date = self.config.run_date.isoformat()
+        published_for = self.store.notes.setdefault("run_date", run_date)
+        if run_date < published_for:
+            raise SettingsError(f"cannot stream for {run_date}: the table is already published for {published_for}")
+        if run_date == published_for:
+            return False
+        needed = self.config.window_from(self.config.run_date)
+        for table, day, by in ((_PAGE_CLICKS, "data_date", "page_shard"), (SESSIONS, "day", "shard")):
+            kept = self.store.read(table).where(in_window(needed, day))
+            self.store.replace_partitions(table, kept, by, clear=self.store.partitions(table))
+        self._recount(sorted({*self.store.partitions(SESSIONS), *self.store.partitions(SHARD_OUTCOMES)}))
+        self._publish(map(str, range(self.page_shards)))
+        self.store.notes["run_date"] = run_date
+        return True
+
+    def _recount(self, session_shards: Sequence[str]) -> list[str]:
+        """Bring the outcomes in line with these shards of sessions, and return the page shards that changed."""
+        in_view = self.store.read(SESSIONS, session_shards).where(in_window(self.config.window, "day"))
+        sessions = merge_fragments(in_view.drop("day"), "shard")
+        buckets = recount_shards(sessions, session_shards, self.config, self.store, self.countries)
+        changed = partitions_of(self._with_shard(buckets), "page_shard")
+        outcomes = self._with_shard(self.store.read(SHARD_OUTCOMES, session_shards))
+        outcomes = outcomes.where(F.col("page_shard").isin(list(map(int, changed))))
+        if _PAGE_OUTCOMES in self.store:
+            if not changed:
+                return []
+            stored = self.store.read(_PAGE_OUTCOMES, changed)
+            outcomes = outcomes.unionByName(stored.where(~F.col("shard").isin(list(map(int, session_shards)))))
+        self.store.replace_partitions(_PAGE_OUTCOMES, outcomes, "page_shard", clear=changed)
+        return changed
+
+    def _publish(self, page_shards: Iterable[str]) -> None:
+        shards = sorted(page_shards)
+        if shards or PUBLISHED not in self.store:
+            buckets = sum_clicks(self.store.read(_PAGE_CLICKS, shards), self.config.signals)
+            run = Attribution(buckets, sum_outcomes(self.store.read(_PAGE_OUTCOMES, shards), self.config), self.config)
+            self.store.replace_partitions(PUBLISHED, self._with_shard(run.table), "page_shard", clear=shards)
+
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("page_shard", F.pmod(F.xxhash64("page"), F.lit(self.page_shards)))

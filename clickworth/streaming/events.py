@@ -12,6 +12,7 @@ from clickworth.functions.events import exported_within, fingerprint
 from clickworth.jobs.session_table import update_outcomes, upsert_sessions
 from clickworth.operators.events import event_revenue, flatten_events, is_conversion
 from clickworth.operators.sessions import event_fragments
+from clickworth.plans.attribution import event_needs
 from clickworth.sources import schemas
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore, partitions_of
@@ -22,23 +23,42 @@ QUARANTINE = "quarantine"
 HOURLY_CONVERSIONS = "hourly_conversions"
 
 _SEEN = "seen_events"
+# At most 2^20 words of 64 bits, which let about 1% of the other fingerprints through for a batch of 3 million events.
+_FILTER_WORD_BITS = 20
 
 
 def unseen_events(deliveries: DataFrame, store: TableStore) -> DataFrame:
     """The events that this store has not met before, each once, with their ``utc_day``. They are noted as seen.
 
-    Deliveries are of one event when they differ only in ``received_at``. A redelivery carries the event's own
-    timestamp, so only the fingerprints of the batch's days are consulted, however long the stream has run.
+    Deliveries are of one event when they differ only in ``received_at``. Fingerprints are kept for good, so that a
+    redelivery counts once however late it comes.
     """
     dated = deliveries.drop("received_at").withColumn("utc_day", day_at_offset(F.col("event_timestamp"), 0))
     events = dated.withColumn("fingerprint", fingerprint(schemas.EVENT.names)).dropDuplicates(["fingerprint"])
     if _SEEN in store:
-        events = events.join(store.read(_SEEN, partitions_of(dated, "utc_day")), "fingerprint", "left_anti")
+        events = events.join(_seen_at_times_of(dated, store), "fingerprint", "left_anti")
     events = materialize(events)
-    store.append(_SEEN, events.select("fingerprint", "utc_day"), "utc_day")
+    store.append(_SEEN, events.select("fingerprint", "event_timestamp", "utc_day"), "utc_day")
     return events.drop("fingerprint")
 
 
+def _seen_at_times_of(events: DataFrame, store: TableStore) -> DataFrame:
+    """The stored fingerprints that these events may have, since a redelivery carries its event's own timestamp.
+
+    Only their days are read. A Bloom filter of their timestamps, of fixed size, then drops nearly all other
+    fingerprints before the shuffle, so that the join grows with the batch and not with the day.
+    """
+    code = F.xxhash64("event_timestamp")
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS).alias("word")
+    one, other = (F.call_function("shiftleft", F.expr("1L"), F.pmod(code, F.lit(n)).cast("int")) for n in (63, 64))
+    bits = one.bitwiseOR(other)
+    days = F.collect_set("utc_day").alias("days")
+    words = materialize(events.groupBy(word).agg(F.bit_or(bits).alias("set"), days))
+    stored = store.read(_SEEN, partitions_of(words.select(F.explode("days").alias("day")), "day"))
+    found = stored.select("*", word).join(F.broadcast(words.drop("days")), "word")
+    return found.where(F.col("set").bitwiseAND(bits) == bits).select("fingerprint")
+
+
 def stream_event_ingest(
     spark: SparkSession, feed: Feed, root: str, config: AttributionConfig, every: str | None = None
 ) -> StreamingQuery:
@@ -49,7 +69,8 @@ def stream_event_ingest(
         store.append(FLAT_EVENTS, flatten_events(events.where(exported_within(None)), config, None), "data_date")
         store.append(QUARANTINE, events.where(~exported_within(None)), "utc_day")
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, ingest, config, every)
+    arrivals = feed.read(spark, schemas.ANALYTICS_INTRADAY)
+    return apply_batches(arrivals.rows, [arrivals], root, ingest, config, every)
 
 
 def stream_conversion_monitor(
@@ -70,8 +91,8 @@ def stream_conversion_monitor(
         )
         store.upsert(HOURLY_CONVERSIONS, counted, "utc_day", add_up)
 
-    conversions = feed.read(spark, schemas.ANALYTICS_INTRADAY).where(is_conversion(config))
-    return apply_batches(conversions, root, count, config, every)
+    arrivals = feed.read(spark, schemas.ANALYTICS_INTRADAY)
+    return apply_batches(arrivals.rows.where(is_conversion(config)), [arrivals], root, count, config, every)
 
 
 def read_hourly_conversions(store: TableStore) -> DataFrame:
@@ -87,7 +108,8 @@ def stream_sessions(
     def merge(deliveries: DataFrame, store: TableStore) -> None:
         upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, config, every)
+    arrivals = feed.read(spark, schemas.ANALYTICS_INTRADAY, event_needs(config))
+    return apply_batches(arrivals.rows, [arrivals], root, merge, config, every)
 
 
 def stream_outcome_buckets(
@@ -104,4 +126,5 @@ def stream_outcome_buckets(
         shards = upsert_sessions(event_fragments(unseen_events(deliveries, store), config, None), store)
         update_outcomes(shards, config.by_day(), store, countries)
 
-    return apply_batches(feed.read(spark, schemas.ANALYTICS_INTRADAY), root, merge, config, every)
+    arrivals = feed.read(spark, schemas.ANALYTICS_INTRADAY, event_needs(config))
+    return apply_batches(arrivals.rows, [arrivals], root, merge, config, every)

@@ -4,18 +4,32 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
-from clickworth.sources.exports import is_plain_parquet, read_source
+from clickworth.sources.exports import check_columns, is_plain_parquet, read_source, required_columns
 from clickworth.sources.scratch import scratch_scope
 from clickworth.sources.store import TableStore
 
+_FILE = "arrived_file"
+_FILES_CHECKED_AT_ONCE = 8
+
+
+class Arrivals(NamedTuple):
+    """A feed as a stream of its rows, and as one of its files with the columns that each of them must have."""
+
+    rows: DataFrame
+    files: DataFrame
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,12 +38,14 @@ class Feed:
     folder: str
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType, need: Iterable[str] = ()) -> Arrivals:
         # By default Spark skips files that are a week older than the newest one, which would lose late deliveries.
         reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder).select(*schema.names)
+        stream = reader.parquet(self.folder)
+        file = F.struct("_metadata.file_path", F.lit(self.folder), F.lit(sorted(required_columns(schema, need))))
+        return Arrivals(stream.select(*schema.names), stream.where("_metadata.row_index = 0").select(file.alias(_FILE)))
 
 
 def replay(source: str, schema: StructType, store: TableStore, batches: int = 3) -> Feed:
@@ -53,6 +69,7 @@ def replay(source: str, schema: StructType, store: TableStore, batches: int = 3)
 
 def apply_batches(
     stream: DataFrame,
+    sources: Sequence[Arrivals],
     root: str,
     apply: Callable[[DataFrame, TableStore], None],
     config: AttributionConfig,
@@ -63,6 +80,9 @@ def apply_batches(
     After a stop Spark repeats its last batch. The batch's number is committed with its changes, so it is applied
     again exactly if it had not been committed. With an interval such as ``every="5 minutes"`` the query runs until
     it is stopped; without, until it has drained what is there.
+
+    A file of the stream's ``sources`` that lacks a column would read as nulls and be passed for good. So it stops the
+    query before its batch is applied, and once the file has been replaced, a restart takes it in.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -71,10 +91,22 @@ def apply_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.pin_settings(config.to_dict(SUMMARY_SETTINGS) | {"stream_checkpoint": stream_id})
         if number > store.notes.get("last_batch", -1):
+            _check_files(batch.where(F.isnotnull(_FILE)).select(f"{_FILE}.*"))
             with scratch_scope():
-                apply(batch, store)
+                apply(batch.where(F.isnull(_FILE)).drop(_FILE), store)
             store.notes["last_batch"] = number
             store.commit()
 
+    for source in sources:
+        stream = stream.unionByName(source.files, allowMissingColumns=True)
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{root}/_checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _check_files(arrived: DataFrame) -> None:
+    def check(file: Row) -> None:
+        uri, folder, required = file
+        check_columns(uri, arrived.sparkSession.read.option("basePath", folder).parquet(unquote(uri)), set(required))
+
+    with ThreadPoolExecutor(_FILES_CHECKED_AT_ONCE) as pool:
+        list(pool.map(check, arrived.collect()))

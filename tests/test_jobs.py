@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -11,7 +12,7 @@ from clickworth.presets import COBALT_WREN
 from clickworth.queries import attribution, jobs
 from clickworth.sources.exports import ExportFolder
 from tests.comparing import assert_same, by_sql, rows_of
-from tests.samples import ACME, SITE, event, frame, january, search_row
+from tests.samples import ACME, SITE, event, frame, january, odd_tables, search_row, write_exports
 
 
 @pytest.fixture
@@ -72,6 +73,14 @@ def test_event_shards_hold_the_export_exactly_once_after_a_stop(tables, open_sto
     assert {path.split("/")[-2] for path in last_day.inputFiles()} == {"event_date=20240129"}
 
 
+def test_a_load_replaces_only_the_quarantined_rows_with_its_own_dates(spark, open_store):
+    for texts in (["2024-01-10", "20240132"], ["20240132", "20240132", "soon"], ["20240110"]):
+        rows = [event("u", "scroll", event_date=text) for text in texts]
+        event_tables.load_event_shards(frame(spark, "analytics_export", rows), open_store())
+    quarantined = event_tables.read_quarantined_events(open_store()).select("event_date")
+    assert rows_of(quarantined) == [("2024-01-10",), ("20240132",), ("20240132",), ("soon",)]
+
+
 def test_daily_and_intraday_events_merge_alike_in_any_order(tables, odd_exports, open_store):
     early = "received_at < TIMESTAMP '2024-02-02 12:00:00Z'"
     event_tables.apply_intraday_events(tables.intraday_events().where(early), open_store())
@@ -82,13 +91,13 @@ def test_daily_and_intraday_events_merge_alike_in_any_order(tables, odd_exports,
 
 
 def test_a_late_event_corrects_its_session_and_rewrites_only_its_shard(spark, open_store):
-    def deliver(name, *events):
-        session_table.apply_delivery(frame(spark, "analytics_export", events), name, ACME, open_store())
+    def deliver(*events):
+        session_table.apply_delivery(frame(spark, "analytics_export", events), ACME, open_store())
 
-    deliver("first", event("u", "purchase", "/pay", "referral", at=9, paid=5.0), event("v", "scroll", session=86_400))
+    deliver(event("u", "purchase", "/pay", "referral", at=9, paid=5.0), event("v", "scroll", session=86_400))
     other_shard = open_store().read(session_table.SESSIONS, [1]).inputFiles()
     for _ in range(2):
-        deliver("second", event("u", "session_start", "/home", "organic", day=9, load_date=january(20)))
+        deliver(event("u", "session_start", "/home", "organic", day=9, load_date=january(20)))
     assert rows_of(session_table.read_sessions(open_store()).where("session_id = 1")) == [
         ("u", 1, january(9), "desktop", SITE + "/home", "organic", 2, 1, 5.0, january(11), january(20))
     ]
@@ -103,6 +112,18 @@ def test_the_session_table_resumes_after_a_stop(spark, odd_exports, open_store,
     assert_same(jobs.session_store_upsert(spark, odd_exports, **arguments), by_sql("session_store_upsert", odd_exports))
 
 
+def test_a_grown_export_and_another_cut_count_each_event_once(spark, odd_exports, open_store, tmp_path):
+    root, expected = open_store().root, by_sql("session_store_upsert", odd_exports)
+    earlier = [row for row in odd_tables()["analytics_export"] if row["load_date"] <= january(30)]
+    jobs.session_store_upsert(spark, write_exports(tmp_path, analytics_export=earlier), output=root)
+    assert_same(jobs.session_store_upsert(spark, odd_exports, output=root), expected)
+    version = open_store().version
+    assert_same(jobs.session_store_upsert(spark, odd_exports, output=root, delivery_starts=[january(31)]), expected)
+    assert open_store().version == version
+    with pytest.raises(SourceError, match="2024-01-11"):
+        session_table.apply_delivery(frame(spark, "analytics_export", [event("u", "scroll")]), ACME, open_store())
+
+
 def test_a_refresh_needs_only_the_new_rows_and_survives_a_stop(tables, odd_exports, open_store, stop_at_commit):
     def loaded(condition):
         return tables.search().where(f"load_date {condition}"), tables.events().where(f"load_date {condition}")
@@ -123,20 +144,47 @@ def test_a_refresh_needs_only_the_new_rows_and_survives_a_stop(tables, odd_expor
             refresh.refresh_attribution(tables.search(), tables.events(), config, open_store())
 
 
-def test_a_backfill_keeps_finished_snapshots_and_redoes_the_rest(tables, odd_exports, open_store, stop_at_commit):
+def test_a_backfill_keeps_finished_snapshots_and_redoes_the_rest(spark, odd_exports, open_store, stop_at_commit):
     def run():
-        days = [january(day) for day in (4, 11, 18, 25, 32)]
-        return backfill.backfill_attribution(
-            tables.search(), tables.events(), COBALT_WREN, days, open_store(), runs_per_commit=3
-        )
+        return jobs.attribution_backfill(spark, odd_exports, output=open_store().root)
 
-    stop_at_commit(2)
+    stop_at_commit(3)
     with pytest.raises(RuntimeError):
         run()
+    assert open_store().partitions(backfill.HISTORY) == ["2024-01-04", "2024-01-11"]
     finished = set(open_store().read(backfill.HISTORY).inputFiles())
-    assert finished and finished < set(run().inputFiles())
+    assert finished < set(run().inputFiles())
     assert_same(run(), by_sql("attribution_backfill", odd_exports))
-    assert open_store().version == 2
+    assert open_store().version == 5
+
+
+def test_a_restatement_replaces_only_the_snapshots_with_a_newly_revised_day(spark, open_store, stop_at_commit):
+    search = frame(spark, "search_export", [search_row(query, "/", 5, day) for day in (9, 16, 23) for query in "ab"])
+    events = frame(spark, "analytics_export", [event("u", "purchase", "/", "organic", day=9, paid=60.0)])
+    run_dates = [january(day) for day in (14, 21, 28)]
+    backfill.backfill_attribution(search, events, replace(ACME, window_days=7), run_dates, open_store())
+
+    def restate(*rows):
+        rows = [search_row(query, "/", clicks, day, revision=revision) for day, revision, query, clicks in rows]
+        changes = backfill.restate_history(open_store(), search, frame(spark, "search_revisions", rows))
+        changed = changes.where("change != 'same'")
+        return rows_of(changed.selectExpr("day(run_date)", "query", "change", "previous_revenue", "att_revenue"))
+
+    def files(*days):
+        return open_store().read(backfill.HISTORY, map(january, days)).inputFiles()
+
+    untouched, revised = files(21, 28), [(9, 2, "a", 10), (9, 2, "c", 5), (9, 1, "b", 99), (16, 0, "a", 99)]
+    stop_at_commit(3)
+    with pytest.raises(RuntimeError):
+        restate(*revised)
+    assert open_store().read(backfill.HISTORY).where("clicks = 5 AND query != 'c'").count() == 6
+    expected = [(14, "a", "changed", 30.0, 40.0), (14, "b", "removed", 30.0, None), (14, "c", "added", None, 20.0)]
+    assert restate(*revised) == restate(*revised) == expected
+    assert files(21, 28) == untouched
+
+    untouched = files(14, 21)
+    assert restate((23, 1, "a", 1)) == [(28, "a", "removed", None, None), (28, "b", "removed", None, None)]
+    assert files(14, 21, 28) == untouched
 
 
 def test_a_report_that_stops_at_a_check_writes_nothing(spark, tables, open_store, tmp_path):
@@ -160,6 +208,8 @@ def test_a_report_replaces_the_one_before_and_its_highlights_use_every_row(spark
     assert_same(store.read("sources"), by_sql("source_freshness", exports))
     for name in ("high_confidence_drivers", "zero_conversion_pages", "crowded_pages", "missed_brand_variants"):
         assert_same(store.read(name), by_sql(name, exports))
+    unusual = by_sql("unusual_intent_splits", exports).filter(pc.field("flag").isin(["over", "under"]))
+    assert_same(store.read("unusual_intent_splits"), unusual)
     assert '"min_clicks": 5' in store.read("settings").first().settings
 
 

@@ -1,16 +1,29 @@
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from clickworth import SourceError, attribute
+from clickworth import DateWindow, SourceError, attribute
+from clickworth.diagnostics.exports import source_freshness
 from clickworth.jobs import event_tables, search_tables
+from clickworth.jobs.report import write_report
+from clickworth.plans.combined_exports import attribute_combined
 from clickworth.sources import files
-from clickworth.sources.exports import ExportFolder, scan_events, scan_search
-from clickworth.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from tests.comparing import assert_same, executed_plan
-from tests.samples import ACME, WORKED_EVENTS
+from clickworth.sources.exports import ExportFolder, latest_event_day, scan_events, scan_search
+from clickworth.sources.scratch import (
+    Rounds,
+    materialize,
+    materialize_alone,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
+from tests.comparing import assert_same, executed_plan, rows_of
+from tests.samples import ACME, WORKED_EVENTS, event, frame, january
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +51,59 @@ def test_folders_stored_by_day_are_read_for_the_window_only(spark, tables, expec
     assert_same(attribute(spark, str(tmp_path / "search"), str(tmp_path / "events"), ACME), expected)
 
 
+def test_the_probe_opens_only_the_newest_days_of_a_source_stored_by_day(spark, tables, tmp_path, open_store):
+    search, events = tmp_path / "search", tmp_path / "events"
+    tables.search().write.partitionBy("data_date").parquet(str(search))
+    tables.events().write.partitionBy("event_date").parquet(str(events))
+    tables.search().drop("data_date").limit(0).write.parquet(str(search / "data_date=2024-01-31"))
+    (search / "data_date=2024-02-01").mkdir()
+    add_unreadable_day(search / "data_date=2023-12-01")
+    for shard in ("20231201", "20240132", "2024-01-20", "latest"):
+        add_unreadable_day(events / f"event_date={shard}")
+    expected = [("analytics", january(11), 21, False), ("search", january(30), 2, True)]
+    assert rows_of(source_freshness(spark, str(search), str(events), ACME)) == expected
+    write_report(spark, str(search), str(events), ACME, open_store())
+    assert rows_of(open_store().read("sources")) == expected
+
+
+def test_the_probe_finds_the_days_of_a_catalog_table(spark, tables):
+    tables.events().write.partitionBy("event_date").saveAsTable("events_by_day")
+    for path in spark.table("events_by_day").inputFiles():
+        if "20240110" in path:
+            Path(urlparse(path).path).write_text("not parquet")
+    assert latest_event_day(spark, "events_by_day") == january(11)
+
+
+def test_a_merged_event_table_is_read_for_the_window_only(spark, tables, open_store):
+    event_tables.apply_daily_events(tables.events(), open_store())
+    source = f"{open_store().root}/{event_tables.MERGED_EVENTS}"
+    one_day = scan_events(spark, source, DateWindow(january(10), january(10)))
+    assert {path.split("/")[-2] for path in one_day.inputFiles()} == {"data_date=2024-01-10"}
+    assert (one_day.count(), latest_event_day(spark, source)) == (11, january(11))
+
+
+def test_streamed_events_count_once_and_only_on_days_without_a_daily_export(spark, tables, expected, tmp_path):
+    daily, streamed = tmp_path / "daily", tmp_path / "streamed"
+    never_confirmed = event("u9", "purchase", "/pricing", "organic", paid=1000.0)
+    deliveries = frame(spark, "analytics_intraday", [*WORKED_EVENTS * 2, never_confirmed])
+    deliveries = deliveries.withColumn("received_at", F.timestamp_micros(F.monotonically_increasing_id()))
+    deliveries.write.partitionBy("event_date").parquet(str(streamed))
+    tables.events().write.partitionBy("event_date").parquet(str(daily))
+    for folder in daily, streamed:
+        add_unreadable_day(folder / "event_date=20231201")
+
+    def attributed(*sources):
+        return attribute_combined(spark, tables.search_source, *sources, ACME, loaded_through=january(11))
+
+    assert_same(attributed(str(daily), str(streamed)), expected)
+    assert attributed(None, str(streamed)).groupBy().sum("att_revenue").first()[0] == pytest.approx(1120)
+    assert attributed(str(daily), None).groupBy().sum("att_revenue").first()[0] == pytest.approx(100)
+    with pytest.raises(AnalysisException, match="absent"):
+        attributed(str(daily), str(tmp_path / "absent"))
+    with pytest.raises(SourceError):
+        attributed(None, None)
+
+
 def test_a_family_of_daily_folders(spark, tables, tmp_path):
     for day in ("20240110", "20240111"):
         tables.events().where(f"event_date = '{day}'").write.parquet(str(tmp_path / f"events_{day}"))
@@ -98,6 +164,18 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert files.is_folder(spark, outer) and not files.exists(spark, inner)
 
 
+def test_intermediate_tables_go_once_what_is_made_of_them_is_stored(spark):
+    rounds, intermediates = Rounds(), []
+
+    def build():
+        intermediates.append(materialize(spark.range(3)))
+        return intermediates[0]
+
+    intermediates.append(rounds.materialize(materialize_alone(spark, build)))
+    assert rounds.materialize(intermediates[1]).count() == 3
+    assert not any(files.exists(spark, table.inputFiles()[0]) for table in intermediates)
+
+
 def test_unnamed_and_unreadable_sources_raise(spark, tmp_path):
     with pytest.raises(SourceError):
         scan_events(spark, "")

@@ -3,13 +3,15 @@
 import itertools
 import random
 import shutil
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickworth import Attribution, TableStore
+from clickworth import Attribution, SettingsError, TableStore
+from clickworth.config import today
 from clickworth.jobs.session_table import OUTCOMES, read_sessions
 from clickworth.presets import COBALT_WREN
 from clickworth.queries import streams
@@ -17,7 +19,18 @@ from clickworth.sources import schemas
 from clickworth.streaming import attribution, events
 from clickworth.streaming.feeds import Feed, replay
 from tests.comparing import assert_same, by_sql, rows_of
-from tests.samples import ACME, SITE, WORKED_EVENTS, WORKED_SEARCH, arrow_table, event, frame, january, odd_tables
+from tests.samples import (
+    ACME,
+    SITE,
+    WORKED_EVENTS,
+    WORKED_SEARCH,
+    arrow_table,
+    event,
+    frame,
+    january,
+    odd_tables,
+    search_row,
+)
 
 
 @pytest.fixture
@@ -141,7 +154,63 @@ def test_every_published_table_equals_a_batch_run_over_the_rows_so_far(spark, de
         deliver(table, rows)
         store = drain(attribution.stream_attribution, *map(deliver, so_far))
         batch = Attribution.of(*(frame(spark, name, taken) for name, taken in so_far.items()), ACME)
-        assert_same(store.read(attribution.PUBLISHED), batch.table)
+        assert_same(attribution.read_attribution(store), batch.table)
+
+
+def test_a_batch_rewrites_only_its_pages_and_a_later_run_date_moves_the_window(spark, deliver, drain, tmp_path):
+    def run(search_rows=None, config=ACME):
+        feeds = deliver("search_export", *filter(None, [search_rows])), deliver("analytics_export")
+        return drain(attribution.stream_attribution, *feeds, config=config)
+
+    edges = [search_row("first day", "/old", 8, day=2), search_row("next day", "/pricing", 8, day=30)]
+    visits = [*WORKED_EVENTS, event("u9", "purchase", "/pricing", "organic", day=30, paid=7.0)]
+    deliver("analytics_export", visits)
+    before = set(attribution.read_attribution(run(WORKED_SEARCH + edges)).inputFiles())
+    one_page = [search_row("widget phone", "/contact", 3)]
+    after = set(attribution.read_attribution(run(one_page)).inputFiles())
+    assert len(before) > 2 and len(before - after) == len(after - before) == 1
+
+    written = set((tmp_path / "store").rglob("*.parquet"))
+    assert run([search_row("not clicked", "/blog", 0)]).version == 3
+    assert set((tmp_path / "store").rglob("*.parquet")) == written
+
+    next_day = replace(ACME, run_date=january(33))
+    search = frame(spark, "search_export", WORKED_SEARCH + edges + one_page)
+    expected = Attribution.of(search, frame(spark, "analytics_export", visits), next_day).table
+    assert_same(attribution.read_attribution(run(config=next_day)), expected)
+    with pytest.raises(SettingsError, match="already published"):
+        run()
+
+
+def test_a_running_attribution_follows_the_calendar(spark, deliver, open_store, monkeypatch):
+    feeds = deliver("search_export"), deliver("analytics_export")
+    query = attribution.stream_attribution(spark, *feeds, open_store().root, ACME, every="200 milliseconds")
+    try:
+        monkeypatch.setattr(attribution, "today", lambda: today() + timedelta(days=1))
+        deliver("search_export", [search_row("left", "/", 5, day=2), search_row("reached", "/", 5, day=30)])
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(attribution.read_attribution(open_store()).select("query")) == [("reached",)]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_replaced(deliver, drain, open_store, tmp_path):
+    feed = replace(deliver("search_export", WORKED_SEARCH), files_per_batch=None)
+    rows, path = arrow_table("search_export", WORKED_SEARCH), tmp_path / "search_export" / "second file.parquet"
+    pq.write_table(rows.rename_columns({"query": "keyword"}), path)
+    with pytest.raises(StreamingQueryException, match="lacks these columns: query"):
+        drain(attribution.stream_search_buckets, feed)
+    assert open_store().version == 0
+    pq.write_table(rows, path)
+    store = drain(attribution.stream_search_buckets, feed)
+    assert store.read(attribution.SEARCH_BUCKETS).groupBy().sum("clicks").first()[0] == 2 * 53
+
+
+def test_a_redelivery_counts_once_after_its_fingerprint_was_merged_with_others(deliver, drain):
+    batches = [[event("u", "scroll", at=at)] for at in (0, 1, 2, 3, 0)]
+    store = drain(events.stream_event_ingest, deliver("analytics_intraday", *batches))
+    assert (store.read(events.FLAT_EVENTS).count(), len(store.read(events.FLAT_EVENTS).inputFiles())) == (4, 1)
 
 
 def test_a_single_file_is_replayed_in_batches_and_a_folder_where_it_lies(spark, odd_exports, drain, tmp_path):
