@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny queries, none long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
