@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from clickworth.llm.documents import document_key, text_or_empty
 from clickworth.sources.scratch import materialize
 
-# Words are separated by all of ASCII but its letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by all of ASCII but its letters and digits. Java tests listed characters against one bitmap, and
+# ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
