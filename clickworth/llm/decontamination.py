@@ -6,7 +6,7 @@ Only confirmed hits are shuffled, and no Python runs in tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.llm import documents as docs
@@ -42,15 +42,14 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All documents, without the hit words and the separators after each. Other texts stay as they are, even null."""
     joined, found = docs.with_findings(documents, _findings(documents, benchmark, window_words))
+
+    def outside_spans(pieces: Column) -> Column:
+        gaps = docs.gaps(found["spans"], F.size(pieces))
+        return F.array_join(F.flatten(F.transform(gaps, lambda gap: F.slice(pieces, gap["first"], gap["size"]))), "")
+
+    words_and_separators = F.regexp_extract_all("text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     lead = F.regexp_extract("text", f"^[{SEPARATORS}]*", 0)
-    # The one-element array gives the pieces a name, so that the text is split once and not once per gap.
-    kept = F.transform(
-        F.array(F.regexp_extract_all("text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)),
-        lambda pieces: F.transform(
-            docs.gaps(found["spans"], F.size(pieces)), lambda gap: F.slice(pieces, gap["first"], gap["size"])
-        ),
-    )
-    rest = F.concat(lead, F.array_join(F.flatten(kept[0]), ""))
+    rest = F.concat(lead, docs.with_value(words_and_separators, outside_spans))
     return joined.withColumn("text", F.when(found.isNull(), F.col("text")).otherwise(rest)).drop(found)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +73,8 @@ def gaps(spans: Column, length: Column) -> Column:
         F.array_append(spans["start"], length),
         lambda start, end: F.struct((start + 1).alias("first"), (end - start).alias("size")),
     )
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row even where ``use`` needs it for every entry of a list."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]

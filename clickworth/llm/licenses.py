@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickworth.llm.documents import texts_of, with_findings
+from clickworth.llm.documents import texts_of, with_findings, with_value
 from clickworth.llm.license_templates import STANDARD_TEMPLATES, Template
 from clickworth.llm.word_windows import occurrences, window_set, word_count, words_of
 from clickworth.sources.scratch import materialize
@@ -36,8 +36,7 @@ def scan_licenses(
     catalog = _catalog(templates)
     votes = occurrences(documents, _template_grams(documents.sparkSession, catalog, gram_words))
     joined, found = with_findings(texts_of(documents), materialize(_candidates(votes, min_vote_share)))
-    # Only documents with candidates are split again; the one-element array makes that happen once for all of them.
-    matches = F.transform(F.array(words_of(F.col("text"))), lambda words: _verified(found["spans"], words, catalog))[0]
+    matches = with_value(words_of(F.col("text")), lambda words: _verified(found["spans"], words, catalog))
     return joined.select(
         "doc_id",
         word_count(F.col("text")).alias("n_words"),

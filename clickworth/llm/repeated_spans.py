@@ -31,6 +31,8 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 # What comparing a suffix with its neighbours can show; both may hold.
 _REPEATED, _UNSETTLED = 1, 2
+# The first and last of the bytes that continue a character in UTF-8.
+_CONTINUATION = b"\x80", b"\xbf"
 _PLACES = f"keys array<{docs.KEY_TYPE}>, origins array<int>, offsets binary"
 _WINDOWS = f"key {docs.KEY_TYPE}, start int, end int"
 
@@ -49,7 +51,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         F.length(text).cast("long").alias("n_bytes"),
         spans.alias("spans"),
         docs.covered(spans).alias("n_removed"),
-        _outside(text, spans).alias("kept"),
+        docs.with_value(text, lambda text_bytes: _outside(text_bytes, spans)).alias("kept"),
     )
 
 
@@ -60,18 +62,19 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     joined, found = docs.with_findings(documents, _findings(documents, min_bytes))
     text = F.col("text").cast("binary")
+    rest = docs.with_value(text, lambda text_bytes: _outside(text_bytes, _whole_characters(text_bytes, found["spans"])))
+    return joined.withColumn("text", F.when(found.isNull(), F.col("text")).otherwise(rest.cast("string"))).drop(found)
 
-    def boundary(place: Column, direction: int) -> Column:
-        def is_boundary(at: Column) -> Column:
-            return ~F.substring(text, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-        return F.coalesce(*(F.when(is_boundary(place + direction * n), place + direction * n) for n in range(4)), place)
+def _whole_characters(text: Column, spans: Column) -> Column:
+    def boundary(place: Column, direction: int) -> Column:
+        nearby = (place + direction * steps for steps in range(4))
+        return F.coalesce(*(F.when(~F.substring(text, at + 1, 1).between(*_CONTINUATION), at) for at in nearby), place)
 
     def widen(span: Column) -> Column:
         return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
 
-    rest = _outside(text, F.transform(found["spans"], widen)).cast("string")
-    return joined.withColumn("text", F.when(found.isNull(), F.col("text")).otherwise(rest)).drop(found)
+    return F.transform(spans, widen)
 
 
 def _outside(text: Column, spans: Column) -> Column:
@@ -154,17 +157,12 @@ def _check_windows(documents: DataFrame, unsettled: DataFrame, window: int) -> D
     That finds all twins that are left. Suffixes with equal cores are neighbours, and if they are not all identical,
     every run of identical ones among them has an unsettled end that stands in for it.
     """
-    per_document = materialize(docs.merge_spans(unsettled).groupBy("key").agg(docs.span_list().alias("spans")))
-    joined, found = docs.with_findings(docs.texts_of(documents), per_document, "inner")
-    stretch = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
-    spans = joined.select(found["key"].alias("key"), F.col("text").cast("binary"), F.inline(found["spans"]))
-    stretches = spans.select("key", F.col("start").alias("origin"), stretch.alias("text"))
 
     def keep(texts: Ragged) -> dict:
         return {"size": (texts.lengths() - window + 1).sum(), "text": texts.values.tobytes()}
 
     # Here every byte can be a record, so the blocks are smaller.
-    blocks = _pack(stretches, window, BLOCK_BYTES // 2, keep, "size long, text binary")
+    blocks = _pack(_stretches(documents, unsettled, window), window, BLOCK_BYTES // 2, keep, "size long, text binary")
     n_buckets = exchange.bucket_count(blocks.agg(F.zeroifnull(F.sum("size"))).first()[0])
 
     def starts_in(row: dict) -> np.ndarray:
@@ -195,6 +193,21 @@ def _check_windows(documents: DataFrame, unsettled: DataFrame, window: int) -> D
     return map_batches(blocks.drop("text").join(twins, "block"), confirm, _WINDOWS)
 
 
+def _stretches(documents: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """The ``text`` under each range of windows, with its document's ``key`` and its ``origin`` there."""
+    per_document = materialize(docs.merge_spans(windows).groupBy("key").agg(docs.span_list().alias("spans")))
+    joined, found = docs.with_findings(docs.texts_of(documents), per_document, "inner")
+
+    def cut_out(text: Column) -> Column:
+        def stretch(span: Column) -> Column:
+            under = F.substring(text, span["start"] + 1, span["end"] - span["start"] + window - 1)
+            return F.struct(found["key"].alias("key"), span["start"].alias("origin"), under.alias("text"))
+
+        return F.transform(found["spans"], stretch)
+
+    return joined.select(F.inline(docs.with_value(F.col("text").cast("binary"), cut_out)))
+
+
 def _pack(
     texts: DataFrame, window: int, block_bytes: int, describe: Callable[[Ragged], dict], schema: str
 ) -> DataFrame:

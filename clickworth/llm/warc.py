@@ -98,6 +98,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``payload`` is the HTTP body of a request or response, and the whole block of any other record. It is null where
     there is a ``problem``: missing, conflicting or miscounted segments, broken framing, a SHA-256 digest that does not
     match, or an archive that cannot be read further. Segments that are stored twice count once.
+
+    The archives are read twice, once for whole records and once for segments, which is cheaper than storing either.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("path")
     stored = map_batches(archives, _read_archives, from_arrow_schema(_STORED))
@@ -197,11 +199,12 @@ def _describe(headers: dict[str, str]) -> dict:
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    parts = F.sort_array(F.array_distinct(F.collect_list(F.struct("segment_number", "total_length", "block"))))
+    # Casts between bytes and strings change nothing, and only strings can be told apart in a set and joined in one go.
+    part = F.struct("segment_number", "total_length", F.col("block").cast("string").alias("block"))
+    parts = F.sort_array(F.collect_set(part))
     head = F.min(F.when(F.col("segment_number") == 1, F.struct(*_DESCRIPTION)))
     grouped = segments.groupBy("origin_id").agg(parts.alias("parts"), head.alias("head"), F.min("file").alias("file"))
-    # Casts between bytes and strings change nothing, and only strings can be joined in one go.
-    joined = grouped.withColumn("block", F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"))
+    joined = grouped.withColumn("block", F.array_join("parts.block", "").cast("binary"))
     in_sequence = F.col("parts.segment_number").eqNullSafe(F.sequence(F.lit(1), F.size("parts").cast("long")))
     stated_length = F.element_at("parts.total_length", -1)
     problem = (

@@ -1,0 +1,42 @@
+"""What a cluster does to the operators: it loses shuffle output, and its workers lack this package."""
+
+from __future__ import annotations
+
+import zipfile
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
+from pyspark import SparkFiles
+
+from clickworth.llm import queries
+from clickworth.llm.tasks import batches_of_bytes, ship_package, whole_groups
+from tests.comparing import assert_same
+from tests.test_recovery import run_with_losses
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.token_shard_round_trip, queries.simhash_groups])
+def test_lost_shuffle_output_is_recomputed_alike(spark, small_exports, query):
+    def run():
+        return query(spark, small_exports).toArrow()
+
+    assert_same(run_with_losses(spark, run), run())
+
+
+def test_the_package_is_sent_to_the_executors_once(spark):
+    for _ in range(2):
+        ship_package(spark)
+    (archive,) = Path(SparkFiles.getRootDirectory()).glob("clickworth-*.zip")
+    assert {"clickworth/__init__.py", "clickworth/llm/tasks.py"} <= set(zipfile.ZipFile(archive).namelist())
+
+
+def test_batches_end_where_their_bytes_are_reached():
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in (["aaaa"], [], ["b", "c" * 30, ""])]
+    regrouped = batches_of_bytes(batches, "text", 7)
+    assert [batch["text"].to_pylist() for batch in regrouped] == [["aaaa", "b"], ["c" * 30], [""]]
+
+
+def test_groups_are_never_parted():
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3], [4], [4])]
+    assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2], [3], [4, 4]]

@@ -104,6 +104,15 @@ def test_cutting_keeps_texts_valid_and_handles_odd_ids(spark):
     assert rows == [(1, "11"), (3, ""), (3, ""), (3, "some other text"), (4, None), (None, "22")]
 
 
+def test_a_very_long_text_with_very_many_repeats(spark):
+    chance, passage = random.Random(3), prose(1, 60)[:200]
+    own = [chance.randbytes(150).hex() for _ in range(15_000)]
+    text = passage.join(own)
+    row = find_repeats(documents_of(spark, [text])).first()
+    assert len(row.spans) == len(own) - 1 and 200 * len(row.spans) <= row.n_removed < 210 * len(row.spans)
+    assert passage[:20].encode() not in row.kept and len(row.kept) == len(text.encode()) - row.n_removed
+
+
 def test_an_empty_table(spark):
     assert find_repeats(documents_of(spark, []), min_bytes=4).isEmpty()
 
