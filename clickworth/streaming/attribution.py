@@ -151,7 +151,8 @@ class _LiveAttribution:
     def _publish(self, page_shards: Iterable[str]) -> None:
         shards = sorted(page_shards)
         if shards or PUBLISHED not in self.store:
-            buckets = sum_clicks(self.store.read(_PAGE_CLICKS, shards), self.config.signals)
+            clicks = self.store.read(_PAGE_CLICKS, shards).where(in_window(self.config.window))
+            buckets = sum_clicks(clicks, self.config.signals)
             run = Attribution(buckets, sum_outcomes(self.store.read(_PAGE_OUTCOMES, shards), self.config), self.config)
             self.store.replace_partitions(PUBLISHED, self._with_shard(run.table), "page_shard", clear=shards)
 
