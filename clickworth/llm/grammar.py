@@ -15,9 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from clickworth.llm.ragged import Ragged, offsets_of, run_starts
+from clickworth.llm.ragged import Ragged, offsets_of
 
 MAGIC = b"REPAIR01"
 # A rule takes about as much room as four symbols.
@@ -26,6 +25,8 @@ MIN_ROUND_GAIN = 0.01
 
 _SYMBOLS_PER_MARK = 256
 _SYMBOLS_PER_PASS = 1 << 16
+_GONE = 2**32 - 1
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Grammar(NamedTuple):
@@ -41,9 +42,8 @@ class Grammar(NamedTuple):
 
     def lengths(self, symbols: np.ndarray) -> np.ndarray:
         """How many ids each symbol stands for."""
-        lengths, is_rule = np.ones(symbols.shape, np.uint32), symbols >= self.n_terminals
-        lengths[is_rule] = self.rule_lengths[symbols[is_rule] - self.n_terminals]
-        return lengths
+        after_terminals = symbols.astype(np.int64) - self.n_terminals + 1
+        return np.insert(self.rule_lengths, 0, 1).take(after_terminals, mode="clip")
 
     def with_rules(self, pairs: np.ndarray) -> Grammar:
         lengths = np.append(self.rule_lengths, self.lengths(pairs).sum(axis=1, dtype=np.uint32))
@@ -71,9 +71,10 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         pairs, places, pair_at = _frequent_pairs(symbols)
         worthwhile = np.bincount(pair_at, minlength=len(pairs)) >= MIN_USES
         new_symbols = grammar.n_terminals + len(grammar.rules) + np.cumsum(worthwhile) - 1
-        places, pair_at = places[worthwhile[pair_at]], pair_at[worthwhile[pair_at]]
-        symbols[places] = new_symbols[pair_at]
-        symbols = np.delete(symbols, places + 1)
+        replaced = np.flatnonzero(worthwhile.take(pair_at))
+        places = places.take(replaced)
+        symbols[places], symbols[places + 1] = new_symbols.take(pair_at.take(replaced)), _GONE
+        symbols = symbols.compress(symbols != _GONE)
         grammar = grammar.with_rules(pairs[worthwhile])
         if len(places) <= MIN_ROUND_GAIN * len(symbols):
             break
@@ -85,13 +86,13 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     # Read with a stride of one symbol, every two neighbours are one 64-bit number.
     keys = np.ndarray(len(symbols) - 1, np.uint64, symbols, strides=symbols.itemsize).copy()
     ordered = np.sort(keys)
-    starts = np.flatnonzero(run_starts(ordered))
-    counts = np.diff(starts, append=len(keys))
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-    chosen = ordered[starts[frequent[offsets_of(counts[frequent])[:-1] <= len(keys) // 2]]]
+    lasts = ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]
+    starts, ends = np.flatnonzero(np.diff(lasts, prepend=False, append=False)).reshape(-1, 2).T
+    by_count = np.argsort(starts - ends, kind="stable")
+    counts = (ends - starts)[by_count] + MIN_USES - 1
+    chosen = ordered[starts[by_count[offsets_of(counts)[:-1] <= len(keys) // 2]]]
 
-    rank = pc.index_in(keys, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+    rank = _places_in(chosen, keys)
     wins = rank < len(chosen)
     wins[1:] &= rank[1:] <= rank[:-1]
     wins[:-1] &= rank[:-1] <= rank[1:]
@@ -99,7 +100,26 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     tied = np.flatnonzero(wins[:-1] & wins[1:])
     wins[tied | 1] = False
     places = np.flatnonzero(wins)
-    return chosen.view(np.uint32).reshape(-1, 2), places, rank[places]
+    return chosen.view(np.uint32).reshape(-1, 2), places, rank.take(places).astype(np.int64)
+
+
+def _places_in(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the chosen, or their number. If two share a hash slot, the later waits a round."""
+    slot_bits = (8 * len(chosen) + 1).bit_length()
+
+    def slots_of(numbers: np.ndarray) -> np.ndarray:
+        slots = numbers * _MIXER
+        slots >>= np.uint64(64 - slot_bits)
+        return slots.view(np.int64)
+
+    table = np.full(1 << slot_bits, len(chosen), np.min_scalar_type(len(chosen)))
+    np.minimum.at(table, slots_of(chosen), np.arange(len(chosen), dtype=table.dtype))
+    places, expected = np.empty(len(keys), table.dtype), np.append(chosen, keys[0])
+    for first in range(0, len(keys), _SYMBOLS_PER_PASS):
+        part = slice(first, first + _SYMBOLS_PER_PASS)
+        found = table.take(slots_of(keys[part]))
+        places[part] = np.maximum(found, (expected.take(found) != keys[part]) * table.dtype.type(len(chosen)))
+    return places
 
 
 def write_shard(stream: pa.NativeFile, doc_ids: np.ndarray, ids: Ragged) -> None:

@@ -3,78 +3,135 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from clickworth.llm.ragged import Ragged
 from clickworth.llm.word_memo import WordMemo, word_starts
 
-# It has a space after a visible character, so no word can hold it.
-_SEPARATOR = "\x01 \x02"
-_WORDS_PER_TEXT = 128
-
-# Steps that treat the text before a word's leading space and the text from there on independently.
-_CHARACTER_NORMALIZERS = ("NFC", "NFD", "Lowercase", "StripAccents")
-_SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_KEEP_WORDS = {
+# The split that keeps contractions, runs of letters, single digits and runs of other visible characters.
+_LETTER_RUN_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+# Normalisers under which nothing reaches across a blank, or from an ASCII letter to an ASCII mark.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_OTHER, _LETTER, _MARK, _BLANK = range(4)
+_END_OF_LATIN = 0x250
+
+
+def _kind_of(char: str) -> int:
+    if char in string.whitespace:
+        return _BLANK
+    return _LETTER if char in string.ascii_letters else _MARK if char.isascii() else _OTHER
+
+
+_BYTE_KINDS = bytes(_kind_of(chr(byte)) for byte in range(256))
+
+
+def encoder_for(tokenizer_file: bytes) -> TextEncoder:
+    """The fastest encoder that is known to give this tokenizer's ids."""
+    description = json.loads(tokenizer_file)
+
+    def steps(part: str, key: str) -> list[dict]:
+        return description[part].get(key, [description[part]]) if description[part] else []
+
+    def is_byte_level(step: dict, splits: bool) -> bool:
+        return step["type"] == "ByteLevel" and step.get("use_regex", True) == splits and not step["add_prefix_space"]
+
+    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    if description["model"].get("dropout") or any(token["normalized"] for token in description["added_tokens"]):
+        return TextEncoder(tokenizer_file)
+    if not normalizers and len(splitters) == 1 and is_byte_level(splitters[0], splits=True):
+        return SpacedWordEncoder(tokenizer_file)
+    splits_runs = splitters[:1] == [_LETTER_RUN_SPLIT] and all(is_byte_level(step, False) for step in splitters[1:])
+    if splits_runs and all(step in _LOCAL_NORMALIZERS for step in normalizers):
+        return LetterRunEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file)
 
 
 class TextEncoder:
-    """A tokenizer without truncation, padding or added special tokens. It travels as the file's bytes."""
+    """Encodes whole texts, without truncation, padding or added special tokens. It travels as the file's bytes."""
 
     def __init__(self, tokenizer_file: bytes):
         self._file = tokenizer_file
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_words = _encodes_words_alone(json.loads(tokenizer_file))
-        if self.by_words:
-            self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-            self._memo = WordMemo(self._encode_words)
 
     def __reduce__(self) -> tuple[type, tuple[bytes]]:
-        return TextEncoder, (self._file,)
+        return type(self), (self._file,)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if not self.by_words:
-            return self._encode(texts.to_pylist())
-        text_bytes = Ragged.of_bytes(texts)
-        return Ragged.of_bytes(self._memo(text_bytes, word_starts(text_bytes.values)), np.uint32)
+        return Ragged.of_lists(self._ids_of(texts.to_pylist()), np.uint32)
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return Ragged.of_lists([encoding.ids for encoding in encodings], np.uint32)
+
+class SpacedWordEncoder(TextEncoder):
+    """For tokenizers that start afresh at each word's leading space. Texts with an added token are encoded whole."""
+
+    def __init__(self, tokenizer_file: bytes):
+        super().__init__(tokenizer_file)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._memo = WordMemo(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        ids = self._memo(*self._cut(Ragged.of_bytes(texts)))
+        if self._added:
+            has_added = pc.match_substring_regex(texts, "|".join(map(re.escape, self._added)), ignore_case=True)
+            ids = pc.replace_with_mask(ids, has_added, super().encode(texts.filter(has_added)).as_bytes())
+        return Ragged.of_bytes(ids, np.uint32)
+
+    def _cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        return texts, word_starts(texts.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The library's cost per text exceeds that of a word, so words go in together with a token between them."""
-        words = [word + _SEPARATOR for word in words.cast(pa.string()).to_pylist()]
-        texts = ["".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT)]
-        ids = self._encode(texts).values
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).as_bytes()
+        return super().encode(words.cast(pa.string())).as_bytes()
 
 
-def _encodes_words_alone(description: dict) -> bool:
-    """Whether the tokenizer is known to give a text the ids of its words. Any other is given whole texts."""
+class LetterRunEncoder(SpacedWordEncoder):
+    """For tokenizers that drop blanks and part letters from marks, so that "word" and "Word," share their work."""
 
-    def steps(part: str, key: str) -> list[dict]:
-        return description[part].get(key, [description[part]]) if description[part] else []
+    def __init__(self, tokenizer_file: bytes):
+        super().__init__(tokenizer_file)
+        # How the tokenizer spells each Latin letter for its model, learned from what it does to one within a word.
+        within_words = {code: self._parts_of(f"a{chr(code)}a") for code in range(_END_OF_LATIN)}
+        self._spelling = {code: parts[0][1:-1] for code, parts in within_words.items() if len(parts) == 1}
+        self._is_one_run = re.compile(f" ?[{''.join(map(chr, self._spelling))}]+").fullmatch
+        alike = " " * len(string.whitespace) + string.ascii_uppercase.translate(self._spelling)
+        self._folding = bytes.maketrans((string.whitespace + string.ascii_uppercase).encode(), alike.encode())
+
+    def _parts_of(self, text: str) -> list[str]:
+        normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        folded = texts.values.tobytes().translate(self._folding)
+        kinds = np.frombuffer(folded.translate(_BYTE_KINDS), np.uint8)
+        starts = kinds == _BLANK
+        starts[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+        return Ragged(np.frombuffer(folded, np.uint8), texts.offsets), starts
 
-    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    first = splitters[0] if splitters else {}
-    drops_blanks = first == _KEEP_WORDS or first.get("type") in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
-    keeps_blanks = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not normalizers
-    return (
-        (drops_blanks or keeps_blanks)
-        and all(step["type"] in _CHARACTER_NORMALIZERS or step == _SQUEEZE_BLANKS for step in normalizers)
-        and all(step["type"] != "Metaspace" for step in splitters)
-        and not description["model"].get("dropout")
-        and not any(token["rstrip"] or " " in token["content"] for token in description["added_tokens"])
-    )
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A single run of Latin letters goes straight to the model, which takes a third of the time."""
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            if self._is_one_run(word):
+                return [token.id for token in tokenize(word.lstrip(" ").translate(self._spelling))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return Ragged.of_lists(list(map(ids_of, words.cast(pa.string()).to_pylist())), np.uint32).as_bytes()

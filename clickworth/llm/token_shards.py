@@ -21,7 +21,7 @@ from clickworth.llm.grammar import ShardReader, write_shard
 from clickworth.llm.ragged import Ragged
 from clickworth.llm.shard_files import create_file, new_output_folder, open_file
 from clickworth.llm.tasks import Batches, batches_of_bytes, each_row, map_batches, spread_out
-from clickworth.llm.text_encoder import TextEncoder
+from clickworth.llm.text_encoder import encoder_for
 from clickworth.llm.vocabularies import read_tokenizer_file
 from clickworth.operators.ranking import with_sum_before
 from clickworth.sources.files import full_uri
@@ -43,7 +43,7 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     location = new_output_folder(spark, folder)
-    encoder = spark.sparkContext.broadcast(TextEncoder(read_tokenizer_file(spark, tokenizer_path)))
+    encoder = spark.sparkContext.broadcast(encoder_for(read_tokenizer_file(spark, tokenizer_path)))
 
     def write(batches: Batches) -> Batches:
         for number, batch in enumerate(batches_of_bytes(batches, "text", shard_text_bytes)):

@@ -6,20 +6,21 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickworth.llm.ragged import Ragged
 
 _WORDS_PER_CALL = 4096
 
 # The bytes with which a white-space character or SentencePiece's space marker can end in UTF-8.
-_MAY_END_BLANK = np.zeros(256, bool)
-_MAY_END_BLANK[[char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"]] = True
+_MAY_END_BLANK = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"}
+_ENDS_VISIBLE = bytes(byte not in _MAY_END_BLANK for byte in range(256))
 
 
 def word_starts(text_bytes: np.ndarray) -> np.ndarray:
     """Marks the spaces that certainly follow a visible character. A word is what lies between two such places."""
     starts = text_bytes == ord(" ")
-    starts[1:] &= ~_MAY_END_BLANK[text_bytes[:-1]]
+    starts[1:] &= np.frombuffer(text_bytes[:-1].tobytes().translate(_ENDS_VISIBLE), bool)
     return starts
 
 
@@ -41,22 +42,25 @@ class WordMemo:
         is_cut = np.append(starts, True)
         is_cut[rows.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        codes = self._learn(Ragged(rows.values, cuts).as_bytes())
-        results = Ragged.of_bytes(self._results.take(codes))
+        coded = Ragged(rows.values, cuts).as_bytes().dictionary_encode()
+        results = Ragged.of_bytes(self._look_up(coded.dictionary).take(coded.indices))
         self._forget()
         return Ragged(results.values, results.offsets[np.searchsorted(cuts, rows.offsets)]).as_bytes()
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the memory. Arrow numbers values by first appearance, so known words keep theirs."""
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes, distinct = coded.indices.to_numpy()[n_known:], coded.dictionary
-        new = (distinct.slice(first, _WORDS_PER_CALL) for first in range(n_known, len(distinct), _WORDS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._translate, new)])
-        uses = np.bincount(codes, minlength=len(distinct))
-        uses[:n_known] += self._uses
-        self._words, self._results, self._uses = distinct, results, uses
-        return codes
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The memory is searched for in the words, not the other way round, so that the hash table is the small one.
+        found_as = pc.index_in(self._words, distinct)
+        remembered = pc.indices_nonzero(found_as.is_valid()).to_numpy()
+        self._uses[remembered] += 1
+        places = np.full(len(distinct), -1)
+        places[found_as.drop_null().to_numpy()] = remembered
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        self._results = pa.concat_arrays([self._results, *map(self._translate, calls)])
+        self._words, self._uses = pa.concat_arrays([self._words, new]), np.pad(self._uses, (0, len(new)))
+        return self._results.take(places)
 
     def _forget(self) -> None:
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:

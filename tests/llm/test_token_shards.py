@@ -14,12 +14,18 @@ from tokenizers import Tokenizer
 
 from clickworth.llm import grammar, queries
 from clickworth.llm.ragged import Ragged
-from clickworth.llm.text_encoder import TextEncoder
+from clickworth.llm.text_encoder import LetterRunEncoder, SpacedWordEncoder, TextEncoder, encoder_for
 from clickworth.llm.token_shards import read_documents, read_manifest, read_slices, write_token_shards
 from clickworth.llm.vocabularies import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_texts
 
-FRAGMENTS = [*" \n\t\x1c\x01\x02 'sAΣ1-é́日🙂", "  ", "\x01 \x02", "The", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x01\xa0'sAΣİÉßǅª×»<1-e\u0301\u0338日🙂", "  ", "The", "'LL"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+ENCODERS = {
+    queries.WORD_TOKENIZER: LetterRunEncoder,
+    queries.BYTE_TOKENIZER: SpacedWordEncoder,
+    "with a prefix": TextEncoder,
+}
 RUNS = st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1, max_size=4), st.integers(1, 300))
 
 
@@ -34,15 +40,15 @@ def ids_of(path):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-@pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER, "with a prefix"])
+@pytest.fixture(scope="module", params=ENCODERS)
 def encoders(request):
     if request.param == "with a prefix":
         description = json.loads(Path(tokenizer_path(queries.BYTE_TOKENIZER)).read_bytes())
         file = json.dumps(description | {"normalizer": {"type": "Prepend", "prepend": "x"}}).encode()
     else:
         file = Path(tokenizer_path(request.param)).read_bytes()
-    encoder = TextEncoder(file)
-    assert encoder.by_words == (request.param != "with a prefix")
+    encoder = encoder_for(file)
+    assert type(encoder) is ENCODERS[request.param]
     return encoder, Tokenizer.from_buffer(file)
 
 
@@ -52,7 +58,7 @@ def shard_of(ids):
     return stream.getvalue()
 
 
-@settings(max_examples=200, deadline=None, derandomize=True)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_the_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
