@@ -9,7 +9,6 @@ in a cell are first held against the lower bound, and then verified bit by bit.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickworth.llm.ragged import run_starts
-from clickworth.llm.tasks import Batches, map_batches, map_texts, whole_groups
+from clickworth.llm.tasks import Batches, map_batches, map_texts, spread_out, whole_groups
 from clickworth.operators.graph import connected_components
 from clickworth.operators.skew import fits_broadcast, join_lookup, with_group_totals
 from clickworth.sources.scratch import materialize, materialize_alone
@@ -56,7 +55,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all texts without words are
     one group. A row without an id is linked like any other, and a group of only such rows has a null id.
     """
-    return group_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance)
+    return group_fingerprints(materialize(fingerprints(documents, shingle_words)), Embedding(max_distance))
 
 
 def drop_near_duplicates(
@@ -73,16 +72,12 @@ def drop_near_duplicates(
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = 2) -> DataFrame:
-    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
-
-    Wider segments give fewer and fuller cells. That costs time, and changes no result.
-    """
+def group_fingerprints(prints: DataFrame, space: Embedding) -> DataFrame:
+    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
 
     def label() -> DataFrame:
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        space = Embedding(segment_bits, max_distance)
-        links = materialize(_links(distinct.select("fingerprint"), space, space.grids(distinct.count())))
+        links = materialize(_links(spread_out(distinct.select("fingerprint"), "fingerprint"), space))
         members = connected_components(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
         led = with_group_totals(materialize(members), ["component"], ["fingerprint"], F.min("first_id").alias("leader"))
         labelled = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
@@ -94,15 +89,22 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, segm
 
 @dataclass(frozen=True)
 class Embedding:
-    """Points with one coordinate per segment. Each is written in unary within its segment's bits of one number, so
-    that the Manhattan distance of two points is the number of bits in which those numbers differ."""
+    """Points with one coordinate per segment, and the grids in which those within ``max_distance`` meet.
+
+    A grid uses ``groups_per_grid`` groups of coordinates. More groups or narrower segments give more and finer grids,
+    which changes the cost and never the result. By default there are 70 grids of some six million cells each.
+
+    A coordinate is written in unary within its segment's bits of one number, so the Manhattan distance of two points
+    is the number of bits in which those numbers differ.
+    """
 
-    segment_bits: int
-    max_distance: int
+    max_distance: int = MAX_DISTANCE
+    segment_bits: int = 2
+    groups_per_grid: int = 4
 
     def __post_init__(self) -> None:
-        if 64 % self.segment_bits or not 0 <= self.max_distance < 64 // self.segment_bits:
-            raise ValueError("segments must divide 64 bits evenly, and outnumber the bits that may differ")
+        if 64 % self.segment_bits or not 0 <= self.max_distance <= 64 // self.segment_bits - self.groups_per_grid:
+            raise ValueError("segments must divide 64 bits evenly, and be enough for the groups and the distance")
 
     def points(self, prints: np.ndarray) -> np.ndarray:
         points = np.zeros(len(prints), np.uint64)
@@ -111,16 +113,11 @@ class Embedding:
             points |= (np.uint64(1) << count) - np.uint64(1) << np.uint64(shift)
         return points
 
-    def grids(self, n_points: int) -> np.ndarray:
-        """For each grid, the mask of its coordinates. More groups make more and finer grids, so there are just enough
-        of them for evenly spread fingerprints to fill a quarter of a tile per cell."""
-        shifts = range(0, 64, self.segment_bits)
-        chance_equal = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
-        for n_groups in range(self.max_distance + 1, len(shifts) + 1):
-            if n_points * chance_equal ** (len(shifts) * (1 - self.max_distance / n_groups)) <= TILE_POINTS / 4:
-                break
+    def grids(self) -> np.ndarray:
+        """For each grid, the mask of its coordinates."""
+        shifts, n_groups = range(0, 64, self.segment_bits), self.groups_per_grid + self.max_distance
         groups = [sum(self._segment << shift for shift in shifts[group::n_groups]) for group in range(n_groups)]
-        return np.array(list(map(sum, combinations(groups, n_groups - self.max_distance))), np.uint64)
+        return np.array(list(map(sum, combinations(groups, self.groups_per_grid))), np.uint64)
 
     @property
     def _segment(self) -> int:
@@ -138,7 +135,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(words) - length + 1).tobytes()
 
 
-def _links(distinct: DataFrame, space: Embedding, grids: np.ndarray) -> DataFrame:
+def _links(distinct: DataFrame, space: Embedding) -> DataFrame:
     """Enough links between fingerprints to connect all that lie within the distance."""
 
     def embed(batches: Batches) -> Batches:
@@ -146,7 +143,7 @@ def _links(distinct: DataFrame, space: Embedding, grids: np.ndarray) -> DataFram
             points = space.points(batch["fingerprint"].to_numpy().view(np.uint64))
             yield batch.append_column("point", pa.array(points.view(np.int64)))
 
-    masks = F.split(F.lit(" ".join(map(str, grids.view(np.int64)))), " ").cast("array<long>")
+    masks = F.lit(space.grids().view(np.int64))
     placed = map_batches(distinct, embed, "fingerprint long, point long").withColumn("grid", F.explode(masks))
     cells = placed.select("fingerprint", F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid"))).alias("cell"))
     tiles = _tiles(cells).repartition("tile").sortWithinPartitions("tile")

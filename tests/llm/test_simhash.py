@@ -40,9 +40,9 @@ def test_fingerprints_of_odd_and_long_texts(spark):
     assert [found[doc_id]["fingerprint"] % 2**64 for doc_id in range(len(texts))] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("segment_bits, distance, n_points", [(2, 4, 10), (2, 4, 10**9), (4, 3, 10**5), (8, 0, 10)])
-def test_near_points_share_a_cell_and_pass_the_lower_bound(segment_bits, distance, n_points):
-    chance, space = random.Random(1), Embedding(segment_bits, distance)
+@pytest.mark.parametrize("distance, segment_bits, groups_per_grid", [(4, 2, 4), (4, 2, 6), (3, 4, 1), (0, 8, 2)])
+def test_near_points_share_a_cell_and_pass_the_lower_bound(distance, segment_bits, groups_per_grid):
+    chance, space = random.Random(1), Embedding(distance, segment_bits, groups_per_grid)
     left = [chance.getrandbits(64) for _ in range(2000)]
     right = [flipped(chance, value, distance) for value in left]
     apart = space.points(np.array(left, np.uint64)) ^ space.points(np.array(right, np.uint64))
@@ -52,7 +52,7 @@ def test_near_points_share_a_cell_and_pass_the_lower_bound(segment_bits, distanc
 
     assert np.bitwise_count(apart).tolist() == [np.abs(counts(a) - counts(b)).sum() for a, b in zip(left, right)]
     assert np.bitwise_count(apart).max() <= distance
-    assert (apart[:, None] & space.grids(n_points) == 0).any(axis=1).all()
+    assert (apart[:, None] & space.grids() == 0).any(axis=1).all()
 
 
 def test_groups_equal_a_comparison_of_all_pairs_when_cells_are_split(spark, monkeypatch):
@@ -64,7 +64,8 @@ def test_groups_equal_a_comparison_of_all_pairs_when_cells_are_split(spark, monk
         values.append(flipped(chance, values[-1], 5 if step % 20 == 0 else 4))
     prints = dict(zip(chance.sample(range(-500, 500), len(values)), values))
     signed = zip(prints, np.array(values, np.uint64).view(np.int64).tolist())
-    found = by_id(group_fingerprints(materialize(spark.createDataFrame(signed, "doc_id long, fingerprint long"))))
+    stored = materialize(spark.createDataFrame(signed, "doc_id long, fingerprint long"))
+    found = by_id(group_fingerprints(stored, Embedding()))
     assert {doc_id: row["component_id"] for doc_id, row in found.items()} == plain_components(prints, 4)
 
 
