@@ -23,7 +23,6 @@ from clickworth.jobs.report import write_report
 from clickworth.operators.ranking import by_value
 from clickworth.plans.attribution import attribute, open_events, open_search
 from clickworth.plans.combined_exports import attribute_combined
-from clickworth.presets import COBALT_WREN
 from clickworth.queries.catalog import QUERIES
 from clickworth.session import start_session
 from clickworth.sources import schemas
@@ -110,7 +109,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, config: AttributionCo
     _call(job, spark, *feeds, args.store, config, args.every, countries=_countries(spark, args)).awaitTermination()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig) -> DataFrame:
+def _query(spark: SparkSession, args: argparse.Namespace, config: AttributionConfig | None) -> DataFrame:
     """Run a named query over a folder of exports."""
     query = QUERIES[args.name]
     if args.store and "output" not in inspect.signature(query).parameters:
@@ -138,7 +137,8 @@ def _config(args: argparse.Namespace) -> AttributionConfig | None:
         raise SettingsError(f"cannot read the settings in {args.settings}: {error}") from error
     options = {setting.name: getattr(args, setting.name) for setting in fields(AttributionConfig)}
     settings |= {name: value for name, value in options.items() if value is not None}
-    return COBALT_WREN if args.command == "query" and not settings else AttributionConfig.from_dict(settings)
+    # A named query that is given no settings has its own.
+    return None if args.command == "query" and not settings else AttributionConfig.from_dict(settings)
 
 
 def _parser() -> argparse.ArgumentParser:

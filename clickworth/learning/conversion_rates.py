@@ -14,7 +14,7 @@ from clickworth.operators.intent import classify_intent
 from clickworth.operators.search import has_signals
 from clickworth.operators.skew import SALT_MASK, join_groups, join_per_key, salt_mask, with_group_totals
 from clickworth.plans.attribution import Attribution
-from clickworth.sources.scratch import Rounds, materialize
+from clickworth.sources.scratch import LatestTable, materialize
 
 
 def learn_intent_weights(buckets: DataFrame, outcomes: DataFrame, config: AttributionConfig) -> DataFrame:
@@ -96,11 +96,11 @@ def fit_query_conversion_rates(run: Attribution, iterations: int = 10, prior_cli
     converting = join_groups(matched.where("at_stake > 0"), queries.drop("intent"), ["query"], ["bucket"])
     links = materialize(converting.drop("query", "intent"))
 
-    rated, rounds = links.withColumn("rate", F.col("intent_weight")), Rounds()
+    rated, latest_split = links.withColumn("rate", F.col("intent_weight")), LatestTable()
     for _ in range(iterations):
         claims = with_group_totals(rated, ["bucket"], ["id"], F.expr("sum(clicks * rate) AS all_claims"))
         won = total(F.expr("try_divide(clicks * rate, all_claims) * at_stake")).alias("conversions")
-        split = rounds.materialize(claims.groupBy("id", "query_clicks").agg(won, salt_mask("bucket")))
+        split = latest_split.materialize(claims.groupBy("id", "query_clicks").agg(won, salt_mask("bucket")))
         rated = join_groups(links, split.select("id", smoothed_rate.alias("rate"), SALT_MASK), ["id"], ["bucket"])
 
     fitted = queries.join(split.select("id", "conversions"), "id", "left").fillna({"conversions": 0.0})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickworth.config import WORDED_INTENTS, AttributionConfig, SettingsError
 from clickworth.functions.measures import total
 from clickworth.operators.skew import join_lookup, with_group_totals
-from clickworth.sources.scratch import Rounds, materialize
+from clickworth.sources.scratch import LatestTable, materialize
 
 NO_THEME = "(other)"
 MIN_SUPPORT = 3
@@ -42,8 +42,8 @@ def discover_query_themes(
 
     Queries are too short for distances between them to mean much, so a theme is a distribution of words, and a query
     belongs to the theme that is likeliest to have produced it. Every word of at least ``min_support`` queries may
-    start, and name, a theme. Each round re-estimates the themes' words and reassigns the queries, which draws in
-    related wording and dissolves themes that only echo a larger one, until a round gives nothing new. Brand and intent
+    start, and name, a theme. Each iteration re-estimates the themes' words and reassigns the queries, which draws in
+    related wording and dissolves themes that only echo a larger one, until nothing new comes of it. Brand and intent
     words have their own reports and are ignored. A query that shares no word with any theme goes to ``NO_THEME``.
     """
     if min_support < 2:
@@ -53,13 +53,13 @@ def discover_query_themes(
     queries = materialize(totals.withColumn("words", _topic_words(config, stop_words)))
     query_count, worded = queries.count(), materialize(_by_spread(queries))
 
-    count_rounds, profile_rounds, states = Rounds(), Rounds(), set()
-    profiles = profile_rounds.materialize(_seeds(worded, min_support))
+    latest_counts, latest_profiles, states = LatestTable(), LatestTable(), set()
+    profiles = latest_profiles.materialize(_seeds(worded, min_support))
     # The profiles decide the next assignment, so once they recur, the assignments have settled or only go in circles.
     while (state := profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0]) not in states:
         states.add(state)
-        counts = count_rounds.materialize(_word_counts(_assign(worded, profiles)))
-        profiles = profile_rounds.materialize(_profiles(counts, query_count, min_support))
+        counts = latest_counts.materialize(_word_counts(_assign(worded, profiles)))
+        profiles = latest_profiles.materialize(_profiles(counts, query_count, min_support))
     assigned = materialize(_assign(queries, profiles))
 
     long_tail = F.col("clicks") < config.min_clicks

@@ -57,14 +57,14 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return _write_to(folder, build())
 
 
-class Rounds:
-    """The table of an iteration, of which only the latest round is kept."""
+class LatestTable:
+    """A table that an iteration computes again and again, of which only the latest version is kept."""
 
     def __init__(self) -> None:
         self._latest: TemporaryFolder | None = None
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Store the next round, which may be computed from the one before, and then remove that one."""
+        """Store the next version, which may be computed from the one before, and then remove that one."""
         earlier, self._latest = self._latest, _new_folder(rows.sparkSession)
         stored = _write_to(self._latest.path, rows)
         if earlier:

@@ -45,6 +45,22 @@ def test_a_named_query_is_shown(worked_exports, capsys):
     assert "2024-01-30" in capsys.readouterr().out
 
 
+def test_a_named_query_without_settings_uses_its_own(worked_exports, capsys):
+    assert main(["query", "lead_value_attribution", "--data", worked_exports]) == 0
+    assert "499.0" in capsys.readouterr().out
+
+
+def test_a_restatement_needs_no_settings_but_a_history(worked_exports, sources, tmp_path, capsys):
+    revisions = f"{worked_exports}/search_revisions.parquet"
+    assert main(["restate", *sources[:2], "--revisions", revisions, "--store", str(tmp_path)]) == 1
+    assert "no attribution history" in capsys.readouterr().err
+
+
+def test_an_attribution_needs_one_of_the_event_exports(sources, capsys):
+    assert main(["attribute", *sources[:2], "--brand-terms", "acme"]) == 1
+    assert "the streamed one, or both" in capsys.readouterr().err
+
+
 def test_an_existing_output_is_never_overwritten(worked_exports, tmp_path, capsys):
     assert main(["query", "source_freshness", "--data", worked_exports, "--output", str(tmp_path)]) == 1
     assert "PATH_ALREADY_EXISTS" in capsys.readouterr().err

@@ -15,7 +15,7 @@ from clickworth.plans.combined_exports import attribute_combined
 from clickworth.sources import files
 from clickworth.sources.exports import ExportFolder, latest_event_day, scan_events, scan_search
 from clickworth.sources.scratch import (
-    Rounds,
+    LatestTable,
     materialize,
     materialize_alone,
     scratch_folder,
@@ -165,14 +165,14 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
 
 
 def test_intermediate_tables_go_once_what_is_made_of_them_is_stored(spark):
-    rounds, intermediates = Rounds(), []
+    latest, intermediates = LatestTable(), []
 
     def build():
         intermediates.append(materialize(spark.range(3)))
         return intermediates[0]
 
-    intermediates.append(rounds.materialize(materialize_alone(spark, build)))
-    assert rounds.materialize(intermediates[1]).count() == 3
+    intermediates.append(latest.materialize(materialize_alone(spark, build)))
+    assert latest.materialize(intermediates[1]).count() == 3
     assert not any(files.exists(spark, table.inputFiles()[0]) for table in intermediates)
 
 
