@@ -1,6 +1,6 @@
 """Re-Pair compression of token ids (Larsson and Moffat, 2000), and the file that holds one compressed shard.
 
-Re-Pair replaces the most frequent pair of neighbouring symbols by a new symbol, again and again. Here each round does
+Re-Pair replaces the most frequent pair of neighbouring symbols by a new symbol, again and again. Here each pass does
 that for many pairs at once, the more frequent pair winning where two overlap. Every symbol's expansion length is kept,
 so any stretch of ids can be decoded from the few symbols that cover it.
 
@@ -21,10 +21,10 @@ from clickworth.llm.ragged import Ragged, offsets_of
 MAGIC = b"REPAIR01"
 # A rule takes about as much room as four symbols.
 MIN_USES = 5
-MIN_ROUND_GAIN = 0.01
+MIN_PASS_GAIN = 0.01
 
 _SYMBOLS_PER_MARK = 256
-_SYMBOLS_PER_PASS = 1 << 16
+_SYMBOLS_IN_CACHE = 1 << 16
 _GONE = 2**32 - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,7 +64,7 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
-    """A grammar, and the symbols that expand to the ids. It stops once a round saves under ``MIN_ROUND_GAIN``."""
+    """A grammar, and the symbols that expand to the ids. It stops once a pass saves under ``MIN_PASS_GAIN``."""
     symbols = ids.astype(np.uint32)
     grammar = Grammar(int(symbols.max(initial=0)) + 1, np.empty((0, 2), np.uint32), np.empty(0, np.uint32))
     while len(symbols) > MIN_USES:
@@ -76,7 +76,7 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         symbols[places], symbols[places + 1] = new_symbols.take(pair_at.take(replaced)), _GONE
         symbols = symbols.compress(symbols != _GONE)
         grammar = grammar.with_rules(pairs[worthwhile])
-        if len(places) <= MIN_ROUND_GAIN * len(symbols):
+        if len(places) <= MIN_PASS_GAIN * len(symbols):
             break
     return grammar, symbols
 
@@ -104,7 +104,7 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _places_in(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the chosen, or their number. If two share a hash slot, the later waits a round."""
+    """Each key's place among the chosen, or their number. If two share a hash slot, the later waits a pass."""
     slot_bits = (8 * len(chosen) + 1).bit_length()
 
     def slots_of(numbers: np.ndarray) -> np.ndarray:
@@ -115,8 +115,8 @@ def _places_in(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
     table = np.full(1 << slot_bits, len(chosen), np.min_scalar_type(len(chosen)))
     np.minimum.at(table, slots_of(chosen), np.arange(len(chosen), dtype=table.dtype))
     places, expected = np.empty(len(keys), table.dtype), np.append(chosen, keys[0])
-    for first in range(0, len(keys), _SYMBOLS_PER_PASS):
-        part = slice(first, first + _SYMBOLS_PER_PASS)
+    for first in range(0, len(keys), _SYMBOLS_IN_CACHE):
+        part = slice(first, first + _SYMBOLS_IN_CACHE)
         found = table.take(slots_of(keys[part]))
         places[part] = np.maximum(found, (expected.take(found) != keys[part]) * table.dtype.type(len(chosen)))
     return places
@@ -130,8 +130,8 @@ def write_shard(stream: pa.NativeFile, doc_ids: np.ndarray, ids: Ragged) -> None
     stream.write(np.concatenate([header, doc_ids, ids.offsets[1:], marks]).astype("<i8"))
     stream.write(grammar.rule_lengths.astype("<u4"))
     for numbers in grammar.rules.ravel(), symbols:
-        for first in range(0, len(numbers), _SYMBOLS_PER_PASS):
-            bits = np.unpackbits(numbers[first : first + _SYMBOLS_PER_PASS].view(np.uint8), bitorder="little")
+        for first in range(0, len(numbers), _SYMBOLS_IN_CACHE):
+            bits = np.unpackbits(numbers[first : first + _SYMBOLS_IN_CACHE].view(np.uint8), bitorder="little")
             stream.write(np.packbits(bits.reshape(-1, 32)[:, : grammar.symbol_bits], bitorder="little"))
 
 

@@ -1,17 +1,18 @@
 """Encoding and decoding a corpus with a SentencePiece model that runs on the ``tokenizers`` library.
 
-Each task hands the words it has not seen before to the library in batches, which the library spreads over its threads
-(``RAYON_NUM_THREADS`` on the executors limits them). ``round_trip`` checks every whole text with SentencePiece itself.
+Each task hands the words it has not seen before to the library in batches, which the library spreads over one thread
+for each of ``spark.task.cpus``, and at least two. ``round_trip`` checks every whole text with SentencePiece itself.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -83,12 +84,16 @@ class PieceCodec:
     """A rebuilt model. It travels as the file's bytes, and each worker keeps its own for all tasks of a stage."""
 
     def __init__(self, model_file: bytes):
+        if task := TaskContext.get():
+            # Left alone, the library would start a thread for every core of the machine in every task.
+            os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, task.cpus())))
         self._file = model_file
         self._model = PieceModel.parse(model_file)
         self._normalizer, self._tokenizer = self._model.normalizer(), self._model.tokenizer()
         self._by_words = self._model.encodes_words_alone()
         self._opens_word = np.array([piece.text.startswith(MARKER) for piece in self._model.pieces])
         self._is_space = np.array([piece.text == MARKER for piece in self._model.pieces])
+        self._is_byte = np.array([piece.kind is Kind.BYTE for piece in self._model.pieces])
         self._is_control = np.array([piece.kind is Kind.CONTROL for piece in self._model.pieces])
         self._encoded, self._decoded = WordMemo(self._encode_words), WordMemo(self._decode_words)
 
@@ -103,10 +108,11 @@ class PieceCodec:
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < len(self._model.pieces):
             raise ValueError(f"ids must lie between 0 and {len(self._model.pieces) - 1}")
         ids = self._without_silent(ids)
-        opens_word = self._opens_word[ids.values]
-        texts = self._decoded(ids, opens_word)
+        # Only runs of byte pieces depend on each other.
+        is_byte = self._is_byte.take(ids.values)
+        texts = self._decoded(ids, ~(is_byte & np.roll(is_byte, 1)))
         if self._model.adds_prefix or self._model.squeezes_spaces:
-            has_prefix = np.append(opens_word, False)[ids.offsets[:-1]]
+            has_prefix = self._opens_word[np.append(ids.values, 0)[ids.offsets[:-1]]]
             texts = pc.if_else(has_prefix, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return texts.cast(pa.string())
 
@@ -120,7 +126,7 @@ class PieceCodec:
 
     def _without_silent(self, ids: Ragged) -> Ragged:
         """Drop the ids that give no text: control ids, and leading spaces if the model tidies those."""
-        silent = self._is_control[ids.values]
+        silent = self._is_control.take(ids.values)
         if self._model.squeezes_spaces:
             n_visible = offsets_of(~silent & ~self._is_space[ids.values])
             silent |= n_visible[1:] == np.repeat(n_visible[ids.offsets[:-1]], ids.lengths())

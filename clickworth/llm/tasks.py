@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickworth.llm.documents import texts_of
-from clickworth.sources.files import TemporaryFolder, publish_bytes
+from clickworth.sources.files import TemporaryFolder, full_uri, publish_bytes
 from clickworth.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
         folder = TemporaryFolder(spark, shared_folder(spark)).path
         path = f"{folder}/{Path(folder).name}.zip"
         publish_bytes(spark, path, packed.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(full_uri(spark, path))
     _supplied.add(spark.sparkContext)
 
 
