@@ -1,14 +1,15 @@
 from __future__ import annotations
 
+from functools import partial
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from clickworth.llm import queries
 from clickworth.llm.sentencepiece_codec import decode
 from clickworth.llm.vocabularies import tokenizer_path
-from clickworth.sources.scratch import materialize
 from tests.llm.corpora import CLASHING, by_id, prose
 
 QUESTION, PASSAGE = prose(100, 20), prose(101, 60)
@@ -41,25 +42,21 @@ def write_tables(folder, texts):
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("corpus"), CLEAN | PLANTED)
-
+def test_each_stage_catches_its_own_cases_and_hands_on_the_rest(spark, tmp_path, monkeypatch):
+    given = []
 
-def test_each_stage_catches_its_own_cases_and_hands_on_all_columns(spark, folder):
-    docs = original = queries.table(spark, folder, "documents")
-    dropped = []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = by_id(docs), materialize(stage(spark, docs, folder))
-        assert docs.dtypes == original.dtypes
-        dropped.append(sorted(set(before) - set(by_id(docs))))
-    assert dropped == [[20], [21, 22], [], [25]]
-    kept = {doc_id: (row["text"], row["n_chars"]) for doc_id, row in by_id(docs).items()}
-    assert kept == {doc_id: (text, text and len(text)) for doc_id, text in SURVIVORS.items()}
+    def watched(stage, session, docs, folder):
+        assert docs.dtypes == queries.table(session, folder, "documents").dtypes
+        given.append(by_id(docs))
+        return stage(session, docs, folder)
 
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, CLEAN | PLANTED))
 
-def test_the_tokens_are_those_of_the_surviving_texts(spark, folder):
-    tokens = corpus_pipeline.run(spark, folder)
+    assert [sorted(set(before) - set(after)) for before, after in pairwise(given)] == [[20], [21, 22], [], [25]]
+    kept = {doc_id: (row["text"], row["n_chars"]) for doc_id, row in given[-1].items()}
+    assert kept == {doc_id: (text, text and len(text)) for doc_id, text in SURVIVORS.items()}
     assert tokens.where("NOT (parity AND lossless)").isEmpty()
     decoded = by_id(decode(tokens, tokenizer_path(queries.PIECE_MODEL)))
     assert {doc_id: row["text"] or None for doc_id, row in decoded.items()} == SURVIVORS

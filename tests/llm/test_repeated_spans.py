@@ -117,9 +117,9 @@ def test_an_empty_table(spark):
     assert find_repeats(documents_of(spark, []), min_bytes=4).isEmpty()
 
 
-def test_the_query_equals_a_brute_force_search(spark, small_exports):
+def test_the_query_equals_a_brute_force_search(run_losing_shuffles, small_exports):
     texts = sample_texts(small_exports)
-    found = by_id(queries.repeated_passages(spark, small_exports))
+    found = run_losing_shuffles(queries.repeated_passages)
     for (doc_id, text), mask in zip(texts.items(), removed_bytes(texts.values(), 200)):
         digest = hashlib.sha256(kept_of(text, mask)).hexdigest()
         assert tuple(found[doc_id].values()) == (doc_id, len(mask), mask.sum(), len(spans_of(mask)), digest)

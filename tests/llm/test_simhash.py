@@ -82,8 +82,8 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents_of(spark, [])).isEmpty()
 
 
-def test_the_query_equals_a_comparison_of_all_pairs(spark, small_exports):
+def test_the_query_equals_a_comparison_of_all_pairs(run_losing_shuffles, small_exports):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_texts(small_exports).items()}
     components = plain_components(prints, 4)
-    found = sorted(map(tuple, queries.simhash_groups(spark, small_exports).collect()))
+    found = sorted(tuple(row.values()) for row in run_losing_shuffles(queries.simhash_groups).values())
     assert found == sorted((doc_id, f"{value:016x}", components[doc_id]) for doc_id, value in prints.items())

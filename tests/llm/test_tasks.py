@@ -1,27 +1,12 @@
-"""What a cluster does to the operators: it loses shuffle output, and its workers lack this package."""
-
 from __future__ import annotations
 
 import zipfile
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 from pyspark import SparkFiles
 
-from clickworth.llm import queries
 from clickworth.llm.tasks import batches_of_bytes, ship_package, whole_groups
-from tests.comparing import assert_same
-from tests.test_recovery import run_with_losses
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", [queries.repeated_passages, queries.token_shard_round_trip, queries.simhash_groups])
-def test_lost_shuffle_output_is_recomputed_alike(spark, small_exports, query):
-    def run():
-        return query(spark, small_exports).toArrow()
-
-    assert_same(run_with_losses(spark, run), run())
 
 
 def test_the_package_is_sent_to_the_executors_once(spark):

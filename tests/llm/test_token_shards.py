@@ -17,7 +17,7 @@ from clickworth.llm.ragged import Ragged
 from clickworth.llm.text_encoder import LetterRunEncoder, SpacedWordEncoder, TextEncoder, encoder_for
 from clickworth.llm.token_shards import read_documents, read_manifest, read_slices, write_token_shards
 from clickworth.llm.vocabularies import tokenizer_path
-from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_texts
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_texts
 
 FRAGMENTS = [*" \n\t\x0b\x1c\x01\xa0'sAΣİÉßǅª×»<1-e\u0301\u0338日🙂", "  ", "The", "'LL"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -116,8 +116,8 @@ def test_an_empty_table(spark, tmp_path, path):
     assert read_documents(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_query_describes_the_ids_of_the_tokenizer(spark, small_exports, ids_of):
+def test_the_query_describes_the_ids_of_the_tokenizer(run_losing_shuffles, small_exports, ids_of):
     ids = {doc_id: ids_of(text) for doc_id, text in sorted(sample_texts(small_exports).items())}
-    found = by_id(queries.token_shard_round_trip(spark, small_exports))
+    found = run_losing_shuffles(queries.token_shard_round_trip)
     for (doc_id, row), start in zip(ids.items(), accumulate(map(len, ids.values()), initial=0)):
         assert tuple(found[doc_id].values()) == (doc_id, start, len(row), zlib.crc32(np.array(row, "<u4")))
