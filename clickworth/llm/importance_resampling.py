@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickworth.llm.documents import KEY_TYPE, document_key, text_or_empty, texts_of, without
 from clickworth.llm.ragged import Ragged, run_starts
-from clickworth.llm.tasks import TEXT_BYTES_PER_STEP, Batches, batches_of_bytes, map_batches
+from clickworth.llm.tasks import Batches, batches_of_bytes, map_batches
 from clickworth.operators.ranking import with_position
 from clickworth.sources.scratch import materialize
 
@@ -30,6 +30,8 @@ _BLANK, _WORD, _MARK = range(3)
 _BYTE_KINDS = bytes(
     _BLANK if byte <= ord(" ") else _WORD if byte > 127 or chr(byte).isalnum() else _MARK for byte in range(256)
 )
+# The arrays of n-grams take some thirty times the room of their text.
+_TEXT_BYTES_PER_STEP = 1024 * 1024
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +51,7 @@ class ImportanceModel:
 
         def count(batches: Batches) -> Batches:
             raw, target = np.zeros((2, n_buckets), np.int64)
-            for batch in batches_of_bytes(batches, "text", TEXT_BYTES_PER_STEP):
+            for batch in batches_of_bytes(batches, "text", _TEXT_BYTES_PER_STEP):
                 rows, buckets = hashed_ngrams(batch["text"], n_buckets)
                 raw += np.bincount(buckets, minlength=n_buckets)
                 target += np.bincount(buckets[np.asarray(batch["is_target"])[rows]], minlength=n_buckets)
@@ -68,7 +70,7 @@ class ImportanceModel:
         """Each document's ``key`` and ``log_weight``, which is 0 for a text without tokens."""
 
         def step(batches: Batches) -> Batches:
-            for batch in batches_of_bytes(batches, "text", TEXT_BYTES_PER_STEP):
+            for batch in batches_of_bytes(batches, "text", _TEXT_BYTES_PER_STEP):
                 rows, buckets = hashed_ngrams(batch["text"], len(self.log_ratios))
                 log_weights = np.bincount(rows, self.log_ratios[buckets], len(batch)).astype(np.float64)
                 yield pa.record_batch({"key": batch["key"], "log_weight": log_weights})
