@@ -16,6 +16,8 @@ NONE = -1
 SEARCHES_AT_ONCE = 256
 
 _EXPANDED_PER_STEP = 8
+_OFFERS_PER_STEP = 8
+_ROWS_IN_CACHE = 16
 
 
 class Graph(NamedTuple):
@@ -53,7 +55,11 @@ class Graph(NamedTuple):
 
     def _scores(self, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """The inner product of each query with each node in its row."""
-        return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        for first in range(0, len(nodes), _ROWS_IN_CACHE):
+            part = slice(first, first + _ROWS_IN_CACHE)
+            np.matmul(self.vectors.take(nodes[part], axis=0), queries[part, :, None], out=scores[part])
+        return scores[:, :, 0]
 
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
@@ -62,21 +68,21 @@ class Graph(NamedTuple):
         nodes = np.pad(entries, ((0, 0), (0, beam - 1)), constant_values=NONE)
         scores = np.full(nodes.shape, -np.inf, np.float32)
         scores[:, :1] = self._scores(entries, queries)
-        # The extra column stands for NONE, which counts as seen and followed.
-        seen, followed = np.zeros((2, len(queries), len(layer) + 1), bool)
-        rows = np.arange(len(queries))[:, None]
-        seen[rows, entries] = seen[:, NONE] = followed[:, NONE] = True
-        while len(active := rows[:, 0]):
-            best_open = np.argsort(followed[rows, nodes[active]], kind="stable")[:, :_EXPANDED_PER_STEP]
-            found, found_scores = [nodes[active]], [scores[active]]
-            for origin in nodes[rows, best_open].T:
-                followed[active, origin] = True
-                links = np.where(origin[:, None] == NONE, NONE, layer[origin])
-                found.append(np.where(seen[rows, links], NONE, links))
-                found_scores.append(self._scores(links, queries[active]))
-                seen[rows, links] = True
-            nodes[active], scores[active] = _best(np.hstack(found), np.hstack(found_scores), beam)
-            rows = rows[~followed[rows, nodes[active]].all(axis=1)]
+        # Each query has a flag for every node, and before those one for NONE, which counts as seen and followed.
+        seen, followed = np.zeros((2, len(queries) * (len(layer) + 1)), bool)
+        active, flags = np.arange(len(queries)), np.arange(1, len(seen), len(layer) + 1)[:, None]
+        seen[flags + entries] = seen[flags + NONE] = followed[flags + NONE] = True
+        while len(active):
+            best_open = np.argsort(followed.take(flags + nodes[active]), kind="stable")[:, :_EXPANDED_PER_STEP]
+            origins = nodes[active[:, None], best_open]
+            followed[flags + origins] = True
+            links = np.where(origins[:, :, None] == NONE, NONE, layer.take(origins, axis=0)).reshape(len(active), -1)
+            links = _distinct(_blanked(links, seen.take(flags + links)))
+            seen[flags + links] = True
+            found_scores = np.hstack([scores[active], self._scores(links, queries[active])])
+            nodes[active], scores[active] = _best(np.hstack([nodes[active], links]), found_scores, beam)
+            unfinished = ~followed.take(flags + nodes[active]).all(axis=1)
+            active, flags = active[unfinished], flags[unfinished]
         return nodes, scores
 
     def _insert(self, first: int, last: int, beam: int) -> None:
@@ -105,9 +111,9 @@ class Graph(NamedTuple):
         turn = np.arange(len(order)) - np.flatnonzero(starts)[host_of]
         offers = np.full((len(hosts), turn.max(initial=0) + 1), NONE, np.int32)
         offers[host_of, turn] = sources[order]
-        for first in range(0, offers.shape[1], _EXPANDED_PER_STEP):
+        for first in range(0, offers.shape[1], _OFFERS_PER_STEP):
             asked = np.flatnonzero(offers[:, first] != NONE)
-            candidates = np.hstack([layer[hosts[asked]], offers[asked, first : first + _EXPANDED_PER_STEP]])
+            candidates = np.hstack([layer[hosts[asked]], offers[asked, first : first + _OFFERS_PER_STEP]])
             layer[hosts[asked]] = self._select(hosts[asked], candidates, slots)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, slots: int) -> np.ndarray:
@@ -121,11 +127,12 @@ class Graph(NamedTuple):
             scores = self._scores(candidates[part], self.vectors[nodes[part]])
             ranked, scores = _best(candidates[part], scores, scores.shape[1])
             vectors = self.vectors.take(ranked, axis=0)
-            shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
-            passed_over = ranked == NONE
-            for place in range(ranked.shape[1] - 1):
-                passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
-            preferred = np.take_along_axis(ranked, np.argsort(passed_over, kind="stable")[:, :slots], axis=1)
+            # Candidates come first in these two, so that each step below works on long runs of memory.
+            shadows = (vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]).transpose(1, 2, 0).copy()
+            passed_over = (ranked == NONE).T.copy()
+            for place in range(len(passed_over) - 1):
+                passed_over[place + 1 :] |= shadows[place, place + 1 :] & ~passed_over[place]
+            preferred = np.take_along_axis(ranked, np.argsort(passed_over.T, kind="stable")[:, :slots], axis=1)
             chosen[part, : preferred.shape[1]] = preferred
         return chosen
 
@@ -138,7 +145,20 @@ def _shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
     return shapes
 
 
+def _blanked(nodes: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    """``NONE`` in place of the unwanted nodes. It has all bits set, which spares a branch per node."""
+    return nodes | -unwanted.view(np.int8)
+
+
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    """Each row's nodes once, in as few columns as the fullest row needs."""
+    nodes = np.sort(nodes)
+    nodes[:, 1:] = _blanked(nodes[:, 1:], nodes[:, 1:] == nodes[:, :-1])
+    nodes.sort()
+    return nodes[:, np.argmax(nodes.max(axis=0) != NONE) :]
+
+
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     scores = np.where(nodes == NONE, -np.inf, scores)
-    order = np.argsort(-scores, axis=1)[:, :count]
-    return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)
+    order = np.argsort(-scores, axis=1)[:, :count] + np.arange(0, nodes.size, nodes.shape[1])[:, None]
+    return nodes.take(order), scores.take(order)
