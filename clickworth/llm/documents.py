@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickworth.operators.skew import fits_broadcast
 
-KEY_TYPE = "struct<doc_id: long, text_hash: int>"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def text_or_empty() -> Column:
@@ -23,7 +23,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """What findings are filed under. It also tells apart different texts whose ids are equal or null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text_or_empty()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
@@ -44,6 +44,13 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return with_findings(documents, unwanted.select("key"), "left_anti")[0]
 
 
+def once_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document for each ``key`` of the stored table ``wanted``. A hash of the whole row chooses among several."""
+    joined, found = with_findings(documents, wanted.select("key"), "inner")
+    row = F.struct(documents["*"])
+    return joined.groupBy(found).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+
+
 def merge_spans(spans: DataFrame, *totals: Column) -> DataFrame:
     """Unite each ``key``'s half-open spans from ``start`` to ``end`` where they overlap or touch."""
     in_order = Window.partitionBy("key").orderBy("start", "end")

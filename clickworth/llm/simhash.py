@@ -19,10 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickworth.llm.documents import once_each, without
 from clickworth.llm.ragged import run_starts
 from clickworth.llm.tasks import Batches, map_batches, map_texts, spread_out, whole_groups
 from clickworth.operators.graph import connected_components
-from clickworth.operators.skew import fits_broadcast, join_lookup, with_group_totals
+from clickworth.operators.skew import join_lookup, with_group_totals
 from clickworth.sources.scratch import materialize, materialize_alone
 
 SHINGLE_WORDS = 4
@@ -33,18 +34,19 @@ _SEED = 42
 _SHINGLES_PER_STEP = 1 << 15
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, keyed: bool = False) -> DataFrame:
     """Each document's 64-bit ``fingerprint``: the bits that are set in over half of its shingles' XXH64 hashes.
 
     Words are parted by ASCII white space, with A to Z in lower case. A text with fewer than ``shingle_words`` words is
-    one shingle. A text without words, null included, has the fingerprint 0.
+    one shingle. A text without words, null included, has the fingerprint 0. With ``keyed``, a ``key`` of id and text
+    takes the place of ``doc_id``.
     """
 
     def describe(texts: pa.Array) -> dict[str, np.ndarray]:
         found = (_fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist())
         return {"fingerprint": np.frombuffer(b"".join(found), np.int64)}
 
-    return map_texts(documents, describe, "fingerprint long")
+    return map_texts(documents, describe, "fingerprint long", keyed)
 
 
 def near_duplicate_groups(
@@ -61,19 +63,26 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """Exactly one document of each group, with all its columns: that with the smallest id.
 
-    Rows that share an id stay together if any of them leads a group. Rows without an id always stay.
+    A row without an id stays only if no row of its group has one. Hashes of the rows' values settle ties, so a repeated
+    row stays once, and rows that share only their id are judged each by its own text.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    led = groups.groupBy("doc_id").agg(F.bool_and(F.col("component_id") < F.col("doc_id")).alias("is_copy"))
-    copies = materialize(led.where("is_copy").select("doc_id"))
-    copies = F.broadcast(copies) if fits_broadcast(copies) else copies
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+
+    def judge() -> DataFrame:
+        prints = materialize(fingerprints(documents, shingle_words, keyed=True))
+        precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
+        groups = group_fingerprints(prints.select(precedence.alias("doc_id"), "fingerprint"), Embedding(max_distance))
+        rows = groups.select("doc_id.key", (F.col("doc_id") == F.col("component_id")).alias("leads"))
+        return rows.groupBy("key", "leads").count().where("NOT leads OR count > 1").drop("count")
+
+    surplus = materialize_alone(documents.sparkSession, judge)
+    kept, repeated_leaders = without(documents, surplus), surplus.where("leads")
+    return kept if repeated_leaders.isEmpty() else kept.union(once_each(documents, repeated_leaders))
 
 
 def group_fingerprints(prints: DataFrame, space: Embedding) -> DataFrame:
-    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
+    """Add ``component_id`` to a stored table of ``fingerprint`` and a ``doc_id`` of any type that can be ordered."""
 
     def label() -> DataFrame:
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

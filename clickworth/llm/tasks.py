@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickworth.llm.documents import texts_of
+from clickworth.llm.documents import KEY_TYPE, document_key, texts_of
 from clickworth.sources.files import TemporaryFolder, full_uri, publish_bytes
 from clickworth.sources.scratch import shared_folder
 
@@ -56,14 +57,20 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: Str
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(documents: DataFrame, describe: Callable[[pa.Array], dict[str, pa.Array]], schema: str) -> DataFrame:
-    """Each document's ``doc_id`` with the columns that ``describe`` makes of its text, a few megabytes at a time."""
+def map_texts(
+    documents: DataFrame, describe: Callable[[pa.Array], dict[str, pa.Array]], schema: str, keyed: bool = False
+) -> DataFrame:
+    """Each document's ``doc_id``, or its ``key`` if ``keyed``, with the columns that ``describe`` makes of its text.
+
+    ``describe`` is given a few megabytes of text at a time.
+    """
+    name, kind, identity = ("key", KEY_TYPE, document_key()) if keyed else ("doc_id", "long", F.col("doc_id"))
 
     def step(batches: Batches) -> Batches:
         for batch in batches_of_bytes(batches, "text", TEXT_BYTES_PER_STEP):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **describe(batch["text"])})
+            yield pa.record_batch({name: batch[name], **describe(batch["text"])})
 
-    return map_batches(texts_of(documents), step, f"doc_id long, {schema}")
+    return map_batches(texts_of(documents).select(identity.alias(name), "text"), step, f"{name} {kind}, {schema}")
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 from itertools import pairwise
 
@@ -24,15 +25,17 @@ PLANTED = {
     25: f"{prose(26, 1500)} {QUESTION.upper()}",
     26: None,
 }
+# Left in, these copies would make the next stage cut the whole of their originals.
+REPEATED_ROWS = [(2, CLEAN[2]), (None, CLEAN[3])]
 SURVIVORS = CLEAN | {23: PLANTED[23].replace(PASSAGE, ""), 24: PLANTED[24].replace(PASSAGE, ""), 26: None}
 
 
-def write_tables(folder, texts):
+def write_tables(folder, rows):
     documents = {
-        "doc_id": pa.array(list(texts), pa.int64()),
-        "text": pa.array(texts.values(), pa.string()),
-        "n_chars": pa.array([text and len(text) for text in texts.values()], pa.int64()),
-        **dict.fromkeys(CLASHING, pa.nulls(len(texts), pa.string())),
+        "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
+        "text": pa.array([text for _, text in rows], pa.string()),
+        "n_chars": pa.array([text and len(text) for _, text in rows], pa.int64()),
+        **dict.fromkeys(CLASHING, pa.nulls(len(rows), pa.string())),
     }
     # One label in twenty is bad, as is about one of the documents.
     labels = {"doc_id": range(2000), "quality": [int(doc_id != 20 and doc_id < 1900) for doc_id in range(2000)]}
@@ -47,15 +50,17 @@ def test_each_stage_catches_its_own_cases_and_hands_on_the_rest(spark, tmp_path,
 
     def watched(stage, session, docs, folder):
         assert docs.dtypes == queries.table(session, folder, "documents").dtypes
-        given.append(by_id(docs))
+        given.append(docs.collect())
         return stage(session, docs, folder)
 
     stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, CLEAN | PLANTED))
+    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, [*CLEAN.items(), *PLANTED.items(), *REPEATED_ROWS]))
 
-    assert [sorted(set(before) - set(after)) for before, after in pairwise(given)] == [[20], [21, 22], [], [25]]
-    kept = {doc_id: (row["text"], row["n_chars"]) for doc_id, row in given[-1].items()}
+    ids = [Counter(row.doc_id for row in rows) for rows in given]
+    assert [before - after for before, after in pairwise(ids)] == [{20: 1}, {21: 1, 22: 1, 2: 1, None: 1}, {}, {25: 1}]
+    assert all(after <= before for before, after in pairwise(ids))
+    kept = {row.doc_id: (row.text, row.n_chars) for row in given[-1]}
     assert kept == {doc_id: (text, text and len(text)) for doc_id, text in SURVIVORS.items()}
     assert tokens.where("NOT (parity AND lossless)").isEmpty()
     decoded = by_id(decode(tokens, tokenizer_path(queries.PIECE_MODEL)))
@@ -63,4 +68,4 @@ def test_each_stage_catches_its_own_cases_and_hands_on_the_rest(spark, tmp_path,
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, {})).isEmpty()
+    assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()

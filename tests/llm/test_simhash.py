@@ -75,7 +75,19 @@ def test_one_document_of_each_group_stays(spark):
     documents = documents_of(spark, texts, [5, 2, 9, 3, 3, 7, 8, None])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert [row.doc_id for row in kept.orderBy(F.asc_nulls_last("doc_id")).collect()] == [2, 3, 3, 7, None]
+    assert [row.doc_id for row in kept.orderBy(F.asc_nulls_last("doc_id")).collect()] == [2, 3, 7]
+
+
+def test_rows_with_the_same_id_or_none_are_judged_by_their_texts(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("clickworth.operators.skew.BROADCAST_BYTES", 0)
+    first, second, third, fourth = (prose(seed, 50) for seed in range(4))
+    rows = [(1, first), (2, first), (2, second), (None, third), (None, third.upper()), *[(4, fourth)] * 300]
+    ids, texts = zip(*rows)
+    documents = documents_of(spark, texts, ids).withColumn("row", F.create_map(F.lit("part"), F.spark_partition_id()))
+    kept = drop_near_duplicates(materialize(documents))
+    assert kept.dtypes == documents.dtypes
+    found = sorted(((row.doc_id, row.text.lower()) for row in kept.collect()), key=str)
+    assert found == [(1, first), (2, second), (4, fourth), (None, third)]
 
 
 def test_an_empty_table(spark):
