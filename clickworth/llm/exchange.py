@@ -17,7 +17,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 
 from clickworth.llm.ragged import Ragged, run_starts
-from clickworth.llm.tasks import Batches, each_row, map_batches
+from clickworth.llm.tasks import Batches, each_row, map_batches, map_groups
 
 RECORDS_PER_BUCKET = 500_000
 
@@ -84,8 +84,8 @@ def exchange(
         answers = answers.take(slots[way_back["copy_of"]] if distinct else slots, axis=0)
         return pa.table({"block": cells["block"][:1], name: [answers.tobytes()]})
 
-    replies = map_batches(blocks, scatter, _CELL).groupBy("bucket").applyInArrow(respond, _CELL)
-    return replies.groupBy("block").applyInArrow(gather, f"block long, {name} binary")
+    replies = map_groups(map_batches(blocks, scatter, _CELL), "bucket", respond, _CELL)
+    return map_groups(replies, "block", gather, f"block long, {name} binary")
 
 
 @contextmanager

@@ -24,6 +24,9 @@ from clickworth.llm.vocabularies import read_tokenizer_file
 from clickworth.llm.word_memo import WordMemo, word_starts
 
 _ROWS_PER_DECODE = 1000
+# The arrays of words, ids and decoded pieces take some twenty times the room of their text.
+_TEXT_BYTES_PER_STEP = 1024 * 1024
+_ENCODED = "ids array<int>, n_tokens long"
 
 
 def encode(documents: DataFrame, model_path: str) -> DataFrame:
@@ -34,7 +37,7 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
         ids = codec.value.encode(texts)
         return {"ids": ids.as_lists(), "n_tokens": ids.lengths()}
 
-    return map_texts(documents, describe, "ids array<int>, n_tokens long")
+    return map_texts(documents, describe, _ENCODED, step_bytes=_TEXT_BYTES_PER_STEP)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -73,7 +76,8 @@ def round_trip(documents: DataFrame, model_path: str) -> DataFrame:
             "lossless": pc.equal(codec.value.decode(ids), texts),
         }
 
-    return map_texts(documents, describe, "ids array<int>, n_tokens long, parity boolean, lossless boolean")
+    schema = f"{_ENCODED}, parity boolean, lossless boolean"
+    return map_texts(documents, describe, schema, step_bytes=_TEXT_BYTES_PER_STEP)
 
 
 def _broadcast_codec(spark: SparkSession, model_path: str) -> Broadcast[PieceCodec]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -51,23 +53,49 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: Str
 
     def run(batches: Batches) -> Batches:
         yield from step(batches)
-        # Workers outlive their tasks, and Arrow would keep the freed memory from the next one.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(rows: DataFrame, key: str, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a step that uses this package, on groups of some megabytes. The caller bounds their size."""
+    ship_package(rows.sparkSession)
+
+    def run(group: pa.Table) -> pa.Table:
+        result = step(group)
+        release_freed_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
+def release_freed_memory() -> None:
+    """Give back to the system what Arrow and the C library have kept for later use.
+
+    Workers outlive their tasks, and an executor can have more of them than cores. Left alone, each would stay nearly as
+    large as its largest task made it, even while idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_texts(
-    documents: DataFrame, describe: Callable[[pa.Array], dict[str, pa.Array]], schema: str, keyed: bool = False
+    documents: DataFrame,
+    describe: Callable[[pa.Array], dict[str, pa.Array]],
+    schema: str,
+    keyed: bool = False,
+    step_bytes: int = TEXT_BYTES_PER_STEP,
 ) -> DataFrame:
     """Each document's ``doc_id``, or its ``key`` if ``keyed``, with the columns that ``describe`` makes of its text.
 
-    ``describe`` is given a few megabytes of text at a time.
+    ``describe`` is given whole texts, about ``step_bytes`` of them at a time.
     """
     name, kind, identity = ("key", KEY_TYPE, document_key()) if keyed else ("doc_id", "long", F.col("doc_id"))
 
     def step(batches: Batches) -> Batches:
-        for batch in batches_of_bytes(batches, "text", TEXT_BYTES_PER_STEP):
+        for batch in batches_of_bytes(batches, "text", step_bytes):
             yield pa.record_batch({name: batch[name], **describe(batch["text"])})
 
     return map_batches(texts_of(documents).select(identity.alias(name), "text"), step, f"{name} {kind}, {schema}")

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import platform
+import re
 import zipfile
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark import SparkFiles
 
-from clickworth.llm.tasks import batches_of_bytes, ship_package, whole_groups
+from clickworth.llm.tasks import batches_of_bytes, release_freed_memory, ship_package, whole_groups
 
 
 def test_the_package_is_sent_to_the_executors_once(spark):
@@ -25,3 +28,16 @@ def test_batches_end_where_their_bytes_are_reached():
 def test_groups_are_never_parted():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3], [4], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2], [3], [4, 4]]
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only this C library is asked to give memory back")
+def test_freed_memory_goes_back_to_the_system():
+    def resident_kilobytes():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    # The blocks that stay keep the heap from shrinking by itself.
+    blocks = [b"x" * size for size in [50_000] * 2000]
+    blocks = blocks[99::100]
+    before = resident_kilobytes()
+    release_freed_memory()
+    assert resident_kilobytes() < before - 50_000
