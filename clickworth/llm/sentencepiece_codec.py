@@ -26,6 +26,8 @@ from clickworth.llm.word_memo import WordMemo, word_starts
 _ROWS_PER_DECODE = 1000
 # The arrays of words, ids and decoded pieces take some twenty times the room of their text.
 _TEXT_BYTES_PER_STEP = 1024 * 1024
+# Every worker keeps a memory of its own, and searches and copies it in each step.
+_MEMO_BYTES = 8 * 1024 * 1024
 _ENCODED = "ids array<int>, n_tokens long"
 
 
@@ -99,7 +101,8 @@ class PieceCodec:
         self._is_space = np.array([piece.text == MARKER for piece in self._model.pieces])
         self._is_byte = np.array([piece.kind is Kind.BYTE for piece in self._model.pieces])
         self._is_control = np.array([piece.kind is Kind.CONTROL for piece in self._model.pieces])
-        self._encoded, self._decoded = WordMemo(self._encode_words), WordMemo(self._decode_words)
+        self._encoded = WordMemo(self._encode_words, _MEMO_BYTES)
+        self._decoded = WordMemo(self._decode_words, _MEMO_BYTES)
 
     def __reduce__(self) -> tuple[type, tuple[bytes]]:
         return PieceCodec, (self._file,)
