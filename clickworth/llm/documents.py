@@ -31,12 +31,19 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left")
 
     Findings are measured, and broadcast if they are small, which saves shuffling the texts.
     """
-    name = "findings"
+    name = _unused_name(documents, "findings")
+    packed, found = findings.select(F.struct("*").alias(name)), F.col(name)
+    if fits_broadcast(findings):
+        return documents.join(F.broadcast(packed), document_key() == found["key"], how), found
+    # The key needs a column of its own, or the join's sort would hash both texts anew for every comparison.
+    key = _unused_name(documents, "document_key")
+    return documents.withColumn(key, document_key()).join(packed, F.col(key) == found["key"], how).drop(key), found
+
+
+def _unused_name(documents: DataFrame, name: str) -> str:
     while name in map(str.lower, documents.columns):
         name += "_"
-    packed = findings.select(F.struct("*").alias(name))
-    packed = F.broadcast(packed) if fits_broadcast(findings) else packed
-    return documents.join(packed, document_key() == F.col(name)["key"], how), F.col(name)
+    return name
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -45,26 +45,39 @@ class Phrasing:
         """For each anchor in turn: its phrase's symbol, and how many consecutive positions have it as their anchor."""
         n_positions = len(text) + self.span
         hashes = self._gram_hashes(text, n_positions + 2 * self.span)
-        passes = range(0, n_positions, _POSITIONS_PER_PASS)
-        anchor_of = np.concatenate([self._anchors(hashes, first) for first in passes])[:n_positions]
+        anchor_of = np.empty(n_positions, np.uint32)
+        for first in range(0, n_positions, _POSITIONS_PER_PASS):
+            anchor_of[first : first + _POSITIONS_PER_PASS] = self._anchors(hashes, first)[: n_positions - first]
         changes = np.flatnonzero(run_starts(anchor_of))
         anchors = anchor_of[changes]
-        sums = np.cumsum(hashes, dtype=np.uint32)
-        contents = sums[anchors[:-1] + self.span] - sums[anchors[:-1]] + hashes[anchors[:-1]]
+        contents = hashes[anchors[:-1]]
+        sums = np.cumsum(hashes, dtype=np.uint32, out=hashes)
+        contents += sums[anchors[:-1] + self.span] - sums[anchors[:-1]]
         return contents & ~np.uint32(_STEP_MASK) | np.diff(anchors), np.diff(changes).astype(np.uint8)
 
     def cores(self, symbols: np.ndarray) -> np.ndarray:
         """For each anchor, a checksum of the symbols within ``depth`` bytes. Equal windows agree on those symbols."""
+        mixed = symbols * _MIXER
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _MIXER
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(mixed, out=sums[1:])
+        return sums[self.core_ends(symbols)] - sums[:-1]
+
+    def core_ends(self, symbols: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For each of the chosen anchors, the index of the first symbol after its core."""
         anchors = offsets_of(symbols & _STEP_MASK)[:-1]
-        sums = offsets_of(symbols)
-        return (sums[np.searchsorted(anchors, anchors + self.depth)] - sums[:-1]).astype(np.uint32)
+        return np.searchsorted(anchors, anchors[chosen] + self.depth)
 
     def _gram_hashes(self, text: bytes, count: int) -> np.ndarray:
         eight_bytes = np.ndarray(count, "<u8", text.ljust(count + 8, b"\0"), strides=1)
-        mixed = eight_bytes & np.uint64(256**self.gram - 1)
-        mixed *= _MIXER
-        mixed >>= np.uint64(32)
-        return mixed.astype(np.uint32)
+        hashes = np.empty(count, np.uint32)
+        for first in range(0, count, _POSITIONS_PER_PASS):
+            mixed = eight_bytes[first : first + _POSITIONS_PER_PASS] & np.uint64(256**self.gram - 1)
+            mixed *= _MIXER
+            mixed >>= np.uint64(32)
+            hashes[first : first + _POSITIONS_PER_PASS] = mixed
+        return hashes
 
     def _anchors(self, hashes: np.ndarray, first: int) -> np.ndarray:
         """A sliding minimum by doubling, over a stretch that fits the processor's cache. Ties go to the leftmost."""

@@ -9,9 +9,11 @@ import pytest
 
 from clickworth.llm import difference_cover, queries
 from clickworth.llm.exchange import row_keys
+from clickworth.llm.fingerprints import fingerprints
 from clickworth.llm.phrases import Phrasing
 from clickworth.llm.repeated_spans import cut_repeats, find_repeats
 from clickworth.sources.scratch import materialize
+from tests.comparing import executed_plan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_texts
 
 
@@ -67,6 +69,14 @@ def test_row_keys_order_wide_lines():
     assert lines[np.argsort(row_keys(lines))].tolist() == sorted(lines.tolist())
 
 
+@pytest.mark.parametrize("width", [1, 7, 200])
+def test_fingerprints_are_equal_exactly_for_equal_stretches(width):
+    text = bytes(300) + b"\x80" + bytes(300) + b"\xff" * 300 + b"\xfe" + b"\xff" * 300 + prose(1, 200).encode() * 2
+    starts = np.arange(len(text) - width + 1)
+    stretches, prints = [text[at : at + width] for at in starts], list(map(tuple, fingerprints(text, starts, width)))
+    assert len(set(stretches)) == len(set(prints)) == len(set(zip(stretches, prints)))
+
+
 def test_equal_windows_have_equal_cores():
     phrasing, passage = Phrasing(200), prose(1, 60).encode()[:200]
     cores = set()
@@ -94,6 +104,31 @@ def test_repeats_equal_a_brute_force_search(spark, many_buckets):
         assert found[doc_id] == {"doc_id": doc_id, **expected}
 
 
+def test_only_suffixes_that_may_repeat_are_sorted(spark, monkeypatch):
+    chance, passage, sizes, rank_suffixes = random.Random(4), prose(1, 100), [], difference_cover.rank_suffixes
+
+    def measured(strings, *settings):
+        sizes.append(strings.n_symbols)
+        return rank_suffixes(strings, *settings)
+
+    monkeypatch.setattr(difference_cover, "rank_suffixes", measured)
+    texts = [chance.randbytes(2000).hex() + (passage if number < 2 else "") for number in range(20)]
+    found = by_id(find_repeats(documents_of(spark, texts)))
+    assert [found[doc_id]["spans"] for doc_id in range(20)] == list(map(spans_of, removed_bytes(texts, 200)))
+    assert 0 < sizes[0] < len(Phrasing(200).parse("".join(texts).encode())[0]) / 10
+
+
+def test_findings_too_large_to_broadcast_are_joined_on_a_ready_key(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("clickworth.operators.skew.BROADCAST_BYTES", 0)
+    documents = documents_of(spark, ["1 shared 2", "3 shared 4", "unlike", None], [1, None, 1, 2])
+    cut = cut_repeats(documents, min_bytes=4)
+    sorts = [line for line in executed_plan(cut).splitlines() if " Sort [" in line]
+    assert sorts and not any("xxhash64" in line for line in sorts)
+    assert cut.columns == documents.columns
+    rows = sorted(map(tuple, cut.select("doc_id", "text").collect()), key=str)
+    assert rows == [(1, "12"), (1, "unlike"), (2, None), (None, "34")]
+
+
 def test_cutting_keeps_texts_valid_and_handles_odd_ids(spark):
     # The pairs ä ö and é ĩ share one of their two bytes.
     texts = ["1é shared words ä1", "2ĩ shared words ö2", "an entire copy", "an entire copy", "some other text", None]
