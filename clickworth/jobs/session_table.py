@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
 from clickworth.operators.allocation import METRICS
-from clickworth.operators.sessions import event_fragments, merge_fragments, outcome_buckets, resolve_sessions
+from clickworth.operators.sessions import (
+    event_fragments,
+    merge_fragments,
+    merge_summaries,
+    outcome_buckets,
+    resolve_sessions,
+)
 from clickworth.sources.exports import SourceError
 from clickworth.sources.scratch import materialize
 from clickworth.sources.store import TableStore, partitions_of
@@ -24,10 +30,12 @@ OUTCOMES = "outcome_buckets"
 _SHARD = "int(pmod(session_id div 86400, 128))"
 
 
-def upsert_sessions(fragments: DataFrame, store: TableStore, *apart: str) -> list[str]:
+def upsert_sessions(
+    fragments: DataFrame, store: TableStore, *apart: str, merge: Callable[..., DataFrame] = merge_fragments
+) -> list[str]:
     """Merge new fragments, which are read twice, into the stored sessions. Returns the shards that changed."""
     sharded = fragments.withColumn("shard", F.expr(_SHARD))
-    return store.upsert(SESSIONS, sharded, "shard", lambda rows: merge_fragments(rows, "shard", *apart))
+    return store.upsert(SESSIONS, sharded, "shard", lambda rows: merge(rows, "shard", *apart))
 
 
 def read_sessions(store: TableStore) -> DataFrame:
@@ -54,7 +62,7 @@ def apply_delivery(events: DataFrame, config: AttributionConfig, store: TableSto
     loaded = F.col("load_date")
     new_events = events.where(loaded.isin(new_days))
     fragments = event_fragments(new_events, config, None, loaded, first_load_date=loaded, last_load_date=loaded)
-    upsert_sessions(materialize(merge_fragments(fragments)), store)
+    upsert_sessions(materialize(merge_fragments(fragments)), store, merge=merge_summaries)
     applied.update(offered)
     store.commit()
 

@@ -89,6 +89,14 @@ def merge_fragments(fragments: DataFrame, *apart: str) -> DataFrame:
     return fragments.groupBy(*keys).agg(*values)
 
 
+def merge_summaries(fragments: DataFrame, *apart: str) -> DataFrame:
+    """``merge_fragments`` for fragments that were merged before, so that even the longest session has only a few.
+
+    Merging ahead of the shuffle would save nothing here, and make each task sort all that it reads.
+    """
+    return merge_fragments(fragments.repartition(*SESSION_KEY), *apart)
+
+
 def merged(name: str, values: Column) -> Column:
     """The aggregate that merges the values as those of a column with this name."""
     return _MERGE_BY_PREFIX.get(name.partition("_")[0], F.sum)(values)

@@ -29,6 +29,10 @@ from clickworth.functions.events import exported_day, exported_within
 from clickworth.sources import files, schemas
 from clickworth.sources.store import TableStore
 
+# A task sorts its events to merge them into sessions, and there they take over ten times their size in Parquet.
+EVENT_SPLIT_BYTES = 16 * 1024 * 1024
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _DAY_SPELLINGS = {"data_date": "[0-9]{4}-[0-9]{2}-[0-9]{2}", "event_date": "[0-9]{8}"}
 
 
@@ -37,12 +41,19 @@ class SourceError(ValueError):
 
 
 def read_source(
-    spark: SparkSession, source: str, schema: StructType, need: Iterable[str] = (), parts: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    need: Iterable[str] = (),
+    parts: Sequence[str] = (),
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Read a folder or table with a declared schema, or only some ``parts`` of it.
 
     A declared schema turns a missing column into nulls, and nulls into a plausible but empty report. So the stored
     columns are checked first. Optional columns may be absent unless they are listed in ``need``.
+
+    Of plain Parquet, a task gets at most ``split_bytes``, or one row group if that is larger.
     """
     if not source:
         raise SourceError("no source was named")
@@ -50,7 +61,10 @@ def read_source(
     if is_plain_parquet(spark, source):
         options, parts = {"basePath": source} if parts and not is_family else {}, parts or [source]
         check_columns(parts[0], spark.read.options(**options).parquet(parts[0]), required)
-        return spark.read.schema(schema).options(**options).parquet(*parts).select(*schema.names)
+        reader = _with_splits_up_to(spark, split_bytes) if split_bytes else spark
+        rows = reader.read.schema(schema).options(**options).parquet(*parts).select(*schema.names)
+        # A union belongs to the session of its first table, while each scan keeps the split size it was opened with.
+        return rows if reader is spark else spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
     if "/" in source:
         store, table = _stored_table(spark, source)
         return check_columns(source, store.read(table, parts or None), required).to(schema)
@@ -59,6 +73,18 @@ def read_source(
     return reduce(DataFrame.unionByName, tables)
 
 
+def _with_splits_up_to(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """The session itself if its splits are small enough, or else a copy, so that the caller's settings never change."""
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", spark.conf.get(_SPLIT_SIZE).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit) <= n_bytes:
+        return spark
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(_SPLIT_SIZE, n_bytes)
+    return copy
+
+
 def scan_search(
     spark: SparkSession, source: str, window: DateWindow | None = None, need: Iterable[str] = ()
 ) -> DataFrame:
@@ -72,7 +98,7 @@ def scan_events(
 ) -> DataFrame:
     """The daily or the streamed event export as one table in the daily layout, or only the window's shards of it."""
     shards = _daily_parts(spark, source, "event_date", window)
-    events = read_source(spark, source, schemas.ANALYTICS_EXPORT, need, shards)
+    events = read_source(spark, source, schemas.ANALYTICS_EXPORT, need, shards, EVENT_SPLIT_BYTES)
     return events.where(exported_within(window)) if window else events
 
 
