@@ -12,6 +12,7 @@ from tests.comparing import assert_same, by_sql
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SESSION_QUERIES = [
     "session_store_upsert",
+    "organic_sessions",
 ]
 
 
