@@ -13,6 +13,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SESSION_QUERIES = [
     "session_store_upsert",
     "organic_sessions",
+    "outcome_buckets",
 ]
 
 
