@@ -14,6 +14,7 @@ SESSION_QUERIES = [
     "session_store_upsert",
     "organic_sessions",
     "outcome_buckets",
+    "page_outcome_totals",
 ]
 
 
