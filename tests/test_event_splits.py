@@ -15,6 +15,7 @@ SESSION_QUERIES = [
     "organic_sessions",
     "outcome_buckets",
     "page_outcome_totals",
+    "revenue_loss_funnel",
 ]
 
 
