@@ -16,6 +16,7 @@ SESSION_QUERIES = [
     "outcome_buckets",
     "page_outcome_totals",
     "revenue_loss_funnel",
+    "sessionize",
 ]
 
 
