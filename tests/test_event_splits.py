@@ -17,6 +17,7 @@ SESSION_QUERIES = [
     "page_outcome_totals",
     "revenue_loss_funnel",
     "sessionize",
+    "goal_attribution",
 ]
 
 
