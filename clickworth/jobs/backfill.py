@@ -6,16 +6,24 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworth.config import AttributionConfig, DateWindow
 from clickworth.functions.dates import in_window
 from clickworth.jobs.refresh import list_changes
 from clickworth.jobs.search_tables import REVISED_DAYS, apply_search_revisions, stored_revisions
+from clickworth.jobs.session_table import sum_outcomes
 from clickworth.operators import allocation
 from clickworth.operators.search import search_buckets, sum_clicks
-from clickworth.operators.sessions import event_fragments, merge_fragments
+from clickworth.operators.sessions import (
+    SESSION_KEY,
+    event_fragments,
+    merge_fragments,
+    merge_summaries,
+    outcome_buckets,
+    resolve_sessions,
+)
 from clickworth.plans.attribution import Attribution, weighted_buckets
 from clickworth.plans.runs import only_windows
 from clickworth.sources.exports import SourceError
@@ -54,12 +62,16 @@ def backfill_attribution(
         # Sorting lets a snapshot skip the stretches of each file that hold other days.
         clicks = materialize(search_buckets(search, config.by_day()).sortWithinPartitions("data_date"))
         fragments = merge_fragments(event_fragments(events, config, needed, day=F.col("data_date")), "day")
-        fragments = materialize(fragments.sortWithinPartitions("day"))
+        settled, overnight = _settle_days(fragments, config, countries)
         for snapshot in missing:
-            days = clicks.where(in_window(snapshot.window)), fragments.where(in_window(snapshot.window, "day"))
+            buckets, in_view = clicks.where(in_window(snapshot.window)), in_window(snapshot.window, "day")
+            if "data_date" not in config.signals:
+                buckets = sum_clicks(buckets, config.signals)
+            sessions = resolve_sessions(merge_summaries(overnight.where(in_view).drop("day")))
+            outcomes = settled.where(in_view).drop("day").unionByName(outcome_buckets(sessions, config, countries))
             run_date = F.lit(snapshot.run_date).alias("run_date")
             with scratch_scope():
-                run = Attribution.of_days(*days, snapshot, countries)
+                run = Attribution(buckets, materialize(sum_outcomes(outcomes, config)), snapshot)
                 store.replace_partitions(_OUTCOMES, run.outcomes.select(run_date, "*"), "run_date")
                 store.replace_partitions(HISTORY, run.table.select(run_date, "*"), "run_date")
             finished.append(snapshot.run_date.isoformat())
@@ -67,6 +79,20 @@ def backfill_attribution(
     return store.read(HISTORY)
 
 
+def _settle_days(
+    fragments: DataFrame, config: AttributionConfig, countries: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The outcome buckets per ``day`` of the sessions that lie within one, and the daily fragments of the others.
+
+    No window can cut a session of one day, so it is counted once for all snapshots. Only the others are merged in each.
+    """
+    overnight = F.count("*").over(Window.partitionBy(*SESSION_KEY)) > 1
+    marked = materialize(fragments.withColumn("overnight", overnight))
+    whole = resolve_sessions(marked.where("NOT overnight"))
+    settled = outcome_buckets(whole, config, countries, scope=["day"]).sortWithinPartitions("day")
+    return materialize(settled), materialize(marked.where("overnight").drop("overnight"))
+
+
 def restate_history(store: TableStore, search: DataFrame, revisions: DataFrame) -> DataFrame:
     """Correct a backfilled history for revised days of its ``search`` export, and return how each row has changed.
 
