@@ -18,6 +18,7 @@ SESSION_QUERIES = [
     "revenue_loss_funnel",
     "sessionize",
     "goal_attribution",
+    "url_mismatches",
 ]
 
 
