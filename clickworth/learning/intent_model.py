@@ -42,14 +42,14 @@ def learn_intent_classifier(
     training = materialize(_votes_per_query(usable.where(F.col("labelled_on") < held_out_from), damp_repeats))
     votes = training.agg(*(total(intent).alias(intent) for intent in INTENTS)).first().asDict()
     queries = distinct_queries(search.select("query").unionByName(labels.select("query")))
+    ruled = _with_rule_intent(queries, config)
 
     if any(votes.values()):
         all_votes = sum(votes.values()) + len(INTENTS) * _UNITS
         priors = {intent: (votes[intent] + _UNITS) / all_votes for intent in INTENTS}
-        model = materialize(_evidence_per_cue(_with_cues(training, config), priors))
-        predictions = _predict(join_lookup(_with_cues(queries, config), model, ["cue"], ["query"]), priors)
+        model = materialize(_evidence_per_cue(_with_cues(_with_rule_intent(training, config)), priors))
+        predictions = _predict(ruled, model, priors)
     else:
-        ruled = queries.withColumn("rule_intent", intent_of(F.col("query"), config))
         predictions = ruled.selectExpr("*", "rule_intent AS predicted_intent", "double(NULL) AS probability")
     predictions = materialize(predictions)
 
@@ -65,11 +65,15 @@ def _votes_per_query(labels: DataFrame, damp_repeats: bool) -> DataFrame:
     )
 
 
-def _with_cues(rows: DataFrame, config: AttributionConfig) -> DataFrame:
+def _with_rule_intent(rows: DataFrame, config: AttributionConfig) -> DataFrame:
+    return rows.withColumn("rule_intent", intent_of(F.col("query"), config))
+
+
+def _with_cues(rows: DataFrame) -> DataFrame:
     # The space keeps the rules' verdict apart from any real word.
     verdict = F.concat(F.lit("rule "), "rule_intent")
     cues = F.array_append(F.array_distinct(words_of(F.col("query"))), verdict)
-    return rows.withColumn("rule_intent", intent_of(F.col("query"), config)).withColumn("cue", F.explode(cues))
+    return rows.withColumn("cue", F.explode(cues))
 
 
 def _evidence_per_cue(cues: DataFrame, priors: dict[str, float]) -> DataFrame:
@@ -83,12 +87,15 @@ def _evidence_per_cue(cues: DataFrame, priors: dict[str, float]) -> DataFrame:
     return cues.groupBy("cue").agg(*map(evidence, INTENTS))
 
 
-def _predict(evidence: DataFrame, priors: dict[str, float]) -> DataFrame:
-    scores = evidence.groupBy("query", "rule_intent").agg(
+def _predict(queries: DataFrame, model: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """Cues meet the model under their query's number, so that its text is not shuffled once for each of its words."""
+    numbered = materialize(queries.withColumn("number", F.monotonically_increasing_id()))
+    evidence = join_lookup(_with_cues(numbered).select("number", "cue"), model, ["cue"], ["number"])
+    scores = evidence.groupBy("number").agg(
         *((total(intent) / _UNITS + F.log(F.lit(priors[intent]))).alias(intent) for intent in INTENTS)
     )
     best = F.greatest(*INTENTS)
-    return scores.select(
+    return numbered.join(scores, "number").select(
         "query",
         "rule_intent",
         F.coalesce(*(F.when(F.col(intent) == best, intent) for intent in INTENTS)).alias("predicted_intent"),
