@@ -13,7 +13,7 @@ from clickworth.config import AttributionConfig, SettingsError, today
 from clickworth.functions.dates import in_window
 from clickworth.jobs.session_table import SESSIONS, SHARD_OUTCOMES, recount_shards, sum_outcomes, upsert_sessions
 from clickworth.operators.search import filter_web_clicks, sum_clicks, with_bucket_keys
-from clickworth.operators.sessions import event_fragments, merge_fragments
+from clickworth.operators.sessions import event_fragments, merge_fragments, merge_summaries
 from clickworth.plans.attribution import Attribution, event_needs
 from clickworth.sources import schemas
 from clickworth.sources.scratch import materialize, scratch_scope
@@ -80,11 +80,13 @@ def stream_attribution(
         current = replace(config, run_date=config.run_date + (today() - started)) if every else config
         return _LiveAttribution(store, current, countries, page_shards)
 
-    def take_in(batch: DataFrame, store: TableStore) -> None:
+    def condense(batch: DataFrame, apart: str) -> DataFrame:
+        # Each side's keys are null on the other's rows, so one grouping yields both search buckets and sessions.
+        return merge_fragments(batch, "day", "query", *daily.signals, apart)
+
+    def take_in(arrived: DataFrame, store: TableStore) -> None:
         table = open_table(store)
         table.move_window()
-        # Each side's keys are null on the other's rows, so one grouping yields both search buckets and sessions.
-        arrived = materialize(merge_fragments(batch, "day", "query", *daily.signals))
         if PUBLISHED not in store or not arrived.isEmpty():
             buckets = arrived.where("query IS NOT NULL").select(*click_columns)
             table.add(buckets, arrived.where("session_id IS NOT NULL").select(*fragment_columns))
@@ -94,7 +96,7 @@ def stream_attribution(
         if (resumed := open_table(TableStore(spark, root))).move_window():
             resumed.store.commit()
     both = clicks.unionByName(fragments, allowMissingColumns=True)
-    return apply_batches(both, [search, events], root, take_in, config, every)
+    return apply_batches(both, [search, events], root, take_in, config, every, condense)
 
 
 def read_attribution(store: TableStore) -> DataFrame:
@@ -113,7 +115,7 @@ class _LiveAttribution:
 
     def add(self, buckets: DataFrame, fragments: DataFrame) -> None:
         clicked = self.store.append(_PAGE_CLICKS, self._with_shard(buckets), "page_shard")
-        self._publish({*clicked, *self._recount(upsert_sessions(fragments, self.store, "day"))})
+        self._publish({*clicked, *self._recount(upsert_sessions(fragments, self.store, "day", merge=merge_summaries))})
 
     def move_window(self) -> bool:
         """If the table was published for an earlier run date, forget the days left behind and publish it anew."""
@@ -135,7 +137,7 @@ class _LiveAttribution:
     def _recount(self, session_shards: Sequence[str]) -> list[str]:
         """Bring the outcomes in line with these shards of sessions, and return the page shards that changed."""
         in_view = self.store.read(SESSIONS, session_shards).where(in_window(self.config.window, "day"))
-        sessions = merge_fragments(in_view.drop("day"), "shard")
+        sessions = merge_summaries(in_view.drop("day"), "shard")
         buckets = recount_shards(sessions, session_shards, self.config, self.store, self.countries)
         changed = partitions_of(self._with_shard(buckets), "page_shard")
         outcomes = self._with_shard(self.store.read(SHARD_OUTCOMES, session_shards))

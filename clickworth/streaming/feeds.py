@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from clickworth.config import SUMMARY_SETTINGS, AttributionConfig
 from clickworth.sources.exports import check_columns, is_plain_parquet, read_source, required_columns
-from clickworth.sources.scratch import scratch_scope
+from clickworth.sources.scratch import materialize, scratch_scope
 from clickworth.sources.store import TableStore
 
 _FILE = "arrived_file"
@@ -74,6 +74,7 @@ def apply_batches(
     apply: Callable[[DataFrame, TableStore], None],
     config: AttributionConfig,
     every: str | None = None,
+    condense: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start applying each micro-batch to the store under ``root``, which also holds the stream's checkpoint.
 
@@ -83,6 +84,9 @@ def apply_batches(
 
     A file of the stream's ``sources`` that lacks a column would read as nulls and be passed for good. So it stops the
     query before its batch is applied, and once the file has been replaced, a restart takes it in.
+
+    Spark computes a batch anew for each use. ``condense`` reduces it to fewer rows, keeping those apart that differ in
+    the column it is given. These rows are stored, so that checking and applying the batch read its files just once.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -91,8 +95,9 @@ def apply_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.pin_settings(config.to_dict(SUMMARY_SETTINGS) | {"stream_checkpoint": stream_id})
         if number > store.notes.get("last_batch", -1):
-            _check_files(batch.where(F.isnotnull(_FILE)).select(f"{_FILE}.*"))
             with scratch_scope():
+                batch = materialize(condense(batch, _FILE)) if condense else batch
+                _check_files(batch.where(F.isnotnull(_FILE)).select(f"{_FILE}.*"))
                 apply(batch.where(F.isnull(_FILE)).drop(_FILE), store)
             store.notes["last_batch"] = number
             store.commit()

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickworth import Attribution, SettingsError, TableStore
 from clickworth.config import today
@@ -182,6 +183,21 @@ def test_a_batch_rewrites_only_its_pages_and_a_later_run_date_moves_the_window(s
         run()
 
 
+def test_the_live_attribution_reads_each_event_once(spark, deliver, drain, monkeypatch):
+    seen, event_fragments = spark.sparkContext.accumulator(0), attribution.event_fragments
+    count = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(rows, *settings, **traits):
+        return event_fragments(rows.where(count()), *settings, **traits)
+
+    monkeypatch.setattr(attribution, "event_fragments", counted)
+    feeds = deliver("search_export", WORKED_SEARCH), deliver("analytics_export", WORKED_EVENTS)
+    store = drain(attribution.stream_attribution, *feeds, config=ACME)
+    assert seen.value == len(WORKED_EVENTS)
+    exports = frame(spark, "search_export", WORKED_SEARCH), frame(spark, "analytics_export", WORKED_EVENTS)
+    assert_same(attribution.read_attribution(store), Attribution.of(*exports, ACME).table)
+
+
 def test_a_running_attribution_follows_the_calendar(spark, deliver, open_store, monkeypatch):
     feeds = deliver("search_export"), deliver("analytics_export")
     query = attribution.stream_attribution(spark, *feeds, open_store().root, ACME, every="200 milliseconds")
