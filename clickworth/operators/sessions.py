@@ -14,6 +14,7 @@ A column's name says how it merges:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,10 @@ from clickworth.operators.skew import join_lookup
 # The id comes first because merging sorts by this key, and numbers sort much faster than text.
 SESSION_KEY = ("session_id", "user_pseudo_id")
 
+# A task sorts its events to merge them, and there each takes about 350 bytes.
+MOST_EVENTS_PER_TASK = 1_000_000
+
+_STRETCH_MICROSECONDS = 10 * 60 * 1_000_000
 _MERGE_BY_PREFIX = {"earliest": F.min, "first": F.min, "last": F.max, "any": F.max}
 
 
@@ -43,6 +48,24 @@ def conversion_tallies(names: Sequence[str], suffix: str = "") -> dict[str, Colu
     }
 
 
+def spread_events(flat: DataFrame) -> DataFrame:
+    """The same events, dealt out to more tasks if any has over ``MOST_EVENTS_PER_TASK``. A stream is left as it is.
+
+    A split size cannot ensure that, since no row group is ever split. So the events are counted first, which reads only
+    the columns they are filtered by. They are dealt by session and stretch of time: a short session stays together and
+    still shrinks before the next shuffle, while an endless one goes to all tasks.
+    """
+    if flat.isStreaming:
+        return flat
+    per_task = flat.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    most, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    if (most or 0) <= MOST_EVENTS_PER_TASK:
+        return flat
+    # Tasks are filled to a quarter, which leaves room for crowded stretches.
+    n_tasks = math.ceil(4 * total / MOST_EVENTS_PER_TASK)
+    return flat.repartition(n_tasks, *SESSION_KEY, F.expr(f"event_timestamp div {_STRETCH_MICROSECONDS}"))
+
+
 def session_fragments(
     flat: DataFrame, config: AttributionConfig, *, need_id: bool = True, **traits: Column
 ) -> DataFrame:
@@ -59,7 +82,8 @@ def session_fragments(
         **conversion_tallies(config.conversion_events),
         **traits,
     }
-    identified = flat.where("session_id IS NOT NULL") if need_id else flat
+    spread = spread_events(flat)
+    identified = spread.where("session_id IS NOT NULL") if need_id else spread
     return identified.select(*SESSION_KEY, *(column.alias(name) for name, column in columns.items()))
 
 

@@ -13,6 +13,7 @@ from clickworth.functions.events import exported_within
 from clickworth.plans.attribution import Attribution, open_events, open_search
 from clickworth.sources import schemas
 from clickworth.sources.exports import SourceError, latest_event_day, latest_search_day
+from clickworth.sources.scratch import materialize
 from clickworth.sources.store import partitions_of
 
 _log = logging.getLogger(__name__)
@@ -57,8 +58,9 @@ def combine_events(daily: DataFrame | None, streamed: DataFrame | None) -> DataF
     if streamed is None:
         return daily.select(*schemas.EVENT.names)
     streamed = streamed.select(*schemas.EVENT.names)
+    # Events are counted before they are merged into sessions, and storing them spares a second search for repeats.
     if daily is None:
-        return streamed.distinct()
+        return materialize(streamed.distinct())
     settled_days = partitions_of(daily.where(exported_within(None)), "event_date")
     pending = streamed.where(~F.col("event_date").isin(settled_days))
-    return daily.select(*schemas.EVENT.names).unionByName(pending.distinct())
+    return daily.select(*schemas.EVENT.names).unionByName(materialize(pending.distinct()))
