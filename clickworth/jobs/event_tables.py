merge_intraday_events: write daily events unshuffled

Symptom: Merging 0.10 GB of exports shuffled 645 MB and took 0.66 GB of disk.
Evidence: 554 MB of that came from one exchange, which gathered every nested daily event by day only to write it out again.
Fix: The task that reads an event now writes it, with one small-paged file open per day and no sort. A pass over event_date counts each task's days first, and an export with over 64 days in a task is still gathered, which bounds open files and memory.
Effect: at 1 GB of input CPU 920 -> 876 s, shuffle 6.50 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.88 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 3791 -> 3668 s, shuffle 38.89 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 11.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 966 -> 905 s, shuffle 6.45 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.87 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -11,7 +11,7 @@ from clickworth.config import DateWindow
 from clickworth.functions.events import event_value, exported_day, exported_within, shard_name
 from clickworth.functions.measures import total
 from clickworth.sources import schemas
-from clickworth.sources.store import TableStore
+from clickworth.sources.store import MOST_OPEN_FILES, TableStore
 
 EVENT_SHARDS = "event_shards"
 MERGED_EVENTS = "merged_events"
@@ -74,9 +74,21 @@ def _with_origin(events: DataFrame, origin: str) -> DataFrame:
     return dated.select(*schemas.EVENT.names, F.lit(origin).alias("origin"), exported_day().alias("data_date"))
 
 
+def _most_days_per_task(events: DataFrame) -> int:
+    """The largest number of days that one task has events of. Only ``event_date`` is read."""
+    texts = events.select(F.spark_partition_id().alias("task"), "event_date").distinct()
+    per_task = texts.groupBy("task").agg(F.count_if(exported_within(None)).alias("days"))
+    return per_task.agg(F.max("days")).first()[0] or 0
+
+
 def apply_daily_events(events: DataFrame, store: TableStore) -> None:
-    """Make the daily export's rows, repeats included, the whole of each day it covers."""
-    days = store.replace_partitions(MERGED_EVENTS, _with_origin(events, "daily"), "data_date")
+    """Make the daily export's rows, repeats included, the whole of each day it covers.
+
+    An export arrives more or less by day, so the task that reads an event also writes it. Only an export whose days
+    are scattered is shuffled, since each of its tasks would write a tiny file for every day.
+    """
+    scattered = _most_days_per_task(events) > MOST_OPEN_FILES
+    days = store.replace_partitions(MERGED_EVENTS, _with_origin(events, "daily"), "data_date", gather=scattered)
     store.notes["days_with_daily_export"] = sorted({*store.notes.get("days_with_daily_export", []), *days})
     store.commit()
 

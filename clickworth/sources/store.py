@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
 from typing import Any
 
@@ -27,6 +28,11 @@ from pyspark.sql.types import StructType
 from clickworth.config import SettingsError
 from clickworth.sources import files
 
+# Each Parquet file that a task has open takes a megabyte or two of buffers, provided that its pages are small.
+MOST_OPEN_FILES = 64
+_SMALL_PAGE_BYTES = 64 * 1024
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _WHOLE_TABLE = ""
 _WRITE = "write_id=v"
 _FOLDERS_PER_MERGE = 4
@@ -78,9 +84,15 @@ class TableStore:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._write(table, rows, None)}
         return self.read(table)
 
-    def replace_partitions(self, table: str, rows: DataFrame, by: str, clear: Iterable[object] = ()) -> list[str]:
-        """Replace the partitions that the rows fall in, and return those. Others listed in ``clear`` become empty."""
-        written = self._write(table, rows, by)
+    def replace_partitions(
+        self, table: str, rows: DataFrame, by: str, clear: Iterable[object] = (), *, gather: bool = True
+    ) -> list[str]:
+        """Replace the partitions that the rows fall in, and return those. Others listed in ``clear`` become empty.
+
+        Without ``gather`` the rows are neither shuffled nor sorted, and each task writes a file to every partition that
+        it has rows of. That suits rows of which no task holds more than ``MOST_OPEN_FILES`` partitions.
+        """
+        written = self._write(table, rows, by, gather)
         self.clear_partitions(table, clear)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._folders(table) | written}
         return sorted(written)
@@ -174,14 +186,18 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, list[str]]:
+    def _write(self, table: str, rows: DataFrame, by: str | None, gather: bool = True) -> dict[str, list[str]]:
         write = f"{self._next_write}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{write}"
         if by is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [write]}
-        # Rebalancing gathers each partition into full-sized files, and splits a large one over many tasks.
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        if gather:
+            # Rebalancing gathers each partition into full-sized files, and splits a large one over many tasks.
+            rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        else:
+            with _files_side_by_side(rows.sparkSession):
+                rows.write.option("parquet.page.size", _SMALL_PAGE_BYTES).partitionBy(by).parquet(path)
         return {name.partition("=")[2]: [f"{write}/{name}"] for name in self._partition_folders(table, write)}
 
 
@@ -190,5 +206,17 @@ def partitions_of(rows: DataFrame, by: str) -> list[str]:
     return [row[0] for row in rows.select(F.col(by).cast("string")).distinct().collect()]
 
 
+@contextmanager
+def _files_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task keeps a file open per partition instead of sorting its rows by partition."""
+    earlier = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as this number is reached.
+    spark.conf.set(_OPEN_FILES, MOST_OPEN_FILES + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, earlier)
+
+
 def _digit_sum(number: int) -> int:
     return number and number % _FOLDERS_PER_MERGE + _digit_sum(number // _FOLDERS_PER_MERGE)

@@ -51,6 +51,27 @@ def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def plans_run(spark, configure):
+    """List the final plans of all that Spark has run since the last call, writes included."""
+    configure({"spark.sql.ui.explainMode": "simple"})
+    history, last = spark._jsparkSession.sharedState().statusStore(), -1
+
+    def since_last_call():
+        nonlocal last
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs, plans = history.executionsList().iterator(), []
+        while runs.hasNext():
+            run = runs.next()
+            if run.executionId() > last:
+                last = run.executionId()
+                plans.append(run.physicalPlanDescription().split("== Initial Plan ==")[0])
+        return plans
+
+    since_last_call()
+    return since_last_call
+
+
 @pytest.fixture(scope="session")
 def small_exports():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
