attribution_backfill: reuse daily results in every snapshot

Symptom: Five snapshots over 0.11 GB read 16.4 million rows, where the two exports hold 5.0 million.
Evidence: Every snapshot scanned and classified its search buckets twice and totalled them again, though no window changes a day's click shares. Its outcomes were written, read and written again, and the session fragments were read twice only to split them.
Fix: Click shares are worked out once, and stored for the queries that can reach the click threshold. A snapshot only joins them to its outcomes, salted if a bucket is crowded, and is still committed on its own. Outcomes and fragments are written once, where they are read from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1496 -> 1271 s, shuffle 5.53 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5195 -> 4157 s, shuffle 32.69 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 11.95 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 419 -> 436 MB; with hot keys, at 1 GB of input CPU 1403 -> 1300 s, shuffle 5.88 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -15,7 +15,7 @@ from clickworth.jobs.refresh import list_changes
 from clickworth.jobs.search_tables import REVISED_DAYS, apply_search_revisions, stored_revisions
 from clickworth.jobs.session_table import sum_outcomes
 from clickworth.operators import allocation
-from clickworth.operators.search import search_buckets, sum_clicks
+from clickworth.operators.search import has_signals, search_buckets, sum_clicks, with_kept_flag
 from clickworth.operators.sessions import (
     SESSION_KEY,
     event_fragments,
@@ -27,7 +27,7 @@ from clickworth.operators.sessions import (
 from clickworth.plans.attribution import Attribution, weighted_buckets
 from clickworth.plans.runs import only_windows
 from clickworth.sources.exports import SourceError
-from clickworth.sources.scratch import materialize, scratch_scope
+from clickworth.sources.scratch import materialize, scratch_folder, scratch_scope
 from clickworth.sources.store import TableStore
 
 HISTORY = "attribution_history"
@@ -46,7 +46,7 @@ def backfill_attribution(
 ) -> DataFrame:
     """Store the attribution table as of each run date, and return the whole history, led by ``run_date``.
 
-    Neighbouring snapshots overlap, so the exports are scanned once, into search buckets and session fragments per day.
+    Neighbouring snapshots overlap, so the exports are scanned once, into click shares and session fragments per day.
     Each snapshot is then computed from its days of those and committed on its own, with the outcome buckets that a
     restatement needs. Snapshots that are already in the history, even empty ones, are kept as they are.
     """
@@ -58,27 +58,45 @@ def backfill_attribution(
 
     search, events = only_windows(search, events, missing)
     needed = DateWindow.covering(snapshot.window for snapshot in missing)
+    has_shares = "data_date" in config.signals
     with scratch_scope():
         # Sorting lets a snapshot skip the stretches of each file that hold other days.
-        clicks = materialize(search_buckets(search, config.by_day()).sortWithinPartitions("data_date"))
+        clicks = materialize(_daily_clicks(search, config).sortWithinPartitions("data_date"))
+        crowded = has_shares and allocation.has_crowded_bucket(clicks)
         fragments = merge_fragments(event_fragments(events, config, needed, day=F.col("data_date")), "day")
         settled, overnight = _settle_days(fragments, config, countries)
         for snapshot in missing:
             buckets, in_view = clicks.where(in_window(snapshot.window)), in_window(snapshot.window, "day")
-            if "data_date" not in config.signals:
+            if not has_shares:
                 buckets = sum_clicks(buckets, config.signals)
             sessions = resolve_sessions(merge_summaries(overnight.where(in_view).drop("day")))
             outcomes = settled.where(in_view).drop("day").unionByName(outcome_buckets(sessions, config, countries))
             run_date = F.lit(snapshot.run_date).alias("run_date")
+            summed = sum_outcomes(outcomes, config).select(run_date, "*")
+            written = store.replace_partitions(_OUTCOMES, summed, "run_date", gather=False)
+            outcomes = store.read(_OUTCOMES, written).drop("run_date")
             with scratch_scope():
-                run = Attribution(buckets, materialize(sum_outcomes(outcomes, config)), snapshot)
-                store.replace_partitions(_OUTCOMES, run.outcomes.select(run_date, "*"), "run_date")
+                run = Attribution(buckets, outcomes, snapshot, has_shares=has_shares, crowded=crowded)
                 store.replace_partitions(HISTORY, run.table.select(run_date, "*"), "run_date")
             finished.append(snapshot.run_date.isoformat())
             store.commit()
     return store.read(HISTORY)
 
 
+def _daily_clicks(search: DataFrame, config: AttributionConfig) -> DataFrame:
+    """Search buckets per day. If the day is a signal, no window changes a query's share of one, so that is added too.
+
+    A query with too few clicks on a page over all these days has too few in every window. It competes for its buckets,
+    but gets no row among the shares.
+    """
+    buckets = search_buckets(search, config.by_day())
+    if "data_date" not in config.signals:
+        return buckets
+    weighted = weighted_buckets(with_kept_flag(buckets.where(has_signals(config.signals)), config), config)
+    shares = allocation.click_share(weighted, allocation.Layout(config.signals), only=F.col("kept"))
+    return shares.select("query", *config.signals, "intent", "clicks", "bucket_queries", "share")
+
+
 def _settle_days(
     fragments: DataFrame, config: AttributionConfig, countries: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +105,11 @@ def _settle_days(
     No window can cut a session of one day, so it is counted once for all snapshots. Only the others are merged in each.
     """
     overnight = F.count("*").over(Window.partitionBy(*SESSION_KEY)) > 1
-    marked = materialize(fragments.withColumn("overnight", overnight))
-    whole = resolve_sessions(marked.where("NOT overnight"))
+    scratch = TableStore(fragments.sparkSession, scratch_folder(fragments.sparkSession))
+    scratch.replace_partitions("fragments", fragments.withColumn("overnight", overnight), "overnight", gather=False)
+    whole = resolve_sessions(scratch.read("fragments", ["false"]))
     settled = outcome_buckets(whole, config, countries, scope=["day"]).sortWithinPartitions("day")
-    return materialize(settled), materialize(marked.where("overnight").drop("overnight"))
+    return materialize(settled), scratch.read("fragments", ["true"]).drop("overnight")
 
 
 def restate_history(store: TableStore, search: DataFrame, revisions: DataFrame) -> DataFrame:

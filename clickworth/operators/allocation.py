@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from clickworth.config import SIGNALS, AttributionConfig
 from clickworth.functions.measures import DECIMALS, combine_revenue, confidence_of, round_half_away
 from clickworth.operators.search import has_signals
-from clickworth.operators.skew import join_groups, salt_mask
+from clickworth.operators.skew import SALT_MASK, join_groups, join_per_key, salt_mask
 from clickworth.sources.schemas import ATTRIBUTION_TABLE
 
 METRICS = ("sessions", "conversions", "revenue")
 TABLE_COLUMNS = tuple(ATTRIBUTION_TABLE.names)
 
+# A task joins this many rows anyway, so a bucket with no more queries need not be spread over several.
+MOST_UNSALTED_QUERIES = 100_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,33 +68,63 @@ class Layout:
 STANDARD = Layout()
 
 
-def bucket_totals(weighted: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """Weighted clicks and the number of competing queries per bucket, from one row per query and bucket."""
+def bucket_totals(weighted: DataFrame, layout: Layout = STANDARD, only: Column | None = None) -> DataFrame:
+    """Weighted clicks and the number of competing queries per bucket, from one row per query and bucket.
+
+    If ``only`` some rows need them, buckets without such a row are left out. The totals always count every row.
+    """
     weights = (F.sum(f"weighted_clicks{suffix}").alias(f"bucket_weight{suffix}") for suffix in layout.weightings)
-    return weighted.groupBy(*layout.bucket).agg(*weights, F.count("*").alias("bucket_queries"), salt_mask("query"))
+    queries = F.count("*").alias("bucket_queries")
+    totals = weighted.groupBy(*layout.bucket).agg(*weights, queries, salt_mask("query", where=only))
+    return totals if only is None else totals.where(F.isnotnull(SALT_MASK))
 
 
-def click_share(weighted: DataFrame, layout: Layout = STANDARD, outcomes: DataFrame | None = None) -> DataFrame:
+def click_share(
+    weighted: DataFrame, layout: Layout = STANDARD, outcomes: DataFrame | None = None, only: Column | None = None
+) -> DataFrame:
     """Add each query's ``share`` of its bucket's weighted clicks, which is null in a bucket that weighs nothing.
 
     Rows with a null signal belong to no bucket and are dropped. Any ``outcomes`` ride along with the bucket totals,
-    which spares the query rows a second join.
+    which spares the query rows a second join. If ``only`` some rows are wanted, the others still compete with them.
     """
     located = weighted.where(has_signals(layout.signals))
-    buckets = bucket_totals(located, layout)
+    buckets = bucket_totals(located, layout, only)
     if outcomes is not None:
         buckets = buckets.join(outcomes, layout.bucket, "left")
     shares = {
         f"share{suffix}": F.try_divide(f"weighted_clicks{suffix}", f"bucket_weight{suffix}")
         for suffix in layout.weightings
     }
-    return join_groups(located, buckets, layout.bucket, ["query"]).withColumns(shares)
+    wanted = located if only is None else located.where(only)
+    return join_groups(wanted, buckets, layout.bucket, ["query"]).withColumns(shares)
+
 
+def has_crowded_bucket(shares: DataFrame) -> bool:
+    """Whether a bucket of a stored ``click_share`` is too large for a task. Parquet's statistics mostly tell."""
+    return shares.where(F.col("bucket_queries") > MOST_UNSALTED_QUERIES).count() > 0
 
-def allocate_outcomes(weighted: DataFrame, outcomes: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """Add ``raw_<metric>``, each query's share of its bucket's ``bucket_<metric>``, which is 0 unless ``matched``."""
+
+def allocate_outcomes(
+    weighted: DataFrame,
+    outcomes: DataFrame,
+    layout: Layout = STANDARD,
+    *,
+    has_shares: bool = False,
+    crowded: bool = True,
+) -> DataFrame:
+    """Add ``raw_<metric>``, each query's share of its bucket's ``bucket_<metric>``, which is 0 unless ``matched``.
+
+    A table that already ``has_shares`` from ``click_share`` is only joined to the outcomes. That join is salted unless
+    no bucket is ``crowded``.
+    """
     per_bucket = outcomes.selectExpr(*layout.bucket, *(f"{metric} AS bucket_{metric}" for metric in layout.metrics))
-    return click_share(weighted, layout, per_bucket).selectExpr(
+    if not has_shares:
+        shares = click_share(weighted, layout, per_bucket)
+    elif crowded:
+        shares = join_per_key(weighted, per_bucket, layout.bucket, ["query"])
+    else:
+        shares = weighted.join(per_bucket, layout.bucket, "left")
+    return shares.selectExpr(
         "*",
         f"bucket_{layout.metrics[0]} IS NOT NULL AS matched",
         *(f"share{suffix} * nvl(bucket_{metric}, 0) AS raw_{metric}{suffix}" for metric, suffix in layout.measures),

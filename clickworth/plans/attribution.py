@@ -74,12 +74,25 @@ class Attribution:
     are lost on the way.
     """
 
-    def __init__(self, buckets: DataFrame, outcomes: DataFrame, config: AttributionConfig):
-        """Start from search buckets and from outcome buckets that are already stored."""
+    def __init__(
+        self,
+        buckets: DataFrame,
+        outcomes: DataFrame,
+        config: AttributionConfig,
+        *,
+        has_shares: bool = False,
+        crowded: bool = True,
+    ):
+        """Start from search buckets and from outcome buckets that are already stored.
+
+        Buckets that are already weighted and shared out are described as for ``allocate_outcomes``.
+        """
         self.buckets = buckets
         self.outcomes = outcomes
         self.config = config
         self.layout = allocation.Layout(config.signals)
+        self.has_shares = has_shares
+        self.crowded = crowded
 
     @classmethod
     def of(
@@ -99,12 +112,14 @@ class Attribution:
     @cached_property
     def weighted(self) -> DataFrame:
         """Every query's intent and weighted clicks in every bucket."""
-        return weighted_buckets(self.buckets, self.config)
+        return self.buckets if self.has_shares else weighted_buckets(self.buckets, self.config)
 
     @cached_property
     def allocations(self) -> DataFrame:
         """Every query's share of every bucket's outcomes."""
-        return allocation.allocate_outcomes(self.weighted, self.outcomes, self.layout)
+        return allocation.allocate_outcomes(
+            self.weighted, self.outcomes, self.layout, has_shares=self.has_shares, crowded=self.crowded
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:

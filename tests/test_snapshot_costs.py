@@ -2,11 +2,46 @@
 
 from dataclasses import replace
 
+import pytest
+
+from clickworth.config import SIGNALS
 from clickworth.jobs import backfill
-from clickworth.operators import sessions
+from clickworth.operators import allocation, sessions
 from clickworth.plans.attribution import Attribution
+from clickworth.sources.exports import ExportFolder
 from tests.comparing import assert_same
-from tests.samples import ACME, event, frame, january, search_row
+from tests.samples import ACME, event, frame, january, search_row, write_exports
+
+WEEKLY = replace(ACME, window_days=7)
+# The first window holds no row. The others hold the days 10 to 16 and 11 to 17.
+RUN_DATES = [january(5), january(19), january(20)]
+SEARCH = [
+    *[search_row("acme", "/", 3, day=11)] * 2,
+    *(search_row("enough in one window", "/", 3, day) for day in (10, 11)),
+    *(search_row("enough in no window", "/", 3, day) for day in (10, 17)),
+    search_row("buy rarely", "/", 1, day=11),
+    search_row("buy rarely", "/", 9, day=11, device=None),
+    search_row("acme", "/", 9, day=11, url=None),
+    search_row(None, "/", 9, day=11),
+    search_row("widgets", "/unvisited", 5, day=12),
+]
+EVENTS = [
+    event("cut", "session_start", "/", "cpc", day=10),
+    event("cut", "purchase", "/", "organic", day=11, paid=30.0),
+    *[event(None, "purchase", "/", "organic", day=11, paid=4.0)] * 2,
+    event("no device", "purchase", "/", "organic", day=12, paid=7.0, on=None),
+]
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    return ExportFolder(spark, write_exports(tmp_path, search_export=SEARCH, analytics_export=EVENTS))
+
+
+def assert_each_stands_alone(history, search, events, config):
+    for day in RUN_DATES:
+        expected = Attribution.of(search, events, replace(config, run_date=day)).table
+        assert_same(history.where(history["run_date"] == day).drop("run_date"), expected)
 
 
 def test_only_sessions_of_several_days_are_counted_again_for_each_snapshot(spark, open_store, monkeypatch):
@@ -28,3 +63,24 @@ def test_only_sessions_of_several_days_are_counted_again_for_each_snapshot(spark
     for day in run_dates:
         expected = Attribution.of(search, events, replace(config, run_date=day)).table
         assert_same(history.where(history["run_date"] == day).drop("run_date"), expected)
+
+
+def test_a_backfill_classifies_and_totals_each_bucket_once(tables, open_store, as_if_large, plans_run):
+    backfill.backfill_attribution(tables.search(), tables.events(), WEEKLY, RUN_DATES, open_store())
+    (plan,) = (plan for plan in plans_run() if "RLIKE" in plan or "bucket_weight" in plan)
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("signals", [SIGNALS, ("page", "device")])
+def test_snapshots_of_odd_rows_equal_single_runs(tables, open_store, signals):
+    search, events, config = tables.search(), tables.events(), replace(WEEKLY, signals=signals)
+    history = backfill.backfill_attribution(search, events, config, RUN_DATES, open_store())
+    assert_each_stands_alone(history, search, events, config)
+
+
+def test_a_crowded_bucket_meets_its_outcomes_in_slices(tables, open_store, plans_run, monkeypatch):
+    monkeypatch.setattr(allocation, "MOST_UNSALTED_QUERIES", 2)
+    history = backfill.backfill_attribution(tables.search(), tables.events(), WEEKLY, RUN_DATES, open_store())
+    rollups = [plan for plan in plans_run() if "partial_avg(bucket_queries" in plan]
+    assert rollups and all("SortMergeJoin [salt" in plan for plan in rollups)
+    assert_each_stands_alone(history, tables.search(), tables.events(), WEEKLY)
