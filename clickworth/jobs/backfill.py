restate_attribution_history: do each day's work once

Symptom: Beyond the backfill that it starts from, a restatement over 0.11 GB read 6.5 million rows and shuffled over 400 MB.
Evidence: The search export was scanned a second time only to find that every day is at revision 0. All search buckets were copied to their snapshots (1,127,170 rows) before they were totalled and shared out, which repeated each day's work for every snapshot that covers it.
Fix: A first load takes its days from what it writes. Click shares are worked out once per day, and only those of queries that can reach the click threshold are copied to the snapshots (631,615 rows).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2153 -> 1650 s, shuffle 9.86 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 8608 -> 6353 s, shuffle 58.88 -> 45.98 GB, spill 0.00 -> 0.00 GB, read 25.19 -> 18.08 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 2095 -> 1825 s, shuffle 10.07 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.15 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 386 -> 319 MB.

@@ -121,7 +121,7 @@ def restate_history(store: TableStore, search: DataFrame, revisions: DataFrame)
     """
     if HISTORY not in store:
         raise SourceError(f"{store.root} holds no attribution history")
-    apply_search_revisions(search.withColumn("revision", F.lit(0).cast("long")), store)
+    apply_search_revisions(search.withColumn("revision", F.lit(0).cast("long")), store, all_at=0)
     apply_search_revisions(revisions.where("revision >= 1"), store)
 
     config = AttributionConfig.from_dict(store.notes["settings"])
@@ -145,16 +145,19 @@ def _revisions_within(config: AttributionConfig, run_date: str, revisions: Mappi
 
 
 def _recompute(run_dates: Sequence[date], config: AttributionConfig, store: TableStore) -> DataFrame:
-    """These snapshots in one plan. Each bucket is classified once, and then copied to the snapshots that cover it."""
+    """These snapshots in one plan. Each day is shared out once, and then copied to the snapshots that cover it."""
     days = {day for run_date in run_dates for day in replace(config, run_date=run_date).window.days()}
-    buckets = weighted_buckets(search_buckets(store.read(REVISED_DAYS, days), config.by_day()), config)
+    buckets, has_shares = _daily_clicks(store.read(REVISED_DAYS, days), config), "data_date" in config.signals
+    if has_shares:
+        buckets = materialize(buckets)
+    crowded = has_shares and allocation.has_crowded_bucket(buckets)
     age = F.datediff("run_date", "data_date") - config.lag_days
     copies = buckets.withColumn("run_date", F.explode(F.lit(list(run_dates))))
     copies = copies.where(age.between(0, config.window_days - 1))
-    if "data_date" not in config.signals:
+    if not has_shares:
         copies = weighted_buckets(sum_clicks(copies, ["run_date", *config.signals]), config)
 
     layout, outcomes = allocation.Layout(config.signals, scope=("run_date",)), store.read(_OUTCOMES, run_dates)
-    allocations = allocation.allocate_outcomes(copies, outcomes, layout)
+    allocations = allocation.allocate_outcomes(copies, outcomes, layout, has_shares=has_shares, crowded=crowded)
     pairs = materialize(allocation.query_page_rollup(allocations, config.min_clicks, layout))
     return allocation.finish_rows(allocation.renormalize_pages(pairs, outcomes, layout), config, "run_date")

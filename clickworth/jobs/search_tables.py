@@ -45,12 +45,19 @@ def search_load_summary(store: TableStore) -> DataFrame:
     return rows.groupBy("data_date", "status").agg(*_volumes())
 
 
-def apply_search_revisions(revisions: DataFrame, store: TableStore) -> None:
+def apply_search_revisions(revisions: DataFrame, store: TableStore, *, all_at: int | None = None) -> None:
     """Let each day hold the rows of the highest ``revision`` seen so far. The original export is revision 0.
 
-    Days that are not improved on are neither read nor rewritten, so the order of revisions does not matter.
+    Days that are not improved on are neither read nor rewritten, so the order of revisions does not matter. If the
+    rows are known to be ``all_at`` one revision, a new table takes them without a pass to find each day's highest.
     """
     stored = stored_revisions(store)
+    if all_at is not None and REVISED_DAYS not in store:
+        written = store.replace_partitions(REVISED_DAYS, revisions, "data_date")
+        # Parsing refuses rows without a day before they are committed.
+        stored.update({str(date.fromisoformat(day)): all_at for day in written})
+        store.commit()
+        return
     offered = revisions.groupBy(F.col("data_date").cast("string")).agg(F.max("revision")).collect()
     newer = {day: revision for day, revision in offered if revision > stored.get(day, -1)}
     if not newer and REVISED_DAYS in store:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from clickworth.config import SIGNALS
-from clickworth.jobs import backfill
+from clickworth.jobs import backfill, search_tables
 from clickworth.operators import allocation, sessions
 from clickworth.plans.attribution import Attribution
 from clickworth.sources.exports import ExportFolder
@@ -25,6 +25,7 @@ SEARCH = [
     search_row(None, "/", 9, day=11),
     search_row("widgets", "/unvisited", 5, day=12),
 ]
+REVISIONS = [search_row(query, "/", 3, day=10, revision=1) for query in ("new", "new", "acme", "rare", None)]
 EVENTS = [
     event("cut", "session_start", "/", "cpc", day=10),
     event("cut", "purchase", "/", "organic", day=11, paid=30.0),
@@ -35,7 +36,8 @@ EVENTS = [
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return ExportFolder(spark, write_exports(tmp_path, search_export=SEARCH, analytics_export=EVENTS))
+    folder = write_exports(tmp_path, search_export=SEARCH, search_revisions=REVISIONS, analytics_export=EVENTS)
+    return ExportFolder(spark, folder)
 
 
 def assert_each_stands_alone(history, search, events, config):
@@ -84,3 +86,38 @@ def test_a_crowded_bucket_meets_its_outcomes_in_slices(tables, open_store, plans
     rollups = [plan for plan in plans_run() if "partial_avg(bucket_queries" in plan]
     assert rollups and all("SortMergeJoin [salt" in plan for plan in rollups)
     assert_each_stands_alone(history, tables.search(), tables.events(), WEEKLY)
+
+
+def test_a_restatement_scans_the_export_once_and_totals_each_bucket_once(tables, open_store, plans_run):
+    backfill.backfill_attribution(tables.search(), tables.events(), WEEKLY, [january(18), january(19)], open_store())
+    plans_run()
+    backfill.restate_history(open_store(), tables.search(), tables.search_revisions())
+    steps = "".join(plans_run()).splitlines()
+    totals = [step for step in steps if "partial_sum(weighted_clicks" in step]
+    assert len(totals) == 1 and "run_date" not in totals[0]
+    assert sum("FileScan" in step and "search_export.parquet" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("signals, most_unsalted", [(SIGNALS, 1), (SIGNALS, 9), (("page", "device"), 9)])
+def test_restated_snapshots_of_odd_rows_equal_single_runs(tables, open_store, monkeypatch, signals, most_unsalted):
+    monkeypatch.setattr(allocation, "MOST_UNSALTED_QUERIES", most_unsalted)
+    search, revisions = tables.search(), tables.search_revisions()
+    config = replace(WEEKLY, signals=signals, run_date=january(19))
+    backfill.backfill_attribution(search, tables.events(), config, [january(13), config.run_date], open_store())
+    backfill.restate_history(open_store(), search, revisions)
+    revised = search.where(search["data_date"] != january(10)).unionByName(revisions.drop("revision"))
+    restated = open_store().read(backfill.HISTORY, [config.run_date]).drop("run_date")
+    assert_same(restated, Attribution.of(revised, tables.events(), config).table)
+
+
+def test_a_first_load_refuses_rows_without_a_day_and_accepts_an_empty_export(spark, open_store):
+    def load(*rows):
+        search_tables.apply_search_revisions(frame(spark, "search_revisions", rows), open_store(), all_at=0)
+
+    with pytest.raises(ValueError):
+        load(search_row("a", "/", 1, data_date=None, revision=0))
+    assert open_store().version == 0
+    load()
+    assert open_store().read(search_tables.REVISED_DAYS).isEmpty()
+    load(search_row("a", "/", 1, revision=0))
+    assert search_tables.stored_revisions(open_store()) == {"2024-01-10": 0}
